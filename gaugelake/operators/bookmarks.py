@@ -31,6 +31,12 @@ def greatest_stamp(raw: DataFrame) -> DataFrame:
     return raw.agg(or_zero(F.max("ingestion_ts")).alias("high_water_mark"))
 
 
+def next_stamp(raw: DataFrame, now_ms: int) -> DataFrame:
+    """One row: the ``ingestion_ts`` for a new load. It is above all earlier ones even if the clock went back."""
+    above_all = F.max("ingestion_ts") + 1
+    return raw.where(F.col("ingestion_ts") >= now_ms).agg(F.coalesce(above_all, F.lit(now_ms)).alias("ingestion_ts"))
+
+
 def current_bookmarks(bookmarks: DataFrame) -> DataFrame:
     """One row per job: its bookmark, and when a row holding that bookmark was last written."""
     latest = F.max(F.when(F.isnotnull(_STAMP), F.struct(_STAMP, "updated_ts")))

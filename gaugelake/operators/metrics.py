@@ -36,8 +36,14 @@ def observation_counts() -> list[Column]:
     ]
 
 
-def add_increment(metrics: DataFrame, increment: DataFrame, run_ms: int, add_stations: bool = True) -> DataFrame:
-    """The metrics with an increment's counts added. Stations outside the increment keep their whole row."""
+def add_increment(
+    metrics: DataFrame, increment: DataFrame, run_ms: int, stations: str = "all", keep_counts: bool = False
+) -> DataFrame:
+    """The metrics with an increment's counts added. Stations outside the increment keep their whole row.
+
+    ``stations`` chooses whose rows to return: ``all``, those ``stored`` before, or those ``touched``.
+    With ``keep_counts`` the increment's own columns are returned too.
+    """
     total = or_zero("total_observations") + F.col("total_new")
     missing = or_zero("missing_observations") + F.col("missing_new")
     updated = {
@@ -47,15 +53,15 @@ def add_increment(metrics: DataFrame, increment: DataFrame, run_ms: int, add_sta
         "last_updated_ts": F.lit(run_ms),
     }
     is_touched = F.isnotnull("total_new")
-    return metrics.join(increment, "station_id", "full" if add_stations else "left").select(
-        "station_id", *(F.when(is_touched, new).otherwise(F.col(name)).alias(name) for name, new in updated.items())
-    )
+    joined = metrics.join(increment, "station_id", {"all": "full", "stored": "left", "touched": "right"}[stations])
+    added = joined.withColumns({name: F.when(is_touched, new).otherwise(F.col(name)) for name, new in updated.items()})
+    return added if keep_counts else added.select(*metrics.columns)
 
 
 def subtract_increment(metrics: DataFrame, increment: DataFrame, run_ms: int) -> DataFrame:
     """The metrics with an increment's counts taken back. No station is added or removed."""
     negated = increment.withColumns({name: -F.col(name) for name in ("total_new", "missing_new")})
-    return add_increment(metrics, negated, run_ms, add_stations=False)
+    return add_increment(metrics, negated, run_ms, stations="stored")
 
 
 def needed_repairs(metrics: DataFrame, counted_rows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from gaugelake.functions.times import DAY_MS, utc_day
 from gaugelake.operators.relational import with_values
 from gaugelake.operators.sequences import nearest_values, slice_by_width
 from gaugelake.schemas import GAUGE_KEY, READING_KEY
+from gaugelake.sources.scratch import materialize
 
 DAILY_KEY = [*GAUGE_KEY, "event_day"]
 
@@ -77,8 +78,14 @@ def corrections(records: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def revisions(raw: DataFrame) -> DataFrame:
-    """Every load that gave a reading another value than the reading's preceding load did."""
-    per_load = by_reading(with_values(raw, "value"), "ingestion_ts").agg(F.max("value").alias("new_value"))
+    """Every load that gave a reading another value than the reading's preceding load did.
+
+    Few readings ever have two values, so those are found first and only their loads are put in order.
+    """
+    rows = with_values(raw, "value", "ingestion_ts")
+    contested = by_reading(rows).agg((F.min("value") != F.max("value")).alias("differs")).where("differs")
+    their_rows = rows.join(materialize(contested, "contested-readings"), READING_KEY, "left_semi")
+    per_load = by_reading(their_rows, "ingestion_ts").agg(F.max("value").alias("new_value"))
     compared = nearest_values(
         slice_by_width(per_load, "ingestion_ts", DAY_MS),
         READING_KEY,

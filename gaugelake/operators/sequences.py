@@ -19,8 +19,10 @@ SLICE = "_slice"
 
 
 def slice_by_width(rows: DataFrame, position: str, width: int) -> DataFrame:
-    """Slice by an integer column. A slice holds at most ``width`` distinct positions of a group."""
-    return rows.withColumn(SLICE, floor_div(position, width))
+    """Slice by a non-null integer column. A slice holds at most ``width`` distinct positions of a group."""
+    # If the slice could be null, joining on it would add a filter to one of the two readers of ``rows``,
+    # and Spark would no longer compute what they share only once.
+    return rows.withColumn(SLICE, or_zero(floor_div(position, width)))
 
 
 def slice_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -6,34 +6,57 @@ helper then trims the cells with Python's exact integers, which squares of 64-bi
 limit falls inside a cell of several values, Spark sums that gauge again within the limit.
 """
 
+import itertools
 import math
+from collections import deque
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BooleanType
 
 from gaugelake.functions.readings import is_positive_amount
 from gaugelake.operators.relational import with_values
-from gaugelake.schemas import GAUGE_KEY
+from gaugelake.schemas import DOUBLE, GAUGE_KEY, INT, LONG, schema_of
 from gaugelake.session import ship_to_executors
 from gaugelake.sources.scratch import ScratchTable
 
 ship_to_executors(__name__)
 
-_CELL = """
+# The least value of a cell: the value itself below 2^17, else its eleven leading bits.
+_CELL_BASE = """
     CASE WHEN value < 131072 THEN value
     ELSE shiftleft(shiftright(value, length(bin(value)) - 11), length(bin(value)) - 11) END
 """
-_TRIM_RESULT = "trims int, settled boolean, lowest long, highest long, given long, kept long, mean double"
+# An offset within a cell has up to 52 bits. It is split in halves, so that products fit 64 bits.
+_HALF_BITS = 26
+_OUTCOME = schema_of(trims=INT, settled=BooleanType(), lowest=LONG, highest=LONG, given=LONG, kept=LONG, mean=DOUBLE)
+
+
+class _Cell(NamedTuple):
+    least: int
+    greatest: int
+    size: int
+    total: int
+    squares: int
 
 
 def clip_spikes(raw: DataFrame, deviations: int = 4) -> DataFrame:
     """Per gauge: how many amounts repeated trimming at ``deviations`` drops, and the maximum and mean of the rest."""
-    trim = F.udf(lambda cells: trim_cells(cells, deviations), _TRIM_RESULT, useArrow=True)
+
+    @F.arrow_udf(_OUTCOME)
+    def trim(gauges: pa.Array) -> pa.Array:
+        cells = map(_cell, *(column.to_pylist() for column in gauges.flatten().flatten()))
+        outcomes = [_trim(sorted(itertools.islice(cells, n)), deviations) for n in gauges.value_lengths().to_pylist()]
+        return pa.array(outcomes, to_arrow_type(_OUTCOME))
+
     amounts = with_values(raw, *GAUGE_KEY).where(is_positive_amount()).select(*GAUGE_KEY, "value")
     remaining, passes = amounts, []
     while True:
-        trimmed = _cells(remaining).select(*GAUGE_KEY, trim("cells").alias("trim")).select(*GAUGE_KEY, "trim.*")
+        trimmed = _sum_cells(remaining).select(*GAUGE_KEY, trim("cells").alias("trim")).select(*GAUGE_KEY, "trim.*")
         outcome = ScratchTable(trimmed, "trimmed", unsettled=F.count_if(~F.col("settled")))
         passes.append(outcome.rows)
         if not outcome.measures["unsettled"]:
@@ -41,7 +64,7 @@ def clip_spikes(raw: DataFrame, deviations: int = 4) -> DataFrame:
         limits = outcome.rows.where(~F.col("settled")).select(*GAUGE_KEY, "lowest", "highest")
         remaining = amounts.join(limits, GAUGE_KEY).where(F.col("value").between(F.col("lowest"), F.col("highest")))
 
-    def final(name: str):
+    def final(name: str) -> Column:
         return F.max(F.when(F.col("settled"), F.col(name)))
 
     return (
@@ -57,55 +80,46 @@ def clip_spikes(raw: DataFrame, deviations: int = 4) -> DataFrame:
     )
 
 
-def _cells(amounts: DataFrame) -> DataFrame:
-    """Per gauge, its cells. A value's offset in its cell is split in two, so that sums of squares fit a decimal."""
-    offset = F.col("value") - F.col("base")
-    upper = F.when(offset > 0, F.shiftright(offset, 26))
-    lower = F.when(offset > 0, offset.bitwiseAND(2**26 - 1))
-    terms = {"offsets": F.when(offset > 0, offset), "uu": upper * upper, "ul": upper * lower, "ll": lower * lower}
+def _sum_cells(amounts: DataFrame) -> DataFrame:
+    """Per gauge, the list of its cells, each with the arguments of ``_cell``."""
+    offset = F.nullif(F.col("value") - F.col("base"), F.lit(0))
+    high, low = F.shiftright(offset, _HALF_BITS), offset.bitwiseAND(2**_HALF_BITS - 1)
+    terms = {"offsets": offset, "high_high": high * high, "high_low": high * low, "low_low": low * low}
     cells = (
-        amounts.withColumn("base", F.expr(_CELL))
+        amounts.withColumn("base", F.expr(_CELL_BASE))
         .groupBy(*GAUGE_KEY, "base")
         .agg(
             F.min("value").alias("least"),
             F.max("value").alias("greatest"),
             F.count("*").alias("size"),
-            *(F.sum(term.cast("decimal(28, 0)")).alias(name) for name, term in terms.items()),
+            *(F.sum(term.cast("decimal(18, 0)")).alias(name) for name, term in terms.items()),
         )
     )
     cell = F.struct("base", "least", "greatest", "size", *terms)
     return cells.groupBy(*GAUGE_KEY).agg(F.collect_list(cell).alias("cells"))
 
 
-def _moments(cell) -> tuple[int, int, int]:
-    """The number, sum and sum of squares of a cell's values."""
-    base, _, _, size, *sums = cell
-    offsets, uu, ul, ll = (int(total or 0) for total in sums)
-    squared_offsets = (uu << 52) + (ul << 27) + ll
-    return size, size * base + offsets, size * base * base + 2 * base * offsets + squared_offsets
+def _cell(base: int, least: int, greatest: int, size: int, *sums) -> _Cell:
+    """A cell with the exact sum and sum of squares of its values, from the sums over their offsets."""
+    offsets, high_high, high_low, low_low = map(int, sums) if greatest > base else (0, 0, 0, 0)
+    squared_offsets = (high_high << 2 * _HALF_BITS) + 2 * (high_low << _HALF_BITS) + low_low
+    return _Cell(least, greatest, size, size * base + offsets, (size * base + 2 * offsets) * base + squared_offsets)
 
 
-def trim_cells(cells: list, deviations: int) -> tuple:
-    """Trim one gauge's cells until none stands out, or until a limit cuts through a cell."""
-    cells = sorted(cells)
-    count, total, squares = map(sum, zip(*map(_moments, cells)))
-    given, trims, first, last = count, 0, 0, len(cells) - 1
-    while True:
+def _trim(cells: list[_Cell], deviations: int) -> tuple:
+    """Trim one gauge's sorted cells until none stands out, or until a limit cuts through a cell."""
+    kept = deque(cells)
+    count, total, squares = (sum(column) for column in list(zip(*cells))[2:])
+    given = count
+    for trims in itertools.count():
         # A value stays if |count * value - total| <= deviations * sqrt(count * squares - total^2).
         reach = math.isqrt(deviations**2 * (count * squares - total**2))
-        lowest = max(-((reach - total) // count), cells[first].least)
-        highest = min((total + reach) // count, cells[last].greatest)
-        if (lowest, highest) == (cells[first].least, cells[last].greatest):
+        lowest = max(-((reach - total) // count), kept[0].least)
+        highest = min((total + reach) // count, kept[-1].greatest)
+        if (lowest, highest) == (kept[0].least, kept[-1].greatest):
             return trims, True, lowest, highest, given, count, total / count
-        trims += 1
-        dropped = []
-        while cells[first].greatest < lowest:
-            dropped.append(cells[first])
-            first += 1
-        while cells[last].least > highest:
-            dropped.append(cells[last])
-            last -= 1
-        if cells[first].least < lowest or cells[last].greatest > highest:
-            return trims, False, lowest, highest, given, None, None
-        for size, cell_total, cell_squares in map(_moments, dropped):
-            count, total, squares = count - size, total - cell_total, squares - cell_squares
+        while kept[0].greatest < lowest or kept[-1].least > highest:
+            dropped = kept.popleft() if kept[0].greatest < lowest else kept.pop()
+            count, total, squares = count - dropped.size, total - dropped.total, squares - dropped.squares
+        if kept[0].least < lowest or kept[-1].greatest > highest:
+            return trims + 1, False, lowest, highest, given, None, None

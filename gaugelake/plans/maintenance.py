@@ -126,10 +126,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, order_by: str =
     if len(small) <= file_count:
         return CompactionReport()
 
-    # The row's place in its file lets a single huge load, even of equal rows, be cut into several files.
     old_rows = table.read_paths(list(small))
-    placed = old_rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    staged = table.stage(placed.repartitionByRange(file_count, order_by, "_place").sortWithinPartitions(order_by))
+    staged = table.stage(_in_ranges(old_rows, order_by, file_count))
     if not same_rows(old_rows, table.read_paths(staged.paths)):
         raise CompactionError(f"Compacting {table.folder.path} changed its rows; the old files stay in use")
     table.commit(base, "compact", table.paths_without(base, small) + staged.paths)
@@ -140,14 +138,24 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, order_by: str =
     return report
 
 
+def _in_ranges(scan: DataFrame, order_by: str, count: int) -> DataFrame:
+    """The rows in ``count`` partitions whose ranges of ``order_by`` share at most an end point."""
+    if count == 1:
+        return scan.coalesce(1)
+    # The row's place in its file lets a single huge load, even of equal rows, be cut into several files.
+    placed = scan.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    return placed.repartitionByRange(count, order_by, "_place")
+
+
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two tables agree in row count and sum of row hashes. No row is shuffled."""
+    """Whether two tables agree in their row count and in checksums that ignore order. No row is shuffled."""
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(F.lit(sign).alias("sign"), row_hash(left.columns).cast("decimal(20, 0)").alias("hash"))
+        return rows.select(F.lit(sign).alias("sign"), row_hash(left.columns).alias("hash"))
 
-    both = signed(left, 1).union(signed(right, -1))
-    return not any(both.agg(F.sum("sign"), F.sum(F.col("sign") * F.col("hash"))).first())
+    # XOR covers all 64 bits but is blind to pairs of equal rows; a sum sees those, and over 20 bits cannot overflow.
+    differences = "sum(sign)", "bit_xor(hash)", "sum(sign * shiftright(hash, 44))"
+    return not any(signed(left, 1).union(signed(right, -1)).selectExpr(*differences).first())
 
 
 def file_statistics(scan: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

@@ -10,7 +10,6 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gaugelake.functions.numbers import or_zero
 from gaugelake.functions.times import DAY_MS
 from gaugelake.operators import metrics
 from gaugelake.operators.bookmarks import METRICS_JOB
@@ -138,13 +137,14 @@ class StationMetricsJob:
 
     def _add_backlog_run(self, pending: DataFrame, lower: int, upper: int, backlog: dict) -> int:
         """Commit one run together with its entry in ``backlog``, and return the number of rows it added."""
-        base, stored = self.metrics.current(), Observation()
+        base, written = self.metrics.current(), Observation()
         sums = [F.sum(name).alias(name) for name in ("total_new", "missing_new")]
         increment = pending.where(stamped(lower, upper)).groupBy("station_id").agg(*sums)
-        rows, missing, stations = increment.agg(*sums, F.count("*")).first()
-        totals = metrics.add_increment(self.metrics.read(base), increment, self.run_ms)
-        staged = self.metrics.stage(totals.observe(stored, or_zero(F.sum("total_observations")).alias("total")))
-        backlog["runs"].append([len(backlog["runs"]) + 1, lower, upper, rows, missing, stations, stored.get["total"]])
+        totals = metrics.add_increment(self.metrics.read(base), increment, self.run_ms, keep_counts=True)
+        figures = *sums, F.count("total_new").alias("stations"), F.sum("total_observations").alias("stored")
+        staged = self.metrics.stage(totals.observe(written, *figures))
+        rows, missing, stations, stored = map(written.get.get, ("total_new", "missing_new", "stations", "stored"))
+        backlog["runs"].append([len(backlog["runs"]) + 1, lower, upper, rows, missing, stations, stored])
         self.metrics.commit(base, "replace", staged.paths, {_COUNTED_THROUGH: upper, _BACKLOG: backlog})
         log.info("Caught up through %d with %d rows of %d stations", upper, rows, stations)
         return rows
