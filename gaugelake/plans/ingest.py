@@ -116,7 +116,7 @@ def ingest_pages(
     walk = pages.walk_requests(requests, calls, max_attempts)
     failed_count, failed = report_failures(walk)
     records = pages.fetched_records(requests, calls, walk).select(
-        *pages.PAGE_KEY, "record_no", F.to_json("record").alias("payload"), F.col("run_ts").alias("ingestion_ts")
+        *pages.PAGE_KEY, "record_no", "payload", F.col("run_ts").alias("ingestion_ts")
     )
     return FeedReport(store_records(judge(records, normalizer, rules), raw, quarantine), failed_count, failed)
 

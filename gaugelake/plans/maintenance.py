@@ -98,7 +98,7 @@ def find_orphans(
     """
     if listing is None:
         # Spark's listing skips the work folders of failed writes unless it is pointed into them.
-        patterns = ["{data,drafts,versions}", "data/*/_temporary/*", "data/*/_temporary/*/_temporary/*"]
+        patterns = ["[^_.]*", "data/*/_temporary/*", "data/*/_temporary/*/_temporary/*"]
         listing = list_files(table.spark, [path for pattern in patterns for path in table.folder.find(pattern)])
     root, path = table.folder.path, F.col("path")
     own = listing.where(path.startswith(f"{root}/") & ~path.startswith(f"{root}/retained_from/"))

@@ -46,9 +46,10 @@ def top_missing_stations(spark: SparkSession, data_dir: str, count: int = 50) ->
 
 
 TOP_MISSING_STATIONS_SQL = """
-    SELECT (row_number() OVER (ORDER BY nullif(missing_percentage, 'NaN') DESC, station_id))::INTEGER AS rank_no,
+    SELECT (row_number() OVER (ORDER BY share DESC, station_id))::INTEGER AS rank_no,
         station_id, missing_percentage, total_observations, missing_observations
-    FROM station_missing_metrics QUALIFY rank_no <= 50
+    FROM (SELECT *, if(isnan(missing_percentage), NULL, missing_percentage) AS share FROM station_missing_metrics)
+    QUALIFY rank_no <= 50
 """
 
 

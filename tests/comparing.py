@@ -31,6 +31,18 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """What DuckDB gives for ``sql``."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it stands after running it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _sort_key(row: tuple) -> str:
     return repr([f"{value + 0.0:.6g}" if isinstance(value, float) else value for value in row])
 
@@ -64,8 +76,8 @@ def _json_content(text: str | None) -> str | None:
         return text
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same column names, types and rows as DuckDB gives for ``sql``."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The same column names, types and rows as DuckDB gives for ``sql``. Returns the number of rows."""
     with connect(data_dir) as connection:
         stated = connection.sql(sql)
         assert result.dtypes == [(name, DUCKDB_TYPES[str(kind)]) for name, kind in zip(stated.columns, stated.types)]
@@ -76,3 +88,4 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         return [tuple(_json_content(value) if parse else value for parse, value in zip(is_json, row)) for row in rows]
 
     assert_rows(by_content(result.collect()), by_content(expected))
+    return len(expected)
