@@ -69,9 +69,10 @@ def _run(options: argparse.Namespace) -> int:
     landing, policy = lake.table("feed_pages", schemas.FEED_PAGES), FetchPolicy(options.calls_per_second)
     report = run_all(lake, requests, lambda wanted: fetch_requests(wanted, transport, landing, policy), run_ms)
     print(f"Stored {report.ingestion.load.stored} records and rejected {report.ingestion.load.rejected}")
-    if report.ingestion.failed_count:
-        print(f"The request failed. To fetch only the missing pages, repeat it with --resume {options.resume or stamp}")
-    return int(report.ingestion.failed_count > 0)
+    if report.ingestion.failed_requests.isEmpty():
+        return 0
+    print(f"The request failed. To fetch only the missing pages, repeat it with --resume {options.resume or stamp}")
+    return 1
 
 
 def _transform(options: argparse.Namespace) -> None:
@@ -81,16 +82,25 @@ def _transform(options: argparse.Namespace) -> None:
 
 def _maintain(options: argparse.Namespace) -> int:
     def write_list(orphans: DataFrame) -> None:
-        orphans.write.parquet(options.orphan_list)
+        orphans.write.parquet(options.orphan_list, mode="append")
 
-    dispose = write_list if options.orphan_list else None
-    report = maintain(_lake(options).raw, now_ms(), round(options.retention_hours * HOUR_MS), dispose=dispose)
-    return int(bool(report.failures))
+    lake, dispose = _lake(options), write_list if options.orphan_list else None
+    reports = [
+        maintain(table, now_ms(), int(options.retention_hours * HOUR_MS), order_by=order_by, dispose=dispose)
+        for table, order_by in [
+            (lake.raw, "ingestion_ts"),
+            (lake.quarantine, "ingestion_ts"),
+            (lake.metrics, "station_id"),
+            (lake.bookmarks, "job_name"),
+        ]
+    ]
+    return int(any(report.failures for report in reports))
 
 
 def _audit(options: argparse.Namespace) -> int:
     lake = _lake(options)
-    of_raw, of_metrics = audits.ingestion_audit(lake.raw.read()).first(), audits.metrics_audit(lake.metrics.read()).first()
+    of_raw = audits.ingestion_audit(lake.raw.read()).first()
+    of_metrics = audits.metrics_audit(lake.metrics.read()).first()
     for table, figures in (("raw", of_raw), ("metrics", of_metrics)):
         for name, value in figures.asDict().items():
             print(f"{table}.{name} = {value}")
@@ -140,9 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     transform = command("transform", _transform, "bring the station metrics up to date")
     transform.add_argument("--mode", choices=["update", "catch-up", "repair", "rebuild"], default="update")
 
-    upkeep = command("maintain", _maintain, "expire versions, list orphan files and compact the raw table")
+    upkeep = command("maintain", _maintain, "expire versions, list orphan files and compact each table")
     upkeep.add_argument("--retention-hours", type=float, default=24)
-    upkeep.add_argument("--orphan-list", help="a new folder for the list of files that can be deleted")
+    upkeep.add_argument("--orphan-list", help="a folder for the list of files that can be deleted")
 
     command("audit", _audit, "print the sanity checks; exit with 1 if one finds a fault")
     command("list", _list, "name and describe every query", on_lake=False)

@@ -29,6 +29,15 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def never_null(key: Column | str) -> Column:
+    """Tell the optimizer that an integer key has no nulls.
+
+    Joining on a nullable key adds a filter to one reader of an aggregate that is read twice. The two
+    plans then differ, and Spark computes the aggregate twice instead of reusing its shuffle.
+    """
+    return or_zero(key)
+
+
 def percentage(part: Column | str, whole: Column | str) -> Column:
     """``100 * part / whole`` as an unrounded double; 0 when ``whole`` is 0 and null when it is null."""
     whole = as_column(whole)

@@ -46,8 +46,9 @@ def cluster_stations(shares: DataFrame, clusters: int = 4, tolerance: float = 0.
 
     centres = _equal_group_means(points, stored.measures["stations"], clusters)
     while True:
-        means, outlier = _assign(points, centres)
-        if len(means) < clusters and outlier:
+        assigned = _with_cluster(points, centres)
+        means = {row.cluster: row[1:] for row in sorted(assigned.groupBy("cluster").avg(*SHARES).collect())}
+        if len(means) < clusters and (outlier := _farthest_point(assigned)):
             centres = [*means.values(), outlier]
         elif len(means) < len(centres) or max(math.dist(centres[i], mean) for i, mean in means.items()) > tolerance:
             centres = list(means.values())
@@ -58,9 +59,7 @@ def cluster_stations(shares: DataFrame, clusters: int = 4, tolerance: float = 0.
     numbers = F.lit([by_missing_share.index(cluster) + 1 for cluster in means])
     cluster = F.col("cluster")
     distance = F.sqrt(_squared_distances(list(means.values()))[cluster])
-    return _with_cluster(points, centres).select(
-        *points.columns, numbers[cluster].alias("cluster_no"), distance.alias("distance")
-    )
+    return assigned.select(*points.columns, numbers[cluster].alias("cluster_no"), distance.alias("distance"))
 
 
 def _equal_group_means(points: DataFrame, stations: int, clusters: int) -> list[Point]:
@@ -83,10 +82,13 @@ def _with_cluster(points: DataFrame, centres: list[Point]) -> DataFrame:
     )
 
 
-def _assign(points: DataFrame, centres: list[Point]) -> tuple[dict[int, Point], Point | None]:
-    """The mean of the points nearest to each centre, and the farthest point of any cluster that could be split."""
-    point = f"struct({', '.join(SHARES)})"
-    farthest = F.expr(f"if(min({point}) = max({point}), NULL, max(struct(nearest, {point})))").alias("farthest")
-    summary = sorted(_with_cluster(points, centres).groupBy("cluster").agg(farthest, *map(F.avg, SHARES)).collect())
-    outliers = [row.farthest for row in summary if row.farthest]
-    return {row.cluster: tuple(row[2:]) for row in summary}, tuple(max(outliers)[1]) if outliers else None
+def _farthest_point(assigned: DataFrame) -> Point | None:
+    """A centre for an empty cluster: the point farthest from its own, among clusters of several distinct points."""
+    point = F.struct(*SHARES)
+    divisible = (
+        assigned.groupBy("cluster")
+        .agg(F.max(F.struct("nearest", *SHARES)).alias("farthest"), (F.min(point) != F.max(point)).alias("varied"))
+        .where("varied")
+    )
+    farthest = divisible.agg(F.max("farthest")).first()[0]
+    return farthest[1:] if farthest else None

@@ -53,10 +53,10 @@ def _find_chains(versions: DataFrame, versions_per_slice: int) -> DataFrame:
 
 
 def _reach(links: DataFrame) -> DataFrame:
-    """The fewest ``steps`` to each node that the walks visit, by pointer doubling.
+    """The fewest ``steps`` to each node that the walks visit, by pointer jumping.
 
-    Each pass doubles how far a link leads, so a walk of n links takes log2(n) passes. It ends when no
-    start has a link left, or, on a cycle, when a pass visits nothing new.
+    Each pass makes every link lead four times as far, so a walk of n links takes log4(n) passes. It ends
+    when no start has a link left, or, on a cycle, when a pass visits nothing new.
     """
 
     def store(rows: DataFrame) -> ScratchTable:
@@ -65,25 +65,32 @@ def _reach(links: DataFrame) -> DataFrame:
 
     state, visited_before = store(links), 0
     while state.measures["open_walks"] and state.measures["visited"] > visited_before:
-        nodes, visited_before = state.rows, state.measures["visited"]
-        arrivals = (
-            nodes.where(F.isnotnull("steps"))
-            .groupBy("table_name", F.col("target_id").alias("snapshot_id"))
-            .agg(F.min(F.col("steps") + F.col("distance")).alias("arrival"))
-        )
-        onward = nodes.select(
-            "table_name", F.col("snapshot_id").alias("target_id"), F.struct("target_id", "distance").alias("onward")
-        )
-        doubled = (
-            nodes.join(onward, ["table_name", "target_id"], "left")
-            .join(arrivals, _NODE, "left")
-            .select(
-                *_NODE,
-                F.col("onward.target_id"),
-                F.try_add("distance", "onward.distance").alias("distance"),
-                F.least("steps", "arrival").alias("steps"),
-            )
-        )
-        with state:
-            state = store(doubled)
+        visited_before = state.measures["visited"]
+        with state as previous:
+            state = store(_jump(previous.rows))
     return state.rows.where(F.isnotnull("steps")).select(*_NODE, "steps")
+
+
+def _jump(nodes: DataFrame) -> DataFrame:
+    """Extend each link by the next three, and let visited nodes pass their steps on to the nodes in between."""
+    onward = nodes.select(
+        "table_name", F.col("snapshot_id").alias("target_id"), F.struct("target_id", "distance").alias("onward")
+    )
+    stops = [f"stop_{number}" for number in range(3)]
+    for stop in stops:
+        nodes = nodes.join(onward, ["table_name", "target_id"], "left").selectExpr(
+            *_NODE,
+            "onward.target_id",
+            "try_add(distance, onward.distance) AS distance",
+            "steps",
+            *stops[: stops.index(stop)],
+            f"""CASE WHEN onward IS NOT NULL AND steps IS NOT NULL
+                THEN struct(target_id AS snapshot_id, NULL AS target_id, NULL AS distance, steps + distance AS steps)
+            END AS {stop}""",
+        )
+    link = ["target_id", "distance", "steps"]
+    return (
+        nodes.select("table_name", F.inline(F.array_compact(F.array(F.struct("snapshot_id", *link), *stops))))
+        .groupBy(*_NODE)
+        .agg(*(F.min(name).alias(name) for name in link))
+    )

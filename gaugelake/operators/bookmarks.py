@@ -22,8 +22,8 @@ _STAMP = "last_processed_ingestion_ts"
 
 
 def job_bookmark(bookmarks: DataFrame, job_name: str) -> DataFrame:
-    """One row: the job's ``bookmark``, 0 if it has none."""
-    return bookmarks.where(F.col("job_name") == job_name).agg(or_zero(F.max(_STAMP)).alias("bookmark"))
+    """One row: the job's ``bookmark``, 0 if it has none. The table is tiny, so one task reads it."""
+    return bookmarks.where(F.col("job_name") == job_name).coalesce(1).agg(or_zero(F.max(_STAMP)).alias("bookmark"))
 
 
 def greatest_stamp(raw: DataFrame) -> DataFrame:

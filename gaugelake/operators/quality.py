@@ -97,9 +97,10 @@ def coverage(raw: DataFrame, silent_before_ms: int) -> DataFrame:
 def flag_profile(raw: DataFrame) -> DataFrame:
     """Per flag: its occurrences, the rows and stations that carry it, and the missing share of those rows."""
     arrays = raw.groupBy("station_id", "attributes").agg(F.count("*").alias("rows"), count_missing().alias("missing"))
-    is_first = F.array_position("attributes", F.col("flag")) == F.col("index") + 1
+    is_first = ~F.get("attributes", F.col("index") - 1).eqNullSafe(F.col("flag"))
     per_station = (
-        arrays.select("*", F.posexplode("attributes").alias("index", "flag"))
+        arrays.withColumn("attributes", F.sort_array("attributes"))
+        .select("*", F.posexplode("attributes").alias("index", "flag"))
         .where(F.isnotnull("flag"))
         .groupBy("flag", "station_id")
         .agg(
@@ -122,8 +123,8 @@ def unusual_loads(raw: DataFrame, baseline_loads: int = 28, loads_per_block: int
 
     Loads are numbered and compared in blocks, each of which borrows its first baselines from the last.
     """
-    loads = slice_by_width(missing_counts(raw, ["ingestion_ts"]), "ingestion_ts", DAY_MS)
-    numbered = running_totals(loads, [], ["ingestion_ts"], load_no=F.lit(1))
+    loads = materialize(missing_counts(raw, ["ingestion_ts"]), "loads")
+    numbered = running_totals(slice_by_width(loads, "ingestion_ts", DAY_MS), [], ["ingestion_ts"], load_no=F.lit(1))
     block_size = max(loads_per_block, baseline_loads)
     own_block, lent_to = floor_div("load_no", block_size), floor_div(F.col("load_no") + baseline_loads, block_size)
     baseline = Window.partitionBy("block").orderBy("load_no").rowsBetween(-baseline_loads, -1)
@@ -186,9 +187,9 @@ def arrival_lags(raw: DataFrame, late_after_ms: int = DAY_MS) -> DataFrame:
 def heavy_missing(raw: DataFrame, share: Fraction = Fraction(1, 1000)) -> DataFrame:
     """The stations that hold at least ``share`` of all missing readings.
 
-    Counts per station combine before the shuffle, so exact ones cost no more than a sketch would.
+    The counts are exact. They combine before the shuffle, which carries one number per station and task.
     """
     missing = with_values(raw, "station_id").where(is_missing())
     counts = missing.groupBy("station_id").agg(F.count("*").alias("estimated_missing"))
-    with_total = counts.withColumn("all_missing", missing.agg(F.count("*")).scalar())
+    with_total = counts.withColumn("all_missing", counts.agg(F.sum("estimated_missing")).scalar())
     return with_total.where(F.col("estimated_missing") * share.denominator >= F.col("all_missing") * share.numerator)

@@ -33,10 +33,12 @@ RULES: Rules = MappingProxyType(
     }
 )
 
-# A flat object of unescaped strings and an integer "value", which is how nearly all records come.
+# How nearly all records come: a flat object of unescaped strings, an integer value and perhaps null flags.
 _SPACE = r"[ \t\r\n]*+"
 _UNESCAPED = r'"[^"\\\x00-\x1f]*+"'
-_MEMBER = rf'(?:"value":{_SPACE}-?(?:0|[1-9]\d*+)|(?!"value"){_UNESCAPED}:{_SPACE}{_UNESCAPED})'
+_MEMBER = (
+    rf'(?:(?!"value"){_UNESCAPED}:{_SPACE}{_UNESCAPED}|"value":{_SPACE}-?(?:0|[1-9]\d*+)|"attributes":{_SPACE}null)'
+)
 _FLAT_RECORD = rf"\A\{{(?:{_SPACE}{_MEMBER}{_SPACE}(?:,(?!\z)|\}}\z)){{1,32}}+\z"
 
 
@@ -74,6 +76,7 @@ def _conversion_steps(payload: str) -> tuple[dict[str, Column], ...]:
         return either(flat_string(name), documents.string_value(F.col(f"_{name}")))
 
     flat_value = F.substring_index(F.substring_index(text_after("value"), ",", 1), "}", 1).try_cast("long")
+    has_flags = ~F.substring_index(text_after("attributes"), '"', 1).contains("null")
     flags = F.col("_attributes")
     parsed_flags = F.when(documents.is_empty_value(flags), "").otherwise(documents.string_value(flags))
     members = {f"_{name}": documents.field(name) for name in SOURCE_FIELDS}
@@ -82,7 +85,7 @@ def _conversion_steps(payload: str) -> tuple[dict[str, Column], ...]:
         "_datatype": string("datatype"),
         "_value": either(flat_value, documents.coerce_integer(F.col("_value"))),
         "_date": string("date"),
-        "_attributes": either(F.coalesce(flat_string("attributes"), F.lit("")), parsed_flags),
+        "_attributes": either(F.when(has_flags, flat_string("attributes")).otherwise(""), parsed_flags),
         "_record": either(source, source),
     }
     converted = {

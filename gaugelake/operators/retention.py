@@ -36,10 +36,9 @@ def mark_retained(versions: DataFrame, now_ms: int, retention_ms: int = RETENTIO
     return mark_current(versions).withColumn("is_retained", F.col("is_current") | is_recent)
 
 
-def unneeded_files(listing: DataFrame, needed: DataFrame, now_ms: int, retention_ms: int = RETENTION_MS) -> DataFrame:
-    """The listed files whose path is not ``needed``, if too old to be part of a write in progress."""
-    old = listing.where(F.col("modified_at") < epoch_ms_to_utc(F.lit(now_ms - retention_ms)))
-    return old.join(needed.select("path"), "path", "left_anti")
+def past_retention(listing: DataFrame, now_ms: int, retention_ms: int = RETENTION_MS) -> DataFrame:
+    """The listed files that are too old to be part of a write in progress."""
+    return listing.where(F.col("modified_at") < epoch_ms_to_utc(F.lit(now_ms - retention_ms)))
 
 
 def orphan_files(
@@ -49,7 +48,7 @@ def orphan_files(
     retained = mark_retained(versions, now_ms, retention_ms).where("is_retained")
     needed = retained.select("path").union(_files_held_by(retained, data_files).select("path"))
     in_folders = listing.withColumn("table_name", F.get(F.regexp_extract_all("path", F.lit(r"\Alake/([^/]*)/")), 0))
-    candidates = unneeded_files(in_folders, needed, now_ms, retention_ms)
+    candidates = past_retention(in_folders, now_ms, retention_ms).join(needed, "path", "left_anti")
     known = join_summary(candidates, versions.select("table_name").distinct(), "table_name", "left_semi")
     return known.select("path", "table_name", "modified_at", "size_bytes")
 
@@ -96,12 +95,13 @@ def table_health(
 ) -> DataFrame:
     """Per table: its versions and files in figures, and whether expiry or compaction has work to do."""
     history = (
-        mark_retained(versions, now_ms, retention_ms)
+        versions.groupBy("table_name", "version_no")
+        .agg(F.count("*").alias("all"), F.count_if(F.col("committed_ms") < now_ms - retention_ms).alias("old"))
         .groupBy("table_name")
         .agg(
             F.max("version_no").alias("current_version"),
-            F.count("*").alias("version_count"),
-            F.count_if(~F.col("is_retained")).alias("expirable_versions"),
+            F.sum("all").alias("version_count"),
+            (F.sum("old") - F.max_by("old", "version_no")).alias("expirable_versions"),
         )
     )
     is_live = F.isnull("removed_version")

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.functions.numbers import ceil_div, floor_div, or_zero
+from gaugelake.functions.numbers import ceil_div, floor_div, never_null, or_zero
 from gaugelake.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -20,9 +20,7 @@ SLICE = "_slice"
 
 def slice_by_width(rows: DataFrame, position: str, width: int) -> DataFrame:
     """Slice by a non-null integer column. A slice holds at most ``width`` distinct positions of a group."""
-    # If the slice could be null, joining on it would add a filter to one of the two readers of ``rows``,
-    # and Spark would no longer compute what they share only once.
-    return rows.withColumn(SLICE, or_zero(floor_div(position, width)))
+    return rows.withColumn(SLICE, never_null(floor_div(position, width)))
 
 
 def slice_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

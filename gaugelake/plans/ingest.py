@@ -45,7 +45,6 @@ class FeedReport:
     """What a feed run loaded, and the requests that failed, each with the offset at which to resume it."""
 
     load: LoadReport
-    failed_count: int
     failed_requests: DataFrame
 
 
@@ -63,7 +62,8 @@ def store_records(
     folder = raw.new_folder()
     stored, rejected = _write_apart(judged, raw, quarantine, folder.path)
     if rejected:
-        quarantine.append(raw.spark.read.parquet(f"{folder.path}/is_valid=false").select("rejection.*"), batch)
+        reader = raw.spark.read.schema(schemas.schema_of(rejection=quarantine.schema))
+        quarantine.append(reader.parquet(f"{folder.path}/is_valid=false").select("rejection.*"), batch)
     if not stored or (rejected and fail_fast):
         folder.discard()
     if rejected and fail_fast:
@@ -76,7 +76,10 @@ def store_records(
 
 
 def _write_apart(judged: DataFrame, raw: Table, quarantine: Table, path: str) -> tuple[int, int]:
-    """Write valid and rejected records to two subfolders in one pass, without a cache, sort or shuffle."""
+    """Write valid and rejected records to two subfolders in one pass, without a cache, sort or shuffle.
+
+    Only the valid subfolder joins the raw table. Maintenance later finds the other among the orphans.
+    """
 
     def declared(column: StructField) -> Column:
         value = F.col(column.name) if column.name in judged.columns else F.lit(None)
@@ -91,14 +94,6 @@ def _write_apart(judged: DataFrame, raw: Table, quarantine: Table, path: str) ->
     return counts.get["valid"], counts.get["rejected"]
 
 
-def report_failures(walk: DataFrame) -> tuple[int, DataFrame]:
-    """Log how many requests failed. Returns that number, and each such request with its ``resume_offset``."""
-    failed = walk.where(F.isnull("attempt")).select("request_id", F.col("page_offset").alias("resume_offset"))
-    if failed_count := failed.count():
-        log.warning("%d requests need a page that could not be read, and yield no records", failed_count)
-    return failed_count, failed
-
-
 def ingest_pages(
     requests: DataFrame,
     calls: DataFrame,
@@ -114,11 +109,10 @@ def ingest_pages(
     records again; ``corrections.append_unseen`` is the load that doesn't.
     """
     walk = pages.walk_requests(requests, calls, max_attempts)
-    failed_count, failed = report_failures(walk)
-    records = pages.fetched_records(requests, calls, walk).select(
+    records = pages.fetched_records(calls, walk).select(
         *pages.PAGE_KEY, "record_no", "payload", F.col("run_ts").alias("ingestion_ts")
     )
-    return FeedReport(store_records(judge(records, normalizer, rules), raw, quarantine), failed_count, failed)
+    return FeedReport(store_records(judge(records, normalizer, rules), raw, quarantine), pages.failed_requests(walk))
 
 
 def ingest_loads(

@@ -1,6 +1,7 @@
 """The maintenance job: expire old versions of a table, find its orphan files and compact its small ones."""
 
 import logging
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -46,6 +47,7 @@ def maintain(
     now_ms: int,
     retention_ms: int = RETENTION_MS,
     target_bytes: int = TARGET_FILE_BYTES,
+    order_by: str = "ingestion_ts",
     dispose: Callable[[DataFrame], None] | None = None,
 ) -> MaintenanceReport:
     """Run the three steps in order. A step that fails is reported, and the others still run.
@@ -73,18 +75,20 @@ def maintain(
     return MaintenanceReport(
         attempt("expire", lambda: expire(table, now_ms, retention_ms)),
         attempt("clean", hand_over_orphans),
-        attempt("compact", lambda: compact(table, target_bytes)),
+        attempt("compact", lambda: compact(table, target_bytes, order_by)),
         failures,
     )
 
 
 def expire(table: Table, now_ms: int, retention_ms: int = RETENTION_MS) -> int:
-    """Give up the versions older than the retention, never the current one, and return their number."""
-    is_retained = F.col("is_retained")
-    versions = retention.mark_retained(table.history(), now_ms, retention_ms)
-    oldest, expired = versions.agg(F.min(F.when(is_retained, F.col("version_no"))), F.count_if(~is_retained)).first()
+    """Give up the versions older than the retention, never the current one, and return their number.
+
+    A table's commit times never fall, so a binary search reads only a few of its version files.
+    """
+    earlier = range(max(table.oldest_retained(), 1), table.current().version_no)
+    expired = bisect_left(earlier, now_ms - retention_ms, key=lambda number: table.version(number).committed_ms)
     if expired:
-        table.expire_before(oldest)
+        table.expire_before(earlier.start + expired)
     log.info("Expired %d versions of %s", expired, table.folder.path)
     return expired
 
@@ -102,15 +106,12 @@ def find_orphans(
         listing = list_files(table.spark, [path for pattern in patterns for path in table.folder.find(pattern)])
     root, path = table.folder.path, F.col("path")
     own = listing.where(path.startswith(f"{root}/") & ~path.startswith(f"{root}/retained_from/"))
-    needed = table.history().select(F.explode(F.array_append("paths", path)).alias("path")).distinct()
-    unnamed = retention.unneeded_files(own, needed, now_ms, retention_ms)
-    # A version may name a file through any of the folders above it.
-    depths = F.explode(F.sequence(F.lit(root.count("/") + 1), F.size(F.split(path, "/")) - 1))
-    folders = unnamed.select("path", depths.alias("depth")).withColumn(
-        "folder", F.expr("substring_index(path, '/', depth)")
-    )
-    covered = folders.join(needed.withColumnRenamed("path", "folder"), "folder", "left_semi")
-    return unnamed.join(covered, "path", "left_anti")
+    named = table.history().select(F.explode(F.array_append("paths", path)).alias("named"))
+    # A version names a file either by itself or through one of the folders above it.
+    prefixes = F.expr("transform(sequence(1, size(split(path, '/'))), depth -> substring_index(path, '/', depth))")
+    old = retention.past_retention(own, now_ms, retention_ms)
+    needed = old.select("path", F.explode(prefixes).alias("named")).join(named, "named", "left_semi")
+    return old.join(needed, "path", "left_anti")
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, order_by: str = "ingestion_ts") -> CompactionReport:
@@ -132,8 +133,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, order_by: str =
         raise CompactionError(f"Compacting {table.folder.path} changed its rows; the old files stay in use")
     table.commit(base, "compact", table.paths_without(base, small) + staged.paths)
 
-    written = list_files(table.spark, staged.paths).agg(F.count("*"), F.sum("size_bytes")).first()
-    report = CompactionReport(len(small), sum(small.values()), written[0], written[1] or 0)
+    written = dict(list_files(table.spark, staged.paths).select("path", "size_bytes").collect())
+    report = CompactionReport(len(small), sum(small.values()), len(written), sum(written.values()))
     log.info("Compacted %s: %s", table.folder.path, report)
     return report
 

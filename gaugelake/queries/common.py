@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gaugelake.operators.pages import PAGE_KEY
+from gaugelake.operators.pages import CALL_KEY
 from gaugelake.sources.lake import Lake, LakeSettings
 from gaugelake.sources.parquet import read_table, spread, table_path
 from gaugelake.sources.scratch import scratch_folder
@@ -35,7 +35,7 @@ def landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of calls to the feed service."""
-    return spread(read_table(spark, data_dir, "feed_pages"), *PAGE_KEY)
+    return spread(read_table(spark, data_dir, "feed_pages"), *CALL_KEY)
 
 
 def scratch_table(spark: SparkSession, label: str, schema: StructType) -> Table:

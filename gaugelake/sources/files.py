@@ -39,7 +39,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._store = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._store.makeQualified(self._hadoop_path(path)).toString()
 

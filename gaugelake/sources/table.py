@@ -140,6 +140,8 @@ class Table:
             return 0
         staged = self.stage(rows)
         if staged.paths:
+            # What others committed during the write stays, so jobs can share a table that they only append to.
+            base = self.current()
             self.commit(base, "append", base.paths + staged.paths, batch.marks if batch else None)
         return staged.row_count
 

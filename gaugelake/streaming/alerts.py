@@ -72,11 +72,9 @@ def watch_requests(calls: DataFrame, requests: DataFrame, state: Table, complete
         known = state.read()
         touched_ids = known.where(F.col("batch_no") == batch.number).select("request_id").distinct()
         touched = requests.join(touched_ids, "request_id", "left_semi")
-        with ScratchTable(pages.page_slots(touched, known), "page-slots") as slots:
+        with ScratchTable(pages.walk_pages(touched, known).where("completed"), "walk") as walk:
             finished = (
-                pages.walk_slots(slots.rows)
-                .where("completed")
-                .groupBy("request_id")
+                walk.rows.groupBy("request_id")
                 .agg(
                     F.count("*").alias("page_count"),
                     F.sum("record_count").alias("record_count"),

@@ -37,7 +37,7 @@ def calls_of(spark, *calls):
 
 
 def fetched(requests, calls):
-    records = pages.fetched_records(requests, calls, pages.walk_requests(requests, calls))
+    records = pages.fetched_records(calls, pages.walk_requests(requests, calls))
     return records.select("request_id", F.col("payload").cast("int"))
 
 

@@ -26,7 +26,7 @@ def feed(spark):
 
 def test_a_feed_run_stores_quarantines_and_reports(lake, feed):
     report = ingest_pages(*feed, lake.raw, lake.quarantine)
-    assert (report.load.records, report.load.stored, report.load.rejected, report.failed_count) == (3, 2, 1, 1)
+    assert (report.load.records, report.load.stored, report.load.rejected) == (3, 2, 1)
     assert_rows(report.failed_requests, [(2, 3)])
     assert_rows(lake.raw.read().drop("source_record"), [("A", "RAIN15", MISSING, 0, [], 100)] * 2)
     (rejected,) = lake.quarantine.read().collect()

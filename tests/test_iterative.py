@@ -11,6 +11,7 @@ from gaugelake.operators.ancestry import trace_ancestors
 from gaugelake.operators.copies import connected_components
 from gaugelake.operators.spikes import clip_spikes
 from gaugelake.queries.series import clip_value_spikes
+from gaugelake.session import session_settings
 from tests.building import MISSING, frame, raw_frame
 from tests.comparing import assert_rows, sql_rows
 
@@ -51,7 +52,8 @@ def test_spikes_in_the_sample_data(spark, medium_dir):
     assert_rows(clip_value_spikes(spark, medium_dir), [(*gauge[:2], *trimmed(gauge[2])) for gauge in gauges])
 
 
-def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
+@pytest.mark.parametrize("edges_per_batch", ["3", "10000"])
+def test_components_of_a_long_chain_a_hub_and_random_edges(spark, edges_per_batch):
     dice = random.Random(2)
     chain = dice.sample(range(300), 300)
     edges = list(zip(chain, chain[1:])) + [(999, leaf) for leaf in range(400, 700)] + [(chain[1], chain[0])]
@@ -60,7 +62,8 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     for one, other in edges:
         merged = groups[one] | groups[other] | {one, other}
         groups.update(dict.fromkeys(merged, merged))
-    found = connected_components(frame(spark, edges, schemas.schema_of(one=schemas.LONG, other=schemas.LONG)))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        found = connected_components(frame(spark, edges, schemas.schema_of(one=schemas.LONG, other=schemas.LONG)))
     assert_rows(found, [(node, min(group)) for node, group in groups.items()])
 
 
