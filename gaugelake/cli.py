@@ -51,11 +51,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _lake(options: argparse.Namespace) -> Lake:
     names = {name: getattr(options, name) for name in _NAME_SETTINGS}
-    return Lake(build_session(), LakeSettings(options.lake, **names))
+    lake = Lake(build_session(), LakeSettings(options.lake, **names))
+    # Every command initializes, so that the catalog follows what it commits.
+    lake.initialize()
+    return lake
 
 
 def _init(options: argparse.Namespace) -> None:
-    _lake(options).initialize()
+    _lake(options)
 
 
 def _run(options: argparse.Namespace) -> int:

@@ -18,7 +18,7 @@ def run_against(answer, location, *more):
     # The address is made up for the test; the transport that would open it is replaced.
     arguments = ["--url", "https://feed.invalid", "--start", "2010-01-01", "--end", "2010-01-31", *more]
     with mock.patch.object(cli, "HttpTransport", return_value=lambda call: answer):
-        return cli.main(["run", "--lake", location, "--namespace", "from_cli", *arguments])
+        return cli.main(["run", "--lake", location, *arguments])
 
 
 def test_runs_add_up_and_pass_the_audit_until_a_fault_appears(spark, tmp_path, monkeypatch, capsys):

@@ -66,7 +66,8 @@ def test_a_walk_ends_at_the_first_short_or_unreadable_page(spark):
 
 
 def test_unpacked_records_keep_their_json_types(spark):
-    elements = ["null", "17", '"17"', '"{\\"a\\":1}"', "[1]", '{"a":{"b":null},"station":5}', '{"a":9007199254740993.5}']
+    elements = ["null", "17", '"17"', '"{\\"a\\":1}"', "[1]", '{"a":{"b":null},"station":5}']
+    elements += ['{"date":1,"value":9007199254740993.5}', '{"date":null,"value":12.0}']
     calls = calls_of(spark, (1, 1, 1, '{"results": [' + ",\n".join(elements) + "]}"))
     assert_rows(pages.unpack_pages(calls).select("record_no", "payload"), enumerate(elements, start=1))
 
