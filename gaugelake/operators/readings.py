@@ -81,10 +81,11 @@ def revisions(raw: DataFrame) -> DataFrame:
     """Every load that gave a reading another value than the reading's preceding load did.
 
     Few readings ever have two values, so those are found first and only their loads are put in order.
+    The search goes by a hash of the key, which is cheap to shuffle; a collision only adds a candidate.
     """
-    rows = with_values(raw, "value", "ingestion_ts")
-    contested = by_reading(rows).agg((F.min("value") != F.max("value")).alias("differs")).where("differs")
-    their_rows = rows.join(materialize(contested, "contested-readings"), READING_KEY, "left_semi")
+    rows = with_values(raw, *READING_KEY, "value", "ingestion_ts").withColumn("_key", F.xxhash64(*READING_KEY))
+    contested = rows.groupBy("_key").agg((F.min("value") != F.max("value")).alias("differs")).where("differs")
+    their_rows = rows.join(materialize(contested, "contested-readings"), "_key", "left_semi")
     per_load = by_reading(their_rows, "ingestion_ts").agg(F.max("value").alias("new_value"))
     compared = nearest_values(
         slice_by_width(per_load, "ingestion_ts", DAY_MS),

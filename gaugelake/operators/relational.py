@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A broadcast table of this many 64-bit hashes takes roughly 250 MB.
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 def with_values(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that have a value in all ``columns``. Unlike ``dropna``, this reaches the Parquet scan."""
@@ -30,6 +33,18 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str],
     return rows.join(summary.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
 
 
+def narrow_to_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Drop, without a shuffle, nearly all ``rows`` that match none of the ``key_count`` rows of ``keys``.
+
+    The keys' hashes are broadcast only if their measured count allows; otherwise all rows are returned.
+    Either way an exact join must follow.
+    """
+    if key_count > MAX_BROADCAST_KEYS:
+        return rows
+    key_hash = F.xxhash64(*keys.columns)
+    return rows.join(F.broadcast(keys.select(key_hash.alias("_wanted"))), key_hash == F.col("_wanted"), "left_semi")
+
+
 def delete_by_keys(stored: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``stored`` rows whose key is not in ``doomed``. A null key matches nothing, so it stays."""
     return stored.join(doomed.select(*keys), list(keys), "left_anti").select(*stored.columns)

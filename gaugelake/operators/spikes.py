@@ -62,7 +62,9 @@ def clip_spikes(raw: DataFrame, deviations: int = 4) -> DataFrame:
         if not outcome.measures["unsettled"]:
             break
         limits = outcome.rows.where(~F.col("settled")).select(*GAUGE_KEY, "lowest", "highest")
-        remaining = amounts.join(limits, GAUGE_KEY).where(F.col("value").between(F.col("lowest"), F.col("highest")))
+        within = amounts.join(limits, GAUGE_KEY).where(F.col("value").between(F.col("lowest"), F.col("highest")))
+        # Otherwise the sums would reuse the join's partitioning, with each gauge in one task.
+        remaining = within.hint("rebalance")
 
     def final(name: str) -> Column:
         return F.max(F.when(F.col("settled"), F.col(name)))

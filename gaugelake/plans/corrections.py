@@ -13,6 +13,7 @@ from gaugelake.functions.times import within_days
 from gaugelake.operators import readings
 from gaugelake.operators.metrics import observation_counts
 from gaugelake.operators.records import judge, select_date_range, valid_rows
+from gaugelake.operators.relational import narrow_to_keys
 from gaugelake.plans.rewrite import swap_rows
 from gaugelake.schemas import READING_KEY
 from gaugelake.sources.scratch import ScratchTable, materialize
@@ -20,7 +21,10 @@ from gaugelake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-DISTINCT_READINGS = schemas.schema_of(*schemas.RAW, copies=schemas.LONG)
+DISTINCT_READINGS = schemas.schema_of(
+    *(schemas.RAW[name] for name in [*READING_KEY, "value", "attributes", "source_record", "ingestion_ts"]),
+    copies=schemas.LONG,
+)
 
 
 @dataclass(frozen=True)
@@ -46,26 +50,29 @@ def _validated(records: DataFrame) -> ScratchTable:
     )
 
 
-def _rows_in_span(raw: Table, batch: ScratchTable) -> DataFrame:
-    """The raw rows that a batch can meet. The bounds let the scan skip the files of other periods."""
-    return raw.read().where(F.col("event_time_ms").between(batch.measures["earliest"], batch.measures["latest"]))
+def _candidates(raw: Table, batch: ScratchTable) -> DataFrame:
+    """The raw rows that a batch can meet. Files of other periods are skipped, and other readings left unshuffled."""
+    in_span = raw.read().where(F.col("event_time_ms").between(batch.measures["earliest"], batch.measures["latest"]))
+    return narrow_to_keys(in_span, batch.rows.where("is_valid").select(*READING_KEY), batch.measures["valid"])
 
 
 def append_unseen(records: DataFrame, raw: Table) -> AppendReport:
     """Append the first valid record of each reading that ``raw`` lacks, so that a repeated load adds nothing."""
+    # The new files also hold the record ids, for the report. Readers of the raw table don't see them.
+    base, traced = raw.current(), Table(raw.spark, raw.folder.path, schemas.TRACED_RAW)
     with _validated(records) as batch:
-        unseen = readings.unseen_readings(batch.rows.where("is_valid"), _rows_in_span(raw, batch))
-        new_rows = materialize(unseen, "unseen")
-    appended = raw.append(new_rows)
-    report = AppendReport(batch.measures["rejected"], batch.measures["valid"] - appended, appended, new_rows)
-    log.info("Appended %d records; %d were repeated and %d rejected", appended, report.repeated, report.rejected)
-    return report
+        paths, appended = traced.stage(readings.unseen_readings(batch.rows.where("is_valid"), _candidates(raw, batch)))
+    if appended:
+        raw.commit(base, "append", base.paths + paths)
+    rejected, repeated = batch.measures["rejected"], batch.measures["valid"] - appended
+    log.info("Appended %d records; %d were repeated and %d rejected", appended, repeated, rejected)
+    return AppendReport(rejected, repeated, appended, traced.read_paths(paths))
 
 
 def merge_records(records: DataFrame, raw: Table) -> DataFrame:
     """Insert new readings and let later, differing values replace stored ones. Returns the changes."""
     with _validated(records) as batch:
-        changes = materialize(readings.corrections(batch.rows.where("is_valid"), _rows_in_span(raw, batch)), "changes")
+        changes = materialize(readings.corrections(batch.rows.where("is_valid"), _candidates(raw, batch)), "changes")
     swap_rows(raw, changes, keys=changes.where(F.col("change_type") == "update").select(*READING_KEY))
     new_value = F.col("value").alias("new_value")
     return changes.select(*READING_KEY, "change_type", "old_value", new_value, "rows_replaced", "ingestion_ts")

@@ -26,9 +26,11 @@ def fetch_requests(
     A page that has landed readable is never asked for again, so a second run resumes the first.
     """
     requests = requests.where(F.col("page_limit") >= 1).select(*_REQUEST_COLUMNS)
+    # The range of ids lets the scan skip what earlier runs landed.
+    in_range = F.col("request_id").between(*requests.agg(F.min("request_id"), F.max("request_id")).first())
 
     def landed() -> DataFrame:
-        return landing.read().join(requests, "request_id", "left_semi")
+        return landing.read().where(in_range).join(requests, "request_id", "left_semi")
 
     first_pages = requests.select("request_id", F.lit(1).cast("long").alias("page_offset"))
     have_first = pages.call_headers(landed().where(F.col("page_offset") == 1), policy.max_attempts)

@@ -66,7 +66,10 @@ class StationMetricsJob:
         return upper > lower
 
     def rebuild(self) -> None:
-        """Recount the whole raw table. Readers see the old totals until the new ones are complete."""
+        """Recount the whole raw table. Readers see the old totals until the new ones are complete.
+
+        No scratch table is needed, and what a stopped rebuild left behind is in no version.
+        """
         rows = self.raw.read()
         upper = newest_stamp(rows, 0)
         counts = metrics.missing_counts(rows.where(stamped(0, upper)))
@@ -90,7 +93,7 @@ class StationMetricsJob:
         span, base, unfinished = [after_ts, through_ts], self.metrics.current(), self._unfinished_rollback()
         if unfinished and unfinished["span"] != span:
             self._refuse_during_rollback()
-        rollback = unfinished or {"id": base.version_no + 1, "span": span, "taken_back_through": after_ts}
+        rollback = unfinished or {"id": base.version_no + 1, "span": span, "taken_back_through": max(after_ts, 0)}
         lower, upper = rollback["taken_back_through"], min(through_ts, self.counted_through())
         if upper > lower:
             withdrawn = metrics.missing_counts(self.raw.read().where(stamped(lower, upper)))

@@ -1,6 +1,7 @@
 """Defaults and inputs that the queries share."""
 
 import datetime
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +12,8 @@ from gaugelake.sources.parquet import read_table, spread, table_path
 from gaugelake.sources.scratch import scratch_folder
 from gaugelake.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 # The moment that stands for "now" unless a caller names another, so that results repeat: 2010-04-05 UTC.
 AS_OF_MS = 1270425600000
 DATASET = "PRECIP_15"
@@ -40,12 +43,15 @@ def feed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scratch_table(spark: SparkSession, label: str, schema: StructType) -> Table:
     """A new, empty table in the shared scratch folder."""
-    return Table(spark, scratch_folder(spark, label).path, schema)
+    location = scratch_folder(spark, label).path
+    log.info("Writing to %s", location)
+    return Table(spark, location, schema)
 
 
 def empty_lake(spark: SparkSession) -> Lake:
     """A new lake in the shared scratch folder, with a namespace of its own."""
     location = scratch_folder(spark, "lake").path
+    log.info("Writing to %s", location)
     return Lake(spark, LakeSettings(location, namespace=location.rpartition("/")[2].replace("-", "_")))
 
 

@@ -93,7 +93,7 @@ def dedupe_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw table with the latest row of each reading; rows without a full key go to a side table."""
     distinct = scratch_table(spark, "distinct-readings", corrections.DISTINCT_READINGS)
     corrections.deduplicate(raw_rows(spark, data_dir), distinct, scratch_table(spark, "keyless-rows", schemas.RAW))
-    return distinct.read().select(*schemas.READING_KEY, "value", "attributes", "source_record", "ingestion_ts", "copies")
+    return distinct.read()
 
 
 DEDUPE_RAW_TABLE_SQL = f"""
@@ -126,7 +126,9 @@ def deduplicated_station_metrics(spark: SparkSession, data_dir: str) -> DataFram
 
 DEDUPLICATED_STATION_METRICS_SQL = f"""
     WITH {CURRENT_READINGS},
-    by_row (station_id, total_rows, missing_rows, row_percentage) AS (SELECT station_id, {COUNTS} FROM keyed GROUP BY 1),
+    by_row (station_id, total_rows, missing_rows, row_percentage) AS (
+        SELECT station_id, {COUNTS} FROM keyed GROUP BY 1
+    ),
     by_reading (station_id, total_readings, missing_readings, reading_percentage) AS (
         SELECT station_id, {COUNTS} FROM readings GROUP BY 1
     )

@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 def predict_missing_readings(spark: SparkSession, data_dir: str, cut_ms: int = 1267401600000) -> DataFrame:
     """Learn from the readings before the cut, by default 1 March 2010, how likely each later one is to be missing."""
     forecast = forecast_missing(current_readings(raw_rows(spark, data_dir)), cut_ms)
-    log.info("Mean squared error after the cut: %s, against %s for the baseline", forecast.error, forecast.baseline_error)
+    log.info("Mean squared error after the cut: %s; of the baseline: %s", forecast.error, forecast.baseline_error)
     return forecast.scores
 
 

@@ -82,7 +82,8 @@ def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 SOURCE_SCHEMA_DRIFT_SQL = """
     WITH members AS (
         SELECT ingestion_ts, m.key AS field_name, arg_max(m.type, m.id) AS kind
-        FROM source_records, json_each(if(json_valid(payload), if(json_type(payload) = 'OBJECT', payload, NULL), NULL)) m
+        FROM (SELECT *, if(json_valid(payload), payload, NULL) AS document FROM source_records), json_each(document) m
+        WHERE json_type(document) = 'OBJECT'
         GROUP BY record_id, ingestion_ts, m.key
     )
     SELECT field_name,

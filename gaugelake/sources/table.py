@@ -153,7 +153,7 @@ class Table:
         return staged.row_count
 
     def adopt(self, path: str) -> "Table":
-        """Add existing Parquet data in place. It is read where it lies and never changed."""
+        """Add an existing Parquet file or unpartitioned folder. It is read where it lies and never changed."""
         base, path = self.current(), Folder(self.spark, path).path
         if path not in base.paths:
             self.commit(base, "append", [*base.paths, path])
@@ -163,8 +163,10 @@ class Table:
         """The paths of ``version`` less some files. A folder that loses a file is spelled out."""
         files = set(files)
         opened = {file.rpartition("/")[0] for file in files}.intersection(version.paths)
-        siblings = sorted(plain_path(uri) for uri in self.read_paths(sorted(opened)).inputFiles())
-        return [path for path in version.paths + siblings if path not in opened and path not in files]
+        paths = version.paths + sorted(plain_path(uri) for uri in self.read_paths(sorted(opened)).inputFiles())
+        if not files.issubset(paths):
+            raise ValueError(f"{self.folder.path} has partitioned folders, which can only be replaced as a whole")
+        return [path for path in paths if path not in opened and path not in files]
 
     def register(self, catalog_name: str) -> None:
         """Create a catalog table, if absent, through which SQL users read the current version."""

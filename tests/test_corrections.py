@@ -6,6 +6,7 @@ import pytest
 
 from gaugelake import schemas
 from gaugelake.functions.times import DAY_MS
+from gaugelake.operators import relational
 from gaugelake.operators.readings import daily_totals
 from gaugelake.plans import corrections
 from gaugelake.plans.daily_totals import DAILY_TOTALS, update_daily_totals
@@ -23,11 +24,16 @@ def raw(spark, lake):
     return lake.raw
 
 
+@pytest.fixture(params=[relational.MAX_BROADCAST_KEYS, 0], ids=["few keys", "too many keys to broadcast"])
+def either_join(request, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", request.param)
+
+
 def contents(table):
     return table.read().select("station_id", "value", "ingestion_ts", "event_time_ms")
 
 
-def test_only_unseen_readings_are_appended(spark, raw):
+def test_only_unseen_readings_are_appended(spark, raw, either_join):
     respelled = record(station="C", value=8, date="1970-01-01T02:00+02:00")
     records = landed(spark, (200, record(value=9)), (300, respelled), (200, record(station="C")), (200, "junk"))
     report = corrections.append_unseen(records, raw)
@@ -36,7 +42,7 @@ def test_only_unseen_readings_are_appended(spark, raw):
     assert_rows(contents(raw), [*UNTOUCHED, *FIRST_READING, ("C", 1, 200, 0)])
 
 
-def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, raw):
+def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, raw, either_join):
     records = landed(spark, (200, record(value=9)), (50, record(station="B", value=9)), (200, record(station="C")))
     with stopped_at(raw, "commit"):
         corrections.merge_records(records, raw)

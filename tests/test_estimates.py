@@ -53,9 +53,11 @@ def test_distinct_readings_are_within_one_percent(spark, data_dir):
 
 def test_previews_show_rows_of_the_table(spark, data_dir):
     raw = raw_rows(spark, data_dir).collect()
-    preview, flagged = audits.table_preview(spark, data_dir).collect(), audits.attribute_sample(spark, data_dir).collect()
+    preview = audits.table_preview(spark, data_dir).collect()
     assert len(preview) == 10 and tally(preview) <= tally(raw)
-    assert len(flagged) == 20 and tally(flagged) <= tally((r.station_id, len(r.attributes)) for r in raw if r.attributes)
+    flagged = audits.attribute_sample(spark, data_dir).collect()
+    qualifying = [(row.station_id, len(row.attributes)) for row in raw if row.attributes]
+    assert len(flagged) == 20 and tally(flagged) <= tally(qualifying)
 
 
 def test_a_sample_has_five_rows_of_each_station_whatever_the_layout(spark, data_dir):

@@ -47,7 +47,8 @@ def test_iso_text_becomes_epoch_milliseconds(spark):
 
 def test_other_text_is_no_instant(spark):
     days = ["", "junk", "2010", "2010-1-1", "20100101", "2010-02-30", "2010-13-01", "0000-01-01", "٢٠١٠-01-01"]
-    tails = ["T", "Z", " ", "\n", "T10", "T24:00", "T10:60", "T10:00:60", "T10:00:00.", "T10:00+02", "t10:00", "T10:00.5"]
+    tails = ["T", "Z", " ", "\n", "T10", "T24:00", "T10:60", "T10:00:60", "T10:00:00."]
+    tails += ["T10:00+02", "t10:00", "T10:00.5"]
     unfit = [None, "T10:00:00", *days, *(f"2010-01-01{tail}" for tail in tails)]
     check(spark, iso_to_epoch_ms, STRING, dict.fromkeys(unfit))
 

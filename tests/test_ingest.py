@@ -3,6 +3,7 @@ import json
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 
 from gaugelake import schemas
 from gaugelake.operators.records import judge
@@ -39,6 +40,17 @@ def test_nothing_is_appended_when_no_record_is_valid(spark, lake):
     assert (report.stored, report.rejected, lake.raw.current().version_no) == (0, 1, 0)
 
 
+def test_tasks_that_die_halfway_double_no_row_and_no_count(spark, lake):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    records = landed(spark, *[(1, GOOD), (1, GOOD), (1, BAD)] * 10).repartition(2)
+    report = store_records(judge(records.mapInArrow(die_on_first_attempt, records.schema)), lake.raw, lake.quarantine)
+    assert (report.stored, report.rejected) == (lake.raw.read().count(), lake.quarantine.read().count()) == (20, 10)
+
+
 def test_failing_fast_keeps_the_whole_load_out(spark, lake):
     with pytest.raises(RejectedRecordsError):
         store_records(judge(landed(spark, (1, GOOD), (1, BAD))), lake.raw, lake.quarantine, fail_fast=True)

@@ -6,7 +6,6 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from gaugelake.functions.times import DAY_MS, HOUR_MS, now_ms
 from gaugelake.plans import layout, maintenance

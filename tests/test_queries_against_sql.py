@@ -1,6 +1,7 @@
 """Every query gives the columns, types and rows of the SQL that stands beside it."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,24 +17,30 @@ def sql_of(query):
 ALL = list(named_queries().values())
 WITH_SQL = [query for query in ALL if sql_of(query)]
 JOBS_AND_REPORTS = [query for query in WITH_SQL if query.__module__ != steps.__name__]
+CASES = [(query, "awkward_dir") for query in WITH_SQL]
+CASES += [(query, folder) for folder in ("small_dir", "empty_dir") for query in JOBS_AND_REPORTS]
 
 
-@pytest.mark.parametrize("query", JOBS_AND_REPORTS)
-def test_on_the_sample_data(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), sql_of(query), small_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, run side by side: each is mostly planning, which keeps only one core busy."""
 
+    def compare(query, data_dir):
+        result = query(spark, data_dir)
+        return assert_matches_sql(result, sql_of(query), data_dir), final_plan(result)
 
-@pytest.mark.parametrize("query", WITH_SQL)
-def test_on_awkward_rows(spark, awkward_dir, query):
-    result = query(spark, awkward_dir)
-    assert assert_matches_sql(result, sql_of(query), awkward_dir) > 0
-    plan = final_plan(result)
-    assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"))
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        cases = [(case["query"], case["folder"]) for case in selected]
+        yield {(query, folder): pool.submit(compare, query, request.getfixturevalue(folder)) for query, folder in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", JOBS_AND_REPORTS)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), sql_of(query), empty_dir)
+@pytest.mark.parametrize("query, folder", CASES)
+def test_a_query_matches_its_sql(comparisons, query, folder):
+    row_count, plan = comparisons[query, folder].result()
+    assert row_count > 0 or folder != "awkward_dir"
+    assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"))
 
 
 @pytest.mark.parametrize("query", [query for query in ALL if not sql_of(query)])

@@ -107,8 +107,8 @@ def plainly_converted(text):
     if re.fullmatch(r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:[0-5]\d)?)?", str(date)):
         try:
             parsed = datetime.datetime.fromisoformat(date)
-            since = parsed.replace(tzinfo=parsed.tzinfo or datetime.UTC) - datetime.datetime.fromtimestamp(0, datetime.UTC)
-            instant = since // datetime.timedelta(milliseconds=1)
+            epoch = datetime.datetime(1970, 1, 1, tzinfo=datetime.UTC if parsed.tzinfo else None)
+            instant = (parsed - epoch) // datetime.timedelta(milliseconds=1)
         except ValueError:
             pass
     flags = flags or ""
