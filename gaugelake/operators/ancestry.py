@@ -16,7 +16,7 @@ def trace_ancestors(versions: DataFrame, versions_per_slice: int = VERSIONS_PER_
     Most versions build on the one numbered before them. Such *chains* are found with a window and
     crossed in one hop, so the search runs only over the versions at which a walk can enter a chain.
     """
-    chained = materialize(_find_chains(mark_current(versions), versions_per_slice), "version-chains")
+    chained = materialize(mark_current(_find_chains(versions, versions_per_slice)), "version-chains")
     exits = chained.where(F.col("depth") == 0).select("table_name", F.col("exit_id").alias("snapshot_id"))
     entry_ids = exits.union(chained.where("is_current").select(*_NODE))
     entries = chained.join(entry_ids, _NODE, "left_semi").select(
@@ -44,7 +44,6 @@ def _find_chains(versions: DataFrame, versions_per_slice: int) -> DataFrame:
         .select(
             *_NODE,
             "version_no",
-            "is_current",
             F.col("start.snapshot_id").alias("chain_id"),
             F.col("start.parent_id").alias("exit_id"),
             (F.col("place") - F.col("start.place")).alias("depth"),

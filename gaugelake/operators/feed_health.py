@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugelake.functions.numbers import floor_to
-from gaugelake.functions.times import HOUR_MS, MINUTE_MS
+from gaugelake.functions.times import HOUR_MS, SECOND_MS
 from gaugelake.operators.pages import CALL_KEY, HTTP_OK, describe_calls
 from gaugelake.operators.sequences import exact_quantiles
 from gaugelake.sources.scratch import materialize
@@ -38,7 +38,7 @@ def hourly_call_metrics(calls: DataFrame) -> DataFrame:
         ["hour_ms"],
         value="elapsed_ms",
         weight="calls",
-        slice_width=MINUTE_MS,
+        slice_width=SECOND_MS,
         median_ms=Fraction(1, 2),
         p95_ms=Fraction(95, 100),
     )

@@ -12,13 +12,11 @@ from gaugelake import schemas
 from gaugelake.functions.numbers import or_zero, percentage
 from gaugelake.functions.readings import count_missing, is_measured, is_missing
 from gaugelake.functions.times import DAY_MS, utc_day
-from gaugelake.operators.relational import with_values
+from gaugelake.operators.relational import matching, with_values
 from gaugelake.operators.sequences import nearest_values, slice_by_width
 from gaugelake.schemas import GAUGE_KEY, READING_KEY
 from gaugelake.sources.scratch import materialize
 
-DAILY_KEY = [*GAUGE_KEY, "event_day"]
-
 
 def by_reading(rows: DataFrame, *more_keys: str) -> GroupedData:
     """The rows with a complete key, grouped by reading. Time leads because it sorts much faster than ids."""
@@ -85,10 +83,10 @@ def revisions(raw: DataFrame) -> DataFrame:
     """
     rows = with_values(raw, *READING_KEY, "value", "ingestion_ts").withColumn("_key", F.xxhash64(*READING_KEY))
     contested = rows.groupBy("_key").agg((F.min("value") != F.max("value")).alias("differs")).where("differs")
-    their_rows = rows.join(materialize(contested, "contested-readings"), "_key", "left_semi")
-    per_load = by_reading(their_rows, "ingestion_ts").agg(F.max("value").alias("new_value"))
+    per_load = by_reading(rows, "ingestion_ts", "_key").agg(F.max("value").alias("new_value"))
+    candidates = matching(per_load, materialize(contested.select("_key"), "contested-readings"))
     compared = nearest_values(
-        slice_by_width(per_load, "ingestion_ts", DAY_MS),
+        slice_by_width(candidates, "ingestion_ts", DAY_MS),
         READING_KEY,
         "ingestion_ts",
         before={"previous_ingestion_ts": F.col("ingestion_ts"), "old_value": F.col("new_value")},
@@ -112,17 +110,19 @@ def rows_against_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def daily_totals(raw: DataFrame) -> DataFrame:
-    """Per gauge and UTC day: counts and amounts of its current readings, and the last stamp that fed them."""
-    amount = F.when(is_measured(), F.col("value"))
-    return (
-        current_readings(raw)
-        .groupBy(*GAUGE_KEY, utc_day("event_time_ms").alias("event_day"))
-        .agg(
-            F.count("*").alias("readings"),
-            count_missing().alias("missing_readings"),
-            F.sum(amount).alias("total_amount"),
-            F.max(amount).alias("max_amount"),
-            F.max("ingestion_ts").alias("last_ingestion_ts"),
-        )
+def daily_totals(raw: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Per gauge and UTC day: counts and amounts of its current readings, and the last stamp that fed them.
+
+    ``days`` limits the work to some combinations of gauge and ``event_day``.
+    """
+    dated = raw.withColumn("event_day", utc_day("event_time_ms"))
+    readings = by_reading(dated, "event_day").agg(_latest_delivery().alias("latest"))
+    readings = readings if days is None else matching(readings, days)
+    amount = F.when(is_measured("latest.value"), F.col("latest.value"))
+    return readings.groupBy(*GAUGE_KEY, "event_day").agg(
+        F.count("*").alias("readings"),
+        count_missing("latest.value").alias("missing_readings"),
+        F.sum(amount).alias("total_amount"),
+        F.max(amount).alias("max_amount"),
+        F.max("latest.ingestion_ts").alias("last_ingestion_ts"),
     )

@@ -33,6 +33,15 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str],
     return rows.join(summary.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
 
 
+def matching(aggregate: DataFrame, keys: DataFrame) -> DataFrame:
+    """The groups of an aggregate that match a row of the stored table ``keys``.
+
+    Filter after aggregating, not before. If ``keys`` is small enough to broadcast, Spark moves the join
+    below the aggregate by itself; if not, a hot key's rows are combined before they reach the join.
+    """
+    return aggregate.join(keys, keys.columns, "left_semi")
+
+
 def narrow_to_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """Drop, without a shuffle, nearly all ``rows`` that match none of the ``key_count`` rows of ``keys``.
 

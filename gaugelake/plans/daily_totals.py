@@ -7,7 +7,7 @@ from gaugelake.functions.numbers import floor_to
 from gaugelake.functions.times import DAY_MS, utc_day
 from gaugelake.operators.bookmarks import DAILY_TOTALS_JOB
 from gaugelake.operators.metrics import stamped
-from gaugelake.operators.readings import DAILY_KEY, daily_totals
+from gaugelake.operators.readings import daily_totals
 from gaugelake.operators.relational import with_values
 from gaugelake.plans.bookmarks import Bookmark, newest_stamp
 from gaugelake.plans.rewrite import swap_rows
@@ -46,11 +46,7 @@ def update_daily_totals(lake: Lake, daily: Table, run_ms: int, job_name: str = D
     days = new_rows.select(*GAUGE_KEY, floor_to("event_time_ms", DAY_MS).alias("day_ms")).distinct()
     with ScratchTable(days, "touched-days", first=F.min("day_ms"), end=F.max("day_ms") + DAY_MS) as touched:
         keys = touched.rows.select(*GAUGE_KEY, utc_day("day_ms").alias("event_day"))
-        affected = (
-            rows.where(F.col("event_time_ms").between(touched.measures["first"], touched.measures["end"]))
-            .withColumn("event_day", utc_day("event_time_ms"))
-            .join(keys, DAILY_KEY, "left_semi")
-        )
-        swap_rows(daily, daily_totals(affected), keys=keys)
+        in_span = rows.where(F.col("event_time_ms").between(touched.measures["first"], touched.measures["end"]))
+        swap_rows(daily, daily_totals(in_span, keys), keys)
     bookmark.advance(upper, run_ms)
     return lower

@@ -3,42 +3,54 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.functions.numbers import floor_div
+from gaugelake.operators.relational import matching
 from gaugelake.sources.files import plain_path
-from gaugelake.sources.table import Marks, Table
-
-
-def swap_rows(
-    table: Table,
-    new_rows: DataFrame | None = None,
-    *,
-    where: Column | None = None,
-    keys: DataFrame | None = None,
-    marks: Marks | None = None,
-) -> None:
-    """In one commit, remove the rows that satisfy ``where`` and match a row of ``keys``, and add ``new_rows``.
-
-    Either test may be left out. ``keys`` has some of the table's columns; a null in them matches
-    nothing. It is read twice, so pass a stored table: Spark then broadcasts it if it is small, and
-    otherwise splits a hot key over several tasks. Only the names of the touched files are collected.
-    """
+from gaugelake.sources.scratch import ScratchTable
+from gaugelake.sources.table import Marks, Table, Version
+
+ROWS_PER_STRETCH = 65_536
+
+
+def delete_rows(table: Table, where: Column, marks: Marks | None = None) -> None:
+    """Remove the rows for which ``where`` is true, in one commit."""
     base = table.current()
-    is_doomed = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-    if keys is not None:
-        for name in keys.columns:
-            is_doomed &= F.col(name) == F.col(f"_key_{name}")
-        keys = keys.toDF(*(f"_key_{name}" for name in keys.columns))
-
-    touched = []
-    if base.paths:
-        rows = table.read(base).withColumn("_file", F.col("_metadata.file_path"))
-        rows = rows if where is None else rows.where(where)
-        doomed = rows if keys is None else rows.join(keys, is_doomed, "left_semi")
-        touched = [plain_path(row["_file"]) for row in doomed.select("_file").distinct().collect()]
-
-    old_rows = table.read_paths(touched)
-    written = old_rows.where(~is_doomed) if keys is None else old_rows.join(keys, is_doomed, "left_anti")
-    if new_rows is not None:
-        written = written.unionByName(new_rows.select(*table.schema.names))
-    staged = table.stage(written)
-    if touched or staged.paths or marks:
-        table.commit(base, "replace", table.paths_without(base, touched) + staged.paths, marks)
+    touched = _files_of(_located(table.read(base)).where(where)) if base.paths else []
+    _commit_rewrite(table, base, touched, table.read_paths(touched).where(~where.eqNullSafe(True)), marks)
+
+
+def swap_rows(table: Table, new_rows: DataFrame, keys: DataFrame, where: Column | None = None) -> None:
+    """In one commit, remove the rows that match a row of ``keys`` and satisfy ``where``, and add ``new_rows``.
+
+    ``keys`` has some of the table's columns; a null in them matches nothing. Matches are found and
+    removed per stretch of a file, which salts both joins: a key with very many rows never meets in one task.
+    """
+    base, in_scope = table.current(), F.lit(True) if where is None else where
+    if not base.paths:
+        table.append(new_rows)
+        return
+    places = _located(table.read(base)).where(in_scope).select(*keys.columns, "_file", "_stretch").distinct()
+    with ScratchTable(matching(places, keys), "matches") as matches:
+        touched, written = _files_of(matches.rows), new_rows.select(*table.schema.names)
+        if touched:
+            found = matches.rows.toDF(*(f"_found_{name}" for name in places.columns))
+            same_place = [F.col(name) == F.col(f"_found_{name}") for name in ("_stretch", *keys.columns)]
+            kept = _located(table.read_paths(touched)).join(found, [*same_place, in_scope], "left_anti")
+            written = kept.select(*table.schema.names).union(written)
+        _commit_rewrite(table, base, touched, written)
+
+
+def _located(scan: DataFrame) -> DataFrame:
+    stretch = F.xxhash64("_metadata.file_name", floor_div("_metadata.row_index", ROWS_PER_STRETCH))
+    return scan.withColumns({"_file": F.col("_metadata.file_path"), "_stretch": stretch})
+
+
+def _files_of(located: DataFrame) -> list[str]:
+    """Only file names are collected, never more than Spark's own listing of the table holds."""
+    return [plain_path(row["_file"]) for row in located.select("_file").distinct().collect()]
+
+
+def _commit_rewrite(table: Table, base: Version, files: list[str], rows: DataFrame, marks: Marks | None = None) -> None:
+    staged = table.stage(rows)
+    if files or staged.paths or marks:
+        table.commit(base, "replace", table.paths_without(base, files) + staged.paths, marks)

@@ -16,7 +16,7 @@ from gaugelake.operators.bookmarks import METRICS_JOB
 from gaugelake.operators.metrics import stamped
 from gaugelake.operators.sequences import running_totals, slice_by_width
 from gaugelake.plans.bookmarks import Bookmark, newest_stamp
-from gaugelake.plans.rewrite import swap_rows
+from gaugelake.plans.rewrite import delete_rows, swap_rows
 from gaugelake.schemas import INT, LONG, schema_of
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.literals import literal_frame
@@ -100,7 +100,7 @@ class StationMetricsJob:
             totals = metrics.subtract_increment(self.metrics.read(base), withdrawn, self.run_ms)
             self.metrics.replace(totals, {_ROLLBACK: {**rollback, "taken_back_through": upper}}, base)
         finished = {_ROLLBACK: rollback["id"]} if unfinished or upper > lower else None
-        swap_rows(self.raw, where=stamped(after_ts, through_ts), marks=finished)
+        delete_rows(self.raw, stamped(after_ts, through_ts), finished)
 
     def _unfinished_rollback(self) -> dict | None:
         rollback = self.metrics.current().marks.get(_ROLLBACK)

@@ -70,8 +70,9 @@ def watch_requests(calls: DataFrame, requests: DataFrame, state: Table, complete
     def handle(headers: DataFrame, batch: Batch) -> None:
         state.append(headers.withColumn("batch_no", F.lit(batch.number)), batch)
         touched_ids = state.read().where(F.col("batch_no") == batch.number).select("request_id").distinct()
-        touched = requests.join(touched_ids, "request_id", "left_semi")
-        known = join_summary(state.read(), touched_ids, "request_id", "left_semi")
+        # Without the rebalance, the walk would reuse these joins' partitioning, with each request in one task.
+        touched = requests.join(touched_ids, "request_id", "left_semi").hint("rebalance")
+        known = join_summary(state.read(), touched_ids, "request_id", "left_semi").hint("rebalance")
         with ScratchTable(pages.walk_pages(touched, known).where("completed"), "walk") as walk:
             finished = (
                 walk.rows.groupBy("request_id")

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugelake.operators.metrics import missing_counts, stamped
+from gaugelake.operators.readings import daily_totals
 from gaugelake.operators.relational import join_summary
 from gaugelake.queries import audits, records, series
 from gaugelake.queries.common import raw_rows
 from gaugelake.session import session_settings
 from gaugelake.sources.parquet import spread
+from gaugelake.sources.scratch import materialize
 from tests.comparing import final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -48,6 +50,15 @@ def test_series_scan_once_and_order_readings_only_within_slices(spark, small_dir
     assert windows and all("_slice" in window for window in windows)
 
 
+@pytest.mark.parametrize("settings, join_comes_first", [({}, True), (NO_BROADCAST, False)])
+def test_rows_are_joined_before_aggregating_only_to_broadcast_keys(spark, small_dir, settings, join_comes_first):
+    raw = raw_rows(spark, small_dir)
+    keys = materialize(daily_totals(raw).select("station_id", "datatype", "event_day"), "keys")
+    with session_settings(spark, settings):
+        plan = final_plan(daily_totals(raw, keys))
+    assert (plan.index("LeftSemi") > plan.rindex("partial_max")) == join_comes_first
+
+
 def test_a_hot_key_is_split_when_its_summary_cannot_be_broadcast(spark):
     thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

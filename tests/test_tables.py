@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugelake import schemas
-from gaugelake.plans.rewrite import swap_rows
+from gaugelake.plans.rewrite import delete_rows, swap_rows
 from gaugelake.sources.lake import Lake, LakeSettings
 from gaugelake.sources.scratch import ScratchTable, scratch_folder
 from gaugelake.sources.table import Batch
@@ -82,11 +82,14 @@ def test_a_swap_rewrites_only_touched_files_and_spares_adopted_ones(spark, lake,
     assert sorted(source.rglob("*")) == given
 
 
-def test_a_swap_keeps_rows_whose_test_is_null(spark, lake):
+def test_swaps_and_deletes_keep_rows_whose_test_is_null(spark, lake):
     kept = [("A", None), ("A", 2), (None, 1), ("B", 1)]
     lake.raw.append(raw_frame(spark, ("A", 1), *kept).coalesce(1))
-    swap_rows(lake.raw, where=F.col("value") == 1, keys=raw_frame(spark, ("A",), (None,)).select("station_id"))
+    keys = raw_frame(spark, ("A",), (None,)).select("station_id")
+    swap_rows(lake.raw, raw_frame(spark), keys, where=F.col("value") == 1)
     assert_rows(lake.raw.read(), [raw_row(*row) for row in kept])
+    delete_rows(lake.raw, F.col("value") == 1)
+    assert_rows(lake.raw.read(), [raw_row(*row) for row in kept[:2]])
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_clean_up(spark):
