@@ -34,12 +34,9 @@ RULES: Rules = MappingProxyType(
 )
 
 # How nearly all records come: a flat object of unescaped strings, an integer value and perhaps null flags.
-_SPACE = r"[ \t\r\n]*+"
-_UNESCAPED = r'"[^"\\\x00-\x1f]*+"'
-_MEMBER = (
-    rf'(?:(?!"value"){_UNESCAPED}:{_SPACE}{_UNESCAPED}|"value":{_SPACE}-?(?:0|[1-9]\d*+)|"attributes":{_SPACE}null)'
-)
-_FLAT_RECORD = rf"\A\{{(?:{_SPACE}{_MEMBER}{_SPACE}(?:,(?!\z)|\}}\z)){{1,32}}+\z"
+_UNESCAPED = r'"[^"\\\x00-\x1f]*"'
+_MEMBER = rf'(?:"value": ?-?(?:0|[1-9]\d*)|"attributes": ?null|(?!"value"){_UNESCAPED}: ?{_UNESCAPED})'
+_FLAT_RECORD = rf'\A\{{(?:{_MEMBER}(?:, ?(?=")|\}}\z)){{1,32}}+\z'
 
 
 def normalize(records: DataFrame, payload: str = "payload") -> DataFrame:
@@ -113,14 +110,14 @@ def validate(normalized: DataFrame, rules: Rules = RULES) -> DataFrame:
     return normalized.withColumns({"is_valid": is_valid, "errors": F.when(is_valid, none).otherwise(errors)})
 
 
-def judge(records: DataFrame, normalizer: Normalizer = normalize, rules: Rules = RULES) -> DataFrame:
+def convert_and_validate(records: DataFrame, normalizer: Normalizer = normalize, rules: Rules = RULES) -> DataFrame:
     """Normalize and validate records, optionally by the caller's own conversion and rules."""
     return validate(normalizer(records), rules)
 
 
 def valid_rows(records: DataFrame) -> DataFrame:
     """The records that pass validation, normalized."""
-    return judge(records).where("is_valid").drop("is_valid", "errors")
+    return convert_and_validate(records).where("is_valid").drop("is_valid", "errors")
 
 
 def select_date_range(normalized: DataFrame, dataset_id: str, first: datetime.date, last: datetime.date) -> DataFrame:
@@ -128,10 +125,10 @@ def select_date_range(normalized: DataFrame, dataset_id: str, first: datetime.da
     return normalized.where((F.col("dataset_id") == dataset_id) & within_days("event_time_ms", first, last))
 
 
-def load_quality(judged: DataFrame, rules: Rules = RULES) -> DataFrame:
+def load_quality(validated: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Per load: its records, how many failed validation, and how many broke each rule."""
     records, rejected = F.count("*"), F.count_if(~F.col("is_valid"))
-    return judged.groupBy("ingestion_ts").agg(
+    return validated.groupBy("ingestion_ts").agg(
         records.alias("record_count"),
         (records - rejected).alias("valid_count"),
         rejected.alias("rejected_count"),

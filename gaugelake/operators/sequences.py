@@ -72,7 +72,8 @@ def nearest_values(
         pick = F.max_by if name in before else F.min_by
         return pick(name, F.when(F.isnotnull(name), F.col(position))).alias(name)
 
-    own_values = sliced.withColumns({**before, **after})
+    # One shuffle by slice serves both the window and the summary.
+    own_values = sliced.repartition(SLICE, *keys).withColumns({**before, **after})
     across = look_around(Window.partitionBy(*keys).orderBy(SLICE))
     carried = (
         own_values.groupBy(*keys, SLICE)

@@ -12,7 +12,7 @@ from gaugelake.functions.numbers import or_zero
 from gaugelake.functions.times import within_days
 from gaugelake.operators import readings
 from gaugelake.operators.metrics import observation_counts
-from gaugelake.operators.records import judge, select_date_range, valid_rows
+from gaugelake.operators.records import convert_and_validate, select_date_range, valid_rows
 from gaugelake.operators.relational import narrow_to_keys
 from gaugelake.plans.rewrite import swap_rows
 from gaugelake.schemas import READING_KEY
@@ -41,7 +41,7 @@ def _validated(records: DataFrame) -> ScratchTable:
     """The records parsed once, with their counts and the span of event times that the valid ones cover."""
     valid_time = F.when(F.col("is_valid"), F.col("event_time_ms"))
     return ScratchTable(
-        judge(records).select("record_id", *schemas.RAW.names, "is_valid"),
+        convert_and_validate(records).select("record_id", *schemas.RAW.names, "is_valid"),
         "validated",
         valid=F.count_if("is_valid"),
         rejected=F.count_if(~F.col("is_valid")),

@@ -1,8 +1,8 @@
 """The ingestion jobs: validate records, append the good ones to the raw table and quarantine the rest."""
 
 import logging
-import operator
-from dataclasses import astuple, dataclass
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField
 
 from gaugelake import schemas
 from gaugelake.operators import pages
-from gaugelake.operators.records import RULES, Normalizer, Rules, judge, normalize
+from gaugelake.operators.records import RULES, Normalizer, Rules, convert_and_validate, normalize
 from gaugelake.session import session_settings
 from gaugelake.sources.table import Batch, Table
 
@@ -37,7 +37,9 @@ class LoadReport:
         return self.stored + self.rejected
 
     def __add__(self, other: "LoadReport") -> "LoadReport":
-        return LoadReport(*map(operator.add, astuple(self), astuple(other)))
+        return LoadReport(
+            self.stored + other.stored, self.rejected + other.rejected, self.stored_paths + other.stored_paths
+        )
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ class FeedReport:
 
 
 def store_records(
-    judged: DataFrame, raw: Table, quarantine: Table, batch: Batch | None = None, fail_fast: bool = False
+    validated: DataFrame, raw: Table, quarantine: Table, batch: Batch | None = None, fail_fast: bool = False
 ) -> LoadReport:
     """Append valid records to ``raw`` and the others, with their broken rules, to ``quarantine``.
 
@@ -60,36 +62,37 @@ def store_records(
     if batch and batch.is_in(base):
         return LoadReport()
     folder = raw.new_folder()
-    stored, rejected = _write_apart(judged, raw, quarantine, folder.path)
+    stored, rejected = _write_apart(validated, raw, quarantine, folder.path)
     if rejected:
         reader = raw.spark.read.schema(schemas.schema_of(rejection=quarantine.schema))
         quarantine.append(reader.parquet(f"{folder.path}/is_valid=false").select("rejection.*"), batch)
-    if not stored or (rejected and fail_fast):
-        folder.discard()
+    log.info("Of %d records, %d are valid and %d were rejected", stored + rejected, stored, rejected)
     if rejected and fail_fast:
+        folder.discard()
         raise RejectedRecordsError(f"{rejected} records failed validation; see {quarantine.folder.path}")
-    report = LoadReport(stored, rejected, (f"{folder.path}/is_valid=true",) if stored else ())
-    if stored:
-        raw.commit(base, "append", [*base.paths, *report.stored_paths], batch.marks if batch else None)
-    log.info("Of %d records, stored %d and rejected %d", report.records, stored, rejected)
-    return report
+    if not stored:
+        folder.discard()
+        return LoadReport(0, rejected)
+    valid_path = f"{folder.path}/is_valid=true"
+    raw.commit(base, "append", [*base.paths, valid_path], batch.marks if batch else None)
+    return LoadReport(stored, rejected, (valid_path,))
 
 
-def _write_apart(judged: DataFrame, raw: Table, quarantine: Table, path: str) -> tuple[int, int]:
+def _write_apart(validated: DataFrame, raw: Table, quarantine: Table, path: str) -> tuple[int, int]:
     """Write valid and rejected records to two subfolders in one pass, without a cache, sort or shuffle.
 
     Only the valid subfolder joins the raw table. Maintenance later finds the other among the orphans.
     """
 
     def declared(column: StructField) -> Column:
-        value = F.col(column.name) if column.name in judged.columns else F.lit(None)
+        value = F.col(column.name) if column.name in validated.columns else F.lit(None)
         return value.cast(column.dataType).alias(column.name)
 
     is_valid, counts = F.col("is_valid"), Observation()
     rejection = F.when(~is_valid, F.struct(*map(declared, quarantine.schema))).alias("rejection")
-    rows = judged.select(*(F.col(column.name).cast(column.dataType) for column in raw.schema), rejection, is_valid)
+    rows = validated.select(*(F.col(column.name).cast(column.dataType) for column in raw.schema), rejection, is_valid)
     counted = rows.observe(counts, F.count_if(is_valid).alias("valid"), F.count_if(~is_valid).alias("rejected"))
-    with session_settings(judged.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+    with session_settings(validated.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
         counted.write.partitionBy("is_valid").parquet(path)
     return counts.get["valid"], counts.get["rejected"]
 
@@ -102,6 +105,7 @@ def ingest_pages(
     normalizer: Normalizer = normalize,
     rules: Rules = RULES,
     max_attempts: int = pages.MAX_ATTEMPTS,
+    fail_fast: bool = False,
 ) -> FeedReport:
     """Load the records of every request whose pages are all in ``calls``, stamped with its ``run_ts``.
 
@@ -112,7 +116,8 @@ def ingest_pages(
     records = pages.fetched_records(calls, walk).select(
         *pages.PAGE_KEY, "record_no", "payload", F.col("run_ts").alias("ingestion_ts")
     )
-    return FeedReport(store_records(judge(records, normalizer, rules), raw, quarantine), pages.failed_requests(walk))
+    load = store_records(convert_and_validate(records, normalizer, rules), raw, quarantine, fail_fast=fail_fast)
+    return FeedReport(load, pages.failed_requests(walk))
 
 
 def ingest_loads(
@@ -137,8 +142,9 @@ def ingest_loads(
             return LoadReport()
         loads = ledger.read(entries).where(F.col("batch_no") == batch_no)
         in_span = F.col("ingestion_ts").between(*entries.marks["span"])
-        judged = judge(records.where(in_span).join(loads, "ingestion_ts", "left_semi"), normalizer, rules)
-        report = store_records(judged, raw, quarantine, Batch(f"loads:{ledger.folder.path}", batch_no))
+        in_batch = records.where(in_span).join(loads, "ingestion_ts", "left_semi")
+        validated = convert_and_validate(in_batch, normalizer, rules)
+        report = store_records(validated, raw, quarantine, Batch(entries.marks["writer"], batch_no))
         ledger.commit(entries, "finish", entries.paths, {"finished": batch_no})
         return report
 
@@ -159,5 +165,7 @@ def _enter_new_loads(records: DataFrame, ledger: Table) -> None:
     )
     staged = ledger.stage(new_loads)
     if staged.paths:
-        marks = {"entered": batch_no, "span": [span.get["first"], span.get["last"]]}
+        # A random name, so that the batches of a ledger that was started anew are not taken for replays.
+        writer = entries.marks.get("writer") or f"loads:{uuid.uuid4()}"
+        marks = {"writer": writer, "entered": batch_no, "span": [span.get["first"], span.get["last"]]}
         ledger.commit(entries, "append", entries.paths + staged.paths, marks)

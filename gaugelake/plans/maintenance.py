@@ -75,7 +75,7 @@ def maintain(
     return MaintenanceReport(
         attempt("expire", lambda: expire(table, now_ms, retention_ms)),
         attempt("clean", hand_over_orphans),
-        attempt("compact", lambda: compact(table, target_bytes, order_by)),
+        attempt("compact", lambda: compact(table, target_bytes, order_by, routine=True)),
         failures,
     )
 
@@ -114,15 +114,21 @@ def find_orphans(
     return old.join(needed, "path", "left_anti")
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, order_by: str = "ingestion_ts") -> CompactionReport:
+def compact(
+    table: Table, target_bytes: int = TARGET_FILE_BYTES, order_by: str = "ingestion_ts", routine: bool = False
+) -> CompactionReport:
     """Merge the table's small files into files of about ``target_bytes`` that follow each other in ``order_by``.
 
     Large files stay as they are. Readers are switched only after the new files are found to hold the
     same rows, so a stop or a failed check leaves the table as it was.
+
+    A ``routine`` run also spares a file that outweighs all smaller ones together. Otherwise a run after
+    every load would rewrite the same growing file each time.
     """
     base = table.current()
     files = list_files(table.spark, base.paths).where(retention.is_small_file("size_bytes", target_bytes))
     small = dict(files.select("path", "size_bytes").collect())
+    small = _of_similar_size(small) if routine else small
     file_count = -(-sum(small.values()) // target_bytes)
     if len(small) <= file_count:
         return CompactionReport()
@@ -139,6 +145,14 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, order_by: str =
     return report
 
 
+def _of_similar_size(sizes: dict[str, int]) -> dict[str, int]:
+    """The files that remain when the largest is dropped for as long as it outweighs the rest."""
+    ascending, total = sorted(sizes, key=sizes.get), sum(sizes.values())
+    while ascending and 2 * sizes[ascending[-1]] > total:
+        total -= sizes[ascending.pop()]
+    return {path: sizes[path] for path in ascending}
+
+
 def _in_ranges(scan: DataFrame, order_by: str, count: int) -> DataFrame:
     """The rows in ``count`` partitions whose ranges of ``order_by`` share at most an end point."""
     if count == 1:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake.operators import audits
 from gaugelake.queries.common import raw_rows, stored_metrics
-from gaugelake.queries.common_sql import MISSING, judged_sql
+from gaugelake.queries.common_sql import MISSING, validated_sql
 from gaugelake.sources.parquet import spread
 
 
@@ -92,7 +92,7 @@ def audit_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AUDIT_SOURCE_RECORDS_SQL = f"""
-    WITH stored AS (SELECT r AS kept, source_record AS payload FROM precipitation_raw r), {judged_sql("stored")}
+    WITH stored AS (SELECT r AS kept, source_record AS payload FROM precipitation_raw r), {validated_sql("stored")}
     SELECT kept.station_id, kept.datatype, kept.value, kept.event_time_ms, kept.ingestion_ts,
         CASE WHEN j.source_record IS NULL THEN ['source_record'] ELSE list_filter([
             CASE WHEN kept.station_id IS DISTINCT FROM j.station_id THEN 'station_id' END,
@@ -102,7 +102,7 @@ AUDIT_SOURCE_RECORDS_SQL = f"""
             CASE WHEN kept.attributes IS DISTINCT FROM j.attributes THEN 'attributes' END
         ], lambda name: name IS NOT NULL) END AS differing,
         j.event_time_ms AS source_event_time_ms
-    FROM judged j WHERE len(differing) > 0
+    FROM validated j WHERE len(differing) > 0
 """
 
 

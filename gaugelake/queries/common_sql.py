@@ -6,8 +6,8 @@ def bookmark_sql(job_name: str = "station_missing_metrics") -> str:
     return f"(SELECT coalesce(max(last_processed_ingestion_ts), 0) FROM job_watermarks WHERE job_name = '{job_name}')"
 
 
-def judged_sql(source: str) -> str:
-    """``judged``: the rows of ``source`` with their ``payload`` converted and validated; ``valid``: the good ones."""
+def validated_sql(source: str) -> str:
+    """``validated``: the rows of ``source`` with their ``payload`` converted and checked; ``valid``: the good ones."""
     return rf"""
     objects AS (
         SELECT DISTINCT payload FROM {source} WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END
@@ -55,7 +55,7 @@ def judged_sql(source: str) -> str:
             END AS attributes
         FROM pieces
     ),
-    judged AS (
+    validated AS (
         SELECT s.*, c.*, CASE WHEN c.source_record IS NULL THEN ['record'] ELSE list_filter([
             CASE WHEN coalesce(c.station_id, '') = '' THEN 'station' END,
             CASE WHEN coalesce(c.datatype, '') = '' THEN 'datatype' END,
@@ -65,7 +65,7 @@ def judged_sql(source: str) -> str:
         ], lambda rule: rule IS NOT NULL) END AS errors
         FROM {source} s LEFT JOIN converted c ON s.payload = c.source_record
     ),
-    valid AS (SELECT * FROM judged WHERE len(errors) = 0)
+    valid AS (SELECT * FROM validated WHERE len(errors) = 0)
     """
 
 
@@ -93,7 +93,7 @@ EVENT_DAY = "epoch_ms(event_time_ms)::DATE"
 EVENT_MONTH = "date_trunc('month', epoch_ms(event_time_ms))::DATE"
 RAW_COLUMNS = "station_id, datatype, value, event_time_ms, attributes, source_record, ingestion_ts"
 
-JUDGED_RECORDS = judged_sql("source_records")
+VALIDATED_RECORDS = validated_sql("source_records")
 
 KEYED_ROWS = """
     keyed AS (
@@ -172,5 +172,5 @@ LOADED_FEED = f"""
     fetched AS (
         SELECT record_json AS payload, run_ts AS ingestion_ts FROM elements JOIN feed_requests USING (request_id)
     ),
-    {judged_sql("fetched")}
+    {validated_sql("fetched")}
 """

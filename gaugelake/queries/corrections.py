@@ -23,7 +23,7 @@ from gaugelake.queries.common_sql import (
     COUNTS,
     CURRENT_READINGS,
     EVENT_DAY,
-    JUDGED_RECORDS,
+    VALIDATED_RECORDS,
     KEYED_ROWS,
     MISSING,
     bookmark_sql,
@@ -37,7 +37,7 @@ def dedupe_before_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEDUPE_BEFORE_APPEND_SQL = f"""
-    WITH {JUDGED_RECORDS}
+    WITH {VALIDATED_RECORDS}
     SELECT record_id, station_id, datatype, event_time_ms, value, attributes, ingestion_ts
     FROM valid ANTI JOIN precipitation_raw USING (station_id, datatype, event_time_ms)
     QUALIFY row_number() OVER (PARTITION BY station_id, datatype, event_time_ms ORDER BY ingestion_ts, record_id) = 1
@@ -50,7 +50,7 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGE_CORRECTIONS_SQL = f"""
-    WITH {JUDGED_RECORDS}, {CURRENT_READINGS},
+    WITH {VALIDATED_RECORDS}, {CURRENT_READINGS},
     incoming AS (
         SELECT * FROM valid QUALIFY row_number() OVER (
             PARTITION BY station_id, datatype, event_time_ms ORDER BY ingestion_ts DESC, record_id DESC
@@ -77,7 +77,7 @@ def reload_date_range(
 
 _IN_RANGE = f"coalesce({EVENT_DAY} BETWEEN '{FIRST_DAY}' AND '{LAST_DAY}', false)"
 RELOAD_DATE_RANGE_SQL = f"""
-    WITH {JUDGED_RECORDS},
+    WITH {VALIDATED_RECORDS},
     delivery AS (SELECT station_id, value FROM valid WHERE dataset_id = '{DATASET}' AND {_IN_RANGE}),
     afterwards AS (FROM delivery UNION ALL SELECT station_id, value FROM precipitation_raw WHERE NOT {_IN_RANGE})
     SELECT station_id, coalesce(removed, 0) AS rows_removed, rows_added, figures.* EXCLUDE station_id

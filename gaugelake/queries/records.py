@@ -11,7 +11,7 @@ from gaugelake.operators.audits import worst_stations
 from gaugelake.operators.metrics import observation_counts
 from gaugelake.plans.ingest import store_records
 from gaugelake.queries.common import DATASET, FIRST_DAY, LAST_DAY, empty_lake, landed_records
-from gaugelake.queries.common_sql import COUNTS, JUDGED_RECORDS, RAW_COLUMNS
+from gaugelake.queries.common_sql import COUNTS, VALIDATED_RECORDS, RAW_COLUMNS
 
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,20 +19,20 @@ def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.normalize(landed_records(spark, data_dir)).select(*schemas.TRACED_RAW.names)
 
 
-NORMALIZE_RECORDS_SQL = f"WITH {JUDGED_RECORDS} SELECT record_id, {RAW_COLUMNS} FROM judged"
+NORMALIZE_RECORDS_SQL = f"WITH {VALIDATED_RECORDS} SELECT record_id, {RAW_COLUMNS} FROM validated"
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write valid and rejected records to separate tables, and return each record's verdict from them."""
+    """Write valid and rejected records to separate tables, and return each record's outcome from them."""
     lake = empty_lake(spark)
     valid = lake.table("valid_records", schemas.TRACED_RAW)
-    store_records(records.judge(landed_records(spark, data_dir)), valid, lake.quarantine)
+    store_records(records.convert_and_validate(landed_records(spark, data_dir)), valid, lake.quarantine)
     passed = valid.read().select("record_id", F.array().cast(schemas.STRINGS).alias("errors"))
-    verdicts = passed.union(lake.quarantine.read().select("record_id", "errors"))
-    return verdicts.select("record_id", (F.size("errors") == 0).alias("is_valid"), "errors")
+    outcomes = passed.union(lake.quarantine.read().select("record_id", "errors"))
+    return outcomes.select("record_id", (F.size("errors") == 0).alias("is_valid"), "errors")
 
 
-VALIDATE_RECORDS_SQL = f"WITH {JUDGED_RECORDS} SELECT record_id, len(errors) = 0 AS is_valid, errors FROM judged"
+VALIDATE_RECORDS_SQL = f"WITH {VALIDATED_RECORDS} SELECT record_id, len(errors) = 0 AS is_valid, errors FROM validated"
 
 
 def date_range_select(
@@ -49,19 +49,19 @@ def date_range_select(
 
 
 DATE_RANGE_SELECT_SQL = f"""
-    WITH {JUDGED_RECORDS}
-    SELECT record_id, event_time_ms, payload FROM judged
+    WITH {VALIDATED_RECORDS}
+    SELECT record_id, event_time_ms, payload FROM validated
     WHERE dataset_id = '{DATASET}' AND epoch_ms(event_time_ms)::DATE BETWEEN '{FIRST_DAY}' AND '{LAST_DAY}'
 """
 
 
 def load_quality_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load: its records, its validation failure rate and the causes."""
-    return records.load_quality(records.judge(landed_records(spark, data_dir)))
+    return records.load_quality(records.convert_and_validate(landed_records(spark, data_dir)))
 
 
 LOAD_QUALITY_STATS_SQL = f"""
-    WITH {JUDGED_RECORDS}
+    WITH {VALIDATED_RECORDS}
     SELECT ingestion_ts, count(*) AS record_count, count(*) FILTER (len(errors) = 0) AS valid_count,
         record_count - valid_count AS rejected_count, 100 * rejected_count / record_count AS failure_pct,
         count(*) FILTER ('record' IN errors) AS bad_record,
@@ -70,7 +70,7 @@ LOAD_QUALITY_STATS_SQL = f"""
         count(*) FILTER ('value' IN errors) AS bad_value,
         count(*) FILTER ('date' IN errors) AS bad_date,
         count(*) FILTER ('attributes' IN errors) AS bad_attributes
-    FROM judged GROUP BY 1
+    FROM validated GROUP BY 1
 """
 
 
@@ -102,7 +102,7 @@ def worst_stations_from_source(spark: SparkSession, data_dir: str, count: int =
 
 
 WORST_STATIONS_FROM_SOURCE_SQL = f"""
-    WITH {JUDGED_RECORDS}
+    WITH {VALIDATED_RECORDS}
     SELECT (row_number() OVER (ORDER BY missing_percentage DESC, station_id))::INTEGER AS rank_no,
         station_id, missing_percentage, total_observations, missing_observations
     FROM (SELECT station_id, {COUNTS} FROM valid GROUP BY 1)

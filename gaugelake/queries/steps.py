@@ -11,7 +11,7 @@ from gaugelake.operators import audits, bookmarks, metrics, records, relational
 from gaugelake.plans.ingest import store_records
 from gaugelake.queries.audits import AUDIT_INGESTION_SQL, AUDIT_METRICS_SQL
 from gaugelake.queries.common import AS_OF_MS, lake_copy, landed_records, raw_rows, scratch_table, stored_metrics
-from gaugelake.queries.common_sql import JUDGED_RECORDS, MISSING, bookmark_sql
+from gaugelake.queries.common_sql import VALIDATED_RECORDS, MISSING, bookmark_sql
 from gaugelake.queries.metrics import INCREMENTAL_STATION_METRICS_SQL, STAGE_INCREMENT_SQL
 from gaugelake.sources.parquet import read_table
 
@@ -44,10 +44,10 @@ def preserve_source_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return _normalized(spark, data_dir, "source_record")
 
 
-SPLIT_TO_ARRAY_SQL = f"WITH {JUDGED_RECORDS} SELECT record_id, attributes FROM judged"
-ISO_TO_EPOCH_MS_SQL = f"WITH {JUDGED_RECORDS} SELECT record_id, event_time_ms FROM judged"
-COERCE_INTEGER_SQL = f"WITH {JUDGED_RECORDS} SELECT record_id, value FROM judged"
-PRESERVE_SOURCE_JSON_SQL = f"WITH {JUDGED_RECORDS} SELECT record_id, source_record FROM judged"
+SPLIT_TO_ARRAY_SQL = f"WITH {VALIDATED_RECORDS} SELECT record_id, attributes FROM validated"
+ISO_TO_EPOCH_MS_SQL = f"WITH {VALIDATED_RECORDS} SELECT record_id, event_time_ms FROM validated"
+COERCE_INTEGER_SQL = f"WITH {VALIDATED_RECORDS} SELECT record_id, value FROM validated"
+PRESERVE_SOURCE_JSON_SQL = f"WITH {VALIDATED_RECORDS} SELECT record_id, source_record FROM validated"
 
 
 def stamp_processing_time(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS) -> DataFrame:
@@ -64,26 +64,26 @@ STAMP_PROCESSING_TIME_SQL = f"""
 
 def split_valid_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset: how many landed records a load would keep, and how many it would reject."""
-    by_dataset = records.judge(landed_records(spark, data_dir)).groupBy("dataset_id")
+    by_dataset = records.convert_and_validate(landed_records(spark, data_dir)).groupBy("dataset_id")
     return by_dataset.agg(F.count_if("is_valid").alias("kept"), F.count_if(~F.col("is_valid")).alias("rejected"))
 
 
 SPLIT_VALID_INVALID_SQL = f"""
-    WITH {JUDGED_RECORDS}
+    WITH {VALIDATED_RECORDS}
     SELECT dataset_id, count(*) FILTER (len(errors) = 0) AS kept, count(*) FILTER (len(errors) > 0) AS rejected
-    FROM judged GROUP BY 1
+    FROM validated GROUP BY 1
 """
 
 
 def append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid landed records to the raw table, and return the size of each of its loads."""
     lake = lake_copy(spark, data_dir, "raw")
-    store_records(records.judge(landed_records(spark, data_dir)), lake.raw, lake.quarantine)
+    store_records(records.convert_and_validate(landed_records(spark, data_dir)), lake.raw, lake.quarantine)
     return lake.raw.read().groupBy("ingestion_ts").agg(F.count("*").alias("row_count"))
 
 
 APPEND_SINK_SQL = f"""
-    WITH {JUDGED_RECORDS}
+    WITH {VALIDATED_RECORDS}
     SELECT ingestion_ts, count(*) AS row_count FROM (FROM precipitation_raw UNION ALL BY NAME FROM valid) GROUP BY 1
 """
 
@@ -96,8 +96,8 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def no_new_data_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the metrics job has anything to do."""
     bookmark = F.lit(_bookmark(spark, data_dir)).cast("long")
-    verdict = {"bookmark": bookmark, "should_run": F.col("high_water_mark") > bookmark}
-    return high_water_mark(spark, data_dir).withColumns(verdict)
+    outcome = {"bookmark": bookmark, "should_run": F.col("high_water_mark") > bookmark}
+    return high_water_mark(spark, data_dir).withColumns(outcome)
 
 
 HIGH_WATER_MARK_SQL = "SELECT coalesce(max(ingestion_ts), 0) AS high_water_mark FROM precipitation_raw"

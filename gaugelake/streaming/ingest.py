@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from gaugelake.operators.metrics import add_increment, missing_counts
-from gaugelake.operators.records import judge
+from gaugelake.operators.records import convert_and_validate
 from gaugelake.operators.relational import with_values
 from gaugelake.plans.ingest import store_records
 from gaugelake.schemas import READING_KEY
@@ -17,7 +17,11 @@ def ingest_records(records: DataFrame, raw: Table, quarantine: Table) -> StreamJ
 
     Give ``raw`` the schema ``schemas.TRACED_RAW`` to keep the record ids.
     """
-    return StreamJob.for_each_batch(judge(records), lambda judged, batch: store_records(judged, raw, quarantine, batch))
+
+    def handle(validated: DataFrame, batch: Batch) -> None:
+        store_records(validated, raw, quarantine, batch)
+
+    return StreamJob.for_each_batch(convert_and_validate(records), handle)
 
 
 def ingest_and_count(records: DataFrame, lake: Lake, run_ms: int | None = None) -> StreamJob:
@@ -27,16 +31,16 @@ def ingest_and_count(records: DataFrame, lake: Lake, run_ms: int | None = None)
     the place of the batch metrics job; running both on one lake would count its rows twice.
     """
 
-    def handle(judged: DataFrame, batch: Batch) -> None:
-        report, base = store_records(judged, lake.raw, lake.quarantine, batch), lake.metrics.current()
+    def handle(validated: DataFrame, batch: Batch) -> None:
+        report, base = store_records(validated, lake.raw, lake.quarantine, batch), lake.metrics.current()
         if batch.is_in(base):
             return
         # Reading back two columns is cheaper than parsing again, which only a replay has to do.
-        valid = lake.raw.read_paths(report.stored_paths) if report.records else judged.where("is_valid")
+        valid = lake.raw.read_paths(report.stored_paths) if report.records else validated.where("is_valid")
         stamp = lake.metrics.clock() if run_ms is None else run_ms
         lake.metrics.replace(add_increment(lake.metrics.read(base), missing_counts(valid), stamp), batch.marks, base)
 
-    return StreamJob.for_each_batch(judge(records), handle)
+    return StreamJob.for_each_batch(convert_and_validate(records), handle)
 
 
 def drop_resent_readings(rows: DataFrame, output_path: str) -> StreamJob:

@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 
 from gaugelake import schemas
-from gaugelake.operators.records import judge
+from gaugelake.operators.records import convert_and_validate
 from gaugelake.plans.end_to_end import run_all
 from gaugelake.plans.ingest import LOAD_LEDGER, RejectedRecordsError, ingest_loads, ingest_pages, store_records
 from tests.building import MISSING, frame, landed, page_body, record, stopped_at
@@ -36,7 +36,7 @@ def test_a_feed_run_stores_quarantines_and_reports(lake, feed):
 
 
 def test_nothing_is_appended_when_no_record_is_valid(spark, lake):
-    report = store_records(judge(landed(spark, (1, BAD))), lake.raw, lake.quarantine)
+    report = store_records(convert_and_validate(landed(spark, (1, BAD))), lake.raw, lake.quarantine)
     assert (report.stored, report.rejected, lake.raw.current().version_no) == (0, 1, 0)
 
 
@@ -47,13 +47,15 @@ def test_tasks_that_die_halfway_double_no_row_and_no_count(spark, lake):
             raise OSError("executor lost")
 
     records = landed(spark, *[(1, GOOD), (1, GOOD), (1, BAD)] * 10).repartition(2)
-    report = store_records(judge(records.mapInArrow(die_on_first_attempt, records.schema)), lake.raw, lake.quarantine)
+    unreliable = records.mapInArrow(die_on_first_attempt, records.schema)
+    report = store_records(convert_and_validate(unreliable), lake.raw, lake.quarantine)
     assert (report.stored, report.rejected) == (lake.raw.read().count(), lake.quarantine.read().count()) == (20, 10)
 
 
 def test_failing_fast_keeps_the_whole_load_out(spark, lake):
+    validated = convert_and_validate(landed(spark, (1, GOOD), (1, BAD)))
     with pytest.raises(RejectedRecordsError):
-        store_records(judge(landed(spark, (1, GOOD), (1, BAD))), lake.raw, lake.quarantine, fail_fast=True)
+        store_records(validated, lake.raw, lake.quarantine, fail_fast=True)
     assert (lake.raw.read().count(), lake.quarantine.read().count()) == (0, 1)
 
 

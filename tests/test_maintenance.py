@@ -58,7 +58,7 @@ def test_orphans_are_the_old_unneeded_files_of_the_table_itself(spark, lake, tmp
 
 
 def test_a_failed_step_does_not_stop_the_others(spark, lake):
-    lake.raw.append(raw_frame(spark, ("A",), ("B",)))
+    lake.raw.append(raw_frame(spark, ("A",), ("B",), ("C",)).repartitionByRange(3, "station_id"))
     with mock.patch.object(maintenance, "expire", side_effect=OSError):
         report = maintenance.maintain(lake.raw, now_ms())
     assert list(report.failures) == ["expire"]
@@ -95,6 +95,16 @@ def test_compaction_leaves_large_files_alone(spark, fragmented):
     assert large in files_of(fragmented.read()) and fragmented.read().count() == 2002
 
 
+def test_routine_compaction_spares_a_file_that_outweighs_the_new_ones(spark, fragmented):
+    maintenance.compact(fragmented, routine=True)
+    (merged,) = files_of(fragmented.read())
+    for station in "ABC":
+        fragmented.append(raw_frame(spark, (station,)))
+    assert maintenance.compact(fragmented, routine=True).files_before == 3
+    assert merged in files_of(fragmented.read())
+    assert maintenance.compact(fragmented).files_before == 2
+
+
 def test_readers_are_not_switched_to_unchecked_files(fragmented):
     before = fragmented.current()
     with stopped_at(fragmented, "commit"):

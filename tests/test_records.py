@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from gaugelake import schemas
-from gaugelake.operators.records import RULES, judge, normalize, schema_drift
+from gaugelake.operators.records import RULES, convert_and_validate, normalize, schema_drift
 from tests.building import frame, record
 from tests.comparing import assert_rows
 
@@ -70,10 +70,10 @@ def test_errors_name_the_broken_rules_in_order(spark):
         '{"value": null, ' + good[1:]: [],
         **{text: ["record"] for text in [*not_objects, good[:-1] + ",}", good.replace("1,", "NaN,")]},
     }
-    judged = judge(payloads(spark, expected)).collect()
-    assert {row.payload: row.errors for row in judged} == expected
-    assert all(row.is_valid == (not row.errors) for row in judged)
-    assert all(row.source_record == (None if row.errors == ["record"] else row.payload) for row in judged)
+    validated = convert_and_validate(payloads(spark, expected)).collect()
+    assert {row.payload: row.errors for row in validated} == expected
+    assert all(row.is_valid == (not row.errors) for row in validated)
+    assert all(row.source_record == (None if row.errors == ["record"] else row.payload) for row in validated)
 
 
 def test_callers_can_change_the_conversion_and_the_rules(spark):
@@ -81,8 +81,8 @@ def test_callers_can_change_the_conversion_and_the_rules(spark):
         return normalize(records).withColumn("station_id", F.upper("station_id"))
 
     records = payloads(spark, [json.dumps(record(station="x", value=value)) for value in (-1, 1)])
-    judged = judge(records, in_capitals, {**RULES, "sign": F.col("value") >= 0})
-    assert_rows(judged.select("station_id", "errors"), [("X", ["sign"]), ("X", [])])
+    validated = convert_and_validate(records, in_capitals, {**RULES, "sign": F.col("value") >= 0})
+    assert_rows(validated.select("station_id", "errors"), [("X", ["sign"]), ("X", [])])
 
 
 def test_drift_counts_the_last_of_a_repeated_key(spark):

@@ -1,12 +1,18 @@
+import itertools
+import random
+
 import pytest
 
 from gaugelake import schemas
 from gaugelake.operators.audits import reconcile
 from gaugelake.operators.bookmarks import METRICS_JOB, current_bookmarks, next_stamp
+from gaugelake.operators.metrics import stamped
 from gaugelake.plans.bookmarks import Bookmark
 from gaugelake.plans.station_metrics import StationMetricsJob
+from gaugelake.queries.common import raw_rows
 from tests.building import MISSING, frame, raw_frame, stopped_at
 from tests.comparing import assert_rows
+from tests.sample_tables import STAMPS
 
 FIRST_LOAD = [("A", 5, 100), ("A", MISSING, 100), ("B", 0, 100)]
 SECOND_LOAD = [("A", 7, 200), ("A", None, 200), ("C", MISSING, 200), (None, 1, 200), ("D", 1, None)]
@@ -52,6 +58,17 @@ def test_a_stopped_update_counts_each_row_once(behind, table, seen_meanwhile):
     assert bookmark_of(behind) == 200
 
 
+def test_any_split_into_runs_equals_one_rebuild(spark, lake, awkward_dir):
+    raw = raw_rows(spark, awkward_dir)
+    cuts = [-10, *sorted(random.Random(6).sample(STAMPS, 4)), max(STAMPS)]
+    for after, through in itertools.pairwise(cuts):
+        lake.raw.append(raw.where(stamped(after, through)))
+        StationMetricsJob(lake, run_ms=1).update()
+    in_steps = lake.metrics.read()
+    StationMetricsJob(lake, run_ms=1).rebuild()
+    assert_rows(in_steps, lake.metrics.read())
+
+
 def test_staging_leaves_nothing_of_an_earlier_run(behind):
     staging = behind.table("staging", schemas.INCREMENT)
     job = StationMetricsJob(behind, run_ms=2)

@@ -4,7 +4,6 @@ import datetime
 import json
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.errors import StreamingQueryException
 
 from gaugelake import schemas
