@@ -99,7 +99,10 @@ def find_orphans(
     """The old files under the table's own root that no retained version needs.
 
     Pass the store's inventory as ``listing`` to save listing the folders, or to include empty files.
+    A folder without versions may be someone else's data, so it has no orphans.
     """
+    if table.current().version_no == 0:
+        return list_files(table.spark, [])
     if listing is None:
         # Spark's listing skips the work folders of failed writes unless it is pointed into them.
         patterns = ["[^_.]*", "data/*/_temporary/*", "data/*/_temporary/*/_temporary/*"]

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,21 +71,25 @@ class Table:
     def current(self) -> Version:
         """The version that readers see now."""
         name = self.folder.last_name("versions/*.json")
-        return Version(**json.loads(self.folder.read_text(f"versions/{name}"))) if name else Version()
+        return self._load(f"versions/{name}") if name else Version()
 
     def version(self, version_no: int) -> Version:
         """An earlier version. Raises ``LookupError`` if it has expired or never existed."""
         if version_no < self.oldest_retained() or not self.folder.exists(_version_file(version_no)):
             raise LookupError(f"{self.folder.path} has no version {version_no}")
-        return Version(**json.loads(self.folder.read_text(_version_file(version_no))))
+        return self._load(_version_file(version_no))
 
     def history(self) -> DataFrame:
         """One row per retained version, with the ``path`` of its own file and the ``paths`` of its rows."""
         self.folder.make("versions")
         columns = "version_no long, committed_ms long, operation string, paths array<string>"
+
+        def located(path: Column) -> Column:
+            return F.when(path.startswith("data/"), F.concat(F.lit(f"{self.folder.path}/"), path)).otherwise(path)
+
         return (
             self.spark.read.json(f"{self.folder.path}/versions", schema=columns, mode="FAILFAST")
-            .withColumns({"table_name": F.lit(self.folder.path), "path": source_file()})
+            .withColumns({"paths": F.transform("paths", located), "path": source_file()})
             .where(F.col("version_no") >= self.oldest_retained())
         )
 
@@ -129,7 +133,7 @@ class Table:
         """Make ``paths`` the version after ``base``. Raises ``FileExistsError`` if ``base`` is outdated."""
         committed_ms = max(self.clock(), base.committed_ms)
         version = Version(base.version_no + 1, committed_ms, operation, list(paths), {**base.marks, **(marks or {})})
-        self.folder.create_text(_version_file(version.version_no), json.dumps(asdict(version)))
+        self._save(version)
         self._point_catalog_at(version)
         return version
 
@@ -178,6 +182,17 @@ class Table:
         self._catalog_name = catalog_name
         self._point_catalog_at(self.current())
 
+    def _save(self, version: Version) -> None:
+        """The table's own paths are saved relative to it, so that it can be moved or reached by another name."""
+        own = f"{self.folder.path}/data/"
+        paths = [f"data/{path.removeprefix(own)}" if path.startswith(own) else path for path in version.paths]
+        self.folder.create_text(_version_file(version.version_no), json.dumps({**asdict(version), "paths": paths}))
+
+    def _load(self, name: str) -> Version:
+        saved = json.loads(self.folder.read_text(name))
+        paths = [f"{self.folder.path}/{path}" if path.startswith("data/") else path for path in saved.pop("paths")]
+        return Version(**saved, paths=paths)
+
     def _point_catalog_at(self, version: Version) -> None:
         if self._catalog_name:
             location = _one_pattern(version.paths or [f"{self.folder.path}/empty"])

@@ -100,7 +100,7 @@ def _feed(dice):
         end = start + datetime.timedelta(dice.randrange(-2, 40))
         requests.append((request_id, f"net-{request_id % 4}", "PRECIP_15", start, end, limit, dice.choice(STAMPS)))
         step, full_pages = max(limit, 1), dice.randrange(4)
-        for page, offset in enumerate([1 + n * step for n in range(full_pages + 2)] + [0, 1 - 2 * step, 998]):
+        for page, offset in enumerate([1 + n * step for n in range(full_pages + 2)] + [0, 1 - 2 * step, 2**63 - 1]):
             for attempt in dice.sample(range(7), dice.choice([0, 2, 3, 3, 4, 4, 5, 5])):
                 size = dice.randrange(step) if page == full_pages else step + (dice.random() < 0.1)
                 body = page_body([_record(dice) for _ in range(size)], dice.choice([7, 7, 6, 0, -2, "7", 7.0, None]))

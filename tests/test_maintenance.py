@@ -2,14 +2,17 @@
 
 import itertools
 import os
+import shutil
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
+from gaugelake import schemas
 from gaugelake.functions.times import DAY_MS, HOUR_MS, now_ms
 from gaugelake.plans import layout, maintenance
 from gaugelake.sources.files import plain_path
+from gaugelake.sources.table import Table
 from tests.building import raw_frame, raw_row, stopped_at
 from tests.comparing import assert_rows
 
@@ -57,6 +60,16 @@ def test_orphans_are_the_old_unneeded_files_of_the_table_itself(spark, lake, tmp
     assert everything <= set(tmp_path.rglob("*"))
 
 
+def test_live_files_are_no_orphans_under_another_name_or_without_versions(spark, lake, tmp_path):
+    lake.raw.append(raw_frame(spark, ("A",)))
+    shutil.copytree(on_disk(lake.raw.folder.path), tmp_path / "copy")
+    raw_frame(spark, ("B",)).write.parquet(str(tmp_path / "plain"))
+    copy, plain = (Table(spark, str(tmp_path / name), schemas.RAW) for name in ("copy", "plain"))
+    assert all(path.is_relative_to(tmp_path / "copy") for path in files_of(copy.read()))
+    for table in (copy, plain):
+        assert maintenance.find_orphans(table, now_ms() + 2 * DAY_MS).isEmpty()
+
+
 def test_a_failed_step_does_not_stop_the_others(spark, lake):
     lake.raw.append(raw_frame(spark, ("A",), ("B",), ("C",)).repartitionByRange(3, "station_id"))
     with mock.patch.object(maintenance, "expire", side_effect=OSError):
