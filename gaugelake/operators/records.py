@@ -3,10 +3,10 @@
 import datetime
 import operator
 from collections.abc import Callable, Mapping
-from functools import cache, reduce
+from functools import lru_cache, reduce
 from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions import documents
@@ -50,14 +50,17 @@ def normalize(records: DataFrame, payload: str = "payload") -> DataFrame:
     """
     screened = records.withColumn("_flat", F.col(payload).rlike(_FLAT_RECORD))
     parsed = documents.with_document(screened, F.when(~F.col("_flat"), F.col(payload)))
-    members, fields, converted = _conversion_steps(payload)
+    members, fields, converted = _conversion_steps(records.sparkSession, payload)
     typed = parsed.withColumns(members).withColumns(fields).drop("_flat", "document")
     return compute_once(typed, **converted).drop(*fields)
 
 
-@cache
-def _conversion_steps(payload: str) -> tuple[dict[str, Column], ...]:
-    """Three projections: the record's JSON members, their values where fit, and the table's columns."""
+@lru_cache(maxsize=4)
+def _conversion_steps(_session: SparkSession, payload: str) -> tuple[dict[str, Column], ...]:
+    """Three projections: the record's JSON members, their values where fit, and the table's columns.
+
+    Building them takes hundreds of calls into the JVM, so they are kept per session.
+    """
     source = F.col(payload)
 
     def either(flat: Column, parsed: Column) -> Column:

@@ -2,7 +2,8 @@
 
 Totals and bookmark live in two tables, and a run can stop between the two writes. So each version of
 the totals also notes the stamp through which it counts. A run starts from the greater of that mark and
-the bookmark, and every row is counted exactly once.
+the bookmark, and every row is counted exactly once. The totals note the raw table's version as well, so
+that the next run doesn't even open the files that this one has seen.
 """
 
 import logging
@@ -21,11 +22,12 @@ from gaugelake.schemas import INT, LONG, schema_of
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.literals import literal_frame
 from gaugelake.sources.scratch import ScratchTable, materialize
-from gaugelake.sources.table import Table
+from gaugelake.sources.table import Table, Version
 
 log = logging.getLogger(__name__)
 
 _COUNTED_THROUGH = "counted_through"
+_RAW_VERSION = "raw_version"
 _BACKLOG = "backlog"
 _ROLLBACK = "rollback"
 
@@ -47,18 +49,22 @@ class StationMetricsJob:
         """The stamp up to which raw rows are in the stored totals."""
         return max(self.bookmark.stamp, self.metrics.current().marks.get(_COUNTED_THROUGH, self.bookmark.stamp))
 
+    def _unseen_files(self, raw_version: Version | None = None) -> DataFrame:
+        return self.raw.read_added(raw_version or self.raw.current(), self.metrics.current().marks.get(_RAW_VERSION))
+
     def stage(self, staging: Table) -> None:
         """Replace the contents of ``staging`` with the counts that the next update would add."""
-        staging.replace(metrics.missing_counts(self.raw.read().where(stamped(self.counted_through()))))
+        staging.replace(metrics.missing_counts(self._unseen_files().where(stamped(self.counted_through()))))
 
     def update(self) -> bool:
         """Add the rows ingested since the last run, then move the bookmark. Returns whether there were any."""
-        rows, base, lower = self.raw.read(), self.metrics.current(), self.counted_through()
+        raw_version, base, lower = self.raw.current(), self.metrics.current(), self.counted_through()
+        rows = self._unseen_files(raw_version)
         upper = newest_stamp(rows, lower)
         if upper > lower:
             increment = metrics.missing_counts(rows.where(stamped(lower, upper)))
             totals = metrics.add_increment(self.metrics.read(base), increment, self.run_ms)
-            stations = self.metrics.replace(totals, {_COUNTED_THROUGH: upper}, base)
+            stations = self.metrics.replace(totals, {_COUNTED_THROUGH: upper, _RAW_VERSION: raw_version.identity}, base)
             log.info("Counted the loads after %d through %d; %d stations are stored", lower, upper, stations)
         else:
             log.info("Nothing was ingested after %d", lower)
@@ -70,11 +76,12 @@ class StationMetricsJob:
 
         No scratch table is needed, and what a stopped rebuild left behind is in no version.
         """
-        rows = self.raw.read()
+        raw_version = self.raw.current()
+        rows = self.raw.read(raw_version)
         upper = newest_stamp(rows, 0)
         counts = metrics.missing_counts(rows.where(stamped(0, upper)))
         totals = metrics.add_increment(self.metrics.read_paths([]), counts, self.run_ms)
-        self.metrics.replace(totals, {_COUNTED_THROUGH: upper, _ROLLBACK: None})
+        self.metrics.replace(totals, {_COUNTED_THROUGH: upper, _RAW_VERSION: raw_version.identity, _ROLLBACK: None})
         self.bookmark.advance(upper, self.run_ms)
 
     def repair(self) -> DataFrame:
@@ -119,7 +126,7 @@ class StationMetricsJob:
         """
         lower = self.counted_through()
         self.bookmark.advance(lower, self.run_ms)
-        counts = metrics.missing_counts(self.raw.read().where(stamped(lower)), ["station_id", "ingestion_ts"])
+        counts = metrics.missing_counts(self._unseen_files().where(stamped(lower)), ["station_id", "ingestion_ts"])
         with ScratchTable(counts, "backlog", rows=F.sum("total_new"), last=F.max("ingestion_ts")) as pending:
             if pending.measures["rows"] is None:
                 return literal_frame(self.raw.spark, [], BACKLOG_RUNS)

@@ -10,6 +10,7 @@ which a restarted job knows what it has done. A table has one writer at a time.
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
@@ -34,6 +35,11 @@ class Version:
     paths: list[str] = field(default_factory=list)
     marks: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def identity(self) -> list[int]:
+        """What another table notes in its marks to remember this version."""
+        return [self.version_no, self.committed_ms]
+
 
 class Staged(NamedTuple):
     """Rows that are written but belong to no version yet. Without rows there is no path."""
@@ -108,6 +114,17 @@ class Table:
         """The rows of a version, by default the current one. Later commits don't affect the result."""
         return self.read_paths((version or self.current()).paths)
 
+    def read_added(self, version: Version, since: Sequence[int] | None) -> DataFrame:
+        """The rows in the paths that ``version`` gained after the version with the identity ``since``.
+
+        Rewritten files count as gained. If the earlier version is unknown or has expired, all paths do.
+        """
+        seen = set()
+        with suppress(LookupError):
+            if since and (earlier := self.version(since[0])).identity == list(since):
+                seen = set(earlier.paths)
+        return self.read_paths([path for path in version.paths if path not in seen])
+
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
         """The rows in some of the table's files or folders."""
         if not paths:

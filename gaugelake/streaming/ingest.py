@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame
 
 from gaugelake.operators.metrics import add_increment, missing_counts
 from gaugelake.operators.records import convert_and_validate
-from gaugelake.operators.relational import with_values
 from gaugelake.plans.ingest import store_records
-from gaugelake.schemas import READING_KEY
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.table import Batch, Table
 from gaugelake.streaming.runner import StreamJob
@@ -41,10 +39,3 @@ def ingest_and_count(records: DataFrame, lake: Lake, run_ms: int | None = None)
         lake.metrics.replace(add_increment(lake.metrics.read(base), missing_counts(valid), stamp), batch.marks, base)
 
     return StreamJob.for_each_batch(convert_and_validate(records), handle)
-
-
-def drop_resent_readings(rows: DataFrame, output_path: str) -> StreamJob:
-    """Append each combination of reading and value to a Parquet folder once, however late a copy comes."""
-    key = [*READING_KEY, "value"]
-    first_seen = with_values(rows, *key).select(*key, "attributes", "ingestion_ts").dropDuplicates(key)
-    return StreamJob(rows.sparkSession, first_seen.writeStream.format("parquet").option("path", output_path))

@@ -50,7 +50,10 @@ class StreamJob:
         return cls(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(identified))
 
     def start(self, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval, such as ``"1 minute"``, or else only over the input there is now."""
+        """Run a batch ``every`` interval, such as ``"1 minute"``, or else only over the input there is now.
+
+        The first start fixes the number of state partitions, from ``spark.sql.shuffle.partitions``.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with session_settings(self.spark, _STATE_SETTINGS):
             return self.writer.trigger(**trigger).start(checkpointLocation=checkpoint)

@@ -1,5 +1,6 @@
 import itertools
 import random
+from pathlib import Path
 
 import pytest
 
@@ -8,8 +9,10 @@ from gaugelake.operators.audits import reconcile
 from gaugelake.operators.bookmarks import METRICS_JOB, current_bookmarks, next_stamp
 from gaugelake.operators.metrics import stamped
 from gaugelake.plans.bookmarks import Bookmark
+from gaugelake.plans.maintenance import compact
 from gaugelake.plans.station_metrics import StationMetricsJob
 from gaugelake.queries.common import raw_rows
+from gaugelake.sources.files import plain_path
 from tests.building import MISSING, frame, raw_frame, stopped_at
 from tests.comparing import assert_rows
 from tests.sample_tables import STAMPS
@@ -58,6 +61,22 @@ def test_a_stopped_update_counts_each_row_once(behind, table, seen_meanwhile):
     assert bookmark_of(behind) == 200
 
 
+def test_an_update_opens_no_file_that_the_last_one_saw(behind):
+    # Made-up bytes in place of the first load, so that opening its files would fail.
+    for uri in behind.raw.read(behind.raw.version(1)).inputFiles():
+        Path(plain_path(uri).removeprefix("file:")).write_text("not parquet")
+    StationMetricsJob(behind, run_ms=2).update()
+    assert_rows(behind.metrics.read(), AFTER_SECOND)
+
+
+@pytest.mark.parametrize("oldest_retained", [1, 3])
+def test_compaction_and_expiry_between_runs_change_no_count(behind, oldest_retained):
+    compact(behind.raw)
+    behind.raw.expire_before(oldest_retained)
+    StationMetricsJob(behind, run_ms=2).update()
+    assert_rows(behind.metrics.read(), AFTER_SECOND)
+
+
 def test_any_split_into_runs_equals_one_rebuild(spark, lake, awkward_dir):
     raw = raw_rows(spark, awkward_dir)
     cuts = [-10, *sorted(random.Random(6).sample(STAMPS, 4)), max(STAMPS)]

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from gaugelake import schemas
 from gaugelake.functions.times import HOUR_MS
-from gaugelake.streaming import alerts, ingest, metrics
+from gaugelake.streaming import alerts, dedupe, ingest, metrics
 from gaugelake.streaming.runner import read_landing
 from tests.building import MISSING, arrow_table, frame, page_body, raw_row, record, stopped_at
 from tests.comparing import assert_rows
@@ -79,7 +79,7 @@ def test_records_are_added_to_stored_totals_once(spark, tmp_path, lake):
 
 def test_resent_readings_are_dropped_and_corrections_pass(spark, tmp_path):
     output = str(tmp_path / "output")
-    landing = Landing(spark, tmp_path, schemas.RAW, lambda rows: ingest.drop_resent_readings(rows, output))
+    landing = Landing(spark, tmp_path, schemas.RAW, lambda rows: dedupe.drop_resent_readings(rows, output))
     landing.deliver(raw_row("A", 1, 100), raw_row("A", 1, 100), raw_row("A", 1, 100, FAR_FUTURE), raw_row("A", None))
     landing.deliver(raw_row("A", 1, 200), raw_row("A", 2, 200))
     landing.replay_last_batch()
