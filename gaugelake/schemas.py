@@ -57,6 +57,8 @@ FEED_PAGES = schema_of(
     elapsed_ms=LONG,
     body=STRING,
 )
+# The JSON in a page's body. Results are read as text, so that each keeps its unknown keys and JSON types.
+PAGE_ENVELOPE = schema_of(metadata=schema_of(resultset=schema_of(offset=LONG, count=LONG, limit=LONG)), results=STRINGS)
 # A rejected record is traced by its landing position or by its place in a page, whichever it has.
 QUARANTINE = schema_of(
     record_id=LONG,

@@ -14,6 +14,8 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.sql.ui.explainMode": "simple",
         # The tests run many short plans once each, so the optimizing compiler would only take time from them.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Far from UTC, so that any reliance on the session's zone shows.
