@@ -1,20 +1,15 @@
 """Station ids that deliver each other's data."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.readings import is_wet
 from gaugelake.functions.times import epoch_day
+from gaugelake.operators.graphs import connected_components
 from gaugelake.operators.relational import join_summary, with_values
 from gaugelake.schemas import GAUGE_KEY, READING_KEY
-from gaugelake.session import ship_to_executors
 from gaugelake.sources.scratch import ScratchTable
 
-ship_to_executors(__name__)
-
 
 def copy_groups(raw: DataFrame, min_pairs: int = 8) -> DataFrame:
     """The stations that share a day's wet readings with another, grouped through chains of such links.
@@ -45,59 +40,3 @@ def _daily_traces(raw: DataFrame, min_pairs: int) -> DataFrame:
         .where(F.col("pairs") >= min_pairs)
         .select("station_id", F.struct("hash_1", "hash_2", "pairs", "day", "datatype").alias("trace"))
     )
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of a two-column edge list with its ``component``, named after the smallest node in it.
-
-    Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond")
-    alternate until every component is a star. Long chains shrink geometrically, and edges never multiply.
-    Edges that happen to share an Arrow batch are merged first, which saves most steps on a sparse graph.
-    """
-    ordered = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    distinct = ordered.where(F.col("high") != F.col("low")).distinct()
-    state = ScratchTable(distinct.mapInArrow(_merge_within_batches, distinct.schema), "edges")
-    while not _all_stars(state.rows):
-        with state as previous, ScratchTable(_large_star(previous.rows), "edges") as halfway:
-            state = ScratchTable(_small_star(halfway.rows), "edges")
-    leaves = state.rows.select(F.col("high").alias("node"), F.col("low").alias("component"))
-    return leaves.union(state.rows.select("low").distinct().select("low", "low"))
-
-
-def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch's edges with stars that connect the same nodes, by union-find."""
-    parents = {}
-
-    def root(node):
-        while node in parents:
-            parents[node] = parents.get(parents[node], parents[node])
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        parents.clear()
-        for ends in zip(batch["high"].to_pylist(), batch["low"].to_pylist()):
-            low, high = sorted(map(root, ends))
-            if low != high:
-                parents[high] = low
-        yield pa.record_batch([list(parents), list(map(root, parents))], schema=batch.schema)
-
-
-def _all_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other edge."""
-    ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.min("low").alias("least"))
-    return degrees.where((F.col("least") < F.col("node")) & (F.col("edges") > 1)).isEmpty()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Tie each node's larger neighbours to the least of the node and its neighbours."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    return join_summary(edges, least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie each node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return join_summary(edges, least, "high").select(moved.alias("high"), F.col("least").alias("low")).distinct()

@@ -8,7 +8,7 @@ import pytest
 
 from gaugelake import schemas
 from gaugelake.operators.ancestry import trace_ancestors
-from gaugelake.operators.copies import connected_components
+from gaugelake.operators.graphs import connected_components
 from gaugelake.operators.spikes import clip_spikes
 from gaugelake.queries.series import clip_value_spikes
 from gaugelake.session import session_settings
