@@ -32,6 +32,16 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_or_empty())
 
 
+def wrapped(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and a struct ``row`` that keeps the other columns out of the way of any name."""
+    return docs.select("doc_id", text_or_empty(), F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
+def unwrapped(rows: DataFrame) -> DataFrame:
+    """The columns that ``wrapped`` was given, with the present ``text``."""
+    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The documents that can be named, each once.
 

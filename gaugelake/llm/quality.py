@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.llm import arrays
-from gaugelake.llm.corpus import Columns, bounded, broadcast_if_small, id_and_text, map_batches, map_texts
+from gaugelake.llm.corpus import (
+    Columns,
+    bounded,
+    broadcast_if_small,
+    id_and_text,
+    map_batches,
+    map_texts,
+    unwrapped,
+    wrapped,
+)
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -113,10 +122,11 @@ def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            *_, kept, _ = model.verdicts(batch["text"].fill_null(""))
+            *_, kept, _ = model.verdicts(batch["text"])
             yield batch.filter(kept)
 
-    return docs.mapInArrow(keep, docs.schema)
+    rows = wrapped(docs)
+    return unwrapped(rows.mapInArrow(keep, rows.schema))
 
 
 def _ngram_buckets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:

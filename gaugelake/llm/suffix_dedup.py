@@ -30,7 +30,8 @@ from gaugelake.llm.corpus import (
     map_groups,
     one_row_per_id,
     task_count,
-    text_or_empty,
+    unwrapped,
+    wrapped,
 )
 from gaugelake.llm.suffix_sort import sort_suffixes
 from gaugelake.session import session_settings
@@ -80,10 +81,9 @@ def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int
             texts = _kept_bytes(data, offsets, is_kept).cast(batch["text"].type)
             yield pa.record_batch({"text": texts, "row": batch["row"]})
 
-    rows = docs.select("doc_id", text_or_empty(), F.struct("*").withField("text", F.lit("")).alias("row"))
+    rows = wrapped(docs)
     marked = rows.join(_spans_by_document(id_and_text(docs), min_length, shard_bytes), "doc_id", "left")
-    shortened = marked.mapInArrow(cut, rows.drop("doc_id").schema)
-    return shortened.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return unwrapped(marked.mapInArrow(cut, rows.drop("doc_id").schema))
 
 
 def _removal(spans: pa.ListArray, offsets: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
