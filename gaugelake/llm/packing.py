@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gaugelake.llm import arrays
 from gaugelake.llm.corpus import Columns, bounded, id_and_text, map_batches, map_groups, one_row_per_id
 from gaugelake.llm.grouping_ga import Island
-from gaugelake.llm.tokenizing import library_encoder
+from gaugelake.llm.tokenizing import ENCODE_BYTES, library_encoder
 from gaugelake.sources.scratch import ScratchTable
 
 CAPACITY = 4096
@@ -45,7 +45,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     encoder = library_encoder(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in bounded(batches):
+        for batch in bounded(batches, max_bytes=ENCODE_BYTES):
             ids, offsets = encoder.value.encode(batch["text"], end_id)
             counts = -(-np.diff(offsets) // capacity)
             document, piece = arrays.owners(counts), arrays.ranges(0, counts)

@@ -1,18 +1,26 @@
 """Token ids from the tokenizers library, with each distinct word encoded only once per worker."""
 
 import os
+import string
 from collections.abc import Callable, Sequence
-from itertools import chain, count, islice, repeat
+from itertools import batched, chain, count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from gaugelake.llm import arrays
 from gaugelake.llm.corpus import PerWorker
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_200_000
+# The larger a batch, the smaller the share of its words that are distinct.
+ENCODE_BYTES = 4 << 20
+
+# A plain word has Latin-1 letters, which Unicode normalization leaves alone, and then perhaps some marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,:;!?#$%&*"
 
 # The ids of several strings end to end, and the offsets at which each string's ids start.
 FlatIds = tuple[np.ndarray, np.ndarray]
@@ -39,7 +47,8 @@ class TextEncoder:
     """Encodes batches of texts through ``encode_strings``.
 
     If the tokenizer drops white space, a text's ids are those of its words, end to end. Words are then
-    encoded once and remembered, which is several times faster. Any other tokenizer is given whole texts.
+    encoded once and remembered, which is several times faster. If it also ignores case and sets punctuation
+    apart, "Word," needs only "word" and ",". Any other tokenizer is given whole texts.
     """
 
     def __init__(
@@ -50,6 +59,8 @@ class TextEncoder:
     ):
         self._encode_strings, self._capacity = encode_strings, capacity
         self._by_word = all(token.split() == [token] for token in added_tokens) and self._drops_white_space()
+        is_plain_token = any(set(token) <= set(_LETTERS + _MARKS) for token in added_tokens)
+        self._by_stem = self._by_word and not is_plain_token and self._ignores_case_and_parts_marks()
         self._known: dict[str, int] = {}
         self._ids, self._offsets = np.empty(0, np.int32), np.zeros(1, np.int32)
 
@@ -63,7 +74,9 @@ class TextEncoder:
         tokenizer.no_padding()
 
         def encode(strings: Sequence[str]) -> FlatIds:
-            ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            # An encoding takes a hundred times the memory of its ids, so only a few exist at a time.
+            encoded = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(strings, 256))
+            ids = [encoding.ids for encoding in chain.from_iterable(encoded)]
             return np.fromiter(chain.from_iterable(ids), np.int32), arrays.offsets_of(list(map(len, ids)))
 
         return cls(encode, [token.content for token in tokenizer.get_added_tokens_decoder().values()], capacity)
@@ -82,15 +95,26 @@ class TextEncoder:
         joined = (self._encode_strings([space + space.join(words) + space])[0] for space in spaces)
         return all(np.array_equal(ids, apart) for ids in joined)
 
+    def _ignores_case_and_parts_marks(self) -> bool:
+        words = [letter + letter + mark + mark for letter in _LETTERS for mark in _MARKS]
+        parts = _stems_and_marks(pa.array(words)).to_pylist()
+        return np.array_equal(self._encode_strings(words)[0], self._encode_strings(parts)[0])
+
     def _encode_words(self, texts: pa.Array) -> FlatIds:
         words, word_offsets = arrays.split_words(texts)
         codes, distinct = arrays.factorize(words)
-        entries = self._look_up(arrays.as_objects(distinct))
-        encoded = arrays.as_lists(self._ids, self._offsets).take(entries).take(codes)
+        if self._by_stem:
+            part_codes, parts = arrays.factorize(_stems_and_marks(distinct))
+            by_part = self._look_up(parts).take(part_codes)
+            by_word = arrays.as_lists(by_part.values, by_part.offsets.to_numpy()[::2])
+        else:
+            by_word = self._look_up(distinct)
+        encoded = by_word.take(codes)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[word_offsets].astype(np.int64)
 
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
-        """The cache entry of each of some distinct words, made now if need be."""
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words, from the cache or else encoded now."""
+        words = arrays.as_objects(distinct)
         if len(self._known) > self._capacity:
             # The words that were met first tend to be the frequent ones.
             self._known = dict(islice(self._known.items(), 3 * self._capacity // 4))
@@ -103,4 +127,12 @@ class TextEncoder:
         self._known.update(zip(new_words, count(len(self._known))))
         self._offsets = np.concatenate((self._offsets, len(self._ids) + offsets[1:]), dtype=np.int32)
         self._ids = np.concatenate((self._ids, ids), dtype=np.int32)
-        return entries
+        return arrays.as_lists(self._ids, self._offsets).take(entries)
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two strings per word: a plain word's letters in lower case and its marks, any other word and nothing."""
+    is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
+    stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
+    marks = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+    return pa.concat_arrays([stems, marks]).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())

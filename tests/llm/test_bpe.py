@@ -17,7 +17,8 @@ from tests.comparing import assert_rows
 from tests.llm.samples import ODD_ROWS
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-TEXTS = st.lists(st.lists(st.text() | st.sampled_from([" ", "\n", "aaaaa", "'s", "<|endoftext|>"])).map("".join))
+PARTS = [" ", " ", "\n", "aaaaa", "Éß", "J", "\u030c", ".", ",!", "'s", "<|endoftext|>"]
+TEXTS = st.lists(st.lists(st.text() | st.sampled_from(PARTS)).map("".join))
 
 
 @pytest.fixture(scope="module", params=FILES)
