@@ -40,7 +40,7 @@ from gaugelake.llm.corpus import (
     map_texts,
     one_row_per_id,
 )
-from gaugelake.llm.tokenizing import library_encoder
+from gaugelake.llm.tokenizing import ENCODE_BYTES, library_encoder
 from gaugelake.sources.files import Folder
 
 DICTIONARY_BYTES = 112 << 10
@@ -95,7 +95,7 @@ class TokenStore:
             file.write(dictionary)
 
         def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            batches = bounded(batches)
+            batches = bounded(batches, max_bytes=ENCODE_BYTES)
             if (first := next(batches, None)) is None:
                 return
             shared = zstandard.ZstdCompressionDict(dictionary)
