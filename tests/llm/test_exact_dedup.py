@@ -39,7 +39,7 @@ def test_a_deep_tree_with_a_third_of_the_rows_in_one_group(spark, fan_in):
 
 def test_texts_whose_digests_all_collide_are_told_apart(spark):
     def colliding(docs):
-        return docs.select("doc_id", F.lit(bytes(32)).alias("digest"), F.lit(0).alias("size"), F.lit(0).alias("witness"))
+        return docs.select("doc_id").withColumns({"digest": F.lit(bytes(32)), "size": F.lit(0), "witness": F.lit(0)})
 
     with mock.patch.object(exact_dedup, "_identities", colliding):
         groups = exact_groups(documents(spark, {1: "a", 2: "b", 3: "a"}), keep="largest")

@@ -34,7 +34,8 @@ def test_a_tree_finds_exactly_the_pairs_within_the_radius(radius):
     values = list(set(drifting_fingerprints(150, radius)))
     packed = np.array(values, np.uint64).view(np.int64)
     found = set(zip(*BKTree.build(packed, np.arange(len(values))).within(packed, radius)))
-    assert found == {(i, j) for i, a in enumerate(values) for j, b in enumerate(values) if (a ^ b).bit_count() <= radius}
+    numbered = list(enumerate(values))
+    assert found == {(i, j) for i, a in numbered for j, b in numbered if (a ^ b).bit_count() <= radius}
 
 
 @pytest.mark.parametrize("cell_size, broadcast_bytes", [(2048, 1 << 20), (24, 0)])

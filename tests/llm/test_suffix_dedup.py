@@ -14,6 +14,8 @@ from tests.comparing import assert_rows
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, by_id, documents, prose
 
+REPETITIVE_PARTS = st.lists(st.sampled_from([b"\0", b"a", b"ab" * 9, b"\xff"]), max_size=80)
+
 
 def assert_as_brute_force(result, texts, length):
     found = {row.doc_id: (list(map(tuple, row.removed)), bytes(row.kept)) for row in result.collect()}
@@ -21,7 +23,7 @@ def assert_as_brute_force(result, texts, length):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"ab" * 9, b"\xff"]), max_size=80), st.integers(1, 60), st.integers(2, 20))
+@given(REPETITIVE_PARTS, st.integers(1, 60), st.integers(2, 20))
 def test_suffixes_come_in_order_with_their_ties_marked(parts, depth, shallow_depth):
     text = b"".join(parts)
     positions = np.arange(max(len(text) - depth + 1, 0))
@@ -54,7 +56,8 @@ def test_hot_anchors_and_tiny_shards_lose_no_match(spark, length, shard_bytes):
 
 
 def test_a_phrase_in_every_document_is_spread_over_the_shards(spark):
-    texts = {n: f"{prose(9, seed=n)} released under the same terms as all {prose(9, seed=5000 + n)}" for n in range(2000)}
+    phrase = "released under the same terms as all"
+    texts = {n: f"{prose(9, seed=n)} {phrase} {prose(9, seed=5000 + n)}" for n in range(2000)}
     docs = documents(spark, texts).select("doc_id", "text")
     hot = suffix_dedup._hot_anchors(docs, suffix_dedup._Router(50, 64), shard_bytes=4_000)
     batch = pa.record_batch({"doc_id": list(texts), "text": list(texts.values())})
@@ -67,7 +70,8 @@ def test_cut_texts_keep_whole_characters_and_their_other_columns(spark):
     docs = documents(spark, {1: f"é{shared}é", 2: f"a©{shared}èb", 3: None})
     cut = cut_repeats(docs)
     assert cut.columns == docs.columns
-    assert_rows(cut.select("doc_id", "text", "row"), [(1, f"é{shared}é", "extra"), (2, "ab", "extra"), (3, "", "extra")])
+    expected = [(1, f"é{shared}é", "extra"), (2, "ab", "extra"), (3, "", "extra")]
+    assert_rows(cut.select("doc_id", "text", "row"), expected)
 
 
 def test_the_query_on_the_sample_corpus(spark, small_dir, small_corpus):
