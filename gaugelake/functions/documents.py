@@ -5,26 +5,36 @@ parsed as the first element of an array whose second element is a marker: the ma
 place only if the text was exactly one value. The result is called a document; read it with ``field``.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_MARKER = "end-of-document-7c1e4b9a"
+from gaugelake.session import require_prepared
+
+# Drawn anew by every process, so that no text can hold it.
+MARKER = f"marker-{secrets.token_hex(12)}"
+
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+_NUMBER_PARTS = r"\A(-?)(\d+)\.?(\d*)(?:[eE]([-+]?\d+))?\z"
+# From the end of the last match over whole strings and punctuation, and then one number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-\d][-+.\deE]*+)'
 
 
 def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``document``: the parsed ``text`` if that is one whole JSON object, else null.
-
-    Of a repeated key the last value counts. Spark offers that only as a session setting, which this
-    function turns on.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))
+    """Add ``document``: the parsed ``text`` if that is one whole JSON object, else null."""
+    require_prepared(rows.sparkSession)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{MARKER}"]'))
     parsed = rows.withColumn("document", F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.try_parse_json(wrapped)))
-    is_whole = F.try_variant_get("document", "$[1]", "string") == _END_MARKER
+    is_whole = F.try_variant_get("document", "$[1]", "string") == MARKER
     return parsed.withColumn("document", F.when(is_whole, F.col("document")))
 
 
+def quote_numbers(json_text: Column, tag: str = "") -> Column:
+    """Valid JSON with each number turned into a string, between two ``tag``, so that no parser rounds it."""
+    return F.regexp_replace(json_text, _NEXT_NUMBER, f'$1"{tag}$2{tag}"')
+
+
 def field(path: str = "", as_type: str = "variant") -> Column:
     """The value at a dotted ``path`` of ``document``, null if absent. The empty path is the whole object."""
     return F.try_variant_get("document", f"$[0].{path}" if path else "$[0]", as_type)
@@ -56,16 +66,34 @@ def integer_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
 
 
-def coerce_integer(value: Column) -> Column:
-    """A whole number within 64 bits, given as number (``12.0`` too), digit string or boolean; else null."""
-    spark_type, text, number = F.schema_of_variant(value), value.try_cast("string"), value.try_cast("double")
+def coerce_integer(value: Column, spelling: Column) -> Column:
+    """A whole number within 64 bits, given as number (``12.0`` too), digit string or boolean; else null.
+
+    ``spelling`` is what ``rounded_spelling`` gives for the value.
+    """
+    spark_type, text = F.schema_of_variant(value), value.try_cast("string")
     is_whole = (
         spark_type.isin("BIGINT", "BOOLEAN")
         | (spark_type.startswith("DECIMAL") & ~text.contains("."))
-        | ((spark_type == "DOUBLE") & (number == F.rint(number)) & (number < 2.0**63))
         | ((spark_type == "STRING") & text.rlike(_INTEGER_TEXT))
     )
-    return F.when(is_whole, value.try_cast("long"))
+    return F.when(spelling.isNotNull(), _spelled_integer(spelling)).when(is_whole, value.try_cast("long"))
+
+
+def rounded_spelling(json_text: Column, name: str) -> Column:
+    """How the top-level member ``name`` is written, if ``document`` holds it only rounded to a double."""
+    spelled = F.from_json(quote_numbers(json_text), f"`{name}` string")[name]
+    return F.when(F.schema_of_variant(field(name)) == "DOUBLE", spelled)
+
+
+def _spelled_integer(number: Column) -> Column:
+    """The integer that a JSON number spells, found by moving digits and so without any rounding."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, part) for part in range(1, 5))
+    digits = F.regexp_replace(F.concat(whole, fraction), "0+$", "")
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
+    zeros = power + F.length(whole) - F.length(digits)
+    written_out = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))
+    return F.when(digits == "", 0).when(zeros.between(0, 18), written_out.try_cast("long"))
 
 
 def is_empty_value(value: Column) -> Column:

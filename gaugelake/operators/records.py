@@ -2,13 +2,14 @@
 
 import datetime
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import lru_cache, reduce
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugelake import schemas
 from gaugelake.functions import documents
 from gaugelake.functions.numbers import percentage
 from gaugelake.functions.readings import split_flags
@@ -33,6 +34,19 @@ RULES: Rules = MappingProxyType(
     }
 )
 
+# What every row of the raw table satisfies, whoever converted it. Each rule is named after its column.
+_ROW_RULES: Rules = MappingProxyType(
+    {
+        "station_id": "station_id <> ''",
+        "datatype": "datatype <> ''",
+        "value": "value IS NOT NULL",
+        "event_time_ms": "event_time_ms IS NOT NULL",
+        "attributes": "size(attributes) = size(array_compact(attributes)) AND attributes IS NOT NULL",
+        "source_record": "document IS NOT NULL",
+        "ingestion_ts": "ingestion_ts IS NOT NULL",
+    }
+)
+
 # How nearly all records come: a flat object of unescaped strings, an integer value and perhaps null flags.
 _UNESCAPED = r'"[^"\\\x00-\x1f]*"'
 _MEMBER = rf'(?:"value": ?-?(?:0|[1-9]\d*)|"attributes": ?null|(?!"value"){_UNESCAPED}: ?{_UNESCAPED})'
@@ -51,7 +65,7 @@ def normalize(records: DataFrame, payload: str = "payload") -> DataFrame:
     screened = records.withColumn("_flat", F.col(payload).rlike(_FLAT_RECORD))
     parsed = documents.with_document(screened, F.when(~F.col("_flat"), F.col(payload)))
     members, fields, converted = _conversion_steps(records.sparkSession, payload)
-    typed = parsed.withColumns(members).withColumns(fields).drop("_flat", "document")
+    typed = parsed.withColumns(members).withColumns(fields).drop("_flat", "_spelling", "document")
     return compute_once(typed, **converted).drop(*fields)
 
 
@@ -80,10 +94,11 @@ def _conversion_steps(_session: SparkSession, payload: str) -> tuple[dict[str, C
     flags = F.col("_attributes")
     parsed_flags = F.when(documents.is_empty_value(flags), "").otherwise(documents.string_value(flags))
     members = {f"_{name}": documents.field(name) for name in SOURCE_FIELDS}
+    members["_spelling"] = documents.rounded_spelling(source, "value")
     fields = {
         "_station": string("station"),
         "_datatype": string("datatype"),
-        "_value": either(flat_value, documents.coerce_integer(F.col("_value"))),
+        "_value": either(flat_value, documents.coerce_integer(F.col("_value"), F.col("_spelling"))),
         "_date": string("date"),
         "_attributes": either(F.when(has_flags, flat_string("attributes")).otherwise(""), parsed_flags),
         "_record": either(source, source),
@@ -99,6 +114,17 @@ def _conversion_steps(_session: SparkSession, payload: str) -> tuple[dict[str, C
     return members, fields, converted
 
 
+def normalize_leniently(records: DataFrame) -> DataFrame:
+    """Like ``normalize``, but the value ``"trace"`` means 0, and flags may come as an array of strings."""
+    flags = documents.field("attributes", "array<variant>")
+    are_strings = F.forall(flags, lambda flag: documents.string_value(flag).isNotNull())
+    listed = F.when(are_strings, split_flags(F.array_join(documents.field("attributes", "array<string>"), ",")))
+    trace = F.when(documents.string_value(documents.field("value")) == "trace", 0)
+    unfit = F.when(F.isnull("value") | F.isnull("attributes"), F.col("source_record"))
+    widened = {"value": F.coalesce("value", trace), "attributes": F.coalesce("attributes", listed)}
+    return documents.with_document(normalize(records), unfit).withColumns(widened).drop("document")
+
+
 def validate(normalized: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Add ``is_valid`` and ``errors``, the names of the broken rules in their given order.
 
@@ -113,9 +139,32 @@ def validate(normalized: DataFrame, rules: Rules = RULES) -> DataFrame:
     return normalized.withColumns({"is_valid": is_valid, "errors": F.when(is_valid, none).otherwise(errors)})
 
 
+def validate_rows(rows: DataFrame, carried: Collection[str] = ()) -> DataFrame:
+    """``validate`` by the raw table's strict schema: no null, no empty id, no null flag, and a JSON object as source.
+
+    Raises ``ValueError`` for a field that is absent, of a type that doesn't fit without loss, or neither the
+    table's nor ``carried``.
+    """
+    declared = {column.name: column.dataType.simpleString() for column in schemas.RAW}
+    if extra := [name for name in rows.columns if name not in declared and name not in carried]:
+        raise ValueError(f"The raw table has no field {', '.join(extra)}")
+    widened = {name: "bigint" if kind == "int" else kind for name, kind in rows.dtypes}
+    if unfit := [name for name, kind in declared.items() if widened.get(name) not in (kind, "void")]:
+        raise ValueError(f"These fields are absent or of another type than the raw table's: {', '.join(unfit)}")
+    return validate(documents.with_document(rows, F.col("source_record")), _ROW_RULES).drop("document")
+
+
 def convert_and_validate(records: DataFrame, normalizer: Normalizer = normalize, rules: Rules = RULES) -> DataFrame:
-    """Normalize and validate records, optionally by the caller's own conversion and rules."""
-    return validate(normalizer(records), rules)
+    """Normalize and validate records, optionally by the caller's own conversion and rules.
+
+    A record that passes those is still held to ``validate_rows``. The built-in ones leave only its stamp to check.
+    """
+    if normalizer is normalize and rules is RULES:
+        return validate(normalize(records), {**RULES, "ingestion_ts": _ROW_RULES["ingestion_ts"]})
+    own = validate(normalizer(records), rules).drop("is_valid").withColumnRenamed("errors", "_broken")
+    errors = F.when(F.size("_broken") > 0, F.col("_broken")).otherwise(F.col("errors"))
+    strict = validate_rows(own, carried=[*records.columns, "_broken"])
+    return strict.withColumns({"is_valid": F.size(errors) == 0, "errors": errors}).drop("_broken")
 
 
 def valid_rows(records: DataFrame) -> DataFrame:

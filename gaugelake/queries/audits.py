@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugelake.operators import audits
 from gaugelake.queries.common import raw_rows, stored_metrics
 from gaugelake.queries.common_sql import MISSING, validated_sql
+from gaugelake.session import prepare
 from gaugelake.sources.parquet import spread
 
 
@@ -88,7 +89,7 @@ STATION_LOOKUP_SQL = "SELECT * FROM precipitation_raw WHERE station_id = 'RGN:00
 
 def audit_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows whose columns disagree with their own source record."""
-    return audits.source_disagreements(spread(raw_rows(spark, data_dir), "source_record"))
+    return audits.source_disagreements(spread(raw_rows(prepare(spark), data_dir), "source_record"))
 
 
 AUDIT_SOURCE_RECORDS_SQL = f"""

@@ -7,7 +7,12 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Of a repeated key in a JSON object the last value counts. Spark offers that only as a session setting.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# Two open files per task save a load from sorting its records by their verdict.
+_JOB_SETTINGS = {**REQUIRED_SETTINGS, "spark.sql.maxConcurrentOutputFileWriters": "3"}
 DEFAULT_SETTINGS = {
+    **_JOB_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -26,6 +31,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere the settings that the jobs rely on."""
+    for key, value in _JOB_SETTINGS.items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def require_prepared(spark: SparkSession) -> None:
+    """Refuse a session that would silently give other results."""
+    if any(spark.conf.get(key).lower() != value for key, value in REQUIRED_SETTINGS.items()):
+        raise RuntimeError(f"The session needs {REQUIRED_SETTINGS}; use gaugelake.session.prepare or build_session")
+
+
 def ship_to_executors(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so that executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

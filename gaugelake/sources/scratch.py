@@ -4,8 +4,6 @@ A written table survives the loss of any executor, cuts lineage, and tells the p
 so that Spark broadcasts it only if it is small.
 """
 
-import tempfile
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gaugelake.sources.files import NewFolder
@@ -14,14 +12,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
-    """A new folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """A new folder under ``spark.checkpoint.dir``. Only a local session may do without, and uses its warehouse."""
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugelake-"))
-        shared = context.getCheckpointDir()
+        shared = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
     return NewFolder(spark, shared, label)
 
 

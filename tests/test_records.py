@@ -4,10 +4,12 @@ import random
 import re
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaugelake import schemas
 from gaugelake.operators.records import RULES, convert_and_validate, normalize, schema_drift
+from gaugelake.session import REQUIRED_SETTINGS, prepare, session_settings
 from tests.building import frame, record
 from tests.comparing import assert_rows
 
@@ -37,8 +39,17 @@ def test_values_are_whole_numbers_of_64_bits(spark):
         "9223372036854775807": 2**63 - 1,
         "-9223372036854775808": -(2**63),
         "9007199254740993.0": 2**53 + 1,
+        "9007199254740993e0": 2**53 + 1,
+        "9.223372036854775807e18": 2**63 - 1,
+        "-9.223372036854775808E+18": -(2**63),
+        "1200e-2": 12,
+        "0.0012e4": 12,
+        "-0.0e99999999999": 0,
+        "7." + "0" * 50: 7,
+        '1e-1, "note": "\\", 5e0", "more": {"value": 3e0}, "value": 2e0': 2,
     }
     numbers = ["12.5", "1e-2", "0.0000001", "1e19", "1e400", "9223372036854775808", "9.223372036854775808e18"]
+    numbers += ["-9.223372036854775809e18", "1e-400", "99999.0000000000001e0", "1e99999999999", f"7.{'0' * 50}1"]
     others = ['"12.0"', '" 12"', '"12\\n"', '"true"', '""', '"١٢"', '"9223372036854775808"', "null", "[3]", "{}"]
     expected = {**fit, **dict.fromkeys(numbers + others)}
     assert converted(spark, "value", "value", list(expected)) == expected
@@ -59,6 +70,7 @@ def test_errors_name_the_broken_rules_in_order(spark):
     # Corrupted records, made up for the test.
     good = json.dumps(record())
     not_objects = [None, "", "null", f"[{good}]", good[:-1], good + "x", good + "]", f"{good},{good}", "{'value': 1}"]
+    not_objects += [f'{good},"marker"', f'{good},"marker"]']
     expected = {
         good: [],
         f" \n{good}\t": [],
@@ -85,6 +97,13 @@ def test_callers_can_change_the_conversion_and_the_rules(spark):
     assert_rows(validated.select("station_id", "errors"), [("X", ["sign"]), ("X", [])])
 
 
+def test_a_session_is_refused_and_not_changed_if_it_lacks_the_json_setting(spark):
+    with session_settings(spark, dict.fromkeys(REQUIRED_SETTINGS, "false")):
+        with pytest.raises(RuntimeError, match="prepare"):
+            normalize(payloads(spark, []))
+        assert normalize(payloads(prepare(spark), [])).isEmpty()
+
+
 def test_drift_counts_the_last_of_a_repeated_key(spark):
     texts = ['{"a": 1, "\\u0061": "x", "value": {"b": 1, "b": 2}}', '{"a": "y", "A": null, "": [1e3]}', '{"a": 1} x']
     expected = [("a", "string", 2), ("value", "object", 1), ("A", "null", 1), ("", "array", 1)]
