@@ -15,7 +15,7 @@ from gaugelake.functions.readings import is_missing
 from gaugelake.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from gaugelake.operators.sequences import nearest_values, slice_by_width
 from gaugelake.schemas import GAUGE_KEY, READING_KEY
-from gaugelake.sources.scratch import materialize
+from gaugelake.sources.scratch import ScratchTable, materialize
 
 _STATES = _FIRST_READING, _AFTER_PRESENT, _AFTER_MISSING = range(3)
 _PAUSE_LIMITS_MS = (MINUTE_MS, 15 * MINUTE_MS, HOUR_MS, DAY_MS)
@@ -31,9 +31,13 @@ class Forecast:
     baseline_error: float | None
 
 
-def forecast_missing(readings: DataFrame, cut_ms: int) -> Forecast:
+def forecast_missing(readings: DataFrame, cut_ms: int, slice_ms: int = DAY_MS) -> Forecast:
     """Train on the current readings before ``cut_ms``, and give each later one a ``probability``."""
-    features = materialize(_features(readings), "features")
+    with ScratchTable(_features(readings, slice_ms), "features") as features:
+        return _fit_and_score(features.rows, cut_ms)
+
+
+def _fit_and_score(features: DataFrame, cut_ms: int) -> Forecast:
     is_later = F.col("event_time_ms") >= cut_ms
     # At most 60 rows: two periods, three states, five lengths of pause and two outcomes.
     cells = features.groupBy(is_later.alias("is_later"), "state", "pause", "is_missing").count().collect()
@@ -59,17 +63,17 @@ def forecast_missing(readings: DataFrame, cut_ms: int) -> Forecast:
 
     probability = F.lit(rates)[F.col("state")][F.col("pause")].alias("probability")
     return Forecast(
-        features.where(is_later).select(*READING_KEY, "is_missing", probability),
+        materialize(features.where(is_later).select(*READING_KEY, "is_missing", probability), "scores"),
         squared_error(lambda cell: rates[cell.state][cell.pause]),
         squared_error(lambda cell: baseline[cell.state]),
     )
 
 
-def _features(readings: DataFrame) -> DataFrame:
+def _features(readings: DataFrame, slice_ms: int) -> DataFrame:
     """Each reading's outcome, with the state of its predecessor and the class of the pause since."""
     time = F.col("event_time_ms")
     preceded = nearest_values(
-        slice_by_width(readings, "event_time_ms", DAY_MS),
+        slice_by_width(readings, "event_time_ms", slice_ms),
         GAUGE_KEY,
         "event_time_ms",
         before={"was_missing": is_missing(), "previous_ms": time},

@@ -8,7 +8,8 @@ from gaugelake.functions.readings import flag_count, is_missing
 from gaugelake.functions.times import epoch_ms_to_timestamp
 from gaugelake.operators.metrics import missing_counts
 from gaugelake.operators.records import normalize, validate
-from gaugelake.operators.relational import top_ranked, with_values
+from gaugelake.operators.relational import narrow_to_keys, top_ranked, with_values
+from gaugelake.sources.scratch import ScratchTable
 
 _CONVERTED_COLUMNS = ("station_id", "datatype", "value", "event_time_ms", "attributes")
 
@@ -126,12 +127,13 @@ def sample_per_station(raw: DataFrame, size: int, seed: int = 0) -> DataFrame:
     Each row draws an exponential ticket from a hash of its content, and the lowest tickets win. Of
     ``n`` identical rows only the lowest ``size`` tickets can win; they are drawn directly, as the
     steps between the ordered tickets are exponential with rates ``n``, ``n - 1`` and so on.
+    The draw shuffles only the station and 128 bits of hash. A second scan fetches the rows that won.
     """
-    distinct = (
-        with_values(raw, "station_id")
-        .groupBy(row_hash(raw.columns, seed).alias("_hash"), *raw.columns)
-        .agg(F.count("*").alias("_copies"))
-    )
+    key = ["station_id", "_hash", "_check"]
+    # Hashing skips the nulls within an array, which its text shows.
+    check = F.xxhash64(F.col("attributes").cast("string"), *raw.columns)
+    hashed = with_values(raw, "station_id").withColumns({"_hash": row_hash(raw.columns, seed), "_check": check})
+    distinct = hashed.groupBy(*key).agg(F.count("*").alias("_copies"))
     ticket, tickets = F.lit(0.0), []
     for drawn in range(size):
         uniform = (F.shiftrightunsigned(F.xxhash64("_hash", F.lit(drawn)), 12) + 0.5) / 2.0**52
@@ -139,6 +141,9 @@ def sample_per_station(raw: DataFrame, size: int, seed: int = 0) -> DataFrame:
         tickets.append(F.when(F.col("_copies") > drawn, ticket))
     lowest = F.slice(F.array(*tickets), 1, F.least("_copies", F.lit(size)).cast("int"))
     # Spark applies a filter on row_number before the shuffle too, so a hot station sends few rows.
-    place = F.row_number().over(Window.partitionBy("station_id").orderBy("_ticket", "attributes"))
+    place = F.row_number().over(Window.partitionBy("station_id").orderBy("_ticket", "_check"))
     drawn_rows = distinct.withColumn("_ticket", F.explode(lowest)).withColumn("_place", place)
-    return drawn_rows.where(F.col("_place") <= size).select(*raw.columns)
+    won = drawn_rows.where(F.col("_place") <= size).groupBy(*key).agg(F.collect_list("_place").alias("_places"))
+    winners = ScratchTable(won, "winners", rows=F.count("*"))
+    contents = narrow_to_keys(hashed, winners.rows.select(*key), winners.measures["rows"]).dropDuplicates(key)
+    return contents.join(winners.rows, key).withColumn("_place", F.explode("_places")).select(*raw.columns)

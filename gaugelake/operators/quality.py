@@ -13,7 +13,7 @@ from gaugelake.operators.readings import by_reading
 from gaugelake.operators.relational import with_values
 from gaugelake.operators.sequences import exact_quantiles, running_totals, slice_by_width
 from gaugelake.schemas import GAUGE_KEY
-from gaugelake.sources.scratch import materialize
+from gaugelake.sources.scratch import ScratchTable, materialize
 
 
 def missing_cube(raw: DataFrame) -> DataFrame:
@@ -54,23 +54,23 @@ def weekly_missing_rate(raw: DataFrame) -> DataFrame:
     return weeks.withColumns(shares).drop("earlier_total", "earlier_missing")
 
 
-def coverage(raw: DataFrame, silent_before_ms: int) -> DataFrame:
+def coverage(raw: DataFrame, silent_before_ms: int, slice_ms: int = DAY_MS) -> DataFrame:
     """Per station: the span and days it reported, its longest silence, and whether it has stopped delivering.
 
-    Gaps inside a day are found day by day; gaps between days come from one summary row per day.
+    Gaps are found within each slice of a day, and between slices from one summary row for each.
     """
 
     def gap(start: Column, end: Column) -> Column:
         return F.when(start.isNotNull(), F.struct((end - start).alias("length"), (-start).alias("earliness")))
 
     time, last_stamp = F.col("event_time_ms"), F.max("ingestion_ts").alias("ingestion_ts")
-    days = (
+    slices = (
         with_values(raw, "station_id", "event_time_ms")
         .groupBy("event_time_ms", "station_id")
         .agg(last_stamp)
-        .withColumn("day", epoch_day(time))
-        .withColumn("previous", F.lag(time).over(Window.partitionBy("day", "station_id").orderBy(time)))
-        .groupBy("day", "station_id")
+        .withColumns({"day": epoch_day(time), "slice": floor_div(time, slice_ms)})
+        .withColumn("previous", F.lag(time).over(Window.partitionBy("slice", "day", "station_id").orderBy(time)))
+        .groupBy("slice", "day", "station_id")
         .agg(
             F.min(time).alias("first"),
             F.max(time).alias("last"),
@@ -80,12 +80,12 @@ def coverage(raw: DataFrame, silent_before_ms: int) -> DataFrame:
     )
     longest = F.max(F.greatest("inner_gap", gap(F.col("previous"), F.col("first"))))
     return (
-        days.withColumn("previous", F.lag("last").over(Window.partitionBy("station_id").orderBy("day")))
+        slices.withColumn("previous", F.lag("last").over(Window.partitionBy("station_id").orderBy("first")))
         .groupBy("station_id")
         .agg(
             F.min("first").alias("first_event_ms"),
             F.max("last").alias("last_event_ms"),
-            F.count("*").alias("days_reported"),
+            F.count_if(~F.col("day").eqNullSafe(epoch_day("previous"))).alias("days_reported"),
             longest["length"].alias("longest_gap_ms"),
             (-longest["earliness"]).alias("gap_start_ms"),
             F.max("ingestion_ts").alias("last_ingestion_ts"),
@@ -164,7 +164,13 @@ def arrival_lags(raw: DataFrame, late_after_ms: int = DAY_MS) -> DataFrame:
         (F.min("ingestion_ts") - F.col("event_time_ms")).alias("lag_ms")
     )
     late_station = F.when(lag > late_after_ms, F.col("station_id")).alias("late_station")
-    lags = materialize(first_arrivals.select(utc_day("event_time_ms").alias("event_day"), lag, late_station), "lags")
+    by_day = first_arrivals.select(utc_day("event_time_ms").alias("event_day"), lag, late_station)
+    with ScratchTable(by_day, "lags") as lags:
+        return materialize(_summarize_lags(lags.rows), "lags-by-day")
+
+
+def _summarize_lags(lags: DataFrame) -> DataFrame:
+    lag = F.col("lag_ms")
     counts = lags.groupBy("event_day").agg(
         F.count("*").alias("readings"),
         F.count_if(lag < 0).alias("early_readings"),

@@ -1,7 +1,8 @@
 """Each gauge's readings in order of time: outages, storms, peaks and gaps.
 
-No window here holds a whole gauge's readings. They are ordered within slices of at most a day, and
-only one summary row per slice is ordered across the gauge, so a busy gauge is shared among tasks.
+No window here holds a whole gauge's readings. They are ordered within slices of time, and only one
+summary row per slice is ordered across the gauge, so a busy gauge is shared among tasks. A smaller
+``slice_ms`` shares it more finely and changes no result.
 All operators take current readings, as ``readings.current_readings`` returns them.
 """
 
@@ -19,11 +20,11 @@ from gaugelake.schemas import GAUGE_KEY, READING_KEY
 TIME = "event_time_ms"
 
 
-def outages(readings: DataFrame) -> DataFrame:
+def outages(readings: DataFrame, slice_ms: int = DAY_MS) -> DataFrame:
     """Runs of consecutive missing readings. The readings of one run share the reading that ends it."""
     recovered = {"recovered_ms": F.when(~is_missing(), F.col(TIME))}
     return (
-        nearest_values(slice_by_width(readings, TIME, DAY_MS), GAUGE_KEY, TIME, after=recovered)
+        nearest_values(slice_by_width(readings, TIME, slice_ms), GAUGE_KEY, TIME, after=recovered)
         .where(is_missing())
         .groupBy(*GAUGE_KEY, "recovered_ms")
         .agg(F.min(TIME).alias("start_ms"), F.max(TIME).alias("end_ms"), F.count("*").alias("readings"))
@@ -31,11 +32,11 @@ def outages(readings: DataFrame) -> DataFrame:
     )
 
 
-def interpolate_missing(readings: DataFrame, max_gap_ms: int = 2 * HOUR_MS) -> DataFrame:
+def interpolate_missing(readings: DataFrame, max_gap_ms: int = 2 * HOUR_MS, slice_ms: int = DAY_MS) -> DataFrame:
     """Each missing reading with its nearest measured neighbours, and a linear estimate if they are close."""
     time, amount = F.when(is_measured(), F.col(TIME)), F.when(is_measured(), F.col("value"))
     surrounded = nearest_values(
-        slice_by_width(readings, TIME, DAY_MS),
+        slice_by_width(readings, TIME, slice_ms),
         GAUGE_KEY,
         TIME,
         before={"before_ms": time, "before_value": amount},
@@ -46,15 +47,15 @@ def interpolate_missing(readings: DataFrame, max_gap_ms: int = 2 * HOUR_MS) -> D
     return surrounded.where(is_missing()).select(*READING_KEY, "before_ms", "after_ms", estimate.alias("estimate"))
 
 
-def storms(readings: DataFrame, dry_spell_ms: int = 6 * HOUR_MS) -> DataFrame:
+def storms(readings: DataFrame, dry_spell_ms: int = 6 * HOUR_MS, slice_ms: int = DAY_MS) -> DataFrame:
     """Runs of wet readings that no more than ``dry_spell_ms`` separates, with the missing readings inside.
 
-    A slice as long as the dry spell cannot hold two storms, so storms are chains of whole slices.
+    A slice no longer than the dry spell cannot hold two storms, so storms are chains of whole slices.
     """
     time, wet_amount = F.col(TIME), F.when(is_wet(), F.col("value"))
     wet_time, in_slice = F.when(is_wet(), time), Window.partitionBy(SLICE, *GAUGE_KEY)
     slices = (
-        slice_by_width(readings.where(is_wet() | is_missing()), TIME, dry_spell_ms)
+        slice_by_width(readings.where(is_wet() | is_missing()), TIME, min(dry_spell_ms, slice_ms))
         .withColumns({"first_wet": F.min(wet_time).over(in_slice), "last_wet": F.max(wet_time).over(in_slice)})
         .groupBy(SLICE, *GAUGE_KEY, "first_wet", "last_wet")
         .agg(

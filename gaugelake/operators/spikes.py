@@ -1,127 +1,110 @@
 """Trimming each gauge's amounts until none lies far from the mean of the rest.
 
-Spark sums each gauge's values into *cells*: one per value in the plausible range, and one per thousandth
-of a power of two above it. That bounds a gauge at about 180,000 cells however many rows it has. A small
-helper then trims the cells with Python's exact integers, which squares of 64-bit values need. If a
-limit falls inside a cell of several values, Spark sums that gauge again within the limit.
+The raw table is scanned once, for a histogram of each gauge's values. Every pass then sums what is still
+kept of the gauges that aren't settled. With count n, sum S and sum of squares Q, a value v stays if
+(n·v - S)² <= deviations² · (n·Q - S²). That is decided exactly: in decimals of 38 digits where they suffice,
+and else by Python's integers, which see one row of sums per such gauge.
 """
 
-import itertools
 import math
-from collections import deque
+from contextlib import ExitStack
 from functools import reduce
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import BooleanType
 
 from gaugelake.functions.readings import is_positive_amount
 from gaugelake.operators.relational import with_values
-from gaugelake.schemas import DOUBLE, GAUGE_KEY, INT, LONG, schema_of
-from gaugelake.session import ship_to_executors
-from gaugelake.sources.scratch import ScratchTable
+from gaugelake.schemas import GAUGE_KEY
+from gaugelake.sources.scratch import ScratchTable, materialize
 
-ship_to_executors(__name__)
-
-# The least value of a cell: the value itself below 2^17, else its eleven leading bits.
-_CELL_BASE = """
-    CASE WHEN value < 131072 THEN value
-    ELSE shiftleft(shiftright(value, length(bin(value)) - 11), length(bin(value)) - 11) END
-"""
-# An offset within a cell has up to 52 bits. It is split in halves, so that products fit 64 bits.
-_HALF_BITS = 26
-_OUTCOME = schema_of(trims=INT, settled=BooleanType(), lowest=LONG, highest=LONG, given=LONG, kept=LONG, mean=DOUBLE)
-
-
-class _Cell(NamedTuple):
-    least: int
-    greatest: int
-    size: int
-    total: int
-    squares: int
+# Values are squared in two halves, so that no sum overflows.
+_HALF = 1 << 32
+_SUMS = ["size", "total", "high_high", "high_low", "low_low"]
 
 
 def clip_spikes(raw: DataFrame, deviations: int = 4) -> DataFrame:
     """Per gauge: how many amounts repeated trimming at ``deviations`` drops, and the maximum and mean of the rest."""
-
-    @F.arrow_udf(_OUTCOME)
-    def trim(gauges: pa.Array) -> pa.Array:
-        cells = map(_cell, *(column.to_pylist() for column in gauges.flatten().flatten()))
-        outcomes = [_trim(sorted(itertools.islice(cells, n)), deviations) for n in gauges.value_lengths().to_pylist()]
-        return pa.array(outcomes, to_arrow_type(_OUTCOME))
-
-    amounts = with_values(raw, *GAUGE_KEY).where(is_positive_amount()).select(*GAUGE_KEY, "value")
-    remaining, passes = amounts, []
-    while True:
-        trimmed = _sum_cells(remaining).select(*GAUGE_KEY, trim("cells").alias("trim")).select(*GAUGE_KEY, "trim.*")
-        outcome = ScratchTable(trimmed, "trimmed", unsettled=F.count_if(~F.col("settled")))
-        passes.append(outcome.rows)
-        if not outcome.measures["unsettled"]:
-            break
-        limits = outcome.rows.where(~F.col("settled")).select(*GAUGE_KEY, "lowest", "highest")
-        within = amounts.join(limits, GAUGE_KEY).where(F.col("value").between(F.col("lowest"), F.col("highest")))
-        # Otherwise the sums would reuse the join's partitioning, with each gauge in one task.
-        remaining = within.hint("rebalance")
-
-    def final(name: str) -> Column:
-        return F.max(F.when(F.col("settled"), F.col(name)))
-
-    return (
-        reduce(DataFrame.union, passes)
-        .groupBy(*GAUGE_KEY)
-        .agg(
-            F.max("given").alias("value_count"),
-            (F.max("given") - final("kept")).alias("dropped_count"),
-            F.sum("trims").cast("int").alias("rounds"),
-            final("highest").alias("kept_max"),
-            final("mean").alias("kept_mean"),
+    amounts = with_values(raw, *GAUGE_KEY).where(is_positive_amount())
+    with ExitStack() as scratch:
+        histogram = scratch.enter_context(ScratchTable(amounts.groupBy(*GAUGE_KEY, "value").count(), "histogram")).rows
+        kept, passes = histogram, []
+        while True:
+            sums = _judged_sums(kept, deviations, scratch)
+            passes.append(sums.rows)
+            if not sums.measures["unsettled"]:
+                break
+            within = histogram.join(sums.rows.where(~F.col("settled")), GAUGE_KEY).where(_stays("value", deviations))
+            # Otherwise the sums would reuse the join's partitioning, with each gauge in one task.
+            kept = within.select(*histogram.columns).hint("rebalance")
+
+        last = F.min_by(F.struct("size", "total", "greatest"), "size")
+        gauges = reduce(DataFrame.union, passes).groupBy(*GAUGE_KEY)
+        outcomes = gauges.agg(
+            F.max("size").alias("value_count"),
+            (F.max("size") - last["size"]).alias("dropped_count"),
+            (F.count("*") - 1).cast("int").alias("rounds"),
+            last["greatest"].alias("kept_max"),
+            (last["total"].cast("double") / last["size"]).alias("kept_mean"),
         )
+        return materialize(outcomes, "trimmed")
+
+
+def _judged_sums(histogram: DataFrame, deviations: int, scratch: ExitStack) -> ScratchTable:
+    """Each gauge's sums, the ``limits`` of one that is too large for decimals, and whether it is ``settled``."""
+    value, count = F.col("value"), _exact("count")
+    high, low = F.shiftright(value, 32), value % _HALF
+    sums = histogram.groupBy(*GAUGE_KEY).agg(
+        F.min(value).alias("least"),
+        F.max(value).alias("greatest"),
+        F.sum("count").alias("size"),
+        F.sum(count * value).alias("total"),
+        F.sum(count * high * high).alias("high_high"),
+        F.sum(count * high * low).alias("high_low"),
+        F.sum(count * low * low).alias("low_low"),
+        F.lit(None).cast("array<long>").alias("limits"),
     )
 
+    def store(rows: DataFrame) -> ScratchTable:
+        judged = rows.withColumn("settled", _stays("least", deviations) & _stays("greatest", deviations))
+        measures = {"unsettled": F.count_if(~F.col("settled")), "undecided": F.count_if(F.isnull("settled"))}
+        return scratch.enter_context(ScratchTable(judged, "sums", **measures))
 
-def _sum_cells(amounts: DataFrame) -> DataFrame:
-    """Per gauge, the list of its cells, each with the arguments of ``_cell``."""
-    offset = F.nullif(F.col("value") - F.col("base"), F.lit(0))
-    high, low = F.shiftright(offset, _HALF_BITS), offset.bitwiseAND(2**_HALF_BITS - 1)
-    terms = {"offsets": offset, "high_high": high * high, "high_low": high * low, "low_low": low * low}
-    cells = (
-        amounts.withColumn("base", F.expr(_CELL_BASE))
-        .groupBy(*GAUGE_KEY, "base")
-        .agg(
-            F.min("value").alias("least"),
-            F.max("value").alias("greatest"),
-            F.count("*").alias("size"),
-            *(F.sum(term.cast("decimal(18, 0)")).alias(name) for name, term in terms.items()),
-        )
-    )
-    cell = F.struct("base", "least", "greatest", "size", *terms)
-    return cells.groupBy(*GAUGE_KEY).agg(F.collect_list(cell).alias("cells"))
-
-
-def _cell(base: int, least: int, greatest: int, size: int, *sums) -> _Cell:
-    """A cell with the exact sum and sum of squares of its values, from the sums over their offsets."""
-    offsets, high_high, high_low, low_low = map(int, sums) if greatest > base else (0, 0, 0, 0)
-    squared_offsets = (high_high << 2 * _HALF_BITS) + 2 * (high_low << _HALF_BITS) + low_low
-    return _Cell(least, greatest, size, size * base + offsets, (size * base + 2 * offsets) * base + squared_offsets)
-
-
-def _trim(cells: list[_Cell], deviations: int) -> tuple:
-    """Trim one gauge's sorted cells until none stands out, or until a limit cuts through a cell."""
-    kept = deque(cells)
-    count, total, squares = (sum(column) for column in list(zip(*cells))[2:])
-    given = count
-    for trims in itertools.count():
-        # A value stays if |count * value - total| <= deviations * sqrt(count * squares - total^2).
-        reach = math.isqrt(deviations**2 * (count * squares - total**2))
-        lowest = max(-((reach - total) // count), kept[0].least)
-        highest = min((total + reach) // count, kept[-1].greatest)
-        if (lowest, highest) == (kept[0].least, kept[-1].greatest):
-            return trims, True, lowest, highest, given, count, total / count
-        while kept[0].greatest < lowest or kept[-1].least > highest:
-            dropped = kept.popleft() if kept[0].greatest < lowest else kept.pop()
-            count, total, squares = count - dropped.size, total - dropped.total, squares - dropped.squares
-        if kept[0].least < lowest or kept[-1].greatest > highest:
-            return trims + 1, False, lowest, highest, given, None, None
+    stored = store(sums)
+    if not stored.measures["undecided"]:
+        return stored
+    large = stored.rows.where(F.isnull("settled")).withColumn("limits", _limits(deviations))
+    return store(stored.rows.where(F.isnotnull("settled")).union(large))
+
+
+def _exact(name: str) -> Column:
+    return F.col(name).cast("decimal(38, 0)")
+
+
+def _stays(value: str, deviations: int) -> Column:
+    """Whether a value is among those summed and survives this pass. Null for a large gauge without ``limits``."""
+    size, total = _exact("size"), F.col("total")
+    squares = (F.col("high_high") * _HALF + 2 * F.col("high_low")) * _HALF + F.col("low_low")
+    distance = size * F.col(value) - total
+    fits_decimals = F.col("size").cast("double") * F.col("greatest") * max(deviations, 1) < 9e18
+    is_near = F.when(fits_decimals, distance * distance <= deviations**2 * (size * squares - total * total))
+    within_limits = F.col(value).between(F.col("limits")[0], F.col("limits")[1])
+    was_summed = F.col(value).between(F.col("least"), F.col("greatest"))
+    return F.when(was_summed, is_near.otherwise(within_limits)).otherwise(False)
+
+
+def _limits(deviations: int) -> Column:
+    """The least and the greatest value that a pass keeps."""
+
+    @F.arrow_udf("array<long>")
+    def limits(sums: pa.Array) -> pa.Array:
+        found = []
+        for gauge in sums.to_pylist():
+            size, total, high_high, high_low, low_low = map(int, gauge.values())
+            squares = (high_high * _HALF + 2 * high_low) * _HALF + low_low
+            reach = math.isqrt(deviations**2 * (size * squares - total**2))
+            found.append([max(-((reach - total) // size), 0), min((total + reach) // size, 2**63 - 1)])
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return limits(F.struct(*_SUMS))
