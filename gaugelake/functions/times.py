@@ -1,7 +1,10 @@
 """Conversions between epoch milliseconds, UTC calendar units and ISO 8601 text."""
 
 import datetime
+import operator
 import time
+from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,8 +15,9 @@ SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+EPOCH = datetime.date(1970, 1, 1)
 
-_EPOCH = datetime.date(1970, 1, 1)
+_MOST_PUSHED_RANGES = 16
 _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _ISO_SHAPE = (
     r"\A(?!0000)\d{4}-\d\d-\d\d"
@@ -43,10 +47,24 @@ def utc_month(epoch_ms: Column | str) -> Column:
 
 def within_days(epoch_ms: Column | str, first: datetime.date, last: datetime.date) -> Column:
     """Whether an instant lies in the UTC days ``first`` to ``last``, as bounds that reach the scan."""
-    start, end = (first - _EPOCH).days * DAY_MS, ((last - _EPOCH).days + 1) * DAY_MS
+    start, end = (first - EPOCH).days * DAY_MS, ((last - EPOCH).days + 1) * DAY_MS
     return (as_column(epoch_ms) >= start) & (as_column(epoch_ms) < end)
 
 
+def on_days(epoch_ms: str, days: Collection[int]) -> Column:
+    """Whether an instant lies on one of some numbered UTC days.
+
+    The days are also stated as a few ranges, parted at their widest gaps. Those reach the scan, so that one
+    far-off day doesn't have it read everything in between.
+    """
+    if not (days := sorted(days)):
+        return F.lit(False)
+    widest_first = sorted(range(1, len(days)), key=lambda place: days[place - 1] - days[place])
+    cuts, instant = [0, *sorted(widest_first[: _MOST_PUSHED_RANGES - 1]), len(days)], F.col(epoch_ms)
+    ranges = (instant.between(days[a] * DAY_MS, (days[b - 1] + 1) * DAY_MS - 1) for a, b in zip(cuts, cuts[1:]))
+    return reduce(operator.or_, ranges) & epoch_day(epoch_ms).isin(days)
+
+
 def epoch_ms_to_utc(epoch_ms: Column | str) -> Column:
     """The UTC wall-clock time of an instant, as a timestamp without time zone."""
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + as_column(epoch_ms) * F.expr("INTERVAL '0.001' SECOND")

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A broadcast table of this many 64-bit hashes takes roughly 250 MB.
-MAX_BROADCAST_KEYS = 4_000_000
+# A broadcast table of this many 64-bit hashes takes roughly 60 MB.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def with_values(rows: DataFrame, *columns: str) -> DataFrame:
@@ -54,6 +54,11 @@ def narrow_to_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFram
     return rows.join(F.broadcast(keys.select(key_hash.alias("_wanted"))), key_hash == F.col("_wanted"), "left_semi")
 
 
+def as_lookup(narrow_rows: DataFrame, row_count: int) -> DataFrame:
+    """Have a join hash this side, so that the wide other side is never sorted, nor shuffled if the count allows."""
+    return narrow_rows.hint("broadcast" if row_count <= MAX_BROADCAST_KEYS else "shuffle_hash")
+
+
 def delete_by_keys(stored: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``stored`` rows whose key is not in ``doomed``. A null key matches nothing, so it stays."""
     return stored.join(doomed.select(*keys), list(keys), "left_anti").select(*stored.columns)

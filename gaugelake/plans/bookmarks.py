@@ -12,8 +12,8 @@ from gaugelake.sources.table import Table
 class Bookmark:
     """One job's place in the bookmark table.
 
-    Moving it appends a row and removes none, so a stop at any moment leaves the job a bookmark, and
-    other jobs' rows are never rewritten.
+    Advancing it appends a row and removes none, so a stop at any moment leaves the job a bookmark, and
+    other jobs' rows never change.
     """
 
     def __init__(self, table: Table, job_name: str):
@@ -24,9 +24,20 @@ class Bookmark:
     def advance(self, stamp: int, run_ms: int) -> None:
         """Move the bookmark to ``stamp``, unless it is there or beyond already."""
         if stamp > self.stamp:
-            self._table.append(literal_frame(self._table.spark, [(self._job_name, stamp, run_ms)], self._table.schema))
+            self._table.append(self._row(stamp, run_ms))
             self.stamp = stamp
 
+    def retreat(self, stamp: int, run_ms: int) -> None:
+        """Move the bookmark back to ``stamp`` if it is beyond, by replacing the job's rows in one commit."""
+        if stamp < self.stamp:
+            base = self._table.current()
+            others = self._table.read(base).where(~F.col("job_name").eqNullSafe(self._job_name))
+            self._table.replace(others.union(self._row(stamp, run_ms)), base=base)
+            self.stamp = stamp
+
+    def _row(self, stamp: int, run_ms: int) -> DataFrame:
+        return literal_frame(self._table.spark, [(self._job_name, stamp, run_ms)], self._table.schema)
+
 
 def newest_stamp(raw: DataFrame, after: int) -> int:
     """The greatest ``ingestion_ts``, or ``after`` if none is above it. Files of older loads are skipped."""

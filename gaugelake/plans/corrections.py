@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from gaugelake import schemas
 from gaugelake.functions.numbers import or_zero
-from gaugelake.functions.times import within_days
+from gaugelake.functions.times import epoch_day, on_days, within_days
 from gaugelake.operators import readings
 from gaugelake.operators.metrics import observation_counts
 from gaugelake.operators.records import convert_and_validate, select_date_range, valid_rows
 from gaugelake.operators.relational import narrow_to_keys
+from gaugelake.plans.layout import read_epoch_days
 from gaugelake.plans.rewrite import swap_rows
 from gaugelake.schemas import READING_KEY
 from gaugelake.sources.scratch import ScratchTable, materialize
@@ -38,22 +39,20 @@ class AppendReport:
 
 
 def _validated(records: DataFrame) -> ScratchTable:
-    """The records parsed once, with their counts and the span of event times that the valid ones cover."""
-    valid_time = F.when(F.col("is_valid"), F.col("event_time_ms"))
+    """The records parsed once, with their counts and the days that the valid ones cover."""
     return ScratchTable(
         convert_and_validate(records).select("record_id", *schemas.RAW.names, "is_valid"),
         "validated",
         valid=F.count_if("is_valid"),
         rejected=F.count_if(~F.col("is_valid")),
-        earliest=F.min(valid_time),
-        latest=F.max(valid_time),
+        days=F.collect_set(F.when(F.col("is_valid"), epoch_day("event_time_ms"))),
     )
 
 
 def _candidates(raw: Table, batch: ScratchTable) -> DataFrame:
     """The raw rows that a batch can meet. Files of other periods are skipped, and other readings left unshuffled."""
-    in_span = raw.read().where(F.col("event_time_ms").between(batch.measures["earliest"], batch.measures["latest"]))
-    return narrow_to_keys(in_span, batch.rows.where("is_valid").select(*READING_KEY), batch.measures["valid"])
+    same_days = read_epoch_days(raw, batch.measures["days"])
+    return narrow_to_keys(same_days, batch.rows.where("is_valid").select(*READING_KEY), batch.measures["valid"])
 
 
 def append_unseen(records: DataFrame, raw: Table) -> AppendReport:
@@ -71,9 +70,13 @@ def append_unseen(records: DataFrame, raw: Table) -> AppendReport:
 
 def merge_records(records: DataFrame, raw: Table) -> DataFrame:
     """Insert new readings and let later, differing values replace stored ones. Returns the changes."""
+    is_update = F.col("change_type") == "update"
     with _validated(records) as batch:
-        changes = materialize(readings.corrections(batch.rows.where("is_valid"), _candidates(raw, batch)), "changes")
-    swap_rows(raw, changes, keys=changes.where(F.col("change_type") == "update").select(*READING_KEY))
+        found = readings.corrections(batch.rows.where("is_valid"), _candidates(raw, batch))
+        updated_days = F.collect_set(F.when(is_update, epoch_day("event_time_ms")))
+        stored = ScratchTable(found, "changes", updates=F.count_if(is_update), days=updated_days)
+    changes, in_scope = stored.rows, on_days("event_time_ms", stored.measures["days"])
+    swap_rows(raw, changes, changes.where(is_update).select(*READING_KEY), in_scope, stored.measures["updates"])
     new_value = F.col("value").alias("new_value")
     return changes.select(*READING_KEY, "change_type", "old_value", new_value, "rows_replaced", "ingestion_ts")
 

@@ -3,13 +3,13 @@
 from pyspark.sql import functions as F
 
 from gaugelake import schemas
-from gaugelake.functions.numbers import floor_to
-from gaugelake.functions.times import DAY_MS, utc_day
+from gaugelake.functions.times import utc_day
 from gaugelake.operators.bookmarks import DAILY_TOTALS_JOB
 from gaugelake.operators.metrics import stamped
 from gaugelake.operators.readings import daily_totals
-from gaugelake.operators.relational import with_values
+from gaugelake.operators.relational import narrow_to_keys, with_values
 from gaugelake.plans.bookmarks import Bookmark, newest_stamp
+from gaugelake.plans.layout import read_epoch_days
 from gaugelake.plans.rewrite import swap_rows
 from gaugelake.schemas import DATE, GAUGE_KEY, LONG, READING_KEY, STRING
 from gaugelake.sources.lake import Lake
@@ -43,10 +43,10 @@ def update_daily_totals(lake: Lake, daily: Table, run_ms: int, job_name: str = D
         return lower
 
     new_rows = with_values(rows.where(stamped(lower, upper)), *READING_KEY)
-    days = new_rows.select(*GAUGE_KEY, floor_to("event_time_ms", DAY_MS).alias("day_ms")).distinct()
-    with ScratchTable(days, "touched-days", first=F.min("day_ms"), end=F.max("day_ms") + DAY_MS) as touched:
-        keys = touched.rows.select(*GAUGE_KEY, utc_day("day_ms").alias("event_day"))
-        in_span = rows.where(F.col("event_time_ms").between(touched.measures["first"], touched.measures["end"]))
-        swap_rows(daily, daily_totals(in_span, keys), keys)
+    keys = new_rows.select(*GAUGE_KEY, utc_day("event_time_ms").alias("event_day")).distinct()
+    with ScratchTable(keys, "touched-days", keys=F.count("*"), days=F.collect_set(F.unix_date("event_day"))) as touched:
+        dated = read_epoch_days(lake.raw, touched.measures["days"]).withColumn("event_day", utc_day("event_time_ms"))
+        totals = daily_totals(narrow_to_keys(dated, touched.rows, touched.measures["keys"]), touched.rows)
+        swap_rows(daily, totals, touched.rows, key_count=touched.measures["keys"])
     bookmark.advance(upper, run_ms)
     return lower

@@ -1,53 +1,60 @@
-"""Partitioned copies of the raw table, for readers that want one month or one station."""
+"""The raw table laid out by month or by station, for readers that want only some of either.
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from gaugelake import schemas
-from gaugelake.functions.times import utc_day
-from gaugelake.operators.audits import rows_of_station
-from gaugelake.sources.table import Marks, Table
-
-BY_MONTH = schemas.schema_of(*schemas.RAW, event_year=schemas.INT, event_month=schemas.INT)
-BY_STATION = schemas.schema_of(*schemas.RAW, station_bucket=schemas.INT)
+The layout is committed with the table, so every later load, merge and compaction keeps it.
+"""
 
+import datetime
+from collections.abc import Collection
 
-def write_by_month(raw: DataFrame, table: Table) -> None:
-    """Replace ``table`` with the rows partitioned by UTC year and month. Rows without a time get nulls."""
-    day = utc_day("event_time_ms")
-    _write_partitioned(raw, table, {"event_year": F.year(day), "event_month": F.month(day)})
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gaugelake.functions.times import DAY_MS, EPOCH, on_days, within_days
+from gaugelake.operators.audits import rows_of_station
+from gaugelake.sources.table import Layout, Table
 
-def read_month(table: Table, year: int, month: int) -> DataFrame:
-    """The rows of one month, read from that month's files alone."""
-    return table.read().where((F.col("event_year") == year) & (F.col("event_month") == month))
+_EVENT_DAY = f"date_from_unix_date(int((event_time_ms - pmod(event_time_ms, {DAY_MS})) div {DAY_MS}))"
+BY_MONTH = Layout({"event_year": f"year({_EVENT_DAY})", "event_month": f"month({_EVENT_DAY})"})
 
 
-def write_by_station(raw: DataFrame, table: Table, buckets: int = 32) -> None:
-    """Replace ``table`` with the rows partitioned by a hash of the station, and sorted by station within.
+def by_station(buckets: int = 32) -> Layout:
+    """Partitions by a hash of the station, sorted by station within.
 
     Ids are not used as folder names: they can be too long, empty or differ only in case, and a folder
     for each would make millions of tiny files.
     """
-    partition = {"station_bucket": _bucket_of(F.col("station_id"), buckets)}
-    _write_partitioned(raw, table, partition, "station_id", marks={"buckets": buckets})
+    return Layout({"station_bucket": f"int(pmod(xxhash64(station_id), {buckets}))"}, sort_by=["station_id"])
 
 
-def read_station(table: Table, station_id: str) -> DataFrame:
-    """The rows of one station, read from its partition's files alone."""
+def lay_out(rows: DataFrame, table: Table, layout: Layout) -> None:
+    """Replace the contents of ``table`` with ``rows`` in a new layout. They may be the table's own rows."""
+    base = table.current()
+    table.commit(base, "replace", table.stage(rows, layout).paths, layout.marks)
+
+
+def with_partitions(table: Table) -> DataFrame:
+    """The table's rows with the columns that its layout partitions by."""
     version = table.current()
-    bucket = _bucket_of(F.lit(station_id), version.marks["buckets"])
-    return rows_of_station(table.read(version).where(F.col("station_bucket") == bucket), station_id)
+    return table.read(version).withColumns(version.layout.columns)
 
 
-def _bucket_of(station_id: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(station_id), F.lit(buckets)).cast("int")
+def read_days(table: Table, first: datetime.date, last: datetime.date) -> DataFrame:
+    """The rows of the UTC days ``first`` to ``last``. In the month layout no other month is even listed."""
+    days = (first + datetime.timedelta(step) for step in range((last - first).days + 1))
+    return _read_months(table, set(days)).where(within_days("event_time_ms", first, last))
 
 
-def _write_partitioned(
-    raw: DataFrame, table: Table, partition: dict[str, Column], *sort_by: str, marks: Marks | None = None
-) -> None:
-    """A rebalance gathers each partition into few files, yet splits a hot one over as many tasks as it needs."""
-    base = table.current()
-    rows = raw.withColumns(partition).hint("rebalance", *partition).sortWithinPartitions(*partition, *sort_by)
-    table.commit(base, "replace", table.stage(rows, partition_by=list(partition)).paths, marks)
+def read_epoch_days(table: Table, days: Collection[int]) -> DataFrame:
+    """Like ``read_days``, for any set of day numbers."""
+    return _read_months(table, {EPOCH + datetime.timedelta(day) for day in days}).where(on_days("event_time_ms", days))
+
+
+def read_station(table: Table, station_id: str) -> DataFrame:
+    """The rows of one station in the station layout, read from its partition's files alone."""
+    asked = table.spark.range(1).withColumn("station_id", F.lit(station_id))
+    bucket = asked.select(table.current().layout.columns["station_bucket"]).first()[0]
+    return rows_of_station(table.read_partitions(["station_bucket"], {(bucket,)}), station_id)
+
+
+def _read_months(table: Table, days: set[datetime.date]) -> DataFrame:
+    return table.read_partitions(list(BY_MONTH.partitions), {(day.year, day.month) for day in days})

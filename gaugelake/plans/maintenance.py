@@ -1,4 +1,9 @@
-"""The maintenance job: expire old versions of a table, find its orphan files and compact its small ones."""
+"""The maintenance job: expire old versions of a table, dispose of its orphan files and compact its small ones.
+
+The job deletes nothing itself. It hands orphan files to a ``dispose`` function, through which the owner
+of the storage removes or archives them; ``NewFolder.discard_files`` is one, for a lake that the run made.
+Ages are measured by the table's own clock, the one that stamps its commits.
+"""
 
 import logging
 from bisect import bisect_left
@@ -8,182 +13,120 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.functions.hashing import row_hash
-from gaugelake.operators import retention
+from gaugelake.functions.numbers import or_zero
+from gaugelake.functions.times import epoch_ms_to_utc
 from gaugelake.operators.retention import RETENTION_MS, TARGET_FILE_BYTES
-from gaugelake.sources.files import list_files
+from gaugelake.plans.compaction import CompactionReport, compact
+from gaugelake.sources.lake import Lake
+from gaugelake.sources.listing import list_files
 from gaugelake.sources.scratch import ScratchTable
 from gaugelake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-
-class CompactionError(RuntimeError):
-    """The rewritten files don't hold the rows of the files they were to replace."""
+Dispose = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
-class CompactionReport:
-    """The small files that were merged, and the files that took their place."""
+class Orphans:
+    """The files that a table can do without: their listing, their number and their size."""
 
-    files_before: int = 0
-    bytes_before: int = 0
-    files_after: int = 0
-    bytes_after: int = 0
+    listing: DataFrame
+    files: int
+    size_bytes: int
 
 
-@dataclass(frozen=True)
+@dataclass
 class MaintenanceReport:
-    """The result of each step, None where it failed, and the errors by step."""
+    """The result of each step, None where it failed or wasn't asked for, and the errors by step."""
 
-    expired_versions: int | None
-    orphan_files: DataFrame | None
-    compaction: CompactionReport | None
+    expired_versions: int | None = None
+    orphans: Orphans | None = None
+    compaction: CompactionReport | None = None
     failures: dict[str, Exception] = field(default_factory=dict)
 
+    def attempt(self, step: str, action: Callable, table: Table, *arguments):
+        """The result of one step. If it fails, that is logged and noted, so that the other steps still run."""
+        try:
+            return action(table, *arguments)
+        except Exception as error:
+            log.exception("Maintenance of %s failed to %s", table.folder.path, step)
+            self.failures[step] = error
+            return None
+
 
 def maintain(
     table: Table,
-    now_ms: int,
     retention_ms: int = RETENTION_MS,
     target_bytes: int = TARGET_FILE_BYTES,
     order_by: str = "ingestion_ts",
-    dispose: Callable[[DataFrame], None] | None = None,
+    dispose: Dispose | None = None,
 ) -> MaintenanceReport:
-    """Run the three steps in order. A step that fails is reported, and the others still run.
+    """Clean the table and then compact it."""
+    report = clean(table, retention_ms, dispose)
+    report.compaction = report.attempt("compact", compact, table, target_bytes, order_by)
+    return report
 
-    The job deletes nothing itself. Orphan files are listed in the report and, if there are any, handed
-    to ``dispose``, through which the owner of the storage can remove or archive them.
-    """
-    failures = {}
 
-    def attempt(step: str, action: Callable):
-        try:
-            return action()
-        except Exception as error:
-            log.exception("Maintenance of %s failed to %s", table.folder.path, step)
-            failures[step] = error
-            return None
+def clean(table: Table, retention_ms: int = RETENTION_MS, dispose: Dispose | None = None) -> MaintenanceReport:
+    """Expire the versions beyond the retention, and hand the orphan files, if there are any, to ``dispose``."""
+    report, cutoff_ms = MaintenanceReport(), table.clock() - retention_ms
+    report.expired_versions = report.attempt("expire", expire, table, cutoff_ms)
+    report.orphans = report.attempt("clean", _hand_over_orphans, table, cutoff_ms, dispose)
+    return report
 
-    def hand_over_orphans() -> DataFrame:
-        orphans = ScratchTable(find_orphans(table, now_ms, retention_ms), "orphans", files=F.count("*"))
-        log.info("%s has %d orphan files", table.folder.path, orphans.measures["files"])
-        if dispose and orphans.measures["files"]:
-            dispose(orphans.rows)
-        return orphans.rows
-
-    return MaintenanceReport(
-        attempt("expire", lambda: expire(table, now_ms, retention_ms)),
-        attempt("clean", hand_over_orphans),
-        attempt("compact", lambda: compact(table, target_bytes, order_by, routine=True)),
-        failures,
-    )
+
+def reclaim(
+    lake: Lake, retention_ms: int = RETENTION_MS, dispose: Dispose | None = None
+) -> dict[str, MaintenanceReport]:
+    """Clean every table that is stored in the lake. One that fails is reported, and the others are still cleaned."""
+    return {name: clean(table, retention_ms, dispose) for name, table in lake.stored_tables().items()}
 
 
-def expire(table: Table, now_ms: int, retention_ms: int = RETENTION_MS) -> int:
-    """Give up the versions older than the retention, never the current one, and return their number.
+def expire(table: Table, cutoff_ms: int) -> int:
+    """Give up the versions committed before the cutoff, never the current one, and return their number.
 
     A table's commit times never fall, so a binary search reads only a few of its version files.
     """
     earlier = range(max(table.oldest_retained(), 1), table.current().version_no)
-    expired = bisect_left(earlier, now_ms - retention_ms, key=lambda number: table.version(number).committed_ms)
+    expired = bisect_left(earlier, cutoff_ms, key=lambda number: table.version(number).committed_ms)
     if expired:
         table.expire_before(earlier.start + expired)
     log.info("Expired %d versions of %s", expired, table.folder.path)
     return expired
 
 
-def find_orphans(
-    table: Table, now_ms: int, retention_ms: int = RETENTION_MS, listing: DataFrame | None = None
-) -> DataFrame:
-    """The old files under the table's own root that no retained version needs.
+def find_orphans(table: Table, cutoff_ms: int, listing: DataFrame | None = None) -> DataFrame:
+    """The files under the table's own root that are older than the cutoff and that no retained version needs.
 
-    Pass the store's inventory as ``listing`` to save listing the folders, or to include empty files.
-    A folder without versions may be someone else's data, so it has no orphans.
+    A file is at least as old as any version that names it. Pass the store's inventory as ``listing`` to
+    save listing the folders. A folder without versions may be someone else's data, so it has no orphans.
     """
     if table.current().version_no == 0:
         return list_files(table.spark, [])
-    if listing is None:
-        # Spark's listing skips the work folders of failed writes unless it is pointed into them.
-        patterns = ["[^_.]*", "data/*/_temporary/*", "data/*/_temporary/*/_temporary/*"]
-        listing = list_files(table.spark, [path for pattern in patterns for path in table.folder.find(pattern)])
-    root, path = table.folder.path, F.col("path")
+    root, path, oldest = table.folder.path, F.col("path"), table.oldest_retained()
+    listing = list_files(table.spark, [root]) if listing is None else listing
     own = listing.where(path.startswith(f"{root}/") & ~path.startswith(f"{root}/retained_from/"))
-    named = table.history().select(F.explode(F.array_append("paths", path)).alias("named"))
-    # A version names a file either by itself or through one of the folders above it.
-    prefixes = F.expr("transform(sequence(1, size(split(path, '/'))), depth -> substring_index(path, '/', depth))")
-    old = retention.past_retention(own, now_ms, retention_ms)
-    needed = old.select("path", F.explode(prefixes).alias("named")).join(named, "named", "left_semi")
-    return old.join(needed, "path", "left_anti")
-
-
-def compact(
-    table: Table, target_bytes: int = TARGET_FILE_BYTES, order_by: str = "ingestion_ts", routine: bool = False
-) -> CompactionReport:
-    """Merge the table's small files into files of about ``target_bytes`` that follow each other in ``order_by``.
-
-    Large files stay as they are. Readers are switched only after the new files are found to hold the
-    same rows, so a stop or a failed check leaves the table as it was.
-
-    A ``routine`` run also spares a file that outweighs all smaller ones together. Otherwise a run after
-    every load would rewrite the same growing file each time.
-    """
-    base = table.current()
-    files = list_files(table.spark, base.paths).where(retention.is_small_file("size_bytes", target_bytes))
-    small = dict(files.select("path", "size_bytes").collect())
-    small = _of_similar_size(small) if routine else small
-    file_count = -(-sum(small.values()) // target_bytes)
-    if len(small) <= file_count:
-        return CompactionReport()
-
-    old_rows = table.read_paths(list(small))
-    staged = table.stage(_in_ranges(old_rows, order_by, file_count))
-    if not same_rows(old_rows, table.read_paths(staged.paths)):
-        raise CompactionError(f"Compacting {table.folder.path} changed its rows; the old files stay in use")
-    table.commit(base, "compact", table.paths_without(base, small) + staged.paths)
-
-    written = dict(list_files(table.spark, staged.paths).select("path", "size_bytes").collect())
-    report = CompactionReport(len(small), sum(small.values()), len(written), sum(written.values()))
-    log.info("Compacted %s: %s", table.folder.path, report)
-    return report
-
-
-def _of_similar_size(sizes: dict[str, int]) -> dict[str, int]:
-    """The files that remain when the largest is dropped for as long as it outweighs the rest."""
-    ascending, total = sorted(sizes, key=sizes.get), sum(sizes.values())
-    while ascending and 2 * sizes[ascending[-1]] > total:
-        total -= sizes[ascending.pop()]
-    return {path: sizes[path] for path in ascending}
-
-
-def _in_ranges(scan: DataFrame, order_by: str, count: int) -> DataFrame:
-    """The rows in ``count`` partitions whose ranges of ``order_by`` share at most an end point."""
-    if count == 1:
-        return scan.coalesce(1)
-    # The row's place in its file lets a single huge load, even of equal rows, be cut into several files.
-    placed = scan.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    return placed.repartitionByRange(count, order_by, "_place")
-
-
-def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two tables agree in their row count and in checksums that ignore order. No row is shuffled."""
-
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(F.lit(sign).alias("sign"), row_hash(left.columns).alias("hash"))
-
-    # XOR covers all 64 bits but is blind to pairs of equal rows; a sum sees those, and over 20 bits cannot overflow.
-    differences = "sum(sign)", "bit_xor(hash)", "sum(sign * shiftright(hash, 44))"
-    return not any(signed(left, 1).union(signed(right, -1)).selectExpr(*differences).first())
-
-
-def file_statistics(scan: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """One row per file behind a scan of raw rows: its size, rows and stamps, and whether it counts as small."""
-    return (
-        scan.groupBy(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("file_bytes"))
-        .agg(
-            F.count("*").alias("record_count"),
-            F.min("ingestion_ts").alias("min_ingestion_ts"),
-            F.max("ingestion_ts").alias("max_ingestion_ts"),
-        )
-        .withColumn("is_small", retention.is_small_file("file_bytes", target_bytes))
+    named = (
+        table.history()
+        .withColumn("named", F.explode(F.array_append("paths", path)))
+        .groupBy("named")
+        .agg(F.max("version_no").alias("last_version"), F.min("committed_ms").alias("first_ms"))
     )
+    # A version names a file either by itself or through the folder that holds it.
+    by_name = own.withColumn("named", F.explode(F.array(path, F.regexp_replace(path, "/[^/]*$", ""))))
+    is_needed = F.coalesce(F.max("last_version") >= oldest, F.lit(False))
+    is_old = (F.col("modified_at") < epoch_ms_to_utc(F.lit(cutoff_ms))) | (F.min("first_ms") < cutoff_ms)
+    judged = by_name.join(named, "named", "left").groupBy(*own.columns).agg((is_old & ~is_needed).alias("is_orphan"))
+    return judged.where("is_orphan").drop("is_orphan")
+
+
+def _hand_over_orphans(table: Table, cutoff_ms: int, dispose: Dispose | None) -> Orphans:
+    figures = {"files": F.count("*"), "size_bytes": or_zero(F.sum("size_bytes"))}
+    found = ScratchTable(find_orphans(table, cutoff_ms), "orphans", **figures)
+    orphans = Orphans(found.rows, **found.measures)
+    if dispose and orphans.files:
+        dispose(orphans.listing)
+    outcome = "disposed of" if dispose else "found"
+    log.info("%d orphan files of %d bytes were %s in %s", orphans.files, orphans.size_bytes, outcome, table.folder.path)
+    return orphans

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.numbers import floor_div
-from gaugelake.operators.relational import matching
+from gaugelake.operators.relational import as_lookup, matching, narrow_to_keys
 from gaugelake.sources.files import plain_path
 from gaugelake.sources.scratch import ScratchTable
 from gaugelake.sources.table import Marks, Table, Version
@@ -19,25 +19,35 @@ def delete_rows(table: Table, where: Column, marks: Marks | None = None) -> None
     _commit_rewrite(table, base, touched, table.read_paths(touched).where(~where.eqNullSafe(True)), marks)
 
 
-def swap_rows(table: Table, new_rows: DataFrame, keys: DataFrame, where: Column | None = None) -> None:
+def swap_rows(
+    table: Table,
+    new_rows: DataFrame,
+    keys: DataFrame,
+    where: Column | None = None,
+    key_count: int | None = None,
+    marks: Marks | None = None,
+) -> None:
     """In one commit, remove the rows that match a row of ``keys`` and satisfy ``where``, and add ``new_rows``.
 
-    ``keys`` has some of the table's columns; a null in them matches nothing. Matches are found and
-    removed per stretch of a file, which salts both joins: a key with very many rows never meets in one task.
+    ``keys`` has some of the table's columns; a null in them matches nothing. With their ``key_count``, other
+    rows are dropped before any shuffle. Matches are found and removed per stretch of a file, which salts
+    both joins: a key with very many rows never meets in one task.
     """
     base, in_scope = table.current(), F.lit(True) if where is None else where
     if not base.paths:
-        table.append(new_rows)
+        _commit_rewrite(table, base, [], new_rows, marks)
         return
-    places = _located(table.read(base)).where(in_scope).select(*keys.columns, "_file", "_stretch").distinct()
-    with ScratchTable(matching(places, keys), "matches") as matches:
+    candidates = _located(table.read(base)).where(in_scope).select(*keys.columns, "_file", "_stretch")
+    places = (candidates if key_count is None else narrow_to_keys(candidates, keys, key_count)).distinct()
+    with ScratchTable(matching(places, keys), "matches", rows=F.count("*")) as matches:
         touched, written = _files_of(matches.rows), new_rows.select(*table.schema.names)
         if touched:
-            found = matches.rows.toDF(*(f"_found_{name}" for name in places.columns))
+            renamed = matches.rows.toDF(*(f"_found_{name}" for name in places.columns))
+            found = as_lookup(renamed, matches.measures["rows"])
             same_place = [F.col(name) == F.col(f"_found_{name}") for name in ("_stretch", *keys.columns)]
             kept = _located(table.read_paths(touched)).join(found, [*same_place, in_scope], "left_anti")
             written = kept.select(*table.schema.names).union(written)
-        _commit_rewrite(table, base, touched, written)
+        _commit_rewrite(table, base, touched, written, marks)
 
 
 def _located(scan: DataFrame) -> DataFrame:

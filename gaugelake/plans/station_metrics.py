@@ -7,6 +7,7 @@ that the next run doesn't even open the files that this one has seen.
 """
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -36,6 +37,18 @@ BACKLOG_RUNS = schema_of(
 )
 
 
+@dataclass(frozen=True)
+class UpdateReport:
+    """The rows that an update counted and the stations they belong to. It is true if there were new loads."""
+
+    had_new_loads: bool = False
+    rows: int = 0
+    stations: int = 0
+
+    def __bool__(self) -> bool:
+        return self.had_new_loads
+
+
 class StationMetricsJob:
     """Everything that writes the metrics table. It keeps no state but what it reads from the lake."""
 
@@ -56,29 +69,34 @@ class StationMetricsJob:
         """Replace the contents of ``staging`` with the counts that the next update would add."""
         staging.replace(metrics.missing_counts(self._unseen_files().where(stamped(self.counted_through()))))
 
-    def update(self) -> bool:
-        """Add the rows ingested since the last run, then move the bookmark. Returns whether there were any."""
+    def update(self) -> UpdateReport:
+        """Add the rows ingested since the last run, then move the bookmark."""
         raw_version, base, lower = self.raw.current(), self.metrics.current(), self.counted_through()
         rows = self._unseen_files(raw_version)
         upper = newest_stamp(rows, lower)
         if upper > lower:
-            increment = metrics.missing_counts(rows.where(stamped(lower, upper)))
-            totals = metrics.add_increment(self.metrics.read(base), increment, self.run_ms)
-            stations = self.metrics.replace(totals, {_COUNTED_THROUGH: upper, _RAW_VERSION: raw_version.identity}, base)
-            log.info("Counted the loads after %d through %d; %d stations are stored", lower, upper, stations)
+            increment, added = metrics.missing_counts(rows.where(stamped(lower, upper))), Observation()
+            totals = metrics.add_increment(self.metrics.read(base), increment, self.run_ms, keep_counts=True)
+            totals = totals.observe(added, F.sum("total_new").alias("rows"), F.count("total_new").alias("stations"))
+            self.metrics.replace(totals, {_COUNTED_THROUGH: upper, _RAW_VERSION: raw_version.identity}, base)
+            report = UpdateReport(True, added.get["rows"] or 0, added.get["stations"])
+            log.info("Counted the loads after %d through %d: %s", lower, upper, report)
         else:
+            report = UpdateReport()
             log.info("Nothing was ingested after %d", lower)
         self.bookmark.advance(upper, self.run_ms)
-        return upper > lower
+        return report
 
     def rebuild(self) -> None:
         """Recount the whole raw table. Readers see the old totals until the new ones are complete.
 
-        No scratch table is needed, and what a stopped rebuild left behind is in no version.
+        No scratch table is needed, and what a stopped rebuild left behind is in no version. The bookmark ends
+        at the greatest stamp, even if it was ahead of all data, so that the next load is counted.
         """
         raw_version = self.raw.current()
         rows = self.raw.read(raw_version)
         upper = newest_stamp(rows, 0)
+        self.bookmark.retreat(upper, self.run_ms)
         counts = metrics.missing_counts(rows.where(stamped(0, upper)))
         totals = metrics.add_increment(self.metrics.read_paths([]), counts, self.run_ms)
         self.metrics.replace(totals, {_COUNTED_THROUGH: upper, _RAW_VERSION: raw_version.identity, _ROLLBACK: None})

@@ -1,14 +1,25 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop-compatible store."""
 
 import uuid
+from collections.abc import Iterator
+from itertools import batched
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugelake import schemas
-from gaugelake.functions.times import epoch_ms_to_utc
-from gaugelake.sources.literals import literal_frame
+FILES_PER_PAGE = 200_000
+
+_GLOB_CHARACTERS = "*?[]{}\\"
+
+
+class StoredFile(NamedTuple):
+    """One entry of a listing."""
+
+    path: str
+    modified_ms: int
+    size_bytes: int
 
 
 def plain_path(uri: str) -> str:
@@ -21,19 +32,6 @@ def source_file() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
-def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``path``, ``modified_at`` (UTC) and ``size_bytes`` of the files at or under ``paths``.
-
-    Spark lists the folders in parallel and opens no file. It passes over empty files and over names
-    that begin with ``_`` or ``.``.
-    """
-    if not paths:
-        return literal_frame(spark, [], schemas.STORAGE_LISTING)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    modified_at = epoch_ms_to_utc(F.unix_millis("modificationTime"))
-    return files.select("path", modified_at.alias("modified_at"), F.col("length").alias("size_bytes"))
-
-
 class Folder:
     """A folder on the store that its path names, reached with the session's Hadoop configuration."""
 
@@ -42,6 +40,8 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._store = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._store.makeQualified(self._hadoop_path(path)).toString()
+        if any(character in self.path for character in _GLOB_CHARACTERS):
+            raise ValueError(f"Spark would read {self.path} as a pattern; choose a path without {_GLOB_CHARACTERS}")
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -63,6 +63,16 @@ class Folder:
         matches = self._store.globStatus(self._at(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def walk(self) -> Iterator[StoredFile]:
+        """Every file at any depth, whatever its name or size."""
+        pending = [self._at("")] if self.exists("") else []
+        while pending:
+            for status in self._store.listStatus(pending.pop()):
+                if status.isDirectory():
+                    pending.append(status.getPath())
+                else:
+                    yield StoredFile(status.getPath().toString(), status.getModificationTime(), status.getLen())
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._store.open(self._at(name))
@@ -94,3 +104,17 @@ class NewFolder(Folder):
     def discard(self) -> None:
         """Remove the folder and what this run wrote into it."""
         self._store.delete(self._hadoop_path(self.path), True)
+
+    def discard_partition(self, column: str, value: str) -> None:
+        """Remove one of the partitions that this run wrote into the folder."""
+        for status in self._store.listStatus(self._at("")):
+            if status.getPath().getName() == f"{column}={value}":
+                self._store.delete(status.getPath(), True)
+
+    def discard_files(self, unwanted: DataFrame) -> None:
+        """Remove those of the folder's own files whose ``path`` is in ``unwanted``. Other paths there mean nothing."""
+        for page in batched(unwanted.select("path").toLocalIterator(), FILES_PER_PAGE):
+            paths = {row.path for row in page}
+            for file in sorted(file for file in self.walk() if file.path in paths):
+                if not self._store.delete(self._hadoop_path(file.path), False):
+                    raise OSError(f"Could not remove {file.path}")

@@ -1,11 +1,14 @@
 """The tables of one lake, under one location and one catalog namespace."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from gaugelake import schemas
+from gaugelake.functions.times import now_ms
+from gaugelake.sources.files import Folder
 from gaugelake.sources.table import Table
 
 
@@ -22,11 +25,15 @@ class LakeSettings:
 
 
 class Lake:
-    """Handles on the raw, metrics, bookmark and quarantine tables. Making one writes nothing."""
+    """Handles on the raw, metrics, bookmark and quarantine tables. Making one writes nothing.
 
-    def __init__(self, spark: SparkSession, settings: LakeSettings):
+    The ``clock`` stamps every commit, and maintenance measures ages by it.
+    """
+
+    def __init__(self, spark: SparkSession, settings: LakeSettings, clock: Callable[[], int] = now_ms):
         self.spark = spark
         self.settings = settings
+        self.clock = clock
         self.raw = self.table(settings.raw_table, schemas.RAW)
         self.metrics = self.table(settings.metrics_table, schemas.METRICS)
         self.bookmarks = self.table(settings.bookmark_table, schemas.BOOKMARKS)
@@ -34,7 +41,12 @@ class Lake:
 
     def table(self, name: str, schema: StructType) -> Table:
         """A further table in the lake's location."""
-        return Table(self.spark, f"{self.settings.location}/{name}", schema)
+        return Table(self.spark, f"{self.settings.location}/{name}", schema, self.clock, self.catalog_name(name))
+
+    def stored_tables(self) -> dict[str, Table]:
+        """Every table in the lake's location by name, without columns: enough to look after its files."""
+        names = [path.split("/")[-2] for path in Folder(self.spark, self.settings.location).find("*/versions")]
+        return {name: self.table(name, StructType()) for name in names}
 
     def catalog_name(self, *table_name: str) -> str:
         """The quoted SQL name of the namespace, or of a table in it."""
@@ -46,6 +58,5 @@ class Lake:
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
             {"name": self.catalog_name(), "location": self.settings.location},
         )
-        self.raw.register(self.catalog_name(self.settings.raw_table))
-        self.metrics.register(self.catalog_name(self.settings.metrics_table))
-        self.bookmarks.register(self.catalog_name(self.settings.bookmark_table))
+        for table in (self.raw, self.metrics, self.bookmarks):
+            table.register()

@@ -9,6 +9,8 @@ which a restarted job knows what it has done. A table has one writer at a time.
 """
 
 import json
+import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
@@ -24,6 +26,59 @@ from gaugelake.sources.literals import literal_frame
 
 Marks = Mapping[str, Any]
 
+# A version file says that a write is complete, so Hadoop's own marker is not needed.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_LAYOUT = "layout"
+_OWNER_PROPERTY = "gaugelake.folder"
+_PARTITION_FOLDERS = r"((?:/\w+=(?:-?\d+|__HIVE_DEFAULT_PARTITION__))*)"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Integer SQL expressions by which rows are dealt to folders, and the columns that order a folder's files.
+
+    The values stand only in the folder names, so a table has the same columns in any layout.
+    """
+
+    partitions: dict[str, str] = field(default_factory=dict)
+    sort_by: list[str] = field(default_factory=list)
+
+    @property
+    def columns(self) -> dict[str, Column]:
+        """The partition values of a row."""
+        return {name: F.expr(expression) for name, expression in self.partitions.items()}
+
+    @property
+    def marks(self) -> Marks:
+        """What to commit to make this the layout of all later writes."""
+        return {_LAYOUT: asdict(self)}
+
+    def write(
+        self,
+        rows: DataFrame,
+        path: str,
+        measures: Sequence[Column],
+        split_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        **options: Any,
+    ) -> dict[str, Any]:
+        """Write ``rows`` in this layout, below one level of folders per ``split_by``, and return the ``measures``.
+
+        A rebalance gathers each partition into few files, yet splits a hot one over as many tasks as it
+        needs. Rows that come with a ``sort_by`` of their own stay in the tasks they are in.
+        """
+        placed, written = rows.withColumns(self.columns), Observation()
+        gathered = placed.hint("rebalance", *self.partitions) if self.partitions and not sort_by else placed
+        ready = gathered.observe(written, *measures)
+        if self.partitions or sort_by:
+            ready = ready.sortWithinPartitions(*split_by, *self.partitions, *self.sort_by, *sort_by)
+        ready.write.options(**_WRITE_OPTIONS, **options).partitionBy(*split_by, *self.partitions).parquet(path)
+        return written.get
+
+    def leaves(self, folder: Folder) -> list[str]:
+        """The folders that hold the files of a write."""
+        return folder.find("/".join(f"{name}=*" for name in self.partitions)) if self.partitions else [folder.path]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -40,6 +95,11 @@ class Version:
         """What another table notes in its marks to remember this version."""
         return [self.version_no, self.committed_ms]
 
+    @property
+    def layout(self) -> Layout:
+        """How rows are written from this version on."""
+        return Layout(**self.marks.get(_LAYOUT, {}))
+
 
 class Staged(NamedTuple):
     """Rows that are written but belong to no version yet. Without rows there is no path."""
@@ -65,19 +125,36 @@ class Batch(NamedTuple):
 
 
 class Table:
-    """A versioned Parquet table with a declared schema at an explicit location."""
-
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, clock: Callable[[], int] = now_ms):
+    """A versioned Parquet table with a declared schema at an explicit location.
+
+    Once a table is registered under its ``catalog_name``, every handle with that name keeps the entry current.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        clock: Callable[[], int] = now_ms,
+        catalog_name: str | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, location)
         self.schema = schema
         self.clock = clock
-        self._catalog_name: str | None = None
+        self.catalog_name = catalog_name
 
     def current(self) -> Version:
-        """The version that readers see now."""
-        name = self.folder.last_name("versions/*.json")
-        return self._load(f"versions/{name}") if name else Version()
+        """The version that readers see now. Numbers have no gaps, so a few probes find it without a listing."""
+
+        def is_absent(version_no: int) -> bool:
+            return not self.folder.exists(_version_file(version_no))
+
+        known, step = self.oldest_retained(), 1
+        while not is_absent(known + step):
+            known, step = known + step, 2 * step
+        known += bisect_left(range(known + 1, known + step), True, key=is_absent)
+        return self._load(_version_file(known)) if known else Version()
 
     def version(self, version_no: int) -> Version:
         """An earlier version. Raises ``LookupError`` if it has expired or never existed."""
@@ -86,18 +163,15 @@ class Table:
         return self._load(_version_file(version_no))
 
     def history(self) -> DataFrame:
-        """One row per retained version, with the ``path`` of its own file and the ``paths`` of its rows."""
+        """One row per version on file, expired or not, with the ``path`` of that file and the ``paths`` of its rows."""
         self.folder.make("versions")
         columns = "version_no long, committed_ms long, operation string, paths array<string>"
 
         def located(path: Column) -> Column:
             return F.when(path.startswith("data/"), F.concat(F.lit(f"{self.folder.path}/"), path)).otherwise(path)
 
-        return (
-            self.spark.read.json(f"{self.folder.path}/versions", schema=columns, mode="FAILFAST")
-            .withColumns({"paths": F.transform("paths", located), "path": source_file()})
-            .where(F.col("version_no") >= self.oldest_retained())
-        )
+        versions = self.spark.read.json(f"{self.folder.path}/versions", schema=columns, mode="FAILFAST")
+        return versions.withColumns({"paths": F.transform("paths", located), "path": source_file()})
 
     def oldest_retained(self) -> int:
         """The number below which versions have expired."""
@@ -125,6 +199,13 @@ class Table:
                 seen = set(earlier.paths)
         return self.read_paths([path for path in version.paths if path not in seen])
 
+    def read_partitions(self, names: Sequence[str], values: Iterable[Sequence[int]]) -> DataFrame:
+        """At least the rows with these ``values``: folders partitioned by ``names`` with other values are left out."""
+        wanted = {"".join(f"/{name}={value}" for name, value in zip(names, each)) for each in values}
+        partitions = {path: re.search(f"{_PARTITION_FOLDERS}$", path)[1] for path in self.current().paths}
+        paths = [path for path, own in partitions.items() if own in wanted or f"/{names[0]}=" not in own]
+        return self.read_paths(paths)
+
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
         """The rows in some of the table's files or folders."""
         if not paths:
@@ -135,23 +216,22 @@ class Table:
         """A fresh place for rows that a later commit may add to the table."""
         return NewFolder(self.spark, f"{self.folder.path}/data", "rows")
 
-    def stage(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: Any) -> Staged:
-        """Write the table's columns of ``rows`` to a new folder, unseen by readers."""
-        folder, written = self.new_folder(), Observation()
+    def stage(self, rows: DataFrame, layout: Layout | None = None, **options: Any) -> Staged:
+        """Write the table's columns of ``rows`` to a new folder, unseen by readers; see ``Layout.write``."""
+        folder, layout = self.new_folder(), layout or self.current().layout
         declared = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
-        counted = declared.observe(written, F.count("*").alias("rows"))
-        counted.write.options(**options).partitionBy(*partition_by).parquet(folder.path)
-        if written.get["rows"] == 0:
+        if not (count := layout.write(declared, folder.path, [F.count("*").alias("rows")], **options)["rows"]):
             folder.discard()
             return Staged([], 0)
-        return Staged([folder.path], written.get["rows"])
+        return Staged(layout.leaves(folder), count)
 
     def commit(self, base: Version, operation: str, paths: Iterable[str], marks: Marks | None = None) -> Version:
         """Make ``paths`` the version after ``base``. Raises ``FileExistsError`` if ``base`` is outdated."""
         committed_ms = max(self.clock(), base.committed_ms)
         version = Version(base.version_no + 1, committed_ms, operation, list(paths), {**base.marks, **(marks or {})})
         self._save(version)
-        self._point_catalog_at(version)
+        if self._is_registered():
+            self._point_catalog_at(version)
         return version
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
@@ -186,19 +266,27 @@ class Table:
         opened = {file.rpartition("/")[0] for file in files}.intersection(version.paths)
         paths = version.paths + sorted(plain_path(uri) for uri in self.read_paths(sorted(opened)).inputFiles())
         if not files.issubset(paths):
-            raise ValueError(f"{self.folder.path} has partitioned folders, which can only be replaced as a whole")
+            raise ValueError(f"{self.folder.path} has adopted nested folders, which can only be replaced as a whole")
         return [path for path in paths if path not in opened and path not in files]
 
-    def register(self, catalog_name: str) -> None:
-        """Create a catalog table, if absent, through which SQL users read the current version."""
+    def register(self) -> None:
+        """Create the catalog table, if absent, through which SQL users read the current version."""
         self.folder.make("empty")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) USING parquet LOCATION :location",
-            {"name": catalog_name, "location": f"{self.folder.path}/empty"},
+            {"name": self.catalog_name, "location": f"{self.folder.path}/empty"},
         )
-        self._catalog_name = catalog_name
+        self._alter_catalog(f"TBLPROPERTIES ('{_OWNER_PROPERTY}' = :value)", self.folder.path)
         self._point_catalog_at(self.current())
 
+    def _is_registered(self) -> bool:
+        """Whether the catalog has this table, and not one of the same name in another lake."""
+        was_registered = self.catalog_name and self.folder.exists("empty")
+        if not (was_registered and self.spark.catalog.tableExists(self.catalog_name)):
+            return False
+        properties = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": self.catalog_name})
+        return dict(properties.collect()).get(_OWNER_PROPERTY) == self.folder.path
+
     def _save(self, version: Version) -> None:
         """The table's own paths are saved relative to it, so that it can be moved or reached by another name."""
         own = f"{self.folder.path}/data/"
@@ -211,12 +299,15 @@ class Table:
         return Version(**saved, paths=paths)
 
     def _point_catalog_at(self, version: Version) -> None:
-        if self._catalog_name:
-            location = _one_pattern(version.paths or [f"{self.folder.path}/empty"])
-            self.spark.sql(
-                "ALTER TABLE IDENTIFIER(:name) SET LOCATION :location",
-                {"name": self._catalog_name, "location": location},
-            )
+        self._alter_catalog("LOCATION :value", _one_pattern(version.paths or [f"{self.folder.path}/empty"]))
+
+    def _alter_catalog(self, setting: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET {setting}", {"name": self.catalog_name, "value": value})
+
+
+def partition_of_file(path: str) -> Column:
+    """The ``/name=value`` folders just above a file; empty if it is in no partition."""
+    return F.regexp_extract(path, f"{_PARTITION_FOLDERS}/[^/]*$", 1)
 
 
 def _version_file(version_no: int) -> str:

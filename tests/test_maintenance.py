@@ -1,5 +1,6 @@
 """Expiry, orphans, compaction and layout on real files."""
 
+import datetime
 import itertools
 import os
 import shutil
@@ -10,10 +11,16 @@ import pytest
 
 from gaugelake import schemas
 from gaugelake.functions.times import DAY_MS, HOUR_MS, now_ms
-from gaugelake.plans import layout, maintenance
+from gaugelake.operators.records import convert_and_validate
+from gaugelake.plans import compaction, layout, maintenance
+from gaugelake.plans.corrections import merge_records
+from gaugelake.plans.ingest import store_records
+from gaugelake.plans.station_metrics import StationMetricsJob
+from gaugelake.queries.common import ScratchLake
+from gaugelake.sources import listing
 from gaugelake.sources.files import plain_path
 from gaugelake.sources.table import Table
-from tests.building import raw_frame, raw_row, stopped_at
+from tests.building import landed, raw_frame, raw_row, record, stopped_at
 from tests.comparing import assert_rows
 
 
@@ -29,12 +36,12 @@ def test_only_versions_older_than_the_retention_expire(spark, lake):
     for hours in (72, 24, 1):
         lake.raw.clock = lambda: 100 * HOUR_MS - hours * HOUR_MS
         lake.raw.append(raw_frame(spark, ("A",)))
-    assert maintenance.expire(lake.raw, now_ms=100 * HOUR_MS) == 1
+    assert maintenance.expire(lake.raw, cutoff_ms=76 * HOUR_MS) == 1
     assert lake.raw.read(lake.raw.version(2)).count() == 2
     with pytest.raises(LookupError):
         lake.raw.version(1)
 
-    assert maintenance.expire(lake.raw, now_ms=1000 * HOUR_MS) == 1
+    assert maintenance.expire(lake.raw, cutoff_ms=1000 * HOUR_MS) == 1
     assert lake.raw.read(lake.raw.version(3)).count() == 3
 
 
@@ -53,7 +60,9 @@ def test_orphans_are_the_old_unneeded_files_of_the_table_itself(spark, lake, tmp
     os.utime(root / "data/fresh", (later / 1000, later / 1000))
 
     everything, dispose = set(tmp_path.rglob("*")), mock.Mock()
-    report = maintenance.maintain(lake.raw, later, dispose=dispose)
+    lake.raw.clock = lambda: later
+    with mock.patch.object(listing, "FILES_PER_PAGE", 4):
+        report = maintenance.maintain(lake.raw, dispose=dispose)
     assert (report.expired_versions, report.failures) == (2, {})
     expired_notes = sorted((root / "versions").glob("*.json"))[:2]
     assert {on_disk(row.path) for row in dispose.call_args.args[0].collect()} == {*replaced, *leftovers, *expired_notes}
@@ -73,9 +82,39 @@ def test_live_files_are_no_orphans_under_another_name_or_without_versions(spark,
 def test_a_failed_step_does_not_stop_the_others(spark, lake):
     lake.raw.append(raw_frame(spark, ("A",), ("B",), ("C",)).repartitionByRange(3, "station_id"))
     with mock.patch.object(maintenance, "expire", side_effect=OSError):
-        report = maintenance.maintain(lake.raw, now_ms())
+        report = maintenance.maintain(lake.raw)
     assert list(report.failures) == ["expire"]
-    assert report.orphan_files.isEmpty() and report.compaction.files_after == 1
+    assert report.orphans.files == 0 and report.compaction.files_after == 1
+
+
+def test_reclaiming_frees_every_table_but_one_that_fails_and_nothing_outside_the_lake(spark, tmp_path):
+    lake = ScratchLake(spark, now_ms=0)
+    tables = {name: lake.table(name, schemas.RAW) for name in ("broken", "first", "second")}
+    for table, station in itertools.product(tables.values(), "AB"):
+        table.replace(raw_frame(spark, (station,)).coalesce(1))
+    # A version file that is corrupted on purpose.
+    tables["broken"].folder.create_text("versions/000000000003.json", "{")
+
+    lake.now_ms = DAY_MS
+    assert maintenance.reclaim(lake, dispose=lake.home.discard_files)["first"].orphans.files == 0
+    lake.now_ms += 1
+    reports = maintenance.reclaim(lake, dispose=lake.home.discard_files)
+    assert reports.pop("broken").failures
+    for name, report in reports.items():
+        assert (report.expired_versions, report.orphans.files, report.failures) == (1, 2, {})
+        assert set(on_disk(tables[name].folder.path).rglob("part-*")) == files_of(tables[name].read())
+    assert maintenance.reclaim(lake, dispose=lake.home.discard_files)["first"].orphans.files == 0
+
+    (tmp_path / "foreign").write_text("not the lake's")
+    lake.home.discard_files(listing.list_files(spark, [str(tmp_path)]))
+    assert (tmp_path / "foreign").exists()
+
+
+def test_a_file_without_rows_is_listed(spark, lake, tmp_path):
+    for rows in ([("A", 1, 5)], []):
+        raw_frame(spark, *rows).coalesce(1).write.parquet(str(tmp_path / "given 1%"), "append")
+    files = compaction.file_statistics(lake.raw.adopt(str(tmp_path / "given 1%")))
+    assert_rows(files.select("record_count", "max_ingestion_ts"), [(1, 5), (0, None)])
 
 
 @pytest.fixture
@@ -89,49 +128,59 @@ def fragmented(spark, lake):
 def test_compaction_keeps_the_rows_and_orders_the_files(fragmented):
     before = fragmented.read()
     size = sum(path.stat().st_size for path in files_of(before))
-    report = maintenance.compact(fragmented, target_bytes=size // 6 + 1)
+    report = compaction.compact(fragmented, target_bytes=size // 6 + 1)
     assert (report.files_before, report.bytes_before, report.files_after) == (40, size, 6)
     assert_rows(fragmented.read(), before)
 
-    files = maintenance.file_statistics(fragmented.read()).orderBy("min_ingestion_ts", "max_ingestion_ts").collect()
+    files = compaction.file_statistics(fragmented).orderBy("min_ingestion_ts", "max_ingestion_ts").collect()
     assert all(one.max_ingestion_ts <= following.min_ingestion_ts for one, following in itertools.pairwise(files))
     assert max(file.record_count for file in files) < 600
     assert sum(file.file_bytes for file in files) == report.bytes_after
 
 
 def test_compaction_leaves_large_files_alone(spark, fragmented):
-    maintenance.compact(fragmented)
+    compaction.compact(fragmented)
     (large,) = files_of(fragmented.read())
-    assert maintenance.compact(fragmented).files_before == 0
+    assert compaction.compact(fragmented).files_before == 0
     fragmented.append(raw_frame(spark, ("A",), ("B",)))
-    assert maintenance.compact(fragmented, target_bytes=2 * large.stat().st_size).files_after == 1
+    assert compaction.compact(fragmented, target_bytes=2 * large.stat().st_size).files_after == 1
     assert large in files_of(fragmented.read()) and fragmented.read().count() == 2002
 
 
-def test_routine_compaction_spares_a_file_that_outweighs_the_new_ones(spark, fragmented):
-    maintenance.compact(fragmented, routine=True)
-    (merged,) = files_of(fragmented.read())
-    for station in "ABC":
-        fragmented.append(raw_frame(spark, (station,)))
-    assert maintenance.compact(fragmented, routine=True).files_before == 3
-    assert merged in files_of(fragmented.read())
-    assert maintenance.compact(fragmented).files_before == 2
+def test_small_files_of_unequal_size_become_one_that_is_sorted(spark, lake):
+    for size in (1, 30, 300, 3000, 30_000):
+        lake.raw.append(raw_frame(spark, *[(f"S{n}", n, -n % 97, n) for n in range(size)]).coalesce(1))
+    report = maintenance.maintain(lake.raw).compaction
+    assert (report.files_before, report.files_after) == (5, 1)
+    stamps = [row.ingestion_ts for row in lake.raw.read().collect()]
+    assert len(stamps) == 33_331 and stamps == sorted(stamps)
+
+
+def test_a_large_backlog_is_compacted_in_commits_that_survive_a_stop(fragmented):
+    before = fragmented.read()
+    with mock.patch.object(compaction, "FILES_PER_COMMIT", 16):
+        with stopped_at(fragmented, "commit", after_calls=1):
+            compaction.compact(fragmented)
+        assert len(files_of(fragmented.read())) < 40
+        compaction.compact(fragmented)
+    assert not files_of(before) & files_of(fragmented.read())
+    assert_rows(fragmented.read(), before)
 
 
 def test_readers_are_not_switched_to_unchecked_files(fragmented):
     before = fragmented.current()
     with stopped_at(fragmented, "commit"):
-        maintenance.compact(fragmented)
-    with mock.patch.object(maintenance, "same_rows", return_value=False), pytest.raises(maintenance.CompactionError):
-        maintenance.compact(fragmented)
+        compaction.compact(fragmented)
+    with mock.patch.object(compaction, "same_rows", return_value=False), pytest.raises(compaction.CompactionError):
+        compaction.compact(fragmented)
     assert fragmented.current() == before and fragmented.read().count() == 2000
 
 
 def test_the_check_sees_lost_changed_and_shifted_values(spark):
     rows = [("A", 1, None), ("B", 2, 5), ("B", 2, 5)]
-    assert maintenance.same_rows(raw_frame(spark, *rows), raw_frame(spark, *reversed(rows)))
+    assert compaction.same_rows(raw_frame(spark, *rows), raw_frame(spark, *reversed(rows)))
     for changed in (rows[:1], [rows[0], ("B", 3, 5), ("B", 3, 5)], [("A", None, 0, 1), *rows[1:]]):
-        assert not maintenance.same_rows(raw_frame(spark, *rows), raw_frame(spark, *changed))
+        assert not compaction.same_rows(raw_frame(spark, *rows), raw_frame(spark, *changed))
 
 
 def spoil_all_but(table, folder_name):
@@ -142,19 +191,38 @@ def spoil_all_but(table, folder_name):
 
 
 def test_a_month_is_read_from_its_own_files(spark, new_table):
-    table, rows = new_table(layout.BY_MONTH), [("A", 1, 1, time) for time in (-1, 0, 0, None, 40 * DAY_MS)]
+    table, rows = new_table(schemas.RAW), [("A", 1, 1, time) for time in (-1, 0, 0, None, 40 * DAY_MS)]
     for _ in range(2):
-        layout.write_by_month(raw_frame(spark, *rows), table)
-    assert_rows(table.read().drop("event_year", "event_month"), [raw_row(*row) for row in rows])
+        layout.lay_out(raw_frame(spark, *rows), table, layout.BY_MONTH)
+    assert_rows(table.read(), [raw_row(*row) for row in rows])
     spoil_all_but(table, "event_month=12")
-    assert_rows(layout.read_month(table, 1969, 12).select("event_time_ms"), [(-1,)])
+    december = layout.read_days(table, datetime.date(1969, 12, 1), datetime.date(1969, 12, 31))
+    assert_rows(december.select("event_time_ms"), [(-1,)])
+
+
+def test_loads_merges_and_compaction_keep_the_month_layout(spark, lake):
+    lake.initialize()
+    layout.lay_out(raw_frame(spark, ("A", 1, 1, -1), ("A", 1, 1, 0), ("A", 1, 1, None)), lake.raw, layout.BY_MONTH)
+    given = files_of(lake.raw.read())
+    load = landed(spark, (2, record(station="B")), (2, record(date="1970-03-01")), (2, record(value="junk")))
+    store_records(convert_and_validate(load), lake.raw, lake.quarantine)
+    assert given < files_of(lake.raw.read()) and lake.quarantine.read().count() == 1
+    assert compaction.compact(lake.raw).files_before == 2
+    assert len(given & files_of(lake.raw.read())) == 2
+    assert StationMetricsJob(lake, run_ms=1).update().rows == 5
+
+    merge_records(landed(spark, (3, record(value=7))), lake.raw)
+    assert spark.table(lake.raw.catalog_name).count() == 5
+    spoil_all_but(lake.raw, "event_month=1")
+    january = layout.read_days(lake.raw, datetime.date(1970, 1, 1), datetime.date(1970, 2, 28))
+    assert_rows(january.select("station_id", "value"), [("A", 7), ("B", 1)])
 
 
 def test_a_station_is_read_from_its_own_partition(spark, new_table):
-    table, ids = new_table(layout.BY_STATION), [None, "", " ", "a", "A", "x" * 600, "O'Hare/b=2 %"]
+    table, ids = new_table(schemas.RAW), [None, "", " ", "a", "A", "x" * 600, "O'Hare/b=2 %"]
     ids += [f"S{n}" for n in range(60)]
-    layout.write_by_station(raw_frame(spark, *[(station,) for station in ids * 2]), table)
-    placed = table.read().groupBy("station_id", "station_bucket").count().collect()
+    layout.lay_out(raw_frame(spark, *[(station,) for station in ids * 2]), table, layout.by_station())
+    placed = layout.with_partitions(table).groupBy("station_id", "station_bucket").count().collect()
     assert_rows([(row.station_id, row["count"]) for row in placed], [(station, 2) for station in ids])
     buckets = {row.station_id: row.station_bucket for row in placed}
     assert len(set(buckets.values())) >= 16

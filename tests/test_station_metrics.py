@@ -9,7 +9,7 @@ from gaugelake.operators.audits import reconcile
 from gaugelake.operators.bookmarks import METRICS_JOB, current_bookmarks, next_stamp
 from gaugelake.operators.metrics import stamped
 from gaugelake.plans.bookmarks import Bookmark
-from gaugelake.plans.maintenance import compact
+from gaugelake.plans.compaction import compact
 from gaugelake.plans.station_metrics import StationMetricsJob
 from gaugelake.queries.common import raw_rows
 from gaugelake.sources.files import plain_path
@@ -157,3 +157,14 @@ def test_a_bookmark_only_moves_forward_and_alone(spark, lake):
 def test_stamps_rise_even_if_the_clock_does_not(spark):
     raw = raw_frame(spark, *SECOND_LOAD)
     assert [next_stamp(raw, now).first()[0] for now in (150, 200, 300)] == [201, 201, 300]
+
+
+def test_a_rebuild_brings_back_a_bookmark_that_was_ahead_of_all_data(spark, lake):
+    others = [("other", 1000, 1), (None, 5, 5)]
+    lake.bookmarks.append(frame(spark, [(METRICS_JOB, 1000, 1), *others], schemas.BOOKMARKS))
+    lake.raw.append(raw_frame(spark, *[("A", 1, 10)] * 3))
+    StationMetricsJob(lake, run_ms=2).rebuild()
+    assert_rows(lake.bookmarks.read(), [(METRICS_JOB, 10, 2), *others])
+    lake.raw.append(raw_frame(spark, *[("A", MISSING, 20)] * 4))
+    StationMetricsJob(lake, run_ms=3).update()
+    assert_rows(lake.metrics.read(), [("A", 7, 4, 400 / 7, 3)])

@@ -34,6 +34,27 @@ def test_initializing_again_keeps_schemas_and_rows(spark, tmp_path):
     assert {name: spark.table(f"north.{name}").schema for name in declared} == declared
 
 
+def test_sql_follows_every_handle_of_its_lake_and_no_other_lake(spark, lake, tmp_path):
+    lake.initialize()
+    lake.raw.append(raw_frame(spark, ("A",)))
+    assert stations(spark.table(lake.raw.catalog_name)) == ["A"]
+    Lake(spark, lake.settings).raw.append(raw_frame(spark, ("B",)))
+    Lake(spark, LakeSettings(str(tmp_path / "namesake"), lake.settings.namespace)).raw.append(raw_frame(spark, ("C",)))
+    assert stations(spark.table(lake.raw.catalog_name)) == ["A", "B"]
+
+
+def test_a_location_that_would_be_read_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Lake(spark, LakeSettings(str(tmp_path / "lake[1]")))
+
+
+def test_the_current_version_is_found_in_a_history_of_any_length(lake):
+    for version_no in range(1, 40):
+        lake.raw.commit(lake.raw.current(), "append", [])
+        lake.raw.expire_before(version_no // 13 * 13)
+        assert lake.raw.current().version_no == version_no
+
+
 def test_a_reader_keeps_the_version_it_started_with(spark, lake):
     lake.raw.append(raw_frame(spark, ("A",)))
     early = lake.raw.read()
