@@ -1,49 +1,74 @@
 """Live lists that late input can revise: gauges that are down, and requests that are complete.
 
-What these jobs remember about one gauge or request has no bound, so it is kept as rows of a table
-rather than as one value in Spark's state store. The rows form sets, so a replayed batch changes nothing.
+What these jobs remember about one gauge or request has no bound, so it is kept as rows of a journal rather
+than as one value in Spark's state store. A batch appends its own rows, judges only the keys that it touches
+anew, and records the outcome in a change log that ``journal.latest`` reads.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.readings import is_missing
 from gaugelake.operators import pages
-from gaugelake.operators.relational import delete_by_keys, join_summary, with_values
+from gaugelake.operators.relational import join_summary, narrow_to_keys, with_values
 from gaugelake.schemas import GAUGE_KEY, INT, LONG, READING_KEY, STRING, schema_of
 from gaugelake.sources.scratch import ScratchTable
 from gaugelake.sources.table import Batch, Table
+from gaugelake.streaming.journal import Condense, append_batch, change_log, log_changes
 from gaugelake.streaming.runner import StreamJob
 
-# Per gauge, one row with the time of its last good reading and one for each later missing reading.
+# Per gauge, the times of its last good readings and those of later missing readings.
 OUTAGE_STATE = schema_of(station_id=STRING, datatype=STRING, good_ms=LONG, missing_ms=LONG)
-OUTAGE_ALERTS = schema_of(
-    station_id=STRING,
-    datatype=STRING,
-    last_good_ms=LONG,
-    down_since_ms=LONG,
-    last_missing_ms=LONG,
-    missing_readings=LONG,
+OUTAGE_ALERTS = change_log(
+    schema_of(
+        station_id=STRING,
+        datatype=STRING,
+        last_good_ms=LONG,
+        down_since_ms=LONG,
+        last_missing_ms=LONG,
+        missing_readings=LONG,
+    )
 )
 PAGE_STATE = schema_of(
-    request_id=LONG, page_offset=LONG, attempt=INT, sent_ms=LONG, record_count=LONG, declared_count=LONG, batch_no=LONG
+    request_id=LONG, page_offset=LONG, attempt=INT, sent_ms=LONG, record_count=LONG, declared_count=LONG
 )
-COMPLETE_REQUESTS = schema_of(request_id=LONG, feed_name=STRING, page_count=LONG, record_count=LONG, last_sent_ms=LONG)
+COMPLETE_REQUESTS = change_log(
+    schema_of(request_id=LONG, feed_name=STRING, page_count=LONG, record_count=LONG, last_sent_ms=LONG)
+)
+
+
+@contextmanager
+def _remembered(
+    state: Table, arrived: DataFrame, batch: Batch, key: list[str], condense: Condense
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Add a batch to ``state``, and give the keys that it touches and all that is known about them."""
+    with ScratchTable(arrived, "arrived", first=F.min(key[0]), last=F.max(key[0])) as new:
+        append_batch(state, condense(new.rows), batch, condense)
+        touched = ScratchTable(new.rows.select(*key).distinct(), "touched", keys=F.count("*"))
+    with touched:
+        in_range = state.read().where(F.col(key[0]).between(new.measures["first"], new.measures["last"]))
+        known = narrow_to_keys(in_range, touched.rows, touched.measures["keys"]).join(touched.rows, key, "left_semi")
+        # Without the rebalance, what follows would reuse the join's partitioning, with each key in one task.
+        yield touched.rows, known.hint("rebalance")
 
 
 def watch_outages(rows: DataFrame, state: Table, alerts: Table, min_readings: int = 4) -> StreamJob:
     """List in ``alerts`` the gauges with at least ``min_readings`` missing times since their last good one."""
 
-    def handle(arrived: DataFrame, _: Batch) -> None:
-        state.replace(_open_evidence(state.read().unionByName(arrived)))
-        gauges = state.read().groupBy(*GAUGE_KEY)
-        down = gauges.agg(
-            F.max("good_ms").alias("last_good_ms"),
-            F.min("missing_ms").alias("down_since_ms"),
-            F.max("missing_ms").alias("last_missing_ms"),
-            F.count("missing_ms").alias("missing_readings"),
-        )
-        alerts.replace(down.where(F.col("missing_readings") >= min_readings))
+    def handle(arrived: DataFrame, batch: Batch) -> None:
+        with _remembered(state, arrived, batch, GAUGE_KEY, _open_evidence) as (_, known):
+            gauges = _open_evidence(known).groupBy(*GAUGE_KEY)
+            down = gauges.agg(
+                F.max("good_ms").alias("last_good_ms"),
+                F.min("missing_ms").alias("down_since_ms"),
+                F.max("missing_ms").alias("last_missing_ms"),
+                F.count("missing_ms").alias("missing_readings"),
+                (F.count("missing_ms") < min_readings).alias("is_removed"),
+            )
+            log_changes(alerts, down, GAUGE_KEY, batch)
 
     time = F.col("event_time_ms")
     evidence = with_values(rows, *READING_KEY, "value").select(
@@ -68,21 +93,15 @@ def watch_requests(calls: DataFrame, requests: DataFrame, state: Table, complete
     """
 
     def handle(headers: DataFrame, batch: Batch) -> None:
-        state.append(headers.withColumn("batch_no", F.lit(batch.number)), batch)
-        touched_ids = state.read().where(F.col("batch_no") == batch.number).select("request_id").distinct()
-        # Without the rebalance, the walk would reuse these joins' partitioning, with each request in one task.
-        touched = requests.join(touched_ids, "request_id", "left_semi").hint("rebalance")
-        known = join_summary(state.read(), touched_ids, "request_id", "left_semi").hint("rebalance")
-        with ScratchTable(pages.walk_pages(touched, known).where("completed"), "walk") as walk:
-            finished = (
-                walk.rows.groupBy("request_id")
-                .agg(
+        with _remembered(state, headers, batch, ["request_id"], pages.first_attempts) as (touched_ids, known):
+            touched = requests.join(touched_ids, "request_id", "left_semi").hint("rebalance")
+            with ScratchTable(pages.walk_pages(touched, known), "walk") as walk:
+                outcomes = walk.rows.groupBy("request_id", (~F.col("completed")).alias("is_removed")).agg(
                     F.count("*").alias("page_count"),
                     F.sum("record_count").alias("record_count"),
                     F.max("sent_ms").alias("last_sent_ms"),
                 )
-                .join(requests.select("request_id", "feed_name"), "request_id")
-            )
-            complete.replace(delete_by_keys(complete.read(), touched_ids, ["request_id"]).unionByName(finished))
+                named = outcomes.join(requests.select("request_id", "feed_name"), "request_id")
+                log_changes(complete, named, ["request_id"], batch)
 
     return StreamJob.for_each_batch(pages.call_headers(calls), handle)

@@ -1,11 +1,15 @@
 """Continuous ingestion."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugelake.operators.metrics import add_increment, missing_counts
 from gaugelake.operators.records import convert_and_validate
+from gaugelake.operators.relational import narrow_to_keys
 from gaugelake.plans.ingest import store_records
+from gaugelake.plans.rewrite import swap_rows
 from gaugelake.sources.lake import Lake
+from gaugelake.sources.scratch import ScratchTable
 from gaugelake.sources.table import Batch, Table
 from gaugelake.streaming.runner import StreamJob
 
@@ -25,8 +29,9 @@ def ingest_records(records: DataFrame, raw: Table, quarantine: Table) -> StreamJ
 def ingest_and_count(records: DataFrame, lake: Lake, run_ms: int | None = None) -> StreamJob:
     """Ingest arriving records and add each valid one exactly once to the stored station totals.
 
-    Touched stations are stamped with ``run_ms``, or else with the time of their batch. The stream takes
-    the place of the batch metrics job; running both on one lake would count its rows twice.
+    Touched stations are stamped with ``run_ms``, or else with the time of their batch, and only the files
+    that hold them are rewritten. The stream takes the place of the batch metrics job; running both on one
+    lake would count its rows twice.
     """
 
     def handle(validated: DataFrame, batch: Batch) -> None:
@@ -36,6 +41,10 @@ def ingest_and_count(records: DataFrame, lake: Lake, run_ms: int | None = None)
         # Reading back two columns is cheaper than parsing again, which only a replay has to do.
         valid = lake.raw.read_paths(report.stored_paths) if report.records else validated.where("is_valid")
         stamp = lake.metrics.clock() if run_ms is None else run_ms
-        lake.metrics.replace(add_increment(lake.metrics.read(base), missing_counts(valid), stamp), batch.marks, base)
+        with ScratchTable(missing_counts(valid), "increment", stations=F.count("*")) as increment:
+            stations, count = increment.rows.select("station_id"), increment.measures["stations"]
+            stored = narrow_to_keys(lake.metrics.read(base), stations, count)
+            totals = add_increment(stored, increment.rows, stamp, stations="touched")
+            swap_rows(lake.metrics, totals, stations, key_count=count, marks=batch.marks)
 
     return StreamJob.for_each_batch(convert_and_validate(records), handle)

@@ -1,7 +1,7 @@
 """Running counts of missing readings.
 
-Spark keeps the counts as state and emits those that a batch changed. They are totals, not increments,
-so upserting a replayed batch does no harm. There is no watermark: a row counts however late it is.
+Spark keeps the counts as state and emits those that a batch changed. Only those are written, to a
+change log that ``journal.latest`` reads. There is no watermark: a row counts however late it is.
 """
 
 from collections.abc import Sequence
@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from gaugelake.functions.numbers import floor_to
 from gaugelake.functions.times import HOUR_MS
 from gaugelake.operators.metrics import observation_counts
-from gaugelake.operators.relational import upsert_by_key, with_values
+from gaugelake.operators.relational import with_values
 from gaugelake.schemas import DOUBLE, LONG, STRING, schema_of
 from gaugelake.sources.table import Batch, Table
+from gaugelake.streaming.journal import change_log, log_changes
 from gaugelake.streaming.runner import StreamJob
 
 _COUNTS = {"total_observations": LONG, "missing_observations": LONG, "missing_percentage": DOUBLE}
-STATION_COUNTS = schema_of(station_id=STRING, **_COUNTS, last_ingestion_ts=LONG)
-HOURLY_COUNTS = schema_of(hour_ms=LONG, datatype=STRING, **_COUNTS)
+STATION_COUNTS = change_log(schema_of(station_id=STRING, **_COUNTS, last_ingestion_ts=LONG))
+HOURLY_COUNTS = change_log(schema_of(hour_ms=LONG, datatype=STRING, **_COUNTS))
 
 
 def count_by_station(rows: DataFrame, table: Table) -> StreamJob:
@@ -38,7 +39,10 @@ def count_by_hour(rows: DataFrame, table: Table) -> StreamJob:
 
 def _upsert_changes(counts: DataFrame, table: Table, keys: Sequence[str]) -> StreamJob:
     def handle(changed: DataFrame, batch: Batch) -> None:
-        base = table.current()
-        table.replace(upsert_by_key(table.read(base), changed, keys), batch.marks, base)
+        if batch.is_in(table.current()):
+            # Spark commits its state only as the rows are read, so a replayed batch is still run through.
+            changed.write.format("noop").mode("append").save()
+        else:
+            log_changes(table, changed, keys, batch)
 
     return StreamJob.for_each_batch(counts, handle, output_mode="update")

@@ -2,13 +2,16 @@
 
 import datetime
 import json
+from unittest import mock
 
 import pyarrow.parquet as pq
 from pyspark.errors import StreamingQueryException
 
 from gaugelake import schemas
 from gaugelake.functions.times import HOUR_MS
-from gaugelake.streaming import alerts, dedupe, ingest, metrics
+from gaugelake.sources.table import Batch
+from gaugelake.streaming import alerts, dedupe, ingest, journal, metrics
+from gaugelake.streaming.journal import latest
 from gaugelake.streaming.runner import read_landing
 from tests.building import MISSING, arrow_table, frame, page_body, raw_row, record, stopped_at
 from tests.comparing import assert_rows
@@ -71,7 +74,9 @@ def test_records_are_added_to_stored_totals_once(spark, tmp_path, lake):
     with stopped_at(lake.metrics, "commit", raising=StreamingQueryException):
         landing.run()
     landing.deliver(source_row(4, value=None))
+    earlier_files = set(lake.metrics.read().inputFiles())
     landing.deliver(source_row(5, station="B"))
+    assert earlier_files < set(lake.metrics.read().inputFiles())
     landing.replay_last_batch()
     assert_rows(lake.metrics.read(), [("A", 2, 2, 100.0, 7), ("B", 1, 0, 0.0, 7), ("idle", 3, 9, 300.0, 1)])
     assert (lake.raw.read().count(), lake.quarantine.read().count()) == (3, 2)
@@ -91,10 +96,12 @@ def test_station_counts_keep_idle_stations_and_reread_nothing(spark, tmp_path, n
     table = new_table(metrics.STATION_COUNTS)
     landing = Landing(spark, tmp_path, schemas.RAW, lambda rows: metrics.count_by_station(rows, table))
     landing.deliver(raw_row("A", MISSING, 200), raw_row("idle", None, None), raw_row(None))
+    earlier = table.current()
     restarted = landing.deliver(raw_row("A", 1, 100))
+    assert table.read_added(table.current(), earlier.identity).count() == 1
     assert sum(progress.numInputRows for progress in restarted.recentProgress) == 1
     landing.replay_last_batch()
-    assert_rows(table.read(), [("A", 2, 1, 50.0, 200), ("idle", 1, 0, 0.0, None)])
+    assert_rows(latest(table), [("A", 2, 1, 50.0, 200), ("idle", 1, 0, 0.0, None)])
 
 
 def test_late_rows_revise_old_hours(spark, tmp_path, new_table):
@@ -102,21 +109,21 @@ def test_late_rows_revise_old_hours(spark, tmp_path, new_table):
     landing = Landing(spark, tmp_path, schemas.RAW, lambda rows: metrics.count_by_hour(rows, table))
     landing.deliver(raw_row(time=-1), raw_row(time=FAR_FUTURE), raw_row(time=None))
     landing.deliver(raw_row(None, MISSING, time=-HOUR_MS))
-    assert_rows(table.read(), [(-HOUR_MS, "RAIN15", 2, 1, 50.0), (FAR_FUTURE, "RAIN15", 1, 0, 0.0)])
+    assert_rows(latest(table), [(-HOUR_MS, "RAIN15", 2, 1, 50.0), (FAR_FUTURE, "RAIN15", 1, 0, 0.0)])
 
 
 def test_late_good_readings_shorten_and_clear_an_alert(spark, tmp_path, new_table):
     state, down = new_table(alerts.OUTAGE_STATE), new_table(alerts.OUTAGE_ALERTS)
     landing = Landing(spark, tmp_path, schemas.RAW, lambda rows: alerts.watch_outages(rows, state, down))
     landing.deliver(*[raw_row("A", MISSING, time=time) for time in (1, 2, 3, 4, 5, 6, 6)])
-    assert_rows(down.read(), [("A", "RAIN15", None, 1, 6, 6)])
+    assert_rows(latest(down), [("A", "RAIN15", None, 1, 6, 6)])
     landing.deliver(raw_row("A", 0, time=2), raw_row("A", None, time=9))
     landing.replay_last_batch()
-    assert_rows(down.read(), [("A", "RAIN15", 2, 3, 6, 4)])
+    assert_rows(latest(down), [("A", "RAIN15", 2, 3, 6, 4)])
     landing.deliver(raw_row("A", 0, time=3), raw_row("A", MISSING, time=0))
-    assert down.read().isEmpty()
+    assert latest(down).isEmpty()
     landing.deliver(raw_row("A", MISSING, time=7))
-    assert_rows(down.read(), [("A", "RAIN15", 3, 4, 7, 4)])
+    assert_rows(latest(down), [("A", "RAIN15", 3, 4, 7, 4)])
 
 
 def test_a_late_lower_attempt_reopens_a_request(spark, tmp_path, new_table):
@@ -130,9 +137,24 @@ def test_a_late_lower_attempt_reopens_a_request(spark, tmp_path, new_table):
         spark, tmp_path, schemas.FEED_PAGES, lambda calls: alerts.watch_requests(calls, requests, state, complete)
     )
     landing.deliver(call(1, 1, 3, records=1), call(2, 3, 1, records=0), call(9, 1, 1, records=0))
-    assert_rows(complete.read(), [(1, "net", 1, 1, 13)])
+    assert_rows(latest(complete), [(1, "net", 1, 1, 13)])
     landing.deliver(call(1, 1, 1, records=2), call(2, 1, 1, records=2))
     landing.replay_last_batch()
-    assert_rows(complete.read(), [(2, "net", 2, 2, 31)])
+    assert_rows(latest(complete), [(2, "net", 2, 2, 31)])
+    earlier = complete.current()
     landing.deliver(call(1, 3, 2, records=1))
-    assert_rows(complete.read(), [(1, "net", 2, 3, 32), (2, "net", 2, 2, 31)])
+    assert complete.read_added(complete.current(), earlier.identity).count() == 1
+    assert_rows(latest(complete), [(1, "net", 2, 3, 32), (2, "net", 2, 2, 31)])
+
+
+def test_condensing_a_change_log_keeps_its_rows_and_spares_its_large_part(spark, new_table):
+    counts = schemas.schema_of(key=schemas.LONG, amount=schemas.LONG)
+    table = new_table(journal.change_log(counts))
+    journal.log_changes(table, frame(spark, [(key, 0) for key in range(100)], counts), ["key"], Batch("test", 0))
+    (large,) = table.current().paths
+    with mock.patch.object(journal, "BATCHES_BETWEEN_CONDENSING", 3):
+        for number in range(1, 7):
+            changes = frame(spark, [(number % 3, number)], counts).selectExpr("*", "key = 2 AS is_removed")
+            journal.log_changes(table, changes, ["key"], Batch("test", number))
+    assert table.current().paths[0] == large and len(table.current().paths) <= 3
+    assert_rows(latest(table), [(0, 6), (1, 4), *((key, 0) for key in range(3, 100))])
