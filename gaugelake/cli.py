@@ -12,12 +12,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake import queries, schemas
-from gaugelake.functions.times import HOUR_MS, now_ms
+from gaugelake.functions.times import HOUR_MS
 from gaugelake.operators import audits
 from gaugelake.operators.bookmarks import next_stamp
-from gaugelake.plans.end_to_end import run_all
+from gaugelake.operators.records import normalize, normalize_leniently
+from gaugelake.plans import end_to_end, layout, recovery
 from gaugelake.plans.fetch import fetch_requests
-from gaugelake.plans.maintenance import maintain
+from gaugelake.plans.ingest import FeedReport, import_rows
+from gaugelake.plans.maintenance import clean, maintain
+from gaugelake.plans.run_log import logged_stage, run_log
 from gaugelake.plans.station_metrics import StationMetricsJob
 from gaugelake.queries.common import DATASET
 from gaugelake.session import build_session
@@ -51,36 +54,70 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _lake(options: argparse.Namespace) -> Lake:
     names = {name: getattr(options, name) for name in _NAME_SETTINGS}
-    lake = Lake(build_session(), LakeSettings(options.lake, **names))
-    # Every command initializes, so that the catalog follows what it commits.
-    lake.initialize()
-    return lake
+    return Lake(build_session(), LakeSettings(options.lake, **names))
 
 
 def _init(options: argparse.Namespace) -> None:
-    _lake(options)
+    end_to_end.init_stage(_lake(options))
 
 
-def _run(options: argparse.Namespace) -> int:
+def _feed(options: argparse.Namespace) -> tuple[Lake, DataFrame, end_to_end.Fetch]:
+    """The lake, the one request that the options describe, and the function that fetches it."""
     if TOKEN_VARIABLE not in os.environ:
         raise SystemExit(f"Set {TOKEN_VARIABLE} to the feed service's token")
-    lake, run_ms = _lake(options), now_ms()
-    stamp = next_stamp(lake.raw.read(), run_ms).first()[0]
+    lake = _lake(options)
+    stamp = next_stamp(lake.raw.read(), lake.clock()).first()[0]
     asked = (options.feed, options.dataset, options.start, options.end, options.page_limit)
     requests = literal_frame(lake.spark, [(options.resume or stamp, *asked, stamp)], schemas.FEED_REQUESTS)
     transport = HttpTransport(options.url, os.environ[TOKEN_VARIABLE], options.timeout)
     landing, policy = lake.table("feed_pages", schemas.FEED_PAGES), FetchPolicy(options.calls_per_second)
-    report = run_all(lake, requests, lambda wanted: fetch_requests(wanted, transport, landing, policy), run_ms)
-    print(f"Stored {report.ingestion.load.stored} records and rejected {report.ingestion.load.rejected}")
-    if report.ingestion.failed_requests.isEmpty():
-        return 0
-    print(f"The request failed. To fetch only the missing pages, repeat it with --resume {options.resume or stamp}")
-    return 1
+    return lake, requests, lambda wanted: fetch_requests(wanted, transport, landing, policy)
+
+
+def _feed_status(report: FeedReport) -> int:
+    print(f"Stored {report.load.stored} records and rejected {report.load.rejected}")
+    if failed := report.failed_requests.first():
+        print(f"The request failed. To fetch only the missing pages, repeat it with --resume {failed.request_id}")
+    return int(bool(failed))
+
+
+def _ingest(options: argparse.Namespace) -> int:
+    return _feed_status(end_to_end.ingest_stage(*_feed(options)))
+
+
+def _run(options: argparse.Namespace) -> int:
+    return _feed_status(end_to_end.run_all(*_feed(options)).ingestion)
+
+
+def _import(options: argparse.Namespace) -> None:
+    lake = _lake(options)
+    with logged_stage(lake, "import") as entry:
+        rejected = lake.table("rejected_rows", schemas.REJECTED_ROWS)
+        report = import_rows(lake.spark.read.parquet(options.rows), lake.raw, rejected)
+        entry.update(rows_in=report.records, rows_out=report.stored)
+
+
+def _replay(options: argparse.Namespace) -> None:
+    lake, normalizer = _lake(options), normalize_leniently if options.lenient else normalize
+    with logged_stage(lake, "replay") as entry:
+        report = recovery.replay_quarantine(lake.raw, lake.quarantine, normalizer)
+        entry.update(rows_in=report.moved + report.remaining, rows_out=report.moved)
+
+
+def _lay_out(options: argparse.Namespace) -> None:
+    lake = _lake(options)
+    with logged_stage(lake, "layout"):
+        layout.lay_out(lake.raw.read(), lake.raw, layout.BY_MONTH if options.by == "month" else layout.by_station())
 
 
 def _transform(options: argparse.Namespace) -> None:
-    job = StationMetricsJob(_lake(options), now_ms())
-    {"update": job.update, "catch-up": job.catch_up, "repair": job.repair, "rebuild": job.rebuild}[options.mode]()
+    lake = _lake(options)
+    if options.mode == "update":
+        end_to_end.transform_stage(lake)
+        return
+    with logged_stage(lake, options.mode):
+        job = StationMetricsJob(lake, lake.clock())
+        {"catch-up": job.catch_up, "repair": job.repair, "rebuild": job.rebuild}[options.mode]()
 
 
 def _maintain(options: argparse.Namespace) -> int:
@@ -88,18 +125,21 @@ def _maintain(options: argparse.Namespace) -> int:
         orphans.write.parquet(options.orphan_list, mode="append")
 
     lake, dispose = _lake(options), write_list if options.orphan_list else None
-    reports = [
-        maintain(table, now_ms(), int(options.retention_hours * HOUR_MS), order_by=order_by, dispose=dispose)
-        for table, order_by in [
-            (lake.raw, "ingestion_ts"),
-            (lake.quarantine, "ingestion_ts"),
-            (lake.metrics, "station_id"),
-            (lake.bookmarks, "job_name"),
-        ]
-    ]
+    retention_ms = int(options.retention_hours * HOUR_MS)
+    orders = {lake.quarantine: "ingestion_ts", lake.metrics: "station_id", lake.bookmarks: "job_name"}
+    orders[run_log(lake)] = "entry_no"
+    reports = [end_to_end.maintain_stage(lake, retention_ms, dispose)]
+    reports += [maintain(table, retention_ms, order_by=order, dispose=dispose) for table, order in orders.items()]
+    done = {table.folder.path for table in (lake.raw, *orders)}
+    others = [table for table in lake.stored_tables().values() if table.folder.path not in done]
+    reports += [clean(table, retention_ms, dispose) for table in others]
     return int(any(report.failures for report in reports))
 
 
+def _log(options: argparse.Namespace) -> None:
+    run_log(_lake(options)).read().orderBy("entry_no", ascending=False).show(options.last, truncate=80)
+
+
 def _audit(options: argparse.Namespace) -> int:
     lake = _lake(options)
     of_raw = audits.ingestion_audit(lake.raw.read()).first()
@@ -139,16 +179,27 @@ def _parser() -> argparse.ArgumentParser:
 
     command("init", _init, "create the namespace and the tables where absent")
 
-    run = command("run", _run, "initialize, fetch and ingest a date range, update the metrics, maintain")
-    run.add_argument("--url", required=True, help=f"the feed service; its token is read from {TOKEN_VARIABLE}")
-    run.add_argument("--start", required=True, type=datetime.date.fromisoformat, help="the first day, YYYY-MM-DD")
-    run.add_argument("--end", required=True, type=datetime.date.fromisoformat, help="the last day, included")
-    run.add_argument("--dataset", default=DATASET)
-    run.add_argument("--feed", default="default", help="fills {feed} in the URL")
-    run.add_argument("--page-limit", type=int, default=1000)
-    run.add_argument("--timeout", type=float, default=HttpTransport.timeout_s, help="seconds per call")
-    run.add_argument("--calls-per-second", type=float, default=FetchPolicy.calls_per_second)
-    run.add_argument("--resume", type=int, metavar="REQUEST_ID", help="reuse the pages that a failed run landed")
+    ingest = command("ingest", _ingest, "fetch a date range, and append its valid records to the raw table")
+    run = command("run", _run, "initialize, ingest a date range, update the metrics, maintain")
+    for feed in (ingest, run):
+        feed.add_argument("--url", required=True, help=f"the feed service; its token is read from {TOKEN_VARIABLE}")
+        feed.add_argument("--start", required=True, type=datetime.date.fromisoformat, help="the first day, YYYY-MM-DD")
+        feed.add_argument("--end", required=True, type=datetime.date.fromisoformat, help="the last day, included")
+        feed.add_argument("--dataset", default=DATASET)
+        feed.add_argument("--feed", default="default", help="fills {feed} in the URL")
+        feed.add_argument("--page-limit", type=int, default=1000)
+        feed.add_argument("--timeout", type=float, default=HttpTransport.timeout_s, help="seconds per call")
+        feed.add_argument("--calls-per-second", type=float, default=FetchPolicy.calls_per_second)
+        feed.add_argument("--resume", type=int, metavar="REQUEST_ID", help="reuse the pages that a failed run landed")
+
+    imported = command("import", _import, "load rows that were normalized elsewhere, holding them to the strict schema")
+    imported.add_argument("rows", help="a Parquet file or folder with the raw table's columns")
+
+    replay = command("replay", _replay, "judge the quarantined records again, and move those that pass")
+    replay.add_argument("--lenient", action="store_true", help='accept the value "trace" and flags given as an array')
+
+    laid_out = command("layout", _lay_out, "partition the raw table; later jobs keep the layout")
+    laid_out.add_argument("--by", choices=["month", "station"], default="month")
 
     transform = command("transform", _transform, "bring the station metrics up to date")
     transform.add_argument("--mode", choices=["update", "catch-up", "repair", "rebuild"], default="update")
@@ -157,6 +208,9 @@ def _parser() -> argparse.ArgumentParser:
     upkeep.add_argument("--retention-hours", type=float, default=24)
     upkeep.add_argument("--orphan-list", help="a folder for the list of files that can be deleted")
 
+    history = command("log", _log, "show the latest stages with their outcomes, counts and times")
+    history.add_argument("--last", type=int, default=20)
+
     command("audit", _audit, "print the sanity checks; exit with 1 if one finds a fault")
     command("list", _list, "name and describe every query", on_lake=False)
 

@@ -1,60 +1,72 @@
-"""The whole run: initialize the lake, ingest the feed, update the metrics, maintain the raw table."""
+"""The four stages of a run. They share only stored state, so a scheduler can start each by itself.
 
-import logging
-import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+Every stage adds an entry to the lake's run log, and takes its time from the lake's clock.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from gaugelake.operators.retention import RETENTION_MS
 from gaugelake.plans.ingest import FeedReport, ingest_pages
-from gaugelake.plans.maintenance import MaintenanceReport, maintain
-from gaugelake.plans.station_metrics import StationMetricsJob
+from gaugelake.plans.maintenance import Dispose, MaintenanceReport, maintain
+from gaugelake.plans.run_log import logged_stage
+from gaugelake.plans.station_metrics import StationMetricsJob, UpdateReport
 from gaugelake.sources.lake import Lake
 
-log = logging.getLogger(__name__)
+# Returns the log of calls for some requests, from the live service or from landed pages.
+Fetch = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """What each stage did and how long it took."""
+    """What the stages did."""
 
     ingestion: FeedReport
-    metrics_updated: bool
+    update: UpdateReport
     maintenance: MaintenanceReport
-    seconds: dict[str, float]
 
 
 def run_all(
-    lake: Lake,
-    requests: DataFrame,
-    fetch: Callable[[DataFrame], DataFrame],
-    run_ms: int,
-    retention_ms: int = RETENTION_MS,
-    dispose: Callable[[DataFrame], None] | None = None,
+    lake: Lake, requests: DataFrame, fetch: Fetch, retention_ms: int = RETENTION_MS, dispose: Dispose | None = None
 ) -> RunReport:
-    """Run the four stages in order. A failed stage ends the run; failed maintenance is only reported.
-
-    ``fetch`` returns the log of calls for the requests, from the live service or from landed pages.
-    ``dispose`` receives the raw table's orphan files.
-    """
-    seconds = {}
+    """Run the stages in order. A failed stage ends the run; failed steps of maintenance are only reported."""
+    init_stage(lake)
+    ingestion = ingest_stage(lake, requests, fetch)
+    update = transform_stage(lake)
+    return RunReport(ingestion, update, maintain_stage(lake, retention_ms, dispose))
 
-    @contextmanager
-    def stage(name: str) -> Iterator[None]:
-        log.info("Starting to %s", name)
-        started = time.monotonic()
-        yield
-        seconds[name] = time.monotonic() - started
 
-    with stage("initialize"):
+def init_stage(lake: Lake) -> None:
+    """Create the namespace and the tables where absent."""
+    with logged_stage(lake, "init"):
         lake.initialize()
-    with stage("ingest"):
-        ingestion = ingest_pages(requests, fetch(requests), lake.raw, lake.quarantine)
-    with stage("transform"):
-        updated = StationMetricsJob(lake, run_ms).update()
-    with stage("maintain"):
-        maintenance = maintain(lake.raw, run_ms, retention_ms, dispose=dispose)
-    return RunReport(ingestion, updated, maintenance, seconds)
+
+
+def ingest_stage(lake: Lake, requests: DataFrame, fetch: Fetch) -> FeedReport:
+    """Fetch and load the requests. Failed requests and rejected records are counted and don't fail the stage."""
+    with logged_stage(lake, "ingest") as entry:
+        report = ingest_pages(requests, fetch(requests), lake.raw, lake.quarantine)
+        entry.update(rows_in=report.load.records, rows_out=report.load.stored)
+        entry.update(pages_read=report.walk.pages, failed_requests=report.walk.failed)
+    return report
+
+
+def transform_stage(lake: Lake) -> UpdateReport:
+    """Add the new rows to the station metrics."""
+    with logged_stage(lake, "transform") as entry:
+        report = StationMetricsJob(lake, lake.clock()).update()
+        entry.update(rows_in=report.rows, rows_out=report.stations)
+    return report
+
+
+def maintain_stage(lake: Lake, retention_ms: int = RETENTION_MS, dispose: Dispose | None = None) -> MaintenanceReport:
+    """Maintain the raw table, and count its rows before and after."""
+    with logged_stage(lake, "maintain") as entry:
+        entry.update(rows_in=lake.raw.read().count())
+        report = maintain(lake.raw, retention_ms, dispose=dispose)
+        entry.update(rows_out=lake.raw.read().count())
+        if report.failures:
+            entry.update(succeeded=False, error=repr(report.failures))
+    return report

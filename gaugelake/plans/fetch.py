@@ -1,5 +1,7 @@
 """Fetching requests from the feed service in parallel, into a table that logs every call."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -7,71 +9,98 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from gaugelake.functions.numbers import floor_div
 from gaugelake.operators import pages
 from gaugelake.operators.pages import PAGE_KEY
-from gaugelake.operators.relational import join_summary
 from gaugelake.plans.rewrite import swap_rows
 from gaugelake.sources.scratch import ScratchTable
 from gaugelake.sources.service import FetchPolicy, PageReader, Transport
 from gaugelake.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 _REQUEST_COLUMNS = ["request_id", "feed_name", "dataset_id", "start_date", "end_date", "page_limit"]
 
 
+def landed_calls(landing: Table, requests: DataFrame) -> DataFrame:
+    """The landed calls in the range of the requests' ids, which lets the scan skip what earlier runs landed."""
+    first, last = requests.agg(F.min("request_id"), F.max("request_id")).first()
+    return landing.read().where(F.col("request_id").between(first, last))
+
+
 def fetch_requests(
     requests: DataFrame, transport: Transport, landing: Table, policy: FetchPolicy = FetchPolicy()
 ) -> DataFrame:
-    """Fetch the pages that ``landing`` lacks, and return the landed calls of ``requests``.
+    """Fetch the pages that ``landing`` lacks, and return the landed calls.
 
-    First pages come first. Their declared counts then let the other pages of a request be fetched side
-    by side; the task with the last of them reads on to a short page, so a wrong count loses nothing.
+    Pages are fetched in waves, each of which is committed, so a stop loses at most one. The first gives a
+    request one stretch of pages, and each later wave several times as many, to be read side by side. A stretch
+    ends at a short page, so few calls go beyond a request's end, and the count it declares doesn't matter.
     A page that has landed readable is never asked for again, so a second run resumes the first.
     """
     requests = requests.where(F.col("page_limit") >= 1).select(*_REQUEST_COLUMNS)
-    # The range of ids lets the scan skip what earlier runs landed.
-    in_range = F.col("request_id").between(*requests.agg(F.min("request_id"), F.max("request_id")).first())
-
-    def landed() -> DataFrame:
-        return landing.read().where(in_range).join(requests, "request_id", "left_semi")
-
-    first_pages = requests.select("request_id", F.lit(1).cast("long").alias("page_offset"))
-    have_first = pages.call_headers(landed().where(F.col("page_offset") == 1), policy.max_attempts)
-    wanted = first_pages.join(have_first, PAGE_KEY, "left_anti").withColumn("read_on", F.lit(False))
-    _land(wanted, requests, transport, landing, policy)
-    with ScratchTable(pages.first_attempts(pages.call_headers(landed(), policy.max_attempts)), "headers") as headers:
-        _land(_later_pages(requests, headers.rows), requests, transport, landing, policy)
-    return landed()
-
-
-def _later_pages(requests: DataFrame, headers: DataFrame) -> DataFrame:
-    """The pages still to fetch: those planned or called for by a full page, up to any short one."""
-    offset, is_full = F.col("page_offset"), F.col("record_count") >= F.col("page_limit")
-    have = headers.join(requests.select("request_id", "page_limit"), "request_id")
-    called_for = have.where(is_full).select("request_id", (offset + F.col("page_limit")).alias("page_offset"))
-    expected = pages.plan_pages(requests, headers).select(*PAGE_KEY).union(called_for).distinct()
-    ends = (
-        expected.unionByName(have.select(*PAGE_KEY, (~is_full).alias("is_short")), allowMissingColumns=True)
-        .groupBy("request_id")
-        .agg(F.max(offset).alias("last_known"), F.min(F.when(F.col("is_short"), offset)).alias("first_short"))
+    unfinished = ScratchTable(requests.withColumn("asked_through", F.lit(0).cast("long")), "unfinished")
+    headers = ScratchTable(pages.call_headers(landed_calls(landing, requests), policy.max_attempts), "headers")
+    for wave_no, wave_pages in enumerate(policy.wave_sizes(), start=1):
+        with unfinished as earlier, headers as known:
+            going_on = _next_wave(earlier.rows, known.rows, wave_pages)
+            unfinished = ScratchTable(going_on, "unfinished", requests=F.count("*"))
+            if not unfinished.measures["requests"]:
+                unfinished.discard()
+                break
+            landed = _land_wave(unfinished.rows, wave_pages, known.rows, transport, landing, policy)
+            headers = _store_headers(known.rows.join(unfinished.rows, "request_id", "left_semi"), landed)
+        progress = unfinished.measures["requests"], headers.measures["pages"], headers.measures["records"] or 0
+        log.info("Wave %d: %d requests landed %d pages with %d records", wave_no, *progress)
+    return landed_calls(landing, requests)
+
+
+def _next_wave(requests: DataFrame, known: DataFrame, wave_pages: int) -> DataFrame:
+    """The requests that go on. One that still lacks a page it has asked for in this run has failed."""
+    gaps = pages.failed_requests(pages.walk_pages(requests, known))
+    lacking = requests.drop("resume_offset").join(gaps, "request_id")
+    last_offset = F.col("resume_offset") + F.col("page_limit").cast("long") * (wave_pages - 1)
+    return lacking.where("resume_offset > asked_through").withColumn("asked_through", last_offset)
+
+
+def _store_headers(earlier: DataFrame, landed: DataFrame) -> ScratchTable:
+    both = earlier.drop("landed").unionByName(landed.withColumn("landed", F.col("record_count")), True)
+    return ScratchTable(both, "headers", pages=F.count("landed"), records=F.sum("landed"))
+
+
+def _land_wave(
+    requests: DataFrame, wave_pages: int, known: DataFrame, transport: Transport, landing: Table, policy: FetchPolicy
+) -> DataFrame:
+    """Fetch the next pages that aren't ``known``, and return the headers of the readable ones.
+
+    Their calls replace the failed ones of an earlier run.
+    """
+    step, before = F.col("step"), landing.current()
+    wanted = (
+        requests.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(wave_pages - 1).cast("long"))))
+        .withColumn("page_offset", F.col("resume_offset") + step * F.col("page_limit"))
+        .join(known, PAGE_KEY, "left_anti")
     )
-    return (
-        join_summary(expected.join(headers, PAGE_KEY, "left_anti"), ends, "request_id")
-        .where(F.isnull("first_short") | (offset < F.col("first_short")))
-        .select(*PAGE_KEY, (offset == F.col("last_known")).alias("read_on"))
+    calls = (
+        wanted.groupBy(*_REQUEST_COLUMNS, floor_div(step, policy.pages_per_stretch).alias("stretch"))
+        .agg(F.sort_array(F.collect_list("page_offset")).alias("offsets"))
+        .repartition(policy.tasks, "request_id", "stretch")
+        .sortWithinPartitions("request_id", "stretch")
+        .drop("stretch")
+        .mapInArrow(PageReader(transport, policy, to_arrow_schema(landing.schema)), landing.schema)
     )
+    swap_rows(landing, calls, keys=wanted.select(*PAGE_KEY))
+    written = landing.read_added(landing.current(), before.identity)
+    return pages.call_headers(written, policy.max_attempts).join(wanted, PAGE_KEY, "left_semi")
+
 
+def land_from_log(requests: DataFrame, later_calls: DataFrame, landing: Table) -> None:
+    """Land the pages that the walks of ``requests`` still lack from the log of a later fetch.
 
-def _land(wanted: DataFrame, requests: DataFrame, transport: Transport, landing: Table, policy: FetchPolicy) -> None:
-    """Fetch ``wanted`` pages in one commit. Their calls replace the failed ones of an earlier run."""
-    with ScratchTable(wanted, "wanted-pages", pages=F.count("*")) as todo:
-        if not todo.measures["pages"]:
-            return
-        stretch = floor_div(F.col("page_offset") - 1, F.col("page_limit").cast("long") * policy.pages_per_stretch)
-        calls = (
-            todo.rows.join(requests, "request_id")
-            .groupBy(*_REQUEST_COLUMNS, stretch.alias("stretch"))
-            .agg(F.sort_array(F.collect_list("page_offset")).alias("offsets"), F.bool_or("read_on").alias("read_on"))
-            .repartition(policy.tasks, "request_id", "stretch")
-            .sortWithinPartitions("request_id", "stretch")
-            .drop("stretch")
-            .mapInArrow(PageReader(transport, policy, to_arrow_schema(landing.schema)), landing.schema)
-        )
-        swap_rows(landing, calls, keys=todo.rows.select(*PAGE_KEY))
+    A page that has landed readable wins over the later answer, and pages that no walk reaches are left out.
+    """
+    later_calls = pages.with_copy_ids(later_calls)
+    with ScratchTable(pages.call_headers(landed_calls(landing, requests)), "headers") as known:
+        offered = pages.call_headers(later_calls).join(known.rows, PAGE_KEY, "left_anti")
+        steps = pages.walk_pages(requests, offered.unionByName(known.rows, allowMissingColumns=True))
+        taken = steps.where(F.isnotnull("copy_id")).select(*pages.COPY_KEY)
+        with ScratchTable(taken, "taken-pages", pages=F.count("*")) as chosen:
+            answers = pages.chosen_calls(later_calls, chosen.rows, chosen.measures["pages"])
+            swap_rows(landing, answers, keys=chosen.rows.select(*PAGE_KEY), key_count=chosen.measures["pages"])

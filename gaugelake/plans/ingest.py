@@ -4,15 +4,14 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from gaugelake import schemas
 from gaugelake.operators import pages
-from gaugelake.operators.records import RULES, Normalizer, Rules, convert_and_validate, normalize
-from gaugelake.session import session_settings
-from gaugelake.sources.table import Batch, Table
+from gaugelake.operators.records import RULES, Normalizer, Rules, convert_and_validate, normalize, validate_rows
+from gaugelake.sources.files import Folder
+from gaugelake.sources.table import Batch, Layout, Table
 
 log = logging.getLogger(__name__)
 
@@ -44,10 +43,15 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class FeedReport:
-    """What a feed run loaded, and the requests that failed, each with the offset at which to resume it."""
+    """What a feed run loaded, and the walk through the pages of its requests."""
 
     load: LoadReport
-    failed_requests: DataFrame
+    walk: pages.Walk
+
+    @property
+    def failed_requests(self) -> DataFrame:
+        """The requests that failed, each with the offset at which to resume it."""
+        return pages.failed_requests(self.walk.steps)
 
 
 def store_records(
@@ -62,10 +66,11 @@ def store_records(
     if batch and batch.is_in(base):
         return LoadReport()
     folder = raw.new_folder()
-    stored, rejected = _write_apart(validated, raw, quarantine, folder.path)
+    stored, rejected = _write_apart(validated, raw, quarantine, folder.path, base.layout)
     if rejected:
-        reader = raw.spark.read.schema(schemas.schema_of(rejection=quarantine.schema))
-        quarantine.append(reader.parquet(f"{folder.path}/is_valid=false").select("rejection.*"), batch)
+        packed = raw.read_paths(base.layout.leaves(Folder(raw.spark, f"{folder.path}/is_valid=false")))
+        quarantine.append(packed.select(F.inline(F.array(F.from_json("source_record", quarantine.schema)))), batch)
+        folder.discard_partition("is_valid", "false")
     log.info("Of %d records, %d are valid and %d were rejected", stored + rejected, stored, rejected)
     if rejected and fail_fast:
         folder.discard()
@@ -73,28 +78,31 @@ def store_records(
     if not stored:
         folder.discard()
         return LoadReport(0, rejected)
-    valid_path = f"{folder.path}/is_valid=true"
-    raw.commit(base, "append", [*base.paths, valid_path], batch.marks if batch else None)
-    return LoadReport(stored, rejected, (valid_path,))
+    paths = base.layout.leaves(Folder(raw.spark, f"{folder.path}/is_valid=true"))
+    raw.commit(base, "append", base.paths + paths, batch.marks if batch else None)
+    return LoadReport(stored, rejected, tuple(paths))
 
 
-def _write_apart(validated: DataFrame, raw: Table, quarantine: Table, path: str) -> tuple[int, int]:
-    """Write valid and rejected records to two subfolders in one pass, without a cache, sort or shuffle.
+def _write_apart(validated: DataFrame, raw: Table, quarantine: Table, path: str, layout: Layout) -> tuple[int, int]:
+    """Write valid and rejected records to two subfolders in one pass, without a cache.
 
-    Only the valid subfolder joins the raw table. Maintenance later finds the other among the orphans.
+    Both have the raw table's columns. A rejected record travels as JSON in ``source_record``.
     """
+    is_valid, known = F.col("is_valid"), set(validated.columns)
+    rejection = F.to_json(F.struct(*(name for name in quarantine.schema.names if name in known)))
+    packed = validated.withColumn("source_record", F.when(is_valid, F.col("source_record")).otherwise(rejection))
+    rows = packed.select(*(F.col(column.name).cast(column.dataType) for column in raw.schema), is_valid)
+    measures = F.count_if(is_valid).alias("valid"), F.count_if(~is_valid).alias("rejected")
+    counts = layout.write(rows, path, measures, split_by=["is_valid"])
+    return counts["valid"], counts["rejected"]
 
-    def declared(column: StructField) -> Column:
-        value = F.col(column.name) if column.name in validated.columns else F.lit(None)
-        return value.cast(column.dataType).alias(column.name)
 
-    is_valid, counts = F.col("is_valid"), Observation()
-    rejection = F.when(~is_valid, F.struct(*map(declared, quarantine.schema))).alias("rejection")
-    rows = validated.select(*(F.col(column.name).cast(column.dataType) for column in raw.schema), rejection, is_valid)
-    counted = rows.observe(counts, F.count_if(is_valid).alias("valid"), F.count_if(~is_valid).alias("rejected"))
-    with session_settings(validated.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
-        counted.write.partitionBy("is_valid").parquet(path)
-    return counts.get["valid"], counts.get["rejected"]
+def import_rows(rows: DataFrame, raw: Table, quarantine: Table) -> LoadReport:
+    """Load rows that were normalized elsewhere. ``quarantine`` has the schema ``schemas.REJECTED_ROWS``.
+
+    An input with a field that the raw table lacks raises ``ValueError``, and none of its rows is stored.
+    """
+    return store_records(validate_rows(rows), raw, quarantine)
 
 
 def ingest_pages(
@@ -106,18 +114,17 @@ def ingest_pages(
     rules: Rules = RULES,
     max_attempts: int = pages.MAX_ATTEMPTS,
     fail_fast: bool = False,
+    batch: Batch | None = None,
 ) -> FeedReport:
     """Load the records of every request whose pages are all in ``calls``, stamped with its ``run_ts``.
 
     A request with an unreadable page adds nothing and is reported. Loading a request again appends its
     records again; ``corrections.append_unseen`` is the load that doesn't.
     """
-    walk = pages.walk_requests(requests, calls, max_attempts)
-    records = pages.fetched_records(calls, walk).select(
-        *pages.PAGE_KEY, "record_no", "payload", F.col("run_ts").alias("ingestion_ts")
-    )
-    load = store_records(convert_and_validate(records, normalizer, rules), raw, quarantine, fail_fast=fail_fast)
-    return FeedReport(load, pages.failed_requests(walk))
+    fetched, walk = pages.fetched_records(requests, calls, max_attempts)
+    records = fetched.select(*pages.PAGE_KEY, "record_no", "payload", F.col("run_ts").alias("ingestion_ts"))
+    validated = convert_and_validate(records, normalizer, rules)
+    return FeedReport(store_records(validated, raw, quarantine, batch, fail_fast), walk)
 
 
 def ingest_loads(

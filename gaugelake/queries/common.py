@@ -1,4 +1,4 @@
-"""Defaults and inputs that the queries share."""
+"""Defaults and inputs that the queries share. A query that parses JSON prepares the session it is given."""
 
 import datetime
 import logging
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugelake.operators.pages import CALL_KEY
+from gaugelake.session import prepare
 from gaugelake.sources.lake import Lake, LakeSettings
 from gaugelake.sources.parquet import read_table, spread, table_path
 from gaugelake.sources.scratch import scratch_folder
@@ -33,12 +34,12 @@ def stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source records that wait to be loaded."""
-    return spread(read_table(spark, data_dir, "source_records"), "record_id")
+    return spread(read_table(prepare(spark), data_dir, "source_records"), "record_id")
 
 
-def feed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of calls to the feed service."""
-    return spread(read_table(spark, data_dir, "feed_pages"), *CALL_KEY)
+def feed_calls(spark: SparkSession, data_dir: str, table: str = "feed_pages") -> DataFrame:
+    """A log of calls to the feed service."""
+    return spread(read_table(prepare(spark), data_dir, table), *CALL_KEY)
 
 
 def scratch_table(spark: SparkSession, label: str, schema: StructType) -> Table:
@@ -48,19 +49,25 @@ def scratch_table(spark: SparkSession, label: str, schema: StructType) -> Table:
     return Table(spark, location, schema)
 
 
-def empty_lake(spark: SparkSession) -> Lake:
-    """A new lake in the shared scratch folder, with a namespace of its own."""
-    location = scratch_folder(spark, "lake").path
-    log.info("Writing to %s", location)
-    return Lake(spark, LakeSettings(location, namespace=location.rpartition("/")[2].replace("-", "_")))
+class ScratchLake(Lake):
+    """A new lake in the shared scratch folder, with a namespace of its own and a clock that stands at ``now_ms``.
+
+    This run made its ``home`` folder, which can therefore dispose of orphan files.
+    """
+
+    def __init__(self, spark: SparkSession, now_ms: int = AS_OF_MS):
+        self.home, self.now_ms = scratch_folder(spark, "lake"), now_ms
+        log.info("Writing to %s", self.home.path)
+        namespace = self.home.path.rpartition("/")[2].replace("-", "_")
+        super().__init__(spark, LakeSettings(self.home.path, namespace), clock=lambda: self.now_ms)
 
 
-def lake_copy(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
+def lake_copy(spark: SparkSession, data_dir: str, *tables: str, now_ms: int = AS_OF_MS) -> ScratchLake:
     """A new lake whose ``raw``, ``metrics`` or ``bookmarks`` start as the folder's tables.
 
     The copies share the folder's files until a job changes them, so making one moves no data.
     """
-    lake = empty_lake(spark)
+    lake = ScratchLake(spark)
     sources = {"raw": "precipitation_raw", "metrics": "station_missing_metrics", "bookmarks": "job_watermarks"}
     for table in tables:
         getattr(lake, table).adopt(table_path(data_dir, sources[table]))

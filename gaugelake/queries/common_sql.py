@@ -6,8 +6,11 @@ def bookmark_sql(job_name: str = "station_missing_metrics") -> str:
     return f"(SELECT coalesce(max(last_processed_ingestion_ts), 0) FROM job_watermarks WHERE job_name = '{job_name}')"
 
 
-def validated_sql(source: str) -> str:
-    """``validated``: the rows of ``source`` with their ``payload`` converted and checked; ``valid``: the good ones."""
+def validated_sql(source: str, lenient: bool = False) -> str:
+    """``validated``: the rows of ``source`` with their ``payload`` converted and checked; ``valid``: the good ones.
+
+    DuckDB reads a number with a fraction or exponent as a double, so this holds for up to 15 digits of those.
+    """
     return rf"""
     objects AS (
         SELECT DISTINCT payload FROM {source} WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END
@@ -28,7 +31,11 @@ def validated_sql(source: str) -> str:
             '^(\d{{4}}-\d\d-\d\d)(?:[T ]([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.(\d+))?)?'
                 || '(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?)?$',
             ['day', 'h', 'm', 's', 'fraction', 'sign', 'zone_h', 'zone_m']
-        ) AS t
+        ) AS t,
+        CASE WHEN json_type(flags) = 'VARCHAR' THEN flags ->> '$'
+            WHEN {lenient} AND json_type(flags) = 'ARRAY' AND list_distinct(json_type(flags, '$[*]')) = ['VARCHAR']
+                THEN array_to_string(flags ->> '$[*]', ',')
+        END AS flag_text
         FROM members
     ),
     converted AS (
@@ -37,6 +44,7 @@ def validated_sql(source: str) -> str:
             CASE WHEN json_type(kind) = 'VARCHAR' THEN kind ->> '$' END AS datatype,
             CASE
                 WHEN json_type(amount) = 'BOOLEAN' THEN (amount_text = 'true')::BIGINT
+                WHEN {lenient} AND amount_text = 'trace' THEN 0
                 WHEN regexp_full_match(amount_text, '[+-]?[0-9]+') THEN try_cast(amount_text AS BIGINT)
                 WHEN json_type(amount) = 'DOUBLE' AND try_cast(amount_text AS DOUBLE) % 1 = 0
                     THEN try_cast(try_cast(amount_text AS DOUBLE) AS BIGINT)
@@ -47,9 +55,9 @@ def validated_sql(source: str) -> str:
                 - 60000 * (t.sign || '1')::BIGINT * (60 * ('0' || t.zone_h)::BIGINT + ('0' || t.zone_m)::BIGINT)
             END AS event_time_ms,
             CASE
-                WHEN json_type(flags) = 'VARCHAR' THEN list_filter(
+                WHEN flag_text IS NOT NULL THEN list_filter(
                     [regexp_replace(flag, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')
-                        FOR flag IN string_split(flags ->> '$', ',')],
+                        FOR flag IN string_split(flag_text, ',')],
                     lambda flag: flag <> '')
                 WHEN flags IS NULL OR flags::VARCHAR IN ('null', 'false', '0', '0.0', '[]', '{{}}') THEN []
             END AS attributes
@@ -112,22 +120,23 @@ CURRENT_READINGS = f"""
     )
 """
 
-READABLE_CALLS = """
+
+def readable_calls_sql(calls: str) -> str:
+    """``readable``: the rows of the relation ``calls`` that hold a page, each once."""
+    return f"""
     readable AS (
         SELECT DISTINCT *, coalesce(json_array_length(body, '$.results'), 0)::BIGINT AS records,
             CASE WHEN json_type(body, '$.metadata.resultset.count') IN ('BIGINT', 'UBIGINT')
                 THEN try_cast(body ->> '$.metadata.resultset.count' AS BIGINT) END AS declared
-        FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM feed_pages WHERE status = 200)
+        FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM {calls} WHERE status = 200)
         WHERE json_type(body) = 'OBJECT'
     )
-"""
-# Needs WITH RECURSIVE. "walked" holds the readable pages of each walk, "outcomes" one row per request.
-WALKED_PAGES = f"""
-    {READABLE_CALLS},
-    chosen AS (
-        SELECT * FROM readable WHERE attempt BETWEEN 1 AND 5
-        QUALIFY row_number() OVER (PARTITION BY request_id, page_offset ORDER BY attempt) = 1
-    ),
+    """
+
+
+READABLE_CALLS = readable_calls_sql("feed_pages")
+# Needs WITH RECURSIVE and one "chosen" call per page. "walked" holds each walk's pages, "outcomes" one row per request.
+WALK_STEPS = """
     steps AS (
         SELECT request_id, page_limit, page_offset, records
         FROM feed_requests JOIN chosen USING (request_id) WHERE page_offset = 1 AND page_limit >= 1
@@ -148,6 +157,14 @@ WALKED_PAGES = f"""
         GROUP BY ALL
     )
 """
+WALKED_PAGES = f"""
+    {READABLE_CALLS},
+    chosen AS (
+        SELECT * FROM readable WHERE attempt BETWEEN 1 AND 5
+        QUALIFY row_number() OVER (PARTITION BY request_id, page_offset ORDER BY attempt) = 1
+    ),
+    {WALK_STEPS}
+"""
 
 
 def elements_sql(pages: str) -> str:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from gaugelake import schemas
 from gaugelake.operators.bookmarks import METRICS_JOB, current_bookmarks, pending_work
 from gaugelake.operators.metrics import history_by_load
+from gaugelake.plans import end_to_end
 from gaugelake.plans.bookmarks import Bookmark, newest_stamp
-from gaugelake.plans.end_to_end import run_all
+from gaugelake.plans.run_log import run_log
 from gaugelake.plans.station_metrics import StationMetricsJob
-from gaugelake.queries.common import AS_OF_MS, empty_lake, feed_calls, lake_copy, raw_rows
+from gaugelake.queries.common import AS_OF_MS, ScratchLake, feed_calls, lake_copy, raw_rows
 from gaugelake.queries.common_sql import COUNTS, LOADED_FEED, MISSING, added_metrics_sql, bookmark_sql
+from gaugelake.sources.lake import Lake
 from gaugelake.sources.parquet import read_table
 
 _BOOKMARK = bookmark_sql()
@@ -22,7 +24,7 @@ _LAKE_TABLES = ("precipitation_raw", "station_missing_metrics", "job_watermarks"
 
 def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a lake, load its three tables, initialize it again, and describe each column as the catalog has it."""
-    lake = empty_lake(spark)
+    lake = ScratchLake(spark)
     lake.initialize()
     for name, table in zip(_LAKE_TABLES, (lake.raw, lake.metrics, lake.bookmarks)):
         table.append(read_table(spark, data_dir, name))
@@ -59,8 +61,9 @@ INIT_TABLES_SQL = " UNION ALL ".join(
 
 def run_end_to_end(spark: SparkSession, data_dir: str, run_ms: int = AS_OF_MS) -> DataFrame:
     """Initialize, ingest the feed, update the metrics and maintain the raw table; return the metrics."""
-    lake = lake_copy(spark, data_dir, "raw", "metrics", "bookmarks")
-    run_all(lake, read_table(spark, data_dir, "feed_requests"), lambda _: feed_calls(spark, data_dir), run_ms)
+    lake = lake_copy(spark, data_dir, "raw", "metrics", "bookmarks", now_ms=run_ms)
+    requests = read_table(spark, data_dir, "feed_requests")
+    end_to_end.run_all(lake, requests, lambda _: feed_calls(spark, data_dir), dispose=lake.home.discard_files)
     return lake.metrics.read()
 
 
@@ -74,6 +77,35 @@ RUN_END_TO_END_SQL = f"""
 """
 
 
+def job_run_log(spark: SparkSession, data_dir: str, run_ms: int = AS_OF_MS) -> DataFrame:
+    """Start the stages of a run one by one, as a scheduler would, and return the log that they leave."""
+    lake = lake_copy(spark, data_dir, "raw", "metrics", "bookmarks", now_ms=run_ms)
+    requests = read_table(spark, data_dir, "feed_requests")
+
+    def afresh() -> Lake:
+        return Lake(spark, lake.settings, lake.clock)
+
+    end_to_end.init_stage(afresh())
+    end_to_end.ingest_stage(afresh(), requests, lambda _: feed_calls(spark, data_dir))
+    end_to_end.transform_stage(afresh())
+    end_to_end.maintain_stage(afresh(), dispose=lake.home.discard_files)
+    entries = run_log(lake).read().withColumn("entry_no", F.col("entry_no").cast("int"))
+    return entries.withColumnRenamed("entry_no", "stage_no").drop("started_ts", "error")
+
+
+# The counts of the stages "ingest", "transform" and "maintain"; their durations cannot be stated.
+STAGE_COUNTS_SQL = f"""
+    WITH RECURSIVE {LOADED_FEED},
+    all_rows AS (SELECT station_id, ingestion_ts FROM (FROM precipitation_raw UNION ALL BY NAME FROM valid))
+    SELECT 'ingest', (SELECT count(*) FROM fetched), (SELECT count(*) FROM valid),
+        coalesce(sum(pages_read), 0), count(*) FILTER (NOT completed)
+    FROM outcomes
+    UNION ALL SELECT 'transform', count(station_id), count(DISTINCT station_id), NULL, NULL
+    FROM all_rows WHERE ingestion_ts > {_BOOKMARK}
+    UNION ALL SELECT 'maintain', count(*), count(*), NULL, NULL FROM all_rows
+"""
+
+
 def incremental_station_metrics(spark: SparkSession, data_dir: str, run_ms: int = AS_OF_MS) -> DataFrame:
     """Add the rows ingested since the bookmark to the stored metrics, and return those."""
     lake = lake_copy(spark, data_dir, "raw", "metrics", "bookmarks")

@@ -10,7 +10,7 @@ from gaugelake.operators import records
 from gaugelake.operators.audits import worst_stations
 from gaugelake.operators.metrics import observation_counts
 from gaugelake.plans.ingest import store_records
-from gaugelake.queries.common import DATASET, FIRST_DAY, LAST_DAY, empty_lake, landed_records
+from gaugelake.queries.common import DATASET, FIRST_DAY, LAST_DAY, ScratchLake, landed_records
 from gaugelake.queries.common_sql import COUNTS, VALIDATED_RECORDS, RAW_COLUMNS
 
 
@@ -24,7 +24,7 @@ NORMALIZE_RECORDS_SQL = f"WITH {VALIDATED_RECORDS} SELECT record_id, {RAW_COLUMN
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write valid and rejected records to separate tables, and return each record's outcome from them."""
-    lake = empty_lake(spark)
+    lake = ScratchLake(spark)
     valid = lake.table("valid_records", schemas.TRACED_RAW)
     store_records(records.convert_and_validate(landed_records(spark, data_dir)), valid, lake.quarantine)
     passed = valid.read().select("record_id", F.array().cast(schemas.STRINGS).alias("errors"))

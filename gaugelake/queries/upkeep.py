@@ -9,9 +9,10 @@ from gaugelake.operators import retention
 from gaugelake.operators.ancestry import trace_ancestors
 from gaugelake.operators.retention import RETENTION_MS, TARGET_FILE_BYTES
 from gaugelake.plans import layout
-from gaugelake.plans.maintenance import file_statistics
-from gaugelake.queries.common import AS_OF_MS, raw_rows, scratch_table
-from gaugelake.queries.common_sql import EVENT_DAY, MISSING
+from gaugelake.plans.compaction import compact, file_statistics, partition_files
+from gaugelake.plans.ingest import LOAD_LEDGER, ingest_loads
+from gaugelake.queries.common import AS_OF_MS, ScratchLake, lake_copy, landed_records, raw_rows, scratch_table
+from gaugelake.queries.common_sql import EVENT_DAY, MISSING, VALIDATED_RECORDS
 from gaugelake.sources.parquet import read_table
 
 _VERSIONS = """
@@ -81,7 +82,7 @@ COMPACTION_PLAN_SQL = """
 
 def inspect_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table's physical files, with size, row count and range of stamps."""
-    return file_statistics(raw_rows(spark, data_dir))
+    return file_statistics(lake_copy(spark, data_dir, "raw").raw)
 
 
 def table_health_report(
@@ -168,10 +169,10 @@ def _partition_figures(*between: Column) -> list[Column]:
 
 def layout_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the raw table out by year and month of the event, and describe each partition."""
-    table = scratch_table(spark, "by-month", layout.BY_MONTH)
-    layout.write_by_month(raw_rows(spark, data_dir), table)
+    table = scratch_table(spark, "by-month", schemas.RAW)
+    layout.lay_out(raw_rows(spark, data_dir), table, layout.BY_MONTH)
     stations = F.count_distinct("station_id").alias("stations")
-    return table.read().groupBy("event_year", "event_month").agg(*_partition_figures(stations))
+    return layout.with_partitions(table).groupBy("event_year", "event_month").agg(*_partition_figures(stations))
 
 
 LAYOUT_BY_MONTH_SQL = f"""
@@ -182,10 +183,45 @@ LAYOUT_BY_MONTH_SQL = f"""
 """
 
 
+def operate_partitioned_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed records into a raw table in the month layout, compact it, and describe each month."""
+    lake, month = ScratchLake(spark), list(layout.BY_MONTH.partitions)
+    layout.lay_out(raw_rows(spark, data_dir), lake.raw, layout.BY_MONTH)
+    load = ingest_loads(landed_records(spark, data_dir), lake.raw, lake.quarantine, lake.table("loads", LOAD_LEDGER))
+    before = partition_files(lake.raw).withColumnRenamed("files", "files_before")
+    compact(lake.raw)
+    after = partition_files(lake.raw).select(*month, F.col("files").alias("files_after"))
+
+    added = lake.raw.read_paths(load.stored_paths).withColumns(layout.BY_MONTH.columns).groupBy(*month)
+    stored = layout.with_partitions(lake.raw).groupBy(*month)
+    contents = stored.agg(
+        F.count("*").alias("row_count"),
+        count_missing().alias("missing_count"),
+        F.count_distinct("station_id").alias("stations"),
+        F.max("ingestion_ts").alias("max_ingestion_ts"),
+    )
+    # The months of rows without a time are null, so the figures are brought together by grouping, not by joins.
+    figures = added.agg(F.count("*").alias("rows_added"))
+    for more in (contents, before, after):
+        figures = figures.unionByName(more, allowMissingColumns=True)
+    by_month = figures.groupBy(*month).agg(*(F.max(name).alias(name) for name in figures.columns[len(month) :]))
+    return by_month.fillna(0, ["rows_added"])
+
+
+# What the months hold; the numbers of their files cannot be stated.
+MONTH_CONTENTS_SQL = f"""
+    WITH {VALIDATED_RECORDS}
+    SELECT year({EVENT_DAY})::INTEGER AS event_year, month({EVENT_DAY})::INTEGER AS event_month,
+        count(record_id) AS rows_added, count(*) AS row_count, {MISSING} AS missing_count,
+        count(DISTINCT station_id) AS stations, max(ingestion_ts) AS max_ingestion_ts
+    FROM (FROM precipitation_raw UNION ALL BY NAME FROM valid) GROUP BY 1, 2
+"""
+
+
 def layout_by_station(spark: SparkSession, data_dir: str, buckets: int = 32) -> DataFrame:
     """Lay the raw table out by station, and tell where each station's rows went."""
-    table = scratch_table(spark, "by-station", layout.BY_STATION)
-    layout.write_by_station(raw_rows(spark, data_dir), table, buckets)
-    stations = table.read().groupBy("station_id", "station_bucket").agg(*_partition_figures())
+    table = scratch_table(spark, "by-station", schemas.RAW)
+    layout.lay_out(raw_rows(spark, data_dir), table, layout.by_station(buckets))
+    stations = layout.with_partitions(table).groupBy("station_id", "station_bucket").agg(*_partition_figures())
     named = stations.withColumn("station_bucket", F.format_string("station_bucket=%d", "station_bucket"))
     return named.withColumnRenamed("station_bucket", "partition_name")

@@ -69,6 +69,7 @@ QUARANTINE = schema_of(
     payload=STRING,
     errors=STRINGS,
 )
+REJECTED_ROWS = schema_of(*RAW, errors=STRINGS)
 
 TABLE_VERSIONS = schema_of(
     snapshot_id=LONG,
@@ -98,6 +99,7 @@ BY_TABLE_NAME = {
     "source_records": SOURCE_RECORDS,
     "feed_requests": FEED_REQUESTS,
     "feed_pages": FEED_PAGES,
+    "feed_refetch": FEED_PAGES,
     "table_versions": TABLE_VERSIONS,
     "data_files": DATA_FILES,
     "storage_listing": STORAGE_LISTING,

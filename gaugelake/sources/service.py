@@ -73,10 +73,18 @@ class FetchPolicy:
     calls_per_second: float = 5
     tasks: int = 4
     pages_per_stretch: int = 20
+    most_stretches_per_wave: int = 64
     max_attempts: int = MAX_ATTEMPTS
     first_wait_s: float = 1
     longest_wait_s: float = 10
 
+    def wave_sizes(self) -> Iterator[int]:
+        """The pages that a request may ask for in each wave: one stretch, then four times as many as before."""
+        stretches = 1
+        while True:
+            yield stretches * self.pages_per_stretch
+            stretches = min(4 * stretches, self.most_stretches_per_wave)
+
     def wait_before(self, attempt: int) -> float:
         """The backoff ahead of an attempt: none for the first, then doubling up to the longest wait."""
         return min(self.first_wait_s * 2 ** (attempt - 2), self.longest_wait_s) if attempt > 1 else 0
@@ -92,14 +100,12 @@ class PageReader:
     _next_call_at: float = 0
 
     def __call__(self, stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For ``mapInArrow``. A stretch is a request's columns, its ``offsets`` and whether to ``read_on``."""
+        """For ``mapInArrow``. A stretch is a request's columns and its ``offsets``; a short or failed page ends it."""
         for request in itertools.chain.from_iterable(batch.to_pylist() for batch in stretches):
-            offsets, limit = request.pop("offsets"), request["page_limit"]
-            beyond = itertools.count(offsets[-1] + limit, limit) if request.pop("read_on") else ()
-            for offset in itertools.chain(offsets, beyond):
+            for offset in request.pop("offsets"):
                 calls, record_count = self._read_page(request, offset)
                 yield pa.RecordBatch.from_pylist(calls, self.log_schema)
-                if record_count is None or record_count < limit:
+                if record_count is None or record_count < request["page_limit"]:
                     break
 
     def _read_page(self, request: dict, offset: int) -> tuple[list[dict], int | None]:

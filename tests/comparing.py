@@ -2,10 +2,14 @@
 
 import json
 import math
-from collections.abc import Iterable
+import threading
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from gaugelake import schemas
 
@@ -43,6 +47,26 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def written_plans() -> Iterator[dict[int, list[str]]]:
+    """Record the physical plan of everything that is written as Parquet, by the thread that writes it."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans[threading.get_ident()].append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
+def shuffled_so_far(spark: SparkSession) -> int:
+    """The bytes that all tasks of the session have written to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def _sort_key(row: tuple) -> str:
     return repr([f"{value + 0.0:.6g}" if isinstance(value, float) else value for value in row])
 

@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Shuffle totals are then current as soon as a job ends.
+        "spark.ui.liveUpdate.period": "0",
     }
     # A task may fail once, as it would when its executor is lost.
     session = build_session("local[*, 2]", settings)
@@ -32,14 +34,26 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """The sample tables with more nulls and repeats, or the plain ones where there are none such."""
+    return sample_folder("odd" if os.path.isdir(sample_folder("odd")) else "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -54,6 +54,7 @@ def awkward_tables(seed=7):
         ],
         **_feed(dice),
         **_storage(dice),
+        "feed_refetch": _feed(dice)["feed_pages"],
     }
 
 

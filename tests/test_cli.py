@@ -4,7 +4,7 @@ import pytest
 
 from gaugelake import cli, schemas
 from gaugelake.sources.lake import Lake, LakeSettings
-from tests.building import MISSING, frame, page_body, record
+from tests.building import MISSING, frame, page_body, raw_frame, record
 from tests.comparing import assert_rows
 
 
@@ -14,11 +14,11 @@ def shared_session(spark):
         yield
 
 
-def run_against(answer, location, *more):
+def run_against(answer, location, *more, command="run"):
     # The address is made up for the test; the transport that would open it is replaced.
     arguments = ["--url", "https://feed.invalid", "--start", "2010-01-01", "--end", "2010-01-31", *more]
     with mock.patch.object(cli, "HttpTransport", return_value=lambda call: answer):
-        return cli.main(["run", "--lake", location, *arguments])
+        return cli.main([command, "--lake", location, *arguments])
 
 
 def test_runs_add_up_and_pass_the_audit_until_a_fault_appears(spark, tmp_path, monkeypatch, capsys):
@@ -38,6 +38,19 @@ def test_runs_add_up_and_pass_the_audit_until_a_fault_appears(spark, tmp_path, m
     assert cli.main(["audit", "--lake", location]) == 0
 
 
+def test_each_stage_is_a_command_that_leaves_an_entry_in_the_log(spark, tmp_path, monkeypatch, capsys):
+    # The token is made up for the test.
+    monkeypatch.setenv(cli.TOKEN_VARIABLE, "not-a-real-token")
+    location, rows = str(tmp_path / "lake"), str(tmp_path / "rows")
+    raw_frame(spark, ("A", MISSING), ("A", 1, None)).write.parquet(rows)
+    assert run_against((200, page_body([record(), record(value="trace")])), location, command="ingest") == 0
+    for command, *more in [("layout",), ("import", rows), ("replay", "--lenient"), ("transform",), ("log",)]:
+        assert cli.main([command, "--lake", location, *more]) == 0
+    assert_rows(Lake(spark, LakeSettings(location)).metrics.read().drop("last_updated_ts"), [("A", 3, 1, 100 / 3)])
+    shown = capsys.readouterr().out
+    assert all(f"{stage}|" in shown for stage in ("ingest", "layout", "import", "replay", "transform"))
+
+
 def test_a_run_needs_a_token(tmp_path, monkeypatch):
     monkeypatch.delenv(cli.TOKEN_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=cli.TOKEN_VARIABLE):

@@ -2,9 +2,11 @@
 
 import datetime
 import io
+import json
 import math
 import urllib.error
 from dataclasses import dataclass, field
+from decimal import Decimal
 from unittest import mock
 
 import pyarrow as pa
@@ -17,7 +19,7 @@ from gaugelake.operators import pages
 from gaugelake.plans.fetch import fetch_requests
 from gaugelake.session import ship_to_executors
 from gaugelake.sources.service import FetchPolicy, HttpTransport, PageCall, PageReader
-from tests.building import frame, page_body
+from tests.building import frame, page_body, stopped_at
 from tests.comparing import assert_rows
 
 ship_to_executors(__name__)
@@ -37,7 +39,7 @@ def calls_of(spark, *calls):
 
 
 def fetched(requests, calls):
-    records = pages.fetched_records(calls, pages.walk_requests(requests, calls))
+    records, _ = pages.fetched_records(requests, calls)
     return records.select("request_id", F.col("payload").cast("int"))
 
 
@@ -53,7 +55,7 @@ def test_a_walk_ends_at_the_first_short_or_unreadable_page(spark):
     )
     requests = requests_of(spark, 1, 2, 3, 4, 5)
     assert_rows(
-        pages.request_outcomes(pages.walk_requests(requests, calls)),
+        pages.request_outcomes(pages.walk_requests(requests, calls).steps),
         [
             (1, True, 2, 3, None, 9, 6),
             (2, False, 1, 2, 3, 9, 7),
@@ -69,7 +71,20 @@ def test_unpacked_records_keep_their_json_types(spark):
     elements = ["null", "17", '"17"', '"{\\"a\\":1}"', "[1]", '{"a":{"b":null},"station":5}']
     elements += ['{"date":1,"value":9007199254740993.5}', '{"date":null,"value":12.0}']
     calls = calls_of(spark, (1, 1, 1, '{"results": [' + ",\n".join(elements) + "]}"))
-    assert_rows(pages.unpack_pages(calls).select("record_no", "payload"), enumerate(elements, start=1))
+    assert_rows(pages.unpack_pages(calls)[0].select("record_no", "payload"), enumerate(elements, start=1))
+
+
+def test_no_number_is_rounded_and_no_string_passes_for_other_json(spark):
+    strings = ["", "true", "truth", "null", "-1", "[", "[1,", 'a,"1', "\\", "]x[", "1e5, 2.00000000000000001", "é\n"]
+    elements = [*map(json.dumps, strings), '"\\u007b}"', '"t\\u0072ue"', json.dumps({"1": strings, ",": ","}), "false"]
+    numbers = ["1e-400", '{"value":9007199254740993e0,"s":"x,1e5"}', "[99999.0000000000001,-2E+3]", "0.1"]
+    bodies = [elements, elements + numbers, *([element] for element in elements + numbers)]
+    calls = [(n, 1, 1, '{"metadata": 3, "results": [ ' + " , ".join(body) + "]}") for n, body in enumerate(bodies)]
+    records, unreadable = pages.unpack_pages(calls_of(spark, *calls, *calls, *[(-1, 1, 1, "{}x")] * 2))
+    found = {(row.request_id, row.record_no): json.loads(row.payload, parse_float=Decimal) for row in records.collect()}
+    given = {(n, place): text for n, body in enumerate(bodies) for place, text in enumerate(body, start=1)}
+    assert found == {key: json.loads(text, parse_float=Decimal) for key, text in given.items()}
+    assert (records.count(), unreadable.count()) == (len(given), 1)
 
 
 def test_planned_pages_add_up_to_the_declared_count(spark):
@@ -101,20 +116,38 @@ def test_every_record_is_fetched_once_whatever_count_is_declared(spark, new_tabl
     assert calls.count() == calls.select(*pages.PAGE_KEY).distinct().count()
 
 
-def test_a_second_fetch_asks_only_for_the_page_that_failed_five_times(spark, new_table):
-    requests, landing = requests_of(spark, 9), new_table(schemas.FEED_PAGES)
-    calls = fetch_requests(requests, CountingService(failures={1: 4, 3: 5}), landing, NO_WAITS)
-    assert_rows(calls.groupBy("page_offset").count(), [(1, 5), (3, 5), (5, 1), (7, 1), (9, 1)])
+def calls_per_page(calls):
+    return calls.where("page_offset <= 11").groupBy("page_offset").count()
+
+
+def test_a_second_fetch_asks_only_for_the_pages_that_are_still_lacking(spark, new_table):
+    requests, landing = requests_of(spark, 11), new_table(schemas.FEED_PAGES)
+    calls = fetch_requests(requests, CountingService(failures={1: 4, 7: 5}), landing, NO_WAITS)
+    assert_rows(calls_per_page(calls), [(1, 5), (3, 1), (5, 1), (7, 5), (9, 1), (11, 1)])
     assert fetched(requests, calls).isEmpty()
 
-    calls = fetch_requests(requests, CountingService(failures={1: 5, 5: 5, 7: 5, 9: 5}), landing, NO_WAITS)
-    assert_rows(calls.groupBy("page_offset").count(), [(1, 5), (3, 1), (5, 1), (7, 1), (9, 1)])
-    assert fetched(requests, calls).count() == 9
+    calls = fetch_requests(requests, CountingService(failures={1: 5, 3: 5, 5: 5, 9: 5, 11: 5}), landing, NO_WAITS)
+    assert_rows(calls_per_page(calls), [(1, 5), (3, 1), (5, 1), (7, 1), (9, 1), (11, 1)])
+    assert fetched(requests, calls).count() == 11
+
+
+def test_a_count_of_a_million_costs_no_extra_call(spark, new_table):
+    calls = fetch_requests(requests_of(spark, 3), CountingService(1e6 / 3), new_table(schemas.FEED_PAGES), NO_WAITS)
+    assert calls.count() == 2
+
+
+def test_landed_waves_are_logged_and_survive_a_stop(spark, new_table, caplog):
+    requests, landing = requests_of(spark, 11), new_table(schemas.FEED_PAGES)
+    with caplog.at_level("INFO", "gaugelake"), stopped_at(landing, "commit", after_calls=1):
+        fetch_requests(requests, CountingService(), landing, NO_WAITS)
+    assert "Wave 1: 1 requests landed 2 pages with 4 records" in caplog.text
+    calls = fetch_requests(requests, CountingService(failures={1: 5, 3: 5}), landing, NO_WAITS)
+    assert fetched(requests, calls).count() == 11
 
 
 def waits_of(policy, service, offsets):
     request = dict(zip(PageCall._fields, (9, "net", "PRECIP_15", DAY, DAY, 2)))
-    stretch = pa.RecordBatch.from_pylist([{**request, "offsets": offsets, "read_on": False}])
+    stretch = pa.RecordBatch.from_pylist([{**request, "offsets": offsets}])
     with mock.patch("time.sleep") as sleep, mock.patch("time.monotonic", return_value=50.0):
         list(PageReader(service, policy, to_arrow_schema(schemas.FEED_PAGES))(iter([stretch])))
     return [call.args[0] for call in sleep.call_args_list]

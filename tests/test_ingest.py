@@ -1,15 +1,21 @@
 import datetime
 import json
+import os
+from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from gaugelake import schemas
-from gaugelake.operators.records import convert_and_validate
+from gaugelake.functions.times import DAY_MS
+from gaugelake.operators.records import convert_and_validate, normalize
 from gaugelake.plans.end_to_end import run_all
 from gaugelake.plans.ingest import LOAD_LEDGER, RejectedRecordsError, ingest_loads, ingest_pages, store_records
-from tests.building import MISSING, frame, landed, page_body, record, stopped_at
+from gaugelake.plans.run_log import run_log
+from gaugelake.queries.common import ScratchLake
+from tests.building import MISSING, frame, landed, page_body, raw_frame, record, stopped_at
 from tests.comparing import assert_rows
 
 GOOD, BAD = record(value=MISSING), record(value="trace")
@@ -33,6 +39,24 @@ def test_a_feed_run_stores_quarantines_and_reports(lake, feed):
     (rejected,) = lake.quarantine.read().collect()
     assert (rejected.request_id, rejected.page_offset, rejected.record_no, rejected.errors) == (1, 1, 2, ["value"])
     assert json.loads(rejected.payload) == BAD
+    in_storage = lake.spark.read.parquet(f"{lake.raw.folder.path}/data", recursiveFileLookup=True)
+    assert (in_storage.columns, in_storage.count()) == (schemas.RAW.names, 2)
+
+
+def test_a_callers_conversion_is_held_to_the_strict_schema(lake, feed):
+    def with_column(name, value):
+        return lambda records: normalize(records).withColumn(name, F.lit(value))
+
+    with pytest.raises(ValueError, match="no field elevation"):
+        ingest_pages(*feed, lake.raw, lake.quarantine, with_column("elevation", 1))
+    with pytest.raises(ValueError, match="another type.*value"):
+        ingest_pages(*feed, lake.raw, lake.quarantine, with_column("value", 1.5))
+    assert ingest_pages(*feed, lake.raw, lake.quarantine, with_column("ingestion_ts", None)).load.stored == 0
+    assert_rows(lake.quarantine.read().select("errors"), [(["ingestion_ts"],), (["ingestion_ts"],), (["value"],)])
+
+
+def test_an_unstamped_record_is_rejected(spark):
+    assert convert_and_validate(landed(spark, (None, GOOD))).first().errors == ["ingestion_ts"]
 
 
 def test_nothing_is_appended_when_no_record_is_valid(spark, lake):
@@ -76,24 +100,50 @@ def test_a_stopped_load_resumes_although_another_has_landed(spark, lake, table,
     assert [each.current() for each in tables.values()] == versions
 
 
-def test_the_whole_run_fills_an_empty_lake(spark, lake, feed):
-    requests, calls = feed
-    report = run_all(lake, requests, lambda _: calls, run_ms=500)
-    assert report.metrics_updated and not report.maintenance.failures
-    assert list(report.seconds) == ["initialize", "ingest", "transform", "maintain"]
+def test_the_whole_run_fills_an_empty_lake(spark, feed):
+    (requests, calls), lake = feed, ScratchLake(spark, now_ms=500)
+    report = run_all(lake, requests, lambda _: calls)
+    assert report.update and not report.maintenance.failures
+    entries = [(1, "init", None, None), (2, "ingest", 3, 2), (3, "transform", 2, 1), (4, "maintain", 2, 2)]
+    assert_rows(run_log(lake).read().where("succeeded").select("entry_no", "stage", "rows_in", "rows_out"), entries)
     assert_rows(spark.table(lake.catalog_name("station_missing_metrics")), [("A", 2, 2, 100.0, 500)])
     assert_rows(spark.table(lake.catalog_name("job_watermarks")), [("station_missing_metrics", 100, 500)])
 
 
+def test_the_whole_run_expires_cleans_and_compacts(spark, feed, tmp_path):
+    (requests, calls), lake = feed, ScratchLake(spark, now_ms=DAY_MS)
+    raw_frame(spark, *[(f"given {n}", n) for n in range(5000)]).coalesce(1).write.parquet(str(tmp_path / "given"))
+    given = set(tmp_path.rglob("*"))
+    lake.raw.replace(raw_frame(spark, ("replaced",)))
+    root = Path(lake.raw.folder.path.removeprefix("file:"))
+    replaced = list(root.rglob("part-*"))
+    lake.raw.replace(raw_frame(spark))
+    lake.raw.adopt(str(tmp_path / "given"))
+    strays = {"plain": ("x", 1), "empty": ("", 1), "_hidden": ("x", 1), "fresh": ("x", 5)}
+    for name, (content, day) in strays.items():
+        (root / "data" / name).write_text(content)
+        os.utime(root / "data" / name, (day * DAY_MS / 1000,) * 2)
+
+    lake.now_ms = 5 * DAY_MS
+    report = run_all(lake, requests, lambda _: calls, dispose=lake.home.discard_files).maintenance
+    assert report.expired_versions == 3 and not any(path.exists() for path in replaced)
+    assert [name for name in strays if (root / "data" / name).exists()] == ["fresh"]
+    assert len(lake.raw.read().inputFiles()) == 1 and lake.raw.read().count() == 5002
+    assert set(tmp_path.rglob("*")) == given
+
+
 def test_a_failed_stage_ends_the_run(lake, feed):
     requests, calls = feed
     with stopped_at(lake.raw, "commit"):
-        run_all(lake, requests, lambda _: calls, run_ms=500)
+        run_all(lake, requests, lambda _: calls)
     assert lake.metrics.current().version_no == lake.bookmarks.current().version_no == 0
+    run_all(lake, requests, lambda _: calls)
+    assert_rows(run_log(lake).read().where("NOT succeeded").select("stage", "error"), [("ingest", "Stopped: ")])
+    assert run_log(lake).read().count() == 6
 
 
 def test_failed_maintenance_is_only_reported(lake, feed):
     requests, calls = feed
     with mock.patch("gaugelake.plans.maintenance.compact", side_effect=OSError):
-        report = run_all(lake, requests, lambda _: calls, run_ms=500)
-    assert report.metrics_updated and list(report.maintenance.failures) == ["compact"]
+        report = run_all(lake, requests, lambda _: calls)
+    assert report.update and list(report.maintenance.failures) == ["compact"]

@@ -1,13 +1,14 @@
 """Every query gives the columns, types and rows of the SQL that stands beside it."""
 
 import sys
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from gaugelake.cli import named_queries
-from gaugelake.queries import steps
-from tests.comparing import assert_matches_sql, final_plan
+from gaugelake.queries import metrics, steps, upkeep
+from tests.comparing import assert_matches_sql, assert_rows, final_plan, sql_rows, written_plans
 
 
 def sql_of(query):
@@ -17,8 +18,9 @@ def sql_of(query):
 ALL = list(named_queries().values())
 WITH_SQL = [query for query in ALL if sql_of(query)]
 JOBS_AND_REPORTS = [query for query in WITH_SQL if query.__module__ != steps.__name__]
+NEVER_EMPTY = [metrics.job_run_log, upkeep.inspect_table_files]
 CASES = [(query, "awkward_dir") for query in WITH_SQL]
-CASES += [(query, folder) for folder in ("small_dir", "empty_dir") for query in JOBS_AND_REPORTS]
+CASES += [(query, folder) for folder in ("small_dir", "odd_dir", "empty_dir") for query in JOBS_AND_REPORTS]
 
 
 @pytest.fixture(scope="module")
@@ -27,10 +29,11 @@ def comparisons(request, spark):
 
     def compare(query, data_dir):
         result = query(spark, data_dir)
-        return assert_matches_sql(result, sql_of(query), data_dir), final_plan(result)
+        plans = [*written.pop(threading.get_ident(), []), final_plan(result)]
+        return assert_matches_sql(result, sql_of(query), data_dir), "".join(plans)
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+    with written_plans() as written, ThreadPoolExecutor(4) as pool:
         cases = [(case["query"], case["folder"]) for case in selected]
         yield {(query, folder): pool.submit(compare, query, request.getfixturevalue(folder)) for query, folder in cases}
         pool.shutdown(cancel_futures=True)
@@ -43,6 +46,28 @@ def test_a_query_matches_its_sql(comparisons, query, folder):
     assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"))
 
 
-@pytest.mark.parametrize("query", [query for query in ALL if not sql_of(query)])
+@pytest.mark.parametrize("query", [query for query in ALL if not sql_of(query) and query not in NEVER_EMPTY])
 def test_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
+def test_the_run_log_has_the_counts_of_each_stage(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    entries = sorted(metrics.job_run_log(spark, data_dir).collect())
+    assert [entry[:2] for entry in entries] == list(enumerate(["init", "ingest", "transform", "maintain"], start=1))
+    assert all(entry.succeeded and entry.elapsed_ms >= 0 for entry in entries)
+    expected = [("init", None, None, None, None), *sql_rows(metrics.STAGE_COUNTS_SQL, data_dir)]
+    assert_rows([(entry.stage, *entry[3:7]) for entry in entries], expected)
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "awkward_dir"])
+def test_the_month_layout_holds_all_rows_in_one_file_per_month(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    months = upkeep.operate_partitioned_raw(spark, data_dir)
+    assert_matches_sql(months.select(months.columns[:7]), upkeep.MONTH_CONTENTS_SQL, data_dir)
+    assert all(month.files_after == 1 <= month.small_files == month.files_before for month in months.collect())
+
+
+def test_the_file_of_an_empty_table_is_listed(spark, empty_dir):
+    assert_rows(upkeep.inspect_table_files(spark, empty_dir).select("record_count"), [(0,)])

@@ -1,23 +1,40 @@
 """The plans have the shapes that large tables need."""
 
 import re
+import threading
+from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from gaugelake.functions.times import DAY_MS
+from gaugelake.operators import pages, relational
 from gaugelake.operators.metrics import missing_counts, stamped
-from gaugelake.operators.readings import daily_totals
+from gaugelake.operators.quality import coverage
+from gaugelake.operators.readings import current_readings, daily_totals
 from gaugelake.operators.relational import join_summary
-from gaugelake.queries import audits, records, series
-from gaugelake.queries.common import raw_rows
+from gaugelake.operators.series import interpolate_missing, outages, storms
+from gaugelake.operators.spikes import clip_spikes
+from gaugelake.plans.corrections import merge_records
+from gaugelake.plans.daily_totals import DAILY_TOTALS, update_daily_totals
+from gaugelake.queries import audits, feed, records, series
+from gaugelake.queries.common import feed_calls, raw_rows
 from gaugelake.session import session_settings
-from gaugelake.sources.parquet import spread
+from gaugelake.sources.parquet import read_table, spread
 from gaugelake.sources.scratch import materialize
-from tests.comparing import final_plan
+from tests.building import landed, raw_frame, record
+from tests.comparing import assert_rows, final_plan, shuffled_so_far, written_plans
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def plans_written_by(job):
+    with written_plans() as plans:
+        job()
+    return plans[threading.get_ident()]
+
+
 def test_an_increment_reads_three_columns_within_pushed_bounds(spark, small_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(missing_counts(raw_rows(spark, small_dir).where(stamped(5, 2 * 10**12))))
@@ -37,7 +54,53 @@ def test_a_scan_with_splits_enough_is_not_shuffled(spark):
 
 def test_a_top_list_and_a_sample_are_cut_before_the_shuffle(spark, small_dir):
     assert "TakeOrderedAndProject" in final_plan(audits.top_missing_stations(spark, small_dir))
-    assert re.search("WindowGroupLimit.*Partial", final_plan(audits.station_audit_sample(spark, small_dir)))
+    (draw,) = plans_written_by(lambda: audits.station_audit_sample(spark, small_dir))
+    assert re.search("WindowGroupLimit.*Partial", draw) and not re.search("(Exchange|Aggregate).*source_record", draw)
+
+
+@pytest.mark.parametrize("most_keys", [relational.MAX_BROADCAST_KEYS, 0])
+def test_ingestion_parses_a_body_twice_and_never_sorts_it(spark, small_dir, most_keys):
+    with session_settings(spark, NO_BROADCAST), mock.patch.object(relational, "MAX_BROADCAST_KEYS", most_keys):
+        _, unpacking, _ = plans_written_by(lambda: feed.ingest_feed(spark, small_dir))
+        requests, calls = read_table(spark, small_dir, "feed_requests"), feed_calls(spark, small_dir)
+        headers = final_plan(pages.walk_pages(requests, pages.call_headers(pages.with_copy_ids(calls))))
+    on_bodies = [line for line in (headers + unpacking).splitlines() if "body#" in line]
+    assert sum(line.count("parseJson") + line.count("from_json") for line in on_bodies) == 2
+    assert "Sort" not in unpacking and not any("Aggregate" in line for line in on_bodies)
+
+
+def test_untouched_days_reach_no_shuffle_even_beside_an_outlier(spark, lake):
+    old_rows = spark.range(200_000).selectExpr(
+        "string(id % 10) AS station_id",
+        "'RAIN15' AS datatype",
+        "xxhash64(id) AS value",
+        f"id * {DAY_MS // 2000} AS event_time_ms",
+        "array() AS attributes",
+        "'{}' AS source_record",
+        "1 AS ingestion_ts",
+    )
+    lake.raw.append(old_rows)
+    daily = lake.table("daily", DAILY_TOTALS)
+    with session_settings(spark, NO_BROADCAST), mock.patch.object(relational, "MAX_BROADCAST_KEYS", 1):
+        start = shuffled_so_far(spark)
+        update_daily_totals(lake, daily, run_ms=1)
+        whole = shuffled_so_far(spark) - start
+        lake.raw.append(raw_frame(spark, ("0", 5, 2, -200 * DAY_MS), ("0", 5, 2, 99 * DAY_MS)))
+        update_daily_totals(lake, daily, run_ms=2)
+        resent = [(3, record(station="0", date=day)) for day in ("1969-01-01", "1970-04-09")]
+        merge_records(landed(spark, *resent), lake.raw)
+        assert shuffled_so_far(spark) - start - whole < whole / 20
+
+
+def test_ordinary_values_are_trimmed_without_python(spark):
+    raw = raw_frame(spark, *[("A", value) for value in [*range(1, 100), 99_998]])
+    assert not any("Python" in plan for plan in plans_written_by(lambda: clip_spikes(raw)))
+
+
+@pytest.mark.parametrize("operator", [outages, interpolate_missing, storms, partial(coverage, silent_before_ms=0)])
+def test_finer_slices_change_no_result(spark, awkward_dir, operator):
+    readings = current_readings(raw_rows(spark, awkward_dir))
+    assert_rows(operator(readings, slice_ms=DAY_MS // 17), operator(readings))
 
 
 @pytest.mark.parametrize(
