@@ -42,7 +42,7 @@ SHARD_BYTES = 3 << 20
 # Anchors beyond the most frequent million each hold under a millionth of the text.
 MAX_HOT_ANCHORS = 1_000_000
 
-_CUT_BYTES = 4 << 20
+_CUT_BYTES = 2 << 20
 _HASH_BYTES = 1 << 17
 _MAX_WINDOWS = 255
 
@@ -113,9 +113,10 @@ def _spans_by_document(docs: DataFrame, min_length: int, shard_bytes: int) -> Da
     router = _Router(min_length, max(task_count(spark), -(-total_bytes // shard_bytes)))
     router = replace(router, hot=_hot_anchors(docs, router, shard_bytes))
 
-    blocks = map_batches(docs, router.blocks, "shard long, places binary, content binary")
+    blocks = map_batches(docs, router.blocks, "shard int, places binary, content binary")
     search = partial(_search_shard, min_length=min_length, max_bytes=8 * shard_bytes)
-    found = map_groups(blocks, ["shard"], search, "doc_id long, start long, end long")
+    one_per_task = blocks.repartitionById(router.shards, "shard")
+    found = map_groups(one_per_task, ["shard"], search, "doc_id long, start long, end long")
     # The segments outweigh the corpus, so their shuffle files go as soon as the spans are stored.
     with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         spans = materialize(found, "repeated-spans")
