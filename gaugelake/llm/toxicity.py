@@ -42,7 +42,7 @@ class Training:
     sample_bytes: int = 24 << 20
     common_features: int = 64
     telling_features: int = 8_000
-    min_g: float = 18.0
+    min_g: float = 13.0
     embedding_size: int = 4
     hidden_size: int = 8
     steps: int = 250
