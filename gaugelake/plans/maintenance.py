@@ -113,8 +113,9 @@ def find_orphans(table: Table, cutoff_ms: int, listing: DataFrame | None = None)
         .groupBy("named")
         .agg(F.max("version_no").alias("last_version"), F.min("committed_ms").alias("first_ms"))
     )
-    # A version names a file either by itself or through the folder that holds it.
-    by_name = own.withColumn("named", F.explode(F.array(path, F.regexp_replace(path, "/[^/]*$", ""))))
+    # A version names a file either by itself or through one of the folders above it.
+    prefixes = F.expr("transform(sequence(1, size(split(path, '/'))), depth -> substring_index(path, '/', depth))")
+    by_name = own.withColumn("named", F.explode(prefixes))
     is_needed = F.coalesce(F.max("last_version") >= oldest, F.lit(False))
     is_old = (F.col("modified_at") < epoch_ms_to_utc(F.lit(cutoff_ms))) | (F.min("first_ms") < cutoff_ms)
     judged = by_name.join(named, "named", "left").groupBy(*own.columns).agg((is_old & ~is_needed).alias("is_orphan"))

@@ -4,12 +4,12 @@ import json
 import math
 import threading
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from gaugelake import schemas
 
@@ -47,24 +47,37 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def first_plan(rows: DataFrame) -> str:
+    """The physical plan before anything has run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows computing ``rows`` writes to shuffles."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.longMetric("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
-def written_plans() -> Iterator[dict[int, list[str]]]:
-    """Record the physical plan of everything that is written as Parquet, by the thread that writes it."""
-    plans, write = defaultdict(list), DataFrameWriter.parquet
+def watched_writes(describe: Callable[[DataFrame], object] = first_plan) -> Iterator[dict[int, list]]:
+    """Describe every DataFrame that is written as Parquet, listed by the thread that writes it."""
+    found, write = defaultdict(list), DataFrameWriter.parquet
 
     def recording(writer: DataFrameWriter, *arguments, **options) -> None:
-        plans[threading.get_ident()].append(writer._df._jdf.queryExecution().executedPlan().toString())
+        found[threading.get_ident()].append(describe(writer._df))
         write(writer, *arguments, **options)
 
     with mock.patch.object(DataFrameWriter, "parquet", recording):
-        yield plans
-
-
-def shuffled_so_far(spark: SparkSession) -> int:
-    """The bytes that all tasks of the session have written to shuffles."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+        yield found
 
 
 def _sort_key(row: tuple) -> str:

@@ -24,8 +24,6 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        # Shuffle totals are then current as soon as a job ends.
-        "spark.ui.liveUpdate.period": "0",
     }
     # A task may fail once, as it would when its executor is lost.
     session = build_session("local[*, 2]", settings)

@@ -8,7 +8,7 @@ import pytest
 
 from gaugelake.cli import named_queries
 from gaugelake.queries import metrics, steps, upkeep
-from tests.comparing import assert_matches_sql, assert_rows, final_plan, sql_rows, written_plans
+from tests.comparing import assert_matches_sql, assert_rows, final_plan, sql_rows, watched_writes
 
 
 def sql_of(query):
@@ -33,7 +33,7 @@ def comparisons(request, spark):
         return assert_matches_sql(result, sql_of(query), data_dir), "".join(plans)
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    with written_plans() as written, ThreadPoolExecutor(4) as pool:
+    with watched_writes() as written, ThreadPoolExecutor(4) as pool:
         cases = [(case["query"], case["folder"]) for case in selected]
         yield {(query, folder): pool.submit(compare, query, request.getfixturevalue(folder)) for query, folder in cases}
         pool.shutdown(cancel_futures=True)

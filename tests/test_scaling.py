@@ -24,15 +24,15 @@ from gaugelake.session import session_settings
 from gaugelake.sources.parquet import read_table, spread
 from gaugelake.sources.scratch import materialize
 from tests.building import landed, raw_frame, record
-from tests.comparing import assert_rows, final_plan, shuffled_so_far, written_plans
+from tests.comparing import assert_rows, final_plan, first_plan, shuffled_rows, watched_writes
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plans_written_by(job):
-    with written_plans() as plans:
+def writes_of(job, describe=first_plan):
+    with watched_writes(describe) as found:
         job()
-    return plans[threading.get_ident()]
+    return found[threading.get_ident()]
 
 
 def test_an_increment_reads_three_columns_within_pushed_bounds(spark, small_dir):
@@ -54,14 +54,14 @@ def test_a_scan_with_splits_enough_is_not_shuffled(spark):
 
 def test_a_top_list_and_a_sample_are_cut_before_the_shuffle(spark, small_dir):
     assert "TakeOrderedAndProject" in final_plan(audits.top_missing_stations(spark, small_dir))
-    (draw,) = plans_written_by(lambda: audits.station_audit_sample(spark, small_dir))
+    (draw,) = writes_of(lambda: audits.station_audit_sample(spark, small_dir))
     assert re.search("WindowGroupLimit.*Partial", draw) and not re.search("(Exchange|Aggregate).*source_record", draw)
 
 
 @pytest.mark.parametrize("most_keys", [relational.MAX_BROADCAST_KEYS, 0])
 def test_ingestion_parses_a_body_twice_and_never_sorts_it(spark, small_dir, most_keys):
     with session_settings(spark, NO_BROADCAST), mock.patch.object(relational, "MAX_BROADCAST_KEYS", most_keys):
-        _, unpacking, _ = plans_written_by(lambda: feed.ingest_feed(spark, small_dir))
+        _, unpacking, _ = writes_of(lambda: feed.ingest_feed(spark, small_dir))
         requests, calls = read_table(spark, small_dir, "feed_requests"), feed_calls(spark, small_dir)
         headers = final_plan(pages.walk_pages(requests, pages.call_headers(pages.with_copy_ids(calls))))
     on_bodies = [line for line in (headers + unpacking).splitlines() if "body#" in line]
@@ -82,19 +82,17 @@ def test_untouched_days_reach_no_shuffle_even_beside_an_outlier(spark, lake):
     lake.raw.append(old_rows)
     daily = lake.table("daily", DAILY_TOTALS)
     with session_settings(spark, NO_BROADCAST), mock.patch.object(relational, "MAX_BROADCAST_KEYS", 1):
-        start = shuffled_so_far(spark)
-        update_daily_totals(lake, daily, run_ms=1)
-        whole = shuffled_so_far(spark) - start
+        update = partial(update_daily_totals, lake, daily, run_ms=1)
+        assert sum(writes_of(update, shuffled_rows)) > 200_000
         lake.raw.append(raw_frame(spark, ("0", 5, 2, -200 * DAY_MS), ("0", 5, 2, 99 * DAY_MS)))
-        update_daily_totals(lake, daily, run_ms=2)
-        resent = [(3, record(station="0", date=day)) for day in ("1969-01-01", "1970-04-09")]
-        merge_records(landed(spark, *resent), lake.raw)
-        assert shuffled_so_far(spark) - start - whole < whole / 20
+        assert sum(writes_of(update, shuffled_rows)) < 200_000 / 20
+        resent = landed(spark, *[(3, record(station="0", date=day)) for day in ("1969-01-01", "1970-04-09")])
+        assert sum(writes_of(partial(merge_records, resent, lake.raw), shuffled_rows)) < 200_000 / 20
 
 
 def test_ordinary_values_are_trimmed_without_python(spark):
     raw = raw_frame(spark, *[("A", value) for value in [*range(1, 100), 99_998]])
-    assert not any("Python" in plan for plan in plans_written_by(lambda: clip_spikes(raw)))
+    assert not any("Python" in plan for plan in writes_of(lambda: clip_spikes(raw)))
 
 
 @pytest.mark.parametrize("operator", [outages, interpolate_missing, storms, partial(coverage, silent_before_ms=0)])
