@@ -75,8 +75,10 @@ def list_lengths(lists: pa.ListArray) -> np.ndarray:
 
 def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The raw bytes of each sequence of a flat array."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+    if values.nbytes >= 1 << 31:
+        raise OverflowError("A batch of binary values must stay below 2 GB")
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,8 @@ from gaugelake.sources.scratch import ScratchTable
 # Working arrays take some fifty times the size of their text, so this bounds a worker's memory.
 BATCH_BYTES = 1 << 20
 MAX_BROADCAST_BYTES = 32 << 20
+# Beyond this, a task takes several groups, one after the other.
+MAX_TASKS = 100_000
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 Transform = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.llm import arrays
-from gaugelake.llm.corpus import Columns, bounded, id_and_text, map_batches, map_groups, one_row_per_id
+from gaugelake.llm.corpus import MAX_TASKS, Columns, bounded, id_and_text, map_batches, map_groups, one_row_per_id
 from gaugelake.llm.grouping_ga import Island
 from gaugelake.llm.tokenizing import ENCODE_BYTES, library_encoder
 from gaugelake.sources.scratch import ScratchTable
@@ -79,7 +79,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, search: Search = Se
     messages = members.select("shard", island, F.col("members.length").alias("lengths"), *no_packings)
     for epoch in range(search.epochs):
         # An island is little data but much work, so its tasks are not left to be merged by size.
-        spread = messages.repartition(shards * search.islands, "shard", "island")
+        spread = messages.repartition(min(shards * search.islands, MAX_TASKS), "shard", "island")
         evolve = partial(_run_epoch, capacity=capacity, search=search, epoch=epoch)
         messages = map_groups(spread, ["shard", "island"], evolve, _MESSAGES)
     best = messages.groupBy("shard").agg(F.min_by("packings", F.struct("bins", "evenness", "origin")).alias("packing"))

@@ -1,50 +1,39 @@
 """Removing passages that an earlier document holds too, found with sharded suffix arrays.
 
-A *window* is the ``min_length`` bytes at one position. Its *anchor* is the least hash of the short strings
-inside it, so equal windows have equal anchors, and a shard chosen by the anchor sees every copy.
-Neighbouring windows mostly share their anchor and travel together as one *segment*. That shuffles about
-3.5 bytes per byte of text before compression, where sending every window would take ``min_length``.
-
-Three things keep a shard bounded whatever the corpus repeats. Copies of a segment are settled before the
-shuffle, and again while a shard is read. A frequent anchor gives way to a longer one. If that is frequent
-too, the window's own hash decides, which only equal windows share.
+Segments of the texts are dealt to shards so that equal strings always meet; see ``suffix_routing``. Each shard
+sorts its suffixes, and every suffix that ties with one of a smaller document marks a span to remove.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.llm import arrays
 from gaugelake.llm.corpus import (
+    MAX_TASKS,
     Columns,
+    Transform,
     bounded,
     id_and_text,
     map_batches,
     map_groups,
     one_row_per_id,
-    task_count,
     unwrapped,
     wrapped,
 )
+from gaugelake.llm.suffix_routing import BLOCKS, Router, Segments
 from gaugelake.llm.suffix_sort import sort_suffixes
 from gaugelake.session import session_settings
 from gaugelake.sources.scratch import materialize
 
 MIN_LENGTH = 50
-SHARD_BYTES = 3 << 20
-# Anchors beyond the most frequent million each hold under a millionth of the text.
-MAX_HOT_ANCHORS = 1_000_000
+SHARD_BYTES = 5 << 20
 
-_CUT_BYTES = 2 << 20
 _HASH_BYTES = 1 << 17
-_MAX_WINDOWS = 255
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -108,183 +97,32 @@ def _spans_by_document(docs: DataFrame, min_length: int, shard_bytes: int) -> Da
     """The repeated ``spans`` of each document that has any. They may overlap."""
     if min_length < 1:
         raise ValueError("min_length must be positive")
-    spark = docs.sparkSession
-    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    router = _Router(min_length, max(task_count(spark), -(-total_bytes // shard_bytes)))
-    router = replace(router, hot=_hot_anchors(docs, router, shard_bytes))
-
-    blocks = map_batches(docs, router.blocks, "shard int, places binary, content binary")
-    search = partial(_search_shard, min_length=min_length, max_bytes=8 * shard_bytes)
-    one_per_task = blocks.repartitionById(router.shards, "shard")
-    found = map_groups(one_per_task, ["shard"], search, "doc_id long, start long, end long")
-    # The segments outweigh the corpus, so their shuffle files go as soon as the spans are stored.
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        spans = materialize(found, "repeated-spans")
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    router = Router.plan(docs, min_length, shard_bytes)
 
+    def at_each_node(blocks: DataFrame, transform: Transform, columns: str) -> DataFrame:
+        return map_groups(blocks.repartitionById(min(router.shards, MAX_TASKS), "node"), ["node"], transform, columns)
 
-class _Segments(NamedTuple):
-    """Stretches of documents: a row of ``places`` begins with the id, start and end, and ``content`` has the bytes."""
-
-    places: np.ndarray
-    content: pa.Array
-
-    def take(self, rows: np.ndarray) -> "_Segments":
-        return _Segments(self.places[rows], self.content.take(rows))
-
-    def settle_copies(self) -> tuple["_Segments", np.ndarray]:
-        """The segments that no smaller document among these has too, and the places of the others."""
-        codes, distinct = arrays.factorize(self.content)
-        earliest = np.full(len(distinct), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, codes, self.places[:, 0])
-        is_copy = self.places[:, 0] > earliest[codes]
-        return self.take(np.flatnonzero(~is_copy)), self.places[is_copy]
-
-    @staticmethod
-    def concat(parts: list["_Segments"]) -> "_Segments":
-        places, contents = zip(*parts)
-        return _Segments(np.concatenate(places), pa.concat_arrays(contents))
-
-
-@dataclass(frozen=True)
-class _Router:
-    """Cuts texts into segments and deals them to shards. ``hot`` holds the frequent anchors of each width."""
-
-    min_length: int
-    shards: int
-    hot: dict[int, np.ndarray] = field(default_factory=dict)
-
-    @property
-    def anchor_widths(self) -> list[int]:
-        return sorted({max(self.min_length // 4, 1), max(2 * self.min_length // 3, 1), self.min_length})
-
-    def anchors(self, data: np.ndarray, width: int) -> np.ndarray:
-        """For each window, the least hash of ``width`` bytes within it."""
-        least, covered = arrays.hash_grams(data, width), width
-        while covered < self.min_length:
-            step = min(covered - width + 1, self.min_length - covered)
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        return least
-
-    def stretches(self, anchors: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first window and the number of windows of each run that has one anchor and lies in one text."""
-        is_first = arrays.changes(anchors)
-        borders = np.concatenate((offsets, offsets - self.min_length + 1))
-        is_first[borders[(borders >= 0) & (borders < len(anchors))]] = True
-        starts, counts = arrays.runs(is_first)
-        inside = starts + self.min_length <= offsets[np.searchsorted(offsets, starts, "right")]
-        starts, counts = starts[inside], counts[inside]
-        # A periodic text never changes its anchor. Cut evenly, it gives a few segments over and over.
-        pieces = -(-counts // _MAX_WINDOWS)
-        skipped = _MAX_WINDOWS * arrays.ranges(0, pieces)
-        return np.repeat(starts, pieces) + skipped, np.minimum(np.repeat(counts, pieces) - skipped, _MAX_WINDOWS)
-
-    def segments(self, batch: pa.RecordBatch) -> _Segments:
-        """The segments of a batch of documents, with the shard as a fourth column of their places."""
-        data, offsets = arrays.flat_bytes(batch["text"])
-        widths = self.anchor_widths
-        anchors = self.anchors(data, widths[0])
-        starts, counts = self.stretches(anchors, offsets)
-        for width, longer in zip(widths, widths[1:]):
-            is_hot = np.isin(anchors[starts], self.hot[width])
-            if is_hot.any():
-                windows = arrays.ranges(starts[is_hot], counts[is_hot])
-                anchors[windows] = self.anchors(data, longer)[windows]
-                starts, counts = self.stretches(anchors, offsets)
-        ends, text_no = starts + counts + self.min_length - 1, np.searchsorted(offsets, starts, "right") - 1
-        shards = (arrays.mix(anchors[starts]) % np.uint64(self.shards)).astype(np.int64)
-        places = batch["doc_id"].to_numpy()[text_no], starts - offsets[text_no], ends - offsets[text_no], shards
-        text = data.tobytes()
-        content = pa.array([text[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
-        return _Segments(np.column_stack(places), content)
-
-    def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """One compressed block per batch and shard. A block without content lists settled copies."""
-        zstd = zstandard.ZstdCompressor(level=1)
-        for batch in bounded(batches, max_bytes=_CUT_BYTES):
-            pending, copies = self.segments(batch).settle_copies()
-            places, content = pending.take(np.argsort(pending.places[:, 3], kind="stable"))
-            data, offsets = arrays.flat_bytes(content)
-            rows = [(copies[0, 3], zstd.compress(_pack_places(copies)), None)] if len(copies) else []
-            starts, counts = arrays.runs(arrays.changes(places[:, 3]))
-            for start, end in zip(starts, starts + counts):
-                packed, text = _pack_places(places[start:end]), data[offsets[start] : offsets[end]]
-                rows.append((places[start, 3], zstd.compress(packed), zstd.compress(text)))
-            if rows:
-                yield list(zip(*rows))
-
-
-def _pack_places(places: np.ndarray) -> bytes:
-    """Steps between ids, starts and lengths, with bytes of equal weight side by side, which compresses well."""
-    doc_ids, starts, ends = places.T[:3]
-    small = np.column_stack((np.diff(doc_ids, prepend=0), starts, ends - starts))
-    return small.view(np.uint8).T.tobytes()
-
-
-def _unpack_places(packed: bytes) -> np.ndarray:
-    steps, starts, lengths = np.frombuffer(packed, np.uint8).reshape(24, -1).T.copy().view(np.int64).T
-    return np.column_stack((np.cumsum(steps), starts, starts + lengths))
-
-
-def _hot_anchors(docs: DataFrame, router: _Router, shard_bytes: int) -> dict[int, np.ndarray]:
-    """The anchors that would fill a good part of a shard, estimated from a sample.
-
-    They only steer where windows meet. The result is the same whichever anchors are chosen.
-    """
-    one_in, widths = max(shard_bytes >> 12, 1), router.anchor_widths[:-1]
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in bounded(batches):
-            data, offsets = arrays.flat_bytes(batch["text"])
-            for width in widths:
-                anchors = router.anchors(data, width)
-                starts, counts = router.stretches(anchors, offsets)
-                yield np.full(len(starts), width), anchors[starts], counts + router.min_length
-
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
-    hot = (
-        map_batches(sample, weigh, "width long, anchor long, size long")
-        .groupBy("width", "anchor")
-        .agg(F.sum("size").alias("size"))
-        .where(F.col("size") * one_in >= shard_bytes)
-        .orderBy(F.desc("size"))
-        .limit(MAX_HOT_ANCHORS)
-        .toArrow()
-    )
-    return {width: hot["anchor"].to_numpy()[hot["width"].to_numpy() == width].astype(np.uint32) for width in widths}
-
-
-def _search_shard(batches: Iterator[pa.RecordBatch], min_length: int, max_bytes: int) -> Iterator[Columns]:
-    """The spans of a shard's segments that a smaller document has too."""
-    zstd, held, unsettled_bytes = zstandard.ZstdDecompressor(), [], 0
-    for batch in batches:
-        for packed, content in zip(batch["places"].to_pylist(), batch["content"].to_pylist()):
-            places = _unpack_places(zstd.decompress(packed))
-            if content is None:
-                yield _joined(places)
-                continue
-            data = np.frombuffer(zstd.decompress(content), np.uint8)
-            held.append(_Segments(places, arrays.as_binary(data, arrays.offsets_of(places[:, 2] - places[:, 1]))))
-            unsettled_bytes += len(data)
-            if unsettled_bytes > max_bytes:
-                segments, copies = _Segments.concat(held).settle_copies()
-                held, unsettled_bytes = [segments], 0
-                yield copies.T
-    if held:
-        segments, copies = _Segments.concat(held).settle_copies()
-        held.clear()
-        yield copies.T
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        segments = yield from router.receive(batches, _joined)
         yield _repeated_spans(segments, min_length)
 
+    blocks = map_batches(docs, router.first_hop, BLOCKS)
+    for hop in range(1, router.hops):
+        blocks = at_each_node(blocks, partial(router.next_hop, hop=hop), BLOCKS)
+    # The segments outweigh the corpus, so their shuffle files go as soon as the spans are stored.
+    with session_settings(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        spans = materialize(at_each_node(blocks, search, "doc_id long, start long, end long"), "repeated-spans")
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
 
 def _joined(places: np.ndarray) -> Columns:
-    """Spans in text order, with those that overlap their predecessor joined to it."""
-    doc_ids, starts, ends = places.T
-    opens = arrays.changes(doc_ids) | (starts > np.roll(ends, 1))
+    """The spans of segments, with those that continue their predecessor joined to it."""
+    doc_ids, starts, ends, _ = places.T
+    opens = arrays.changes(doc_ids) | (starts > np.roll(ends, 1)) | (starts < np.roll(starts, 1))
     return doc_ids[opens], starts[opens], ends[np.roll(opens, -1)]
 
 
-def _repeated_spans(segments: _Segments, min_length: int) -> Columns:
+def _repeated_spans(segments: Segments, min_length: int) -> Columns:
     """Sort the suffixes of the distinct segments, and report those that tie with one of a smaller document."""
     codes, distinct = arrays.factorize(segments.content)
     data, offsets = arrays.flat_bytes(distinct)

@@ -1,5 +1,6 @@
 import hashlib
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gaugelake.llm import queries, suffix_dedup
+from gaugelake.llm import queries, suffix_routing
 from gaugelake.llm.suffix_dedup import cut_repeats, remove_repeats
 from gaugelake.llm.suffix_sort import sort_suffixes
 from tests.comparing import assert_rows
@@ -48,20 +49,21 @@ def test_a_match_needs_fifty_bytes_within_one_document(spark):
     assert kept == {**texts, 3: "%%"}
 
 
-@pytest.mark.parametrize("length, shard_bytes", [(1, 1 << 20), (7, 400), (50, 2_000)])
-def test_hot_anchors_and_tiny_shards_lose_no_match(spark, length, shard_bytes):
+@pytest.mark.parametrize("length, shard_bytes, fan_out", [(1, 1 << 20, 99), (7, 400, 999), (7, 400, 6), (50, 2_000, 9)])
+def test_hot_anchors_tiny_shards_and_several_hops_lose_no_match(spark, length, shard_bytes, fan_out):
     draw, phrases = random.Random(length), [prose(words, seed=words) for words in (1, 2, 4, 7, 9, 14)]
     texts = {n: "".join(draw.choices([*phrases, str(n), "é"], k=draw.randint(0, 12))) for n in range(300)}
-    assert_as_brute_force(remove_repeats(documents(spark, texts), length, shard_bytes), texts, length)
+    with mock.patch.object(suffix_routing, "MAX_FAN_OUT", fan_out):
+        assert_as_brute_force(remove_repeats(documents(spark, texts), length, shard_bytes), texts, length)
 
 
 def test_a_phrase_in_every_document_is_spread_over_the_shards(spark):
     phrase = "released under the same terms as all"
     texts = {n: f"{prose(9, seed=n)} {phrase} {prose(9, seed=5000 + n)}" for n in range(2000)}
     docs = documents(spark, texts).select("doc_id", "text")
-    hot = suffix_dedup._hot_anchors(docs, suffix_dedup._Router(50, 64), shard_bytes=4_000)
+    router = suffix_routing.Router.plan(docs, 50, shard_bytes=4_000)
     batch = pa.record_batch({"doc_id": list(texts), "text": list(texts.values())})
-    per_shard = np.bincount(suffix_dedup._Router(50, 64, hot).segments(batch).places[:, 3])
+    per_shard = np.bincount(router.segments(batch).places[:, 3])
     assert per_shard.max() < 2 * per_shard.mean()
 
 
