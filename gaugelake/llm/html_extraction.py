@@ -72,7 +72,7 @@ def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in bounded(batches, "html"):
         for host, html, part in zip(*(column.to_pylist() for column in batch.columns)):
             page, known = wrappers.page_wrapper(dom.parse(html)), by_host.get((host, part))
-            by_host[host, part] = wrappers.merge(known, page) if known else wrappers.trim(page)
+            by_host[host, part] = wrappers.merge(known, page) if known else page
         if len(by_host) > _OPEN_HOSTS:
             yield flush()
     if by_host:

@@ -8,6 +8,7 @@ holds on every page is template; the slots whose texts vary hold the content.
 import json
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from gaugelake.llm.dom import Element
 
@@ -29,11 +30,10 @@ class Slot:
     checksums of the texts that it has on every one.
     """
 
-    __slots__ = ("label", "pages", "prose", "constants", "children", "elements")
+    __slots__ = ("label", "pages", "prose", "constants", "children")
 
     def __init__(self, label: str, pages: int, prose: int, constants: set[int], children: list["Slot"]):
         self.label, self.pages, self.prose, self.constants, self.children = label, pages, prose, constants, children
-        self.elements: tuple[Element, ...] = ()
 
     def walk(self) -> Iterator["Slot"]:
         """This slot and all below it, level by level."""
@@ -60,8 +60,12 @@ class Slot:
         return slot(*json.loads(text))
 
 
-def page_wrapper(*elements: Element) -> Slot:
-    """The wrapper of a single page, whose slots remember their elements."""
+def page_wrapper(page: Element, sources: dict[Slot, list[Element]] | None = None) -> Slot:
+    """The wrapper of a single page. The elements that each slot stands for are entered in ``sources``."""
+    return _trim(_slot_of([page], {} if sources is None else sources))
+
+
+def _slot_of(elements: list[Element], sources: dict[Slot, list[Element]]) -> Slot:
     groups, previous = [], None
     for child in elements[0].children:
         if (label := _label(child)) == previous == "#flow":
@@ -70,11 +74,12 @@ def page_wrapper(*elements: Element) -> Slot:
             groups.append([child])
         previous = label
     texts = [part for element in elements for part in element.content if isinstance(part, str)]
-    # A template's lines stand before or after the running text, which keeps a slot's size bounded.
-    del texts[_CONSTANTS_PER_END:-_CONSTANTS_PER_END]
-    prose = sum(element.prose for element in elements)
-    slot = Slot(_label(elements[0]), 1, prose, set(map(_checksum, texts)), [page_wrapper(*group) for group in groups])
-    slot.elements = elements
+    # A template's lines stand before or after the running text, so its middle counts as one.
+    if middle := texts[_CONSTANTS_PER_END:-_CONSTANTS_PER_END]:
+        texts[_CONSTANTS_PER_END:-_CONSTANTS_PER_END] = [" ".join(middle)]
+    prose, children = sum(element.prose for element in elements), [_slot_of(group, sources) for group in groups]
+    slot = Slot(_label(elements[0]), 1, prose, set(map(_checksum, texts)), children)
+    sources[slot] = elements
     return slot
 
 
@@ -115,18 +120,18 @@ def match(left: Slot, right: Slot) -> tuple[int, list]:
 
 def merge(wrapper: Slot, other: Slot) -> Slot:
     """Add the pages of ``other`` to ``wrapper``, in place."""
-    return trim(wrapper) if _absorb(wrapper, other, match(wrapper, other)[1]) else wrapper
+    return _trim(wrapper) if _absorb(wrapper, other, match(wrapper, other)[1]) else wrapper
 
 
-def trim(wrapper: Slot) -> Slot:
-    """Keep the ``MAX_SLOTS`` most frequent slots, and let go of the pages they came from.
+def _trim(wrapper: Slot) -> Slot:
+    """Keep the ``MAX_SLOTS`` most frequent slots, which bounds the size of a wrapper and the cost of matching.
 
     A page's elements without a slot count as varying, so forgetting one never loses text.
     """
     slots = sorted(wrapper.walk(), key=lambda slot: -slot.pages)
     rare = set(slots[MAX_SLOTS:])
     for slot in slots[:MAX_SLOTS]:
-        slot.children, slot.elements = [child for child in slot.children if child not in rare], ()
+        slot.children = [child for child in slot.children if child not in rare]
     return wrapper
 
 
@@ -149,40 +154,52 @@ def main_text(page: Element, wrapper: Slot | None) -> str:
     Without a wrapper of ``MIN_PAGES`` pages every block counts as varying. So it does if nothing in the
     region varies, for then the host's pages are copies of one article and show no template.
     """
-    slots = {}
+    slots, sources = {}, {}
     if wrapper:
-        own = page_wrapper(page)
+        own = page_wrapper(page, sources)
         pending = [(wrapper, own, match(wrapper, own)[1])]
         while pending:
             slot, aligned, mapping = pending.pop()
             if slot.pages >= max(MIN_PAGES, wrapper.pages / 2):
-                slots |= dict.fromkeys(aligned.elements, (slot, len(aligned.elements)))
+                elements, is_constant = sources[aligned], aligned.constants <= slot.constants
+                seen = _Seen(slot.constants, is_constant, slot.prose / slot.pages / len(elements))
+                slots |= dict.fromkeys(elements, seen)
                 pending += [(slot.children[i], aligned.children[j], below) for i, j, below in mapping]
-    return _Reading(page, slots).text() or _Reading(page, {}).text()
+    reading = _Reading(page, slots)
+    return (reading.shows_variation() and reading.text()) or _Reading(page, {}).text()
+
+
+class _Seen(NamedTuple):
+    """What its slot tells about an element: the constant texts, whether all are, and its prose on an average page."""
+
+    constants: set[int]
+    is_constant: bool
+    usual_prose: float
 
 
 class _Reading:
-    """A page seen through the slots that its elements align with, each given with its number of elements."""
+    """A page seen through the slots that its elements align with."""
 
-    def __init__(self, page: Element, slots: dict[Element, tuple[Slot, int]]):
+    def __init__(self, page: Element, slots: dict[Element, _Seen]):
         self._page, self._slots = page, slots
         # The varying prose at and below each element that isn't furniture.
         self._weights: dict[Element, float] = {}
         self._weigh(page, in_article=False)
 
+    def shows_variation(self) -> bool:
+        return any(not seen.is_constant for element, seen in self._slots.items() if element in self._weights)
+
     def text(self) -> str:
         return " ".join(self._blocks(self._region()))
 
     def _varies(self, element: Element, text: str) -> bool:
-        slot, _ = self._slots.get(element, (None, 0))
-        return not (slot and slot.constants and _checksum(text) in slot.constants)
+        seen = self._slots.get(element)
+        return not (seen and seen.constants and (seen.is_constant or _checksum(text) in seen.constants))
 
     def _weigh(self, element: Element, in_article: bool) -> float:
         """A slot weighs what it holds on the host's average page, so one short article doesn't mislead."""
-        slot, sharing = self._slots.get(element, (None, 0))
-        weight = slot.prose / slot.pages / sharing if slot else element.prose
-        if slot and slot.constants:
-            weight *= any(self._varies(element, part) for part in element.content if isinstance(part, str))
+        seen = self._slots.get(element)
+        weight = seen.usual_prose * (not seen.is_constant) if seen else element.prose
         in_article = in_article or element.tag in ("main", "article")
         for child in element.children:
             is_furniture = child.is_furniture or (not in_article and "header" in child.label.split())

@@ -1,5 +1,6 @@
 import html
 import re
+from functools import reduce
 from unittest import mock
 
 import pytest
@@ -84,6 +85,16 @@ def test_the_template_is_learnt_from_the_pages_of_a_host(pages, broadcast_bytes)
     assert alone(unmarked_page(0)) == prose(300, seed=-1)
 
 
+@pytest.mark.parametrize("tag", ["p", "div"])
+@pytest.mark.parametrize("stories", ["abc", "aaa"])
+def test_a_huge_article_loses_no_block_even_among_its_own_copies(tag, stories):
+    def huge(story):
+        return dom.parse("<article>" + "".join(f"<{tag}>{story}{n}</{tag}>" for n in range(1500)))
+
+    wrapper = reduce(wrappers.merge, (wrappers.page_wrapper(huge(story)) for story in stories))
+    assert wrappers.main_text(huge("a"), wrapper) == " ".join(f"a{n}" for n in range(1500))
+
+
 def test_odd_rows(pages):
     long_text, same = prose(100_000, seed=1), "<nav>menu</nav><article><h1>same</h1><p>story</p></article>"
     rows = [
