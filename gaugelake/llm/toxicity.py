@@ -34,12 +34,14 @@ class Training:
     """The bounds of the labelled sample, the size of the network, and how long it learns.
 
     The sample has at most ``sample_rows`` documents, half of them toxic if there are so many, and at most
-    ``sample_bytes`` of text. The vocabulary holds the ``common_features`` most frequent words and n-grams and up
-    to ``telling_features`` whose G statistic against the label reaches ``min_g``; all others are unknown.
+    ``sample_bytes`` of whole texts, none over ``longest_text_bytes``. The vocabulary holds the ``common_features``
+    most frequent words and n-grams and up to ``telling_features`` whose G statistic against the label reaches
+    ``min_g``; all others are unknown.
     """
 
     sample_rows: int = 6_000
     sample_bytes: int = 24 << 20
+    longest_text_bytes: int = 128 << 10
     common_features: int = 64
     telling_features: int = 8_000
     min_g: float = 13.0
@@ -135,7 +137,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     present = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
     lot, half = F.xxhash64("doc_id", F.lit(training.seed)), training.sample_rows // 2
     clean, toxic = (present.where(F.col("toxic") == label).orderBy(lot).limit(half) for label in (0, 1))
-    drawn = id_and_text(docs).join(F.broadcast(clean.union(toxic)), "doc_id")
+    usable = id_and_text(docs).where(F.octet_length("text") <= training.longest_text_bytes)
+    drawn = usable.join(F.broadcast(clean.union(toxic)), "doc_id")
     # Copies would make all of a text's words look telling.
     distinct = drawn.groupBy("text").agg(F.max("toxic").alias("toxic"), F.min(lot).alias("lot"))
 
