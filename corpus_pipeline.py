@@ -9,33 +9,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.llm import exact_dedup, quality, queries, simhash, suffix_dedup
+from gaugelake.llm.corpus import use_small_batches
 from gaugelake.sources.parquet import spread
 from gaugelake.sources.scratch import ScratchTable
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, too short, repetitive or unlike the documents labelled as good."""
+    use_small_batches(spark)
     return quality.drop_low_quality(docs, quality.fit_quality(docs, queries.trusted_ids(spark, sf_dir)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, keep the one with the largest id. A null text equals an empty one."""
+    use_small_batches(spark)
     return exact_dedup.drop_exact_copies(docs, keep="largest")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by fingerprints within two bits, keep the smallest id. Wordless texts are one group."""
+    use_small_batches(spark)
     return simhash.drop_near_copies(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what a smaller id holds too, 50 bytes or more at a stretch, and drop documents with no text left."""
+    use_small_batches(spark)
     shortened = suffix_dedup.cut_repeats(docs).where(F.col("text") != "")
     return shortened.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else shortened
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document, cut only if it must be, in sequences of 4096 tokens. Returns one row per piece."""
+    use_small_batches(spark)
     return queries.packing_plan(docs)
 
 

@@ -125,8 +125,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every byte of each non-empty span."""
-    lanes = (lengths + 7) // 8
+    """A 64-bit hash of every byte of each span."""
+    lanes = np.maximum((lengths + 7) // 8, 1)
     skipped = 8 * ranges(0, lanes)
     spare_bits = 8 * np.maximum(8 + skipped - np.repeat(lengths, lanes), 0)
     content = eight_bytes_at(data)[np.repeat(starts, lanes) + skipped] << spare_bits.view(np.uint64)

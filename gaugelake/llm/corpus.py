@@ -24,6 +24,12 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 Transform = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 
 
+def use_small_batches(spark: SparkSession) -> SparkSession:
+    """Have the session hand texts to Python 8 MB at a time. Each batch is buffered on both sides, off the heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    return spark
+
+
 def text_or_empty(name: str = "text") -> Column:
     """A string column with empty strings for nulls."""
     return F.coalesce(F.col(name), F.lit("")).alias(name)
@@ -112,7 +118,10 @@ def _typed(transform: Transform, columns: str) -> Callable:
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(arrays), schema=schema) for arrays in transform(batches))
+        for arrays in transform(batches):
+            yield pa.record_batch(list(arrays), schema=schema)
+        # Workers are reused, and would otherwise carry this task's peak into the next operator's.
+        pa.default_memory_pool().release_unused()
 
     return apply
 

@@ -29,15 +29,17 @@ from gaugelake.llm.corpus import (
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
-BUCKET_BITS = 17
+# Few buckets, so that a group of near copies hardly moves the counts of its own n-grams.
+BUCKET_BITS = 13
 PRIOR_COUNT = 16.0
 THRESHOLD = -0.25
+MAX_COPIED_TEXTS = 1_000_000
 
 _VERDICTS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, log_ratio double"
 )
-# Log ratios are summed as integers, so that a score doesn't depend on how rows are batched.
+# Log ratios and weights are summed as integers, so that a score doesn't depend on how rows are batched.
 _FIXED_POINT = 1 << 20
 _IS_SPACE = arrays.byte_table(arrays.ASCII_SPACES)
 _IS_SYMBOL = arrays.byte_table(b"#*$%&|<>")
@@ -77,7 +79,10 @@ def fit_quality(
     bucket_bits: int = BUCKET_BITS,
     prior_count: float = PRIOR_COUNT,
 ) -> QualityModel:
-    """Count the n-grams of all ``docs``, and of those whose ``doc_id`` is in ``trusted_ids``, in one scan.
+    """Count the n-grams of all ``docs``, and of those whose ``doc_id`` is in ``trusted_ids``.
+
+    Copies of a text share the weight of one, so that a good text isn't rejected for being frequent. Only a
+    text with over a millionth of the rows could matter, which bounds the list of them.
 
     Both multinomials are smoothed by the same share of a uniform one, worth ``prior_count`` n-grams per
     bucket of the target. Rare n-grams so count for little, and with nothing trusted every ratio is zero.
@@ -90,15 +95,22 @@ def fit_quality(
         for batch in bounded(batches):
             buckets, offsets = _ngram_buckets(batch["text"], size)
             is_trusted = batch["trusted"].is_valid().to_numpy(zero_copy_only=False)
-            counts += np.bincount(buckets + np.repeat(size * is_trusted, np.diff(offsets)), minlength=2 * size)
+            weights = np.repeat(np.ceil(_FIXED_POINT / batch["copies"].fill_null(1).to_numpy()), np.diff(offsets))
+            slots = buckets + np.repeat(size * is_trusted, np.diff(offsets))
+            counts += np.bincount(slots, weights, 2 * size).astype(np.int64)
         raw, target = counts[:size] + counts[size:], counts[size:]
         seen = np.flatnonzero(raw)
         yield seen, raw[seen], target[seen]
 
     trusted = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    flagged = id_and_text(docs).join(broadcast_if_small(trusted, 16 * trusted_ids.count()), "doc_id", "left")
-    totals = map_batches(flagged.drop("doc_id"), count, "bucket int, raw long, target long").groupBy("bucket")
-    seen, raw, target = (column.to_numpy() for column in totals.sum("raw", "target").toArrow().columns)
+    texts = id_and_text(docs).withColumn("hash", F.xxhash64("text"))
+    copied = texts.groupBy("hash").agg(F.count("*").alias("copies"))
+    copied = copied.where(F.col("copies") > max(docs.count() // MAX_COPIED_TEXTS, 1))
+    weighted = texts.join(F.broadcast(copied), "hash", "left")
+    flagged = weighted.join(broadcast_if_small(trusted, 16 * trusted_ids.count()), "doc_id", "left")
+    totals = map_batches(flagged, count, "bucket int, raw long, target long").groupBy("bucket").sum("raw", "target")
+    seen, *weights = (column.to_numpy() for column in totals.toArrow().columns)
+    raw, target = np.array(weights) / _FIXED_POINT
     expected = raw * (target.sum() / max(raw.sum(), 1))
     log_ratios = np.zeros(size, np.int32)
     log_ratios[seen] = np.rint(_FIXED_POINT * np.log((target + prior_count) / (expected + prior_count)))

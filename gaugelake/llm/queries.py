@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.llm import bpe, chat, exact_dedup, html_extraction, packing, quality, simhash, suffix_dedup, toxicity
+from gaugelake.llm.corpus import use_small_batches
 from gaugelake.llm.token_store import TokenStore
 from gaugelake.llm.tokenizing import tokenizer_file
 from gaugelake.sources.parquet import spread, table_path
@@ -18,14 +19,18 @@ PACKING_END_ID = 1
 FOLDS = 5
 
 
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return use_small_batches(spark).read.parquet(table_path(data_dir, name))
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus."""
-    return spread(spark.read.parquet(table_path(data_dir, "documents")), "doc_id")
+    return spread(_table(spark, data_dir, "documents"), "doc_id")
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``quality`` and ``toxic`` marks that some documents have."""
-    return spark.read.parquet(table_path(data_dir, "labels"))
+    return _table(spark, data_dir, "labels")
 
 
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +57,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation rendered and masked once for each participant as the assistant."""
-    rendered = chat.rotate_perspectives(spark.read.parquet(table_path(data_dir, "conversations")))
+    rendered = chat.rotate_perspectives(_table(spark, data_dir, "conversations"))
     return chat.with_token_masks(rendered, tokenizer_file(TOKENIZER))
 
 
@@ -77,7 +82,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without its host's template."""
-    return html_extraction.extract_main_text(spread(spark.read.parquet(table_path(data_dir, "pages")), "page_id"))
+    return html_extraction.extract_main_text(spread(_table(spark, data_dir, "pages"), "page_id"))
 
 
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

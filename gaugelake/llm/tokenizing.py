@@ -3,7 +3,7 @@
 import os
 import string
 from collections.abc import Callable, Sequence
-from itertools import batched, chain, count, islice, repeat
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from gaugelake.llm import arrays
 from gaugelake.llm.corpus import PerWorker
 
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 1_500_000
 # The larger a batch, the smaller the share of its words that are distinct.
 ENCODE_BYTES = 4 << 20
 
@@ -24,6 +24,7 @@ _MARKS = ".,:;!?#$%&*"
 
 # The ids of several strings end to end, and the offsets at which each string's ids start.
 FlatIds = tuple[np.ndarray, np.ndarray]
+EncodeStrings = Callable[[Sequence[str]], FlatIds]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -51,18 +52,11 @@ class TextEncoder:
     apart, "Word," needs only "word" and ",". Any other tokenizer is given whole texts.
     """
 
-    def __init__(
-        self,
-        encode_strings: Callable[[Sequence[str]], FlatIds],
-        added_tokens: Sequence[str],
-        capacity: int = CACHED_WORDS,
-    ):
-        self._encode_strings, self._capacity = encode_strings, capacity
+    def __init__(self, encode_strings: EncodeStrings, added_tokens: Sequence[str], capacity: int = CACHED_WORDS):
+        self._encode_strings, self._cache = encode_strings, _WordCache(encode_strings, capacity)
         self._by_word = all(token.split() == [token] for token in added_tokens) and self._drops_white_space()
         is_plain_token = any(set(token) <= set(_LETTERS + _MARKS) for token in added_tokens)
         self._by_stem = self._by_word and not is_plain_token and self._ignores_case_and_parts_marks()
-        self._known: dict[str, int] = {}
-        self._ids, self._offsets = np.empty(0, np.int32), np.zeros(1, np.int32)
 
     @classmethod
     def from_library(cls, definition: str, capacity: int = CACHED_WORDS) -> "TextEncoder":
@@ -105,30 +99,49 @@ class TextEncoder:
         codes, distinct = arrays.factorize(words)
         if self._by_stem:
             part_codes, parts = arrays.factorize(_stems_and_marks(distinct))
-            by_part = self._look_up(parts).take(part_codes)
+            by_part = self._cache.look_up(parts).take(part_codes)
             by_word = arrays.as_lists(by_part.values, by_part.offsets.to_numpy()[::2])
         else:
-            by_word = self._look_up(distinct)
+            by_word = self._cache.look_up(distinct)
         encoded = by_word.take(codes)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[word_offsets].astype(np.int64)
 
-    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        """The ids of each of some distinct words, from the cache or else encoded now."""
-        words = arrays.as_objects(distinct)
-        if len(self._known) > self._capacity:
-            # The words that were met first tend to be the frequent ones.
-            self._known = dict(islice(self._known.items(), 3 * self._capacity // 4))
-            self._offsets = self._offsets[: len(self._known) + 1]
-            self._ids = self._ids[: self._offsets[-1]]
-        entries = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
-        new_words = words[entries < 0].tolist()
-        ids, offsets = self._encode_strings(new_words)
-        entries[entries < 0] = len(self._known) + np.arange(len(new_words))
-        self._known.update(zip(new_words, count(len(self._known))))
+
+class _WordCache:
+    """Words and their ids in flat arrays, found through sorted hashes. A dict would take three times the memory."""
+
+    def __init__(self, encode_strings: EncodeStrings, capacity: int):
+        self._encode_strings, self._capacity = encode_strings, capacity
+        self._words, self._ids, self._offsets = pa.array([""]), np.empty(0, np.int32), np.zeros(2, np.int32)
+        self._hashes, self._entries = np.array([np.iinfo(np.uint64).max]), np.zeros(1, np.int32)
+
+    def look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words. Those that aren't stored, letter for letter, are encoded now."""
+        if len(self._words) > self._capacity:
+            self._forget_after(3 * self._capacity // 4 + 1)
+        data, bounds = arrays.flat_bytes(words)
+        hashes = arrays.hash_spans(data, bounds[:-1], np.diff(bounds))
+        order, entries = np.argsort(hashes), np.empty(len(words), np.int32)
+        places = np.searchsorted(self._hashes, hashes[order])
+        entries[order] = self._entries[places]
+        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)[order]
+
+        new, places = order[is_new], places[is_new]
+        entries[new] = len(self._words) + np.arange(len(new))
+        ids, offsets = self._encode_strings(arrays.as_objects(words.take(new)))
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._entries = np.insert(self._entries, places, entries[new])
+        self._words = pa.concat_arrays([self._words, words.take(new).cast(pa.string())])
         self._offsets = np.concatenate((self._offsets, len(self._ids) + offsets[1:]), dtype=np.int32)
         self._ids = np.concatenate((self._ids, ids), dtype=np.int32)
         return arrays.as_lists(self._ids, self._offsets).take(entries)
 
+    def _forget_after(self, count: int) -> None:
+        """Keep the words that were met first, which tend to be the frequent ones."""
+        self._words, self._offsets = self._words[:count], self._offsets[: count + 1]
+        self._ids, stays = self._ids[: self._offsets[-1]], self._entries < count
+        self._hashes, self._entries = self._hashes[stays], self._entries[stays]
+
 
 def _stems_and_marks(words: pa.Array) -> pa.Array:
     """Two strings per word: a plain word's letters in lower case and its marks, any other word and nothing."""

@@ -29,8 +29,11 @@ def test_scores_equal_those_of_unhashed_counts(spark):
     for doc_id, text in texts.items():
         tokens = re.findall(r"\w+|[^\w\s]+", text)
         grams[doc_id] = [*tokens, *zip([None, *tokens], tokens)]
-    raw = Counter(gram for own in grams.values() for gram in own)
-    target = Counter(gram for doc_id in range(15) for gram in grams[doc_id])
+    raw, target, copies = Counter(), Counter(), Counter(texts.values())
+    for doc_id, own in grams.items():
+        for gram in own:
+            raw[gram] += 1 / copies[texts[doc_id]]
+            target[gram] += (doc_id < 15) / copies[texts[doc_id]]
     share = target.total() / raw.total()
 
     docs = documents(spark, texts)
@@ -40,6 +43,12 @@ def test_scores_equal_those_of_unhashed_counts(spark):
         assert row.kept == (row.doc_id < 30)
 
 
+def test_a_good_text_is_kept_although_its_untrusted_copies_are_a_third_of_the_rows(spark):
+    texts = {n: prose(80, seed=min(n, 600)) for n in range(900)}
+    docs = documents(spark, texts)
+    assert drop_low_quality(docs, fit_quality(docs, docs.where("doc_id < 300"))).count() == 900
+
+
 def test_documents_whose_labels_are_held_out_are_judged_as_labelled(spark, medium_dir):
     docs = queries.documents(spark, medium_dir)
     model = fit_quality(docs, queries.trusted_ids(spark, medium_dir).where("doc_id % 2 = 0"))
