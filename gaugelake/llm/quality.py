@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.llm import arrays
@@ -25,6 +25,8 @@ from gaugelake.llm.corpus import (
     unwrapped,
     wrapped,
 )
+from gaugelake.operators.relational import join_summary
+from gaugelake.sources.scratch import ScratchTable
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -33,7 +35,6 @@ MAX_REPEAT_PERCENT = 30
 BUCKET_BITS = 13
 PRIOR_COUNT = 16.0
 THRESHOLD = -0.25
-MAX_COPIED_TEXTS = 1_000_000
 
 _VERDICTS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -81,8 +82,7 @@ def fit_quality(
 ) -> QualityModel:
     """Count the n-grams of all ``docs``, and of those whose ``doc_id`` is in ``trusted_ids``.
 
-    Copies of a text share the weight of one, so that a good text isn't rejected for being frequent. Only a
-    text with over a millionth of the rows could matter, which bounds the list of them.
+    Copies of a text share the weight of one, so that a good text isn't rejected for being frequent.
 
     Both multinomials are smoothed by the same share of a uniform one, worth ``prior_count`` n-grams per
     bucket of the target. Rare n-grams so count for little, and with nothing trusted every ratio is zero.
@@ -102,14 +102,14 @@ def fit_quality(
         seen = np.flatnonzero(raw)
         yield seen, raw[seen], target[seen]
 
-    trusted = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
     texts = id_and_text(docs).withColumn("hash", F.xxhash64("text"))
-    copied = texts.groupBy("hash").agg(F.count("*").alias("copies"))
-    copied = copied.where(F.col("copies") > max(docs.count() // MAX_COPIED_TEXTS, 1))
-    weighted = texts.join(F.broadcast(copied), "hash", "left")
-    flagged = weighted.join(broadcast_if_small(trusted, 16 * trusted_ids.count()), "doc_id", "left")
-    totals = map_batches(flagged, count, "bucket int, raw long, target long").groupBy("bucket").sum("raw", "target")
-    seen, *weights = (column.to_numpy() for column in totals.toArrow().columns)
+    with ScratchTable(_special_rows(texts, trusted_ids), "row-weights", rows=F.count("*")) as special:
+        marks = broadcast_if_small(special.rows, 32 * special.measures["rows"])
+        marked = texts.withColumn("row_key", _row_key()).join(marks, "row_key", "left")
+        counts = map_batches(marked.select("text", "copies", "trusted"), count, "bucket int, raw long, target long")
+        # Decimal sums neither overflow on a huge corpus nor depend on the order of adding.
+        totals = (F.sum(F.col(name).cast("decimal(20)")).cast("double") for name in ("raw", "target"))
+        seen, *weights = (column.to_numpy() for column in counts.groupBy("bucket").agg(*totals).toArrow().columns)
     raw, target = np.array(weights) / _FIXED_POINT
     expected = raw * (target.sum() / max(raw.sum(), 1))
     log_ratios = np.zeros(size, np.int32)
@@ -141,6 +141,21 @@ def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return unwrapped(rows.mapInArrow(keep, rows.schema))
 
 
+def _row_key() -> Column:
+    """Tells apart the rows that may differ in weight or trust. Unlike the text's hash, it spreads copies evenly."""
+    return F.xxhash64("doc_id", "hash")
+
+
+def _special_rows(texts: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """The ``row_key`` of each row that is ``trusted`` or whose text has several ``copies``."""
+    hashes = texts.select("doc_id", "hash")
+    copied = hashes.groupBy("hash").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    trusted = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
+    marked = join_summary(join_summary(hashes, copied, "hash", "left"), trusted, "doc_id", "left")
+    special = marked.where(F.isnotnull("copies") | F.col("trusted"))
+    return special.select(_row_key().alias("row_key"), "copies", "trusted").distinct()
+
+
 def _ngram_buckets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of each text's unigrams and bigrams. A token is a run of letters or a run of punctuation."""
     data, offsets = arrays.flat_bytes(texts)
