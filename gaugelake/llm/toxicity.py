@@ -36,7 +36,9 @@ class Training:
     The sample has at most ``sample_rows`` documents, half of them toxic if there are so many, and at most
     ``sample_bytes`` of whole texts, none over ``longest_text_bytes``. The vocabulary holds the ``common_features``
     most frequent words and n-grams and up to ``telling_features`` whose G statistic against the label reaches
-    ``min_g``; all others are unknown.
+    ``min_g``; all others are unknown. Some pass that test by chance, and would add up in a long clean text, so
+    ``shrinkage`` pulls a feature to zero each time it is read, unless the labels need it, and every step also
+    learns from one long clean text made of ``joined_per_step`` others.
     """
 
     sample_rows: int = 6_000
@@ -49,7 +51,9 @@ class Training:
     hidden_size: int = 8
     steps: int = 250
     documents_per_step: int = 24
+    joined_per_step: int = 24
     rate: float = 0.02
+    shrinkage: float = 1e-4
     seed: int = 0
 
 
@@ -181,7 +185,11 @@ def train(texts: pa.Array, is_toxic: np.ndarray, training: Training = Training()
     third = training.documents_per_step // 3
     for step in range(training.steps):
         chosen = np.concatenate((random.choice(toxic, third), random.choice(clean, 2 * third)))
-        _, gradients = model.loss_and_gradients(texts.take(chosen), is_toxic[chosen])
+        long_text = " ".join(texts.take(random.choice(clean, training.joined_per_step)).to_pylist())
+        lesson = pa.concat_arrays([texts.take(chosen), pa.array([long_text], texts.type)])
+        _, gradients = model.loss_and_gradients(lesson, np.append(is_toxic[chosen], False))
+        was_read = gradients["embeddings"].any(axis=1, keepdims=True)
+        gradients["embeddings"] += training.shrinkage * was_read * weights["embeddings"]
         optimizer.step(gradients, training.rate * min(1, 2 * (1 - step / training.steps)))
     return ToxicityModel(vocabulary, weights)
 
