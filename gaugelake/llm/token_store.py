@@ -30,6 +30,7 @@ from tokenizers import Tokenizer
 
 from gaugelake.llm import arrays
 from gaugelake.llm.corpus import (
+    MAX_TASKS,
     Columns,
     PerWorker,
     bounded,
@@ -79,6 +80,7 @@ class TokenStore:
 
         A null or empty text is stored as the end id alone. Null and repeated ids follow ``one_row_per_id``.
         The dictionary is trained on at most ``sample_documents`` short documents; with too few it is empty.
+        A corpus that would need over ``MAX_TASKS`` files gets larger ones, which are streamed all the same.
         """
         if self._folder.exists("index"):
             raise FileExistsError(self.path)
@@ -112,7 +114,7 @@ class TokenStore:
                     position, ids_before = position + file.write(b"".join(frames)), ids_before + len(ids)
 
         files = max(-(-text_bytes // text_bytes_per_file), self.spark.sparkContext.defaultParallelism)
-        ordered = docs.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
+        ordered = docs.repartitionByRange(min(files, MAX_TASKS), "doc_id").sortWithinPartitions("doc_id")
         map_batches(ordered, write_file, _INDEX).write.parquet(f"{folder}/index")
         self._write_manifest(digest.hex())
         return self
@@ -148,7 +150,7 @@ class TokenStore:
     def _write_manifest(self, dictionary_sha256: str) -> None:
         extent = F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id")
         files = self._table("index", _INDEX).groupBy("file").agg(*extent, F.sum("n_tokens").alias("file_tokens"))
-        # This window holds one row per file, as many as the write had tasks.
+        # This window holds one row per file, so no more than MAX_TASKS.
         file_start = F.sum("file_tokens").over(Window.orderBy("first_doc_id")) - F.col("file_tokens")
         manifest = files.withColumns({"file_start": file_start, "dictionary_sha256": F.lit(dictionary_sha256)})
         manifest.write.parquet(f"{self.path}/manifest")
