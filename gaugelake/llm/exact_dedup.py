@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.llm import arrays
@@ -38,6 +38,7 @@ _SLICES = "holder long, prefix long, run binary"
 _GROUPS = "digest binary, size long, witness long, least_rank long, group_size long"
 
 _Load = Callable[[pa.RecordBatch], np.ndarray]
+_Ranking = Callable[[str], Column]
 
 
 def exact_groups(docs: DataFrame, keep: str = "smallest", fan_in: int = FAN_IN, run_rows: int = RUN_ROWS) -> DataFrame:
@@ -49,37 +50,45 @@ def exact_groups(docs: DataFrame, keep: str = "smallest", fan_in: int = FAN_IN,
     Every merge verifies equal digests by length and by a second hash. The texts of the groups that reach
     the roots are then compared byte for byte, so not even a collision can drop a document.
     """
-    return _groups(id_and_text(one_row_per_id(docs)), keep, fan_in, run_rows)
+    if fan_in < 2 or fan_in.bit_count() != 1:
+        raise ValueError("fan_in must be a power of two")
+    ranked, texts = _ranking(keep), id_and_text(one_row_per_id(docs))
+    digests, keep_id = _store_identities(texts), F.coalesce("keep_id", "doc_id")
+    return digests.rows.join(_copies(texts, digests, ranked, fan_in, run_rows), "doc_id", "left").select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        (keep_id == F.col("doc_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
+    )
 
 
 def drop_exact_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The rows of ``docs`` that ``exact_groups`` keeps."""
-    docs = one_row_per_id(docs)
-    return without_ids(docs, _groups(id_and_text(docs), keep, FAN_IN, RUN_ROWS).where(~F.col("kept")))
+    """The rows of ``docs`` that ``exact_groups`` keeps. The digests are discarded once the copies are known."""
+    ranked, docs = _ranking(keep), one_row_per_id(docs)
+    with _store_identities(id_and_text(docs)) as digests:
+        copies = _copies(id_and_text(docs), digests, ranked, FAN_IN, RUN_ROWS)
+    return without_ids(docs, copies.where("doc_id != keep_id"))
 
 
-def _groups(docs: DataFrame, keep: str, fan_in: int, run_rows: int) -> DataFrame:
+def _ranking(keep: str) -> _Ranking:
+    """The tree retains the smallest rank. Flipping all bits reverses the order of the ids, and undoes itself."""
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")
-    if fan_in < 2 or fan_in.bit_count() != 1:
-        raise ValueError("fan_in must be a power of two")
-    # The tree retains the smallest rank. Flipping all bits reverses the order of the ids, and undoes itself.
-    ranked = F.bitwise_not if keep == "largest" else F.col
+    return F.bitwise_not if keep == "largest" else F.col
+
 
-    digests = ScratchTable(_identities(docs), "digests", rows=F.count("*"))
-    leaves = max(task_count(docs.sparkSession), -(-digests.measures["rows"] // run_rows))
+def _copies(texts: DataFrame, digests: ScratchTable, ranked: _Ranking, fan_in: int, run_rows: int) -> DataFrame:
+    """The ``doc_id``, ``keep_id`` and ``group_size`` of the documents that share their digest with another."""
+    leaves = max(task_count(texts.sparkSession), -(-digests.measures["rows"] // run_rows))
     roots = _merge_tree(digests.rows.withColumn("rank", ranked("doc_id")), leaves, fan_in)
     members = join_summary(digests.rows, roots, _KEY).select("doc_id", "least_rank", "group_size")
-    members = _compare_texts(docs.withColumn("rank", ranked("doc_id")), members)
+    verified = _compare_texts(texts.withColumn("rank", ranked("doc_id")), members)
+    return verified.select("doc_id", ranked("least_rank").alias("keep_id"), "group_size")
 
-    keep_id = F.coalesce(ranked("least_rank"), "doc_id")
-    return digests.rows.join(members, "doc_id", "left").select(
-        "doc_id",
-        keep_id.alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (keep_id == F.col("doc_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
-    )
+
+def _store_identities(texts: DataFrame) -> ScratchTable:
+    return ScratchTable(_identities(texts), "digests", rows=F.count("*"))
 
 
 def _identities(docs: DataFrame) -> DataFrame:

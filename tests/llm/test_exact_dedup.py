@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gaugelake.llm import exact_dedup, queries
 from gaugelake.llm.exact_dedup import drop_exact_copies, exact_groups
+from gaugelake.sources.files import Folder
+from gaugelake.sources.scratch import CHECKPOINT_SETTING
 from tests.comparing import assert_rows, connect
 from tests.llm.samples import ODD_ROWS, by_id, documents
 
@@ -51,3 +53,11 @@ def test_the_query_matches_its_sql(spark, medium_dir):
         connection.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
         expected = connection.sql(queries.EXACT_DUPLICATES_SQL).fetchall()
     assert_rows(queries.exact_duplicates(spark, medium_dir), expected)
+
+
+def test_filtering_leaves_no_digests_behind(spark, odd_docs):
+    scratch = Folder(spark, spark.conf.get(CHECKPOINT_SETTING))
+    before = scratch.find("digests-*")
+    kept = exact_dedup.drop_exact_copies(odd_docs)
+    assert scratch.find("digests-*") == before
+    assert kept.count() == len(set(by_id(ODD_ROWS).values()))
