@@ -22,7 +22,7 @@ from gaugelake.llm.corpus import bounded, id_and_text, map_texts
 
 WINDOW_WORDS = 32
 STRONGEST_WINDOWS = 6
-NGRAM_BYTES = (4, 6, 8)
+NGRAM_BYTES = (4, 5, 6, 7, 8)
 
 _STRIDE = WINDOW_WORDS // 2
 _FEATURE_BITS = 22
@@ -36,7 +36,8 @@ class Training:
     The sample has at most ``sample_rows`` documents, half of them toxic if there are so many, and at most
     ``sample_bytes`` of whole texts, none over ``longest_text_bytes``. The vocabulary holds the ``common_features``
     most frequent words and n-grams and up to ``telling_features`` whose G statistic against the label reaches
-    ``min_g``; all others are unknown. Some pass that test by chance, and would add up in a long clean text, so
+    ``min_g`` and whose log rate is ``min_leaning`` higher in toxic texts; all others are unknown. A text lends a
+    feature up to ``spellings_per_text`` words. Some features pass by chance, and would add up in a long clean text, so
     ``shrinkage`` pulls a feature to zero each time it is read, unless the labels need it, and every step also
     learns from one long clean text made of ``joined_per_step`` others.
     """
@@ -44,9 +45,11 @@ class Training:
     sample_rows: int = 6_000
     sample_bytes: int = 24 << 20
     longest_text_bytes: int = 128 << 10
-    common_features: int = 64
+    common_features: int = 16
     telling_features: int = 8_000
-    min_g: float = 13.0
+    spellings_per_text: int = 8
+    min_g: float = 24.0
+    min_leaning: float = 3.0
     embedding_size: int = 4
     hidden_size: int = 8
     steps: int = 250
@@ -227,30 +230,47 @@ def _inputs(vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
 
 
 def _choose_vocabulary(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The features worth an embedding, and the log ratio of their shares among toxic and clean texts.
+    """The features worth an embedding, and the log ratio of their rates in toxic and in clean texts.
 
     With a vector for every rare word, the network would learn the sample's documents by heart.
     """
-    holding = np.zeros((2, 1 << _FEATURE_BITS), np.int32)
+    seen, spellings, exposure = _count_spellings(texts, is_toxic, training.spellings_per_text)
+    shares = exposure[:, None] / max(exposure.sum(), 1)
+    expected = spellings.sum(axis=0) * shares
+    g = 2 * (spellings * np.log(np.maximum(spellings, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=0)
+    clean_rate, toxic_rate = (spellings + shares) / np.maximum(shares, 1e-9)
+    leanings = np.log(np.maximum(toxic_rate, 1) / np.maximum(clean_rate, 1))
+
+    eligible = np.flatnonzero((g >= training.min_g) & (leanings >= training.min_leaning))
+    telling = eligible[np.argsort(-g[eligible], kind="stable")[: training.telling_features]]
+    chosen = np.union1d(telling, np.argsort(-spellings.sum(axis=0), kind="stable")[: training.common_features])
+    return seen[chosen], leanings[chosen]
+
+
+def _count_spellings(texts: pa.Array, is_toxic: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of two or more texts, the words that have each, and all words, for clean and for toxic texts.
+
+    A text counts each of its words once, and at ``most`` so many for one feature. A stem that a few texts
+    use with many endings thus stands out, while a single text proves nothing.
+    """
+    spellings, holders = np.zeros((2, 1 << _FEATURE_BITS), np.int32), np.zeros(1 << _FEATURE_BITS, np.int32)
+    exposure = np.zeros(2, np.int64)
     for batch in bounded([pa.record_batch({"text": texts, "label": is_toxic.astype(np.int64)})]):
-        words = _read_words(batch["text"])
+        words, labels = _read_words(batch["text"]), batch["label"].to_numpy()
         by_word, per_word = np.argsort(words.holders, kind="stable"), np.bincount(words.holders, minlength=words.blank)
-        text_no, codes = _distinct_pairs(arrays.owners(np.diff(words.offsets)), words.codes)
+        text_no, codes, _ = _count_pairs(arrays.owners(np.diff(words.offsets)), words.codes)
+        exposure += np.bincount(labels[text_no], minlength=2)
         features = words.features[by_word[arrays.ranges(arrays.offsets_of(per_word)[codes], per_word[codes])]]
-        text_no, features = _distinct_pairs(np.repeat(text_no, per_word[codes]), features)
-        np.add.at(holding.ravel(), batch["label"].to_numpy()[text_no] << _FEATURE_BITS | features, np.int32(1))
-
-    seen = np.flatnonzero(holding.sum(axis=0) > 1)
-    holding, totals = holding[:, seen], np.bincount(is_toxic)[:, None]
-    table = np.stack((holding, totals - holding))
-    expected = table.sum(axis=1, keepdims=True) * totals / totals.sum()
-    g = 2 * (table * np.log(np.maximum(table, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
-    telling = np.argsort(-g, kind="stable")[: min(training.telling_features, (g >= training.min_g).sum())]
-    chosen = np.union1d(telling, np.argsort(-holding.sum(axis=0), kind="stable")[: training.common_features])
-    shares = (holding[:, chosen] + totals / totals.sum()) / totals
-    return seen[chosen], np.log(shares[1] / shares[0])
+        text_no, features, counts = _count_pairs(np.repeat(text_no, per_word[codes]), features)
+        capped = np.minimum(counts, most).astype(np.int32)
+        np.add.at(spellings.ravel(), labels[text_no] << _FEATURE_BITS | features, capped)
+        np.add.at(holders, features, np.int32(1))
+    seen = np.flatnonzero(holders > 1)
+    return seen, spellings[:, seen], exposure
 
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both sides of each distinct pair, and how often it occurs."""
     pairs = np.sort(left << 32 | right)
-    return np.divmod(pairs[arrays.changes(pairs)], 1 << 32)
+    heads, counts = arrays.runs(arrays.changes(pairs))
+    return *np.divmod(pairs[heads], 1 << 32), counts

@@ -49,6 +49,15 @@ def test_a_passage_is_found_anywhere_in_a_long_text_and_in_new_spellings(model):
     assert list(model.scores(pa.array(texts)) >= 0.5) == [False, True, True, True]
 
 
+def test_a_stem_is_learnt_from_two_texts_that_vary_its_ending():
+    texts, is_toxic = labelled_texts(200)
+    # A second made-up stem, in which no spelling comes twice.
+    rare = [" ".join(f"zwurvit{end} {prose(6, seed=ord(end))}" for end in endings) for endings in ("abcdef", "ghijkl")]
+    fitted = train(pa.concat_arrays([texts, pa.array(rare)]), np.append(is_toxic, [True, True]))
+    clean = prose(60, seed=-2)
+    assert list(fitted.scores(pa.array([clean, f"zwurvity {clean} zwurvito zwurvitz"])) >= 0.5) == [False, True]
+
+
 def test_odd_rows_are_scored_as_they_are_alone(odd_docs, model):
     scored = sorted((str(row.doc_id), row.score, row.predicted) for row in score_toxicity(odd_docs, model).collect())
     alone = sorted((str(doc_id), model.scores(pa.array([text or ""]))[0]) for doc_id, text in ODD_ROWS)
