@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from gaugelake.functions.numbers import ceil_div, floor_div
 from gaugelake.llm import arrays
 from gaugelake.llm.corpus import bounded, text_or_empty
-from gaugelake.llm.tokenizing import library_encoder
+from gaugelake.llm.tokenizing import ENCODE_BYTES, library_encoder
 from gaugelake.operators.relational import compute_once
 from gaugelake.sources.scratch import materialize
 
@@ -77,13 +77,9 @@ def with_token_masks(rendered: DataFrame, tokenizer_path: str) -> DataFrame:
     rows, encoder = rendered.drop("input_ids", "loss_mask"), library_encoder(rendered.sparkSession, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            stretches, counts = [], []
-            for text, spans in zip(batch["text"].to_pylist(), batch["loss_spans"].to_pylist()):
-                borders = [0, *(border for span in spans for border in span.values()), len(text)]
-                stretches += [text[start:end] for start, end in zip(borders, borders[1:])]
-                counts.append(len(borders) - 1)
-            ids, offsets = encoder.value.encode(pa.array(stretches, pa.string()))
+        for batch in bounded(batches, max_bytes=ENCODE_BYTES):
+            stretches, counts = _stretches(batch["text"], batch["loss_spans"])
+            ids, offsets = encoder.value.encode(stretches)
             mask = np.repeat(arrays.ranges(0, counts) % 2 == 1, np.diff(offsets))
             row_offsets = offsets[arrays.offsets_of(counts)]
             batch = batch.append_column("input_ids", arrays.as_lists(ids, row_offsets))
@@ -93,6 +89,16 @@ def with_token_masks(rendered: DataFrame, tokenizer_path: str) -> DataFrame:
     return rows.mapInArrow(encode, StructType([*rows.schema, *added]))
 
 
+def _stretches(texts: pa.Array, spans: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """All texts cut at both ends of their spans of code points, without a copy, and the number of parts of each."""
+    data, offsets = arrays.flat_bytes(texts)
+    byte_of = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+    per_text = 2 * arrays.list_lengths(spans)
+    borders = np.column_stack([bound.to_numpy() for bound in spans.flatten().flatten()]).ravel()
+    inner = byte_of[borders + np.repeat(np.searchsorted(byte_of, offsets[:-1]), per_text)]
+    return arrays.as_binary(data, np.sort(np.concatenate((offsets, inner)))).cast(pa.string()), per_text + 1
+
+
 def _defused(text: Column, template: ChatTemplate) -> Column:
     for marker in (template.start, template.end):
         text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))

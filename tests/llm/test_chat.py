@@ -52,6 +52,16 @@ def test_token_masks_cover_just_the_assistants_words(turns):
         assert tokenizer.decode(masked) == "".join(f"{text}<|im_end|>" for text in trained_on(row))
 
 
+def test_token_masks_hold_across_wide_characters_and_empty_messages(turns, tokenizer_path):
+    rows = [(n, turn, f"é{turn % 3}", "日本 🙂 ß" * (n * turn % 4)) for n in range(6) for turn in range(n + 1)]
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    for row in with_token_masks(rotate_perspectives(turns(rows)).coalesce(1), tokenizer_path).collect():
+        borders = [0, *(border for span in row.loss_spans for border in span), len(row.text)]
+        parts = [tokenizer.encode(row.text[a:b], add_special_tokens=False).ids for a, b in zip(borders, borders[1:])]
+        expected = [(token, number % 2 == 1) for number, part in enumerate(parts) for token in part]
+        assert list(zip(row.input_ids, row.loss_mask, strict=True)) == expected
+
+
 def test_odd_rows(turns):
     long_text = prose(50_000, seed=1)
     rows = [
