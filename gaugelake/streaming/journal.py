@@ -19,14 +19,23 @@ Condense = Callable[[DataFrame], DataFrame]
 BATCHES_BETWEEN_CONDENSING = 32
 
 _BOOKKEEPING = {"change_no": LONG, "is_removed": BooleanType()}
+_CONDENSE = "condense"
 _KEYS = "change_keys"
 _ROWS = "rows_by_path"
 
 
-def append_batch(journal: Table, rows: DataFrame, batch: Batch, condense: Condense, marks: Marks | None = None) -> None:
+def append_batch(
+    journal: Table,
+    rows: DataFrame,
+    batch: Batch,
+    condense: Condense,
+    marks: Marks | None = None,
+    condense_all: Condense | None = None,
+) -> None:
     """Append a batch once. ``condense`` must be valid for any run of batches by itself.
 
     The oldest part, which holds most rows, is rewritten only when the later ones have come to outweigh it.
+    Then ``condense_all`` is used if given, which may also drop rows that only served to overrule older ones.
     """
     base = journal.current()
     if batch.is_in(base) or not (staged := journal.stage(rows)).paths:
@@ -35,7 +44,8 @@ def append_batch(journal: Table, rows: DataFrame, batch: Batch, condense: Conden
     if len(paths) > BATCHES_BETWEEN_CONDENSING:
         oldest, *later = (sizes.get(_name(path), 0) for path in paths)
         spared = paths[:1] if oldest > sum(later) else []
-        merged = journal.stage(condense(journal.read_paths(paths[len(spared) :])))
+        fold = condense if spared else condense_all or condense
+        merged = journal.stage(fold(journal.read_paths(paths[len(spared) :])))
         paths = spared + merged.paths
         sizes = {_name(path): oldest if path in spared else merged.row_count for path in paths}
     journal.commit(base, "append", paths, {**batch.marks, **(marks or {}), _ROWS: sizes})
@@ -50,14 +60,31 @@ def log_changes(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch
     """Record one new row per changed key. A row whose ``is_removed`` is true takes its key off the table."""
     changes = rows if "is_removed" in rows.columns else rows.withColumn("is_removed", F.lit(False))
     numbered = changes.withColumn("change_no", F.lit(table.current().version_no + 1))
-    append_batch(table, numbered, batch, partial(_last_changes, keys=keys), {_KEYS: list(keys)})
+    condense, condense_all = partial(_last_changes, keys=keys), partial(_present_rows, keys=keys)
+    append_batch(table, numbered, batch, condense, {_KEYS: list(keys)}, condense_all)
 
 
 def latest(table: Table) -> DataFrame:
     """The present rows of a change log, one per key."""
     version = table.current()
-    changes = _last_changes(table.read(version), version.marks[_KEYS]) if version.paths else table.read(version)
-    return changes.where(~F.col("is_removed")).drop(*_BOOKKEEPING)
+    present = _present_rows(table.read(version), version.marks[_KEYS]) if version.paths else table.read(version)
+    return present.drop(*_BOOKKEEPING)
+
+
+def condense_change_log(table: Table) -> None:
+    """Fold a change log into one row per present key, between two runs of its stream.
+
+    Readers see the same rows before and after, and the stream still recognizes a batch that it replays.
+    """
+    base = table.current()
+    if not base.paths or base.operation == _CONDENSE:
+        return
+    staged = table.stage(_present_rows(table.read(base), base.marks[_KEYS]))
+    table.commit(base, _CONDENSE, staged.paths, {_ROWS: {_name(path): staged.row_count for path in staged.paths}})
+
+
+def _present_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _last_changes(changes, keys).where(~F.col("is_removed"))
 
 
 def _last_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

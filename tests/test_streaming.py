@@ -158,3 +158,42 @@ def test_condensing_a_change_log_keeps_its_rows_and_spares_its_large_part(spark,
             journal.log_changes(table, changes, ["key"], Batch("test", number))
     assert table.current().paths[0] == large and len(table.current().paths) <= 3
     assert_rows(latest(table), [(0, 6), (1, 4), *((key, 0) for key in range(3, 100))])
+
+
+def log_batch(table, number, *rows):
+    changes = frame(table.spark, [(key, value, None, value is None) for key, value in rows], table.schema)
+    journal.log_changes(table, changes, ["key"], Batch("stream", number))
+
+
+def test_condensing_drops_removed_keys_and_the_stream_carries_on(new_table):
+    table = new_table(journal.change_log(schemas.schema_of(key=schemas.LONG, value=schemas.LONG)))
+    journal.condense_change_log(table)
+    log_batch(table, 0, (1, 10), (2, 20), (3, 30))
+    log_batch(table, 1, (1, 11), (2, None))
+    for _ in range(2):
+        journal.condense_change_log(table)
+    assert table.current().version_no == 3
+    assert_rows(table.read().select("key", "value"), [(1, 11), (3, 30)])
+
+    log_batch(table, 0, (1, 10), (2, 20), (3, 30))
+    log_batch(table, 2, (3, None), (4, 40))
+    assert_rows(latest(table), [(1, 11), (4, 40)])
+
+    log_batch(table, 3, (1, None), (4, None))
+    journal.condense_change_log(table)
+    assert latest(table).collect() == table.current().paths == []
+    log_batch(table, 4, (2, 22))
+    assert_rows(latest(table), [(2, 22)])
+
+
+def test_a_removal_is_forgotten_only_together_with_the_row_it_overrules(new_table):
+    table = new_table(journal.change_log(schemas.schema_of(key=schemas.LONG, value=schemas.LONG)))
+    with mock.patch.object(journal, "BATCHES_BETWEEN_CONDENSING", 2):
+        log_batch(table, 0, (1, 10), (2, 20), (3, 30))
+        log_batch(table, 1, (1, None))
+        log_batch(table, 2, (2, 21))
+        assert table.read().where("is_removed").count() == 1
+        assert_rows(latest(table), [(2, 21), (3, 30)])
+
+        log_batch(table, 3, (3, None), (4, 40))
+        assert_rows(table.read().select("key", "value"), [(2, 21), (4, 40)])
