@@ -24,7 +24,7 @@ _ENDS = {
     **dict.fromkeys(_HEADINGS, _HEADINGS),
 }
 # Elements, roles and words in class names that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object video".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice "
@@ -43,6 +43,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _TELLING_ATTRIBUTE = re.compile("class|id|role|style", re.IGNORECASE)
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|is|tag|category)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z][a-z]{3})")
 _WORD = re.compile(r"[a-z]+")
 
 
@@ -119,7 +120,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, str, bool]:
     """An element's tag as its role corrects it, its label, and whether it is furniture."""
     if not attributes or not _TELLING_ATTRIBUTE.search(attributes):
         return tag, tag, tag in _FURNITURE_TAGS
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+    hyphenated = _CAMEL_HUMP.sub("-", attributes).lower()
+    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(hyphenated)}
     identifier, role = values.get("id", ""), values.get("role", "")
     classes = _STATE_CLASS.sub("", values.get("class", "")).split()
     # The id of a heading is usually made from its text and says nothing about its purpose.

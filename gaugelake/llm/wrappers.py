@@ -181,10 +181,10 @@ class _Reading:
     """A page seen through the slots that its elements align with."""
 
     def __init__(self, page: Element, slots: dict[Element, _Seen]):
-        self._page, self._slots = page, slots
+        self._page, self._slots, self._story_path = page, slots, _story_path(page)
         # The varying prose at and below each element that isn't furniture.
         self._weights: dict[Element, float] = {}
-        self._weigh(page, in_article=False)
+        self._weigh(page, in_article=False, in_story=False)
 
     def shows_variation(self) -> bool:
         return any(not seen.is_constant for element, seen in self._slots.items() if element in self._weights)
@@ -196,23 +196,26 @@ class _Reading:
         seen = self._slots.get(element)
         return not (seen and seen.constants and (seen.is_constant or _checksum(text) in seen.constants))
 
-    def _weigh(self, element: Element, in_article: bool) -> float:
+    def _weigh(self, element: Element, in_article: bool, in_story: bool) -> float:
         """A slot weighs what it holds on the host's average page, so one short article doesn't mislead."""
         seen = self._slots.get(element)
         weight = seen.usual_prose * (not seen.is_constant) if seen else element.prose
-        in_article = in_article or element.tag in ("main", "article")
+        is_written = element.tag == "article" and any(child.tag == "p" for child in element.children)
+        in_story = in_story or is_written or element in self._story_path[-1:]
+        in_article = in_article or in_story or element.tag in ("main", "article")
         for child in element.children:
             is_furniture = child.is_furniture or (not in_article and "header" in child.label.split())
-            if not is_furniture or _wraps_article(child):
-                weight += self._weigh(child, in_article)
+            is_comment = in_story and child.tag == "article"
+            if not (is_furniture or is_comment) or child in self._story_path or _wraps_article(child):
+                weight += self._weigh(child, in_article, in_story)
         self._weights[element] = weight
         return weight
 
     def _region(self) -> Element:
-        """The heaviest element that is marked as the article, or else where most of the varying prose lies."""
+        """The heaviest element that is marked as the article or is the story, or else where most of the varying prose lies."""
         weights = self._weights
         marked = [element for element in weights if element.tag in ("main", "article")]
-        region = max(marked, key=weights.get, default=self._page)
+        region = max([*marked, *self._story_path[-1:]], key=weights.get, default=self._page)
         while region.tag != "article" and (children := [child for child in region.children if child in weights]):
             heaviest = max(children, key=weights.get)
             has_own_text = region is not self._page and any(
@@ -233,6 +236,23 @@ class _Reading:
                 yield from self._blocks(part)
 
 
+def _story_path(page: Element) -> tuple[Element, ...]:
+    """The way down to the *story*: an element with a main heading whose paragraphs hold most of the page's prose.
+
+    It is the article whatever its tag and whatever the elements around it are called. A page may have none.
+    """
+    paths = [(page,)]
+    for path in paths:
+        paths += [(*path, child) for child in path[-1].children if child.children]
+    total = page.prose + sum(child.prose for path in paths for child in path[-1].children)
+    for path in paths[1:]:
+        children = path[-1].children
+        if not path[-1].is_furniture and 2 * sum(child.prose for child in children if child.tag == "p") > total:
+            headings = children + [part for child in children if child.tag == "header" for part in child.children]
+            return path if path[-1].tag != "header" and any(part.tag == "h1" for part in headings) else ()
+    return ()
+
+
 def _wraps_article(element: Element) -> bool:
     """Whether a supposed piece of furniture, such as a form around the whole page, holds the content."""
     if element.tag == "main" or (element.tag == "article" and any(child.tag == "h1" for child in element.children)):

@@ -58,6 +58,28 @@ def test_a_page_by_itself(markup, text):
     assert alone(markup) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=content-sidebar-wrap><div>{head}{body}</div><div class=sidebar>side</div></div>",
+        "<form><div class=menu>menu</div><div>{head}{body}</div></form>",
+        "<div>{head}{body}</div><div><article><a href=/next>another story</a></article></div>",
+        "<header>site</header><div><header>{head}</header>{body}</div>",
+        "<article>{head}{body}<section><article><p>first!</article><article><p>second!</article></section></article>",
+        "<article>{head}{body}<div class=commentList><p>nice</div><div id=adSlot>buy</div></article>",
+        "<article>{head}<video>Your browser is too old.</video>{body}</article>",
+        "<article><article>{head}{body}</article></article>",
+    ],
+    ids=range(8),
+)
+def test_the_story_is_found_under_misleading_markup(layout):
+    def page(number):
+        return dom.parse(layout.format(head=f"<h1>Story {number}</h1>", body=f"<p>{prose(40, seed=number)}</p>"))
+
+    wrapper = reduce(wrappers.merge, (wrappers.page_wrapper(page(number)) for number in range(4)))
+    assert wrappers.main_text(page(0), wrapper) == wrappers.main_text(page(0), None) == f"Story 0 {prose(40, seed=0)}"
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from("< > </ p div li main script <!-- --> = ' &amp x".split() + [" ", "<p>", "<div>"])))
 def test_broken_markup_gives_a_tidy_text(parts):
