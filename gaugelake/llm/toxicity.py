@@ -27,6 +27,8 @@ NGRAM_BYTES = (4, 5, 6, 7, 8)
 _STRIDE = WINDOW_WORDS // 2
 _FEATURE_BITS = 22
 _WINDOWS_AT_ONCE = 512
+_SKETCH_GRAM_BYTES = 20
+_SKETCH_SIZE = 32
 
 
 @dataclass(frozen=True)
@@ -146,7 +148,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     clean, toxic = (present.where(F.col("toxic") == label).orderBy(lot).limit(half) for label in (0, 1))
     usable = id_and_text(docs).where(F.octet_length("text") <= training.longest_text_bytes)
     drawn = usable.join(F.broadcast(clean.union(toxic)), "doc_id")
-    # Copies would make all of a text's words look telling.
     distinct = drawn.groupBy("text").agg(F.max("toxic").alias("toxic"), F.min(lot).alias("lot"))
 
     texts, is_toxic, room = [], [], training.sample_bytes
@@ -169,6 +170,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def train(texts: pa.Array, is_toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
     """Fit embeddings and network together to the labels of whole texts, by Adam on the log loss."""
+    is_original = _originals(texts, is_toxic)
+    texts, is_toxic = texts.filter(is_original), is_toxic[is_original]
     random = np.random.default_rng(training.seed)
     weights = gru.initial_weights(2 * training.embedding_size, training.hidden_size, random)
     if is_toxic.all() or not is_toxic.any():
@@ -197,6 +200,20 @@ def train(texts: pa.Array, is_toxic: np.ndarray, training: Training = Training()
     return ToxicityModel(vocabulary, weights)
 
 
+def _originals(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
+    """Whether each text is more than a near copy of earlier ones with its label, judged by its least n-gram hashes.
+
+    Many versions of one toxic text would make all of its rare words look telling.
+    """
+    (data, offsets), met, is_original = arrays.flat_bytes(texts), (set(), set()), []
+    for start, end, label in zip(offsets, offsets[1:], is_toxic.tolist()):
+        hashes = np.sort(arrays.hash_grams(data[start:end], _SKETCH_GRAM_BYTES))
+        sketch = set(hashes[arrays.changes(hashes)][:_SKETCH_SIZE].tolist())
+        is_original.append(2 * len(sketch & met[label]) <= len(sketch))
+        met[label].update(sketch)
+    return np.array(is_original, bool)
+
+
 def _read_words(texts: pa.Array) -> _Words:
     """Words are put in lower case, stripped of outer punctuation and set between spaces, which mark their ends."""
     raw_words, offsets = arrays.split_words(texts)

@@ -58,6 +58,14 @@ def test_a_stem_is_learnt_from_two_texts_that_vary_its_ending():
     assert list(fitted.scores(pa.array([clean, f"zwurvity {clean} zwurvito zwurvitz"])) >= 0.5) == [False, True]
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic():
+    texts, is_toxic = labelled_texts(200)
+    harmless = "quillwort and marjoram by the estuary"
+    copies = [f"{prose(80, seed=-3)} {' '.join(INSULTS)} {harmless} {number}" for number in range(60)]
+    fitted = train(pa.concat_arrays([texts, pa.array(copies)]), np.append(is_toxic, [True] * len(copies)))
+    assert list(fitted.scores(pa.array([f"{prose(60, seed=-2)} {harmless}", copies[0]])) >= 0.5) == [False, True]
+
+
 def test_odd_rows_are_scored_as_they_are_alone(odd_docs, model):
     scored = sorted((str(row.doc_id), row.score, row.predicted) for row in score_toxicity(odd_docs, model).collect())
     alone = sorted((str(doc_id), model.scores(pa.array([text or ""]))[0]) for doc_id, text in ODD_ROWS)
