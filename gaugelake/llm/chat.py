@@ -5,19 +5,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugelake.functions.numbers import ceil_div, floor_div
+from gaugelake.functions.numbers import floor_div
 from gaugelake.llm import arrays
 from gaugelake.llm.corpus import bounded, text_or_empty
 from gaugelake.llm.tokenizing import ENCODE_BYTES, library_encoder
-from gaugelake.operators.relational import compute_once
+from gaugelake.operators.relational import compute_once, join_summary
 from gaugelake.sources.scratch import materialize
 
 TURNS_PER_PART = 512
-RIVALS_PER_BRANCH = 16
 
 
 @dataclass(frozen=True)
@@ -35,22 +34,20 @@ def rotate_perspectives(
     speaker: str = "role",
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = TURNS_PER_PART,
-    rivals_per_branch: int = RIVALS_PER_BRANCH,
 ) -> DataFrame:
     """Render each dialogue once per participant, who speaks as the assistant while the others are named users.
 
     ``turns`` has ``conv_id``, ``turn``, ``text`` and the ``speaker`` column. The result has ``conv_id``, ``part``,
-    ``branch``, ``perspective``, the ``messages`` (``role``, ``name``, ``turn`` and their place in the text), the
+    ``perspective``, the ``messages`` (``role``, ``name``, ``turn`` and their place in the text), the
     rendered ``text`` and ``loss_spans``: the half-open ranges of code points to train on, which are the
     assistant's contents with their end markers. System messages stay what they are and are never trained on.
 
-    - Messages follow ``turn``, ties by speaker and text. Null turns come last in part 0. A repeated row counts once.
+    - Messages follow ``turn``, ties by speaker and text. Null turns come last. A repeated row counts once.
     - A null text is empty, and a null or blank speaker is the template's unknown one. Rows without a
       ``conv_id`` belong to no dialogue, and a dialogue of system messages alone has no perspective.
     - Markers inside a text or name are broken by a space, so that no message can forge another.
     - No row grows without bound, and nothing is dropped to that end: a long dialogue continues in a new
-      ``part`` every ``turns_per_part`` turn numbers, and more than ``rivals_per_branch`` rows with one turn
-      number are dealt over further ``branch`` numbers. Each is rotated over those who speak in it.
+      ``part`` after every ``turns_per_part`` messages, whatever their turn numbers. Parts count from 0.
     """
     name = F.trim(F.regexp_replace(F.col(speaker).cast("string"), r"\s+", " "))
     said = turns.where(F.col("conv_id").isNotNull()).select(
@@ -59,14 +56,11 @@ def rotate_perspectives(
         _defused(F.coalesce(F.nullif(name, F.lit("")), F.lit(template.unknown_speaker)), template).alias("name"),
         _defused(text_or_empty(), template).alias("content"),
     )
-    line = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "name", "content")
-    dialogues = (
-        _with_branches(said, rivals_per_branch)
-        .groupBy("conv_id", F.coalesce(floor_div("turn", turns_per_part), F.lit(0)).alias("part"), "branch")
-        .agg(F.sort_array(F.collect_set(line)).alias("lines"))
-    )
+    speakers = _speakers_of_long_dialogues(said, turns_per_part)
+    whole = _gathered(said.join(speakers, "conv_id", "left_anti").withColumn("part", F.lit(0).cast("long")))
+    parts = _gathered(_with_parts(said.join(speakers, "conv_id", "left_semi"), turns_per_part))
     participants = F.array_remove(F.array_distinct("lines.name"), template.system_speaker)
-    return _render(dialogues.withColumn("perspective", F.explode(participants)), template)
+    return _render(whole.unionByName(parts).withColumn("perspective", F.explode(participants)), template)
 
 
 def with_token_masks(rendered: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -105,13 +99,33 @@ def _defused(text: Column, template: ChatTemplate) -> Column:
     return text
 
 
-def _with_branches(said: DataFrame, rivals_per_branch: int) -> DataFrame:
-    """Crowded turn numbers are counted without the texts, and are so rare that the join seldom needs a shuffle."""
-    counts = said.groupBy(F.struct("conv_id", "turn").alias("place")).count()
-    crowded = materialize(counts.where(F.col("count") > rivals_per_branch), "crowded-turns")
-    branch = F.pmod(F.xxhash64("name", "content"), ceil_div("count", rivals_per_branch))
-    placed = said.withColumn("place", F.struct("conv_id", "turn")).join(crowded, "place", "left")
-    return placed.withColumn("branch", F.coalesce(branch, F.lit(0)))
+def _speakers_of_long_dialogues(said: DataFrame, turns_per_part: int) -> DataFrame:
+    """``conv_id`` and ``name`` for the dialogues that may need several parts, found without reading the texts.
+
+    The others are spared the numbering of their messages, which would put them all in part 0.
+    """
+    counts = said.groupBy("conv_id", "name").count()
+    sized = counts.withColumn("rows", F.sum("count").over(Window.partitionBy("conv_id")))
+    return materialize(sized.where(F.col("rows") > turns_per_part).select("conv_id", "name"), "long-dialogues")
+
+
+def _with_parts(said: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each distinct message with the ``part`` that its position in the dialogue puts it in.
+
+    Ranges of turn numbers are sorted apart and only their sizes meet, so a long dialogue spreads over many tasks.
+    """
+    turn_range = F.struct(F.isnull("turn").alias("unnumbered"), floor_div("turn", turns_per_part).alias("number"))
+    messages, keys = said.distinct().withColumn("turn_range", turn_range), ["conv_id", "turn_range"]
+    earlier = F.sum("count").over(Window.partitionBy("conv_id").orderBy("turn_range")) - F.col("count")
+    starts = messages.groupBy(*keys).count().select(*keys, earlier.alias("earlier"))
+    position = F.col("earlier") + F.row_number().over(Window.partitionBy(*keys).orderBy("turn", "name", "content")) - 1
+    numbered = join_summary(messages, starts, keys).withColumn("position", position)
+    return numbered.withColumn("part", floor_div("position", turns_per_part))
+
+
+def _gathered(said: DataFrame) -> DataFrame:
+    line = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "name", "content")
+    return said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(line)).alias("lines"))
 
 
 def _render(views: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -138,4 +152,4 @@ def _render(views: DataFrame, template: ChatTemplate) -> DataFrame:
     own = F.filter("messages", lambda entry: entry["role"] == "assistant")
     spans = F.transform(own, lambda entry: F.struct(entry["start"].alias("start"), entry["end"].alias("end")))
     text = F.array_join("blocks", "").alias("text")
-    return views.select("conv_id", "part", "branch", "perspective", "messages", text, spans.alias("loss_spans"))
+    return views.select("conv_id", "part", "perspective", "messages", text, spans.alias("loss_spans"))

@@ -89,11 +89,24 @@ def test_no_rows(turns, tokenizer_path):
 def test_a_huge_dialogue_is_split_and_every_message_is_trained_on_once(turns):
     rows = [(1, n, f"p{n % 3}", f"message {n}") for n in range(-20, 300)]
     rows += [(1, None, "crowd", f"rival {n}") for n in range(500)]
-    views = rotate_perspectives(turns(rows), turns_per_part=32, rivals_per_branch=8).collect()
-    assert max(len(row.messages) for row in views) <= 64
+    views = rotate_perspectives(turns(rows), turns_per_part=32).collect()
+    assert max(len(row.messages) for row in views) <= 32
     assert Counter(text for row in views for text in trained_on(row)) == Counter(row[3] for row in rows)
 
 
+def test_a_thousand_copies_of_every_row_give_what_one_gives(turns):
+    once, repeated = (rotate_perspectives(turns(MEETING * copies)).collect() for copies in (1, 1000))
+    assert sorted(repeated) == sorted(once)
+
+
+def test_a_crowded_turn_continues_in_order_over_consecutive_parts(turns):
+    answers = [f"answer {n:02}" for n in range(70)]
+    rows = [(1, 0, "system", "Be brief."), *((1, 1, "bo", text) for text in reversed(answers)), (1, 2, "bo", "Done.")]
+    parts = sorted(rotate_perspectives(turns(rows * 2), turns_per_part=32).collect())
+    assert [(row.part, len(row.messages)) for row in parts] == [(0, 32), (1, 32), (2, 8)]
+    assert [text for row in parts for text in trained_on(row)] == [*answers, "Done."]
+
+
 def test_the_query_on_the_sample_conversations(spark, small_dir):
     spoken = spark.read.parquet(f"{small_dir}/conversations.parquet").where("role != 'system'").collect()
     views = queries.chat_perspectives(spark, small_dir).collect()
