@@ -48,6 +48,8 @@ def rotate_perspectives(
     - Markers inside a text or name are broken by a space, so that no message can forge another.
     - No row grows without bound, and nothing is dropped to that end: a long dialogue continues in a new
       ``part`` after every ``turns_per_part`` messages, whatever their turn numbers. Parts count from 0.
+    - Every participant gets every part, without ``loss_spans`` where they are silent. A perspective's texts, joined
+      in order of ``part``, are exactly its unsplit rendering, so a later part doesn't repeat the system prompt.
     """
     name = F.trim(F.regexp_replace(F.col(speaker).cast("string"), r"\s+", " "))
     said = turns.where(F.col("conv_id").isNotNull()).select(
@@ -59,8 +61,10 @@ def rotate_perspectives(
     speakers = _speakers_of_long_dialogues(said, turns_per_part)
     whole = _gathered(said.join(speakers, "conv_id", "left_anti").withColumn("part", F.lit(0).cast("long")))
     parts = _gathered(_with_parts(said.join(speakers, "conv_id", "left_semi"), turns_per_part))
-    participants = F.array_remove(F.array_distinct("lines.name"), template.system_speaker)
-    return _render(whole.unionByName(parts).withColumn("perspective", F.explode(participants)), template)
+    views = whole.withColumn("perspective", F.explode(F.array_distinct("lines.name"))).unionByName(
+        parts.join(speakers.withColumnRenamed("name", "perspective"), "conv_id")
+    )
+    return _render(views.where(F.col("perspective") != template.system_speaker), template)
 
 
 def with_token_masks(rendered: DataFrame, tokenizer_path: str) -> DataFrame:

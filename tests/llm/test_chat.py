@@ -107,6 +107,27 @@ def test_a_crowded_turn_continues_in_order_over_consecutive_parts(turns):
     assert [text for row in parts for text in trained_on(row)] == [*answers, "Done."]
 
 
+def test_the_parts_of_every_perspective_join_to_the_unsplit_rendering(turns):
+    rows = [(1, 0, "system", "Be brief."), *((1, n, f"p{n % 2}", f"message {n}") for n in range(1, 1100))]
+    rows += [(1, 512, "late", "I can answer that."), (1, -1, "early", "Hello."), (1, None, "last", "Bye.")]
+    parts = sorted(rotate_perspectives(turns(rows)).collect())
+    unsplit = rotate_perspectives(turns(rows), turns_per_part=len(rows)).collect()
+    assert {row.perspective for row in parts} == {"p0", "p1", "late", "early", "last"}
+    assert len(unsplit) == 5
+    for whole in unsplit:
+        own = [row for row in parts if row.perspective == whole.perspective]
+        assert [row.part for row in own] == [0, 1, 2]
+        assert "".join(row.text for row in own) == whole.text
+        assert [text for row in own for text in trained_on(row)] == trained_on(whole)
+
+
+def test_sparse_turn_numbers_leave_a_short_dialogue_whole(turns):
+    def rendered(rows):
+        return sorted(rotate_perspectives(turns(rows)).drop("messages").collect())
+
+    assert rendered([(conv_id, 1000 * turn - 1, *said) for conv_id, turn, *said in MEETING]) == rendered(MEETING)
+
+
 def test_the_query_on_the_sample_conversations(spark, small_dir):
     spoken = spark.read.parquet(f"{small_dir}/conversations.parquet").where("role != 'system'").collect()
     views = queries.chat_perspectives(spark, small_dir).collect()
