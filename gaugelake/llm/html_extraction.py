@@ -5,7 +5,7 @@ they merge in levels of bounded fan-in, so no task ever gathers a host's pages.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,7 +32,7 @@ def induce_wrappers(pages: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
         parts = -(-parts // fan_in)
         neighbours = level.groupBy("host", (floor_div("part", fan_in) % parts).alias("part"))
         gathered = neighbours.agg(F.sort_array(F.collect_list("wrapper")).alias("wrappers"))
-        level = map_batches(gathered, _merge_wrappers, _WRAPPERS)
+        level = map_batches(gathered, partial(_merge_wrappers, is_last=parts == 1), _WRAPPERS)
     return level.drop("part")
 
 
@@ -79,9 +79,10 @@ def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield flush()
 
 
-def _merge_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _merge_wrappers(batches: Iterator[pa.RecordBatch], is_last: bool) -> Iterator[Columns]:
     for batch in batches:
         merged = (reduce(wrappers.merge, map(Slot.from_json, parts.as_py())) for parts in batch["wrappers"])
+        merged = map(wrappers.without_strays, merged) if is_last else merged
         yield batch["host"], batch["part"], *zip(*((wrapper.pages, wrapper.to_json()) for wrapper in merged))
 
 

@@ -10,14 +10,16 @@ import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+
 from gaugelake.llm.dom import Element
 
 MIN_PAGES = 3
-MAX_SLOTS = 1_000
 # The content region narrows to a child for as long as that holds this share of the varying prose.
 DOMINANT_SHARE = 0.7
 
-_CONSTANTS_PER_END = 8
+# A matching table with more cells is halved first, which finds as good a mapping in less time and memory.
+_PLAIN_CELLS = 1_024
 # Elements that make up running text. Neighbours among them are one repeating slot, and none is a region.
 _FLOW = frozenset("p h2 h3 h4 h5 h6 pre blockquote li dt dd".split())
 _TEXT_PARTS = _FLOW | {"h1", "ul", "ol", "dl", "figure"}
@@ -27,20 +29,22 @@ class Slot:
     """A place in a host's pages.
 
     It occurs on so many ``pages``, with so much ``prose`` on all of them together. ``constants`` are the
-    checksums of the texts that it has on every one.
+    checksums of the texts that it has on every one. Its subtree has ``size`` slots; ``shape`` is a hash of their
+    labels and order, and ``digest`` one of their texts as well. The hashes hold within one process only.
     """
 
-    __slots__ = ("label", "pages", "prose", "constants", "children")
+    __slots__ = ("label", "pages", "prose", "constants", "children", "size", "shape", "digest")
 
     def __init__(self, label: str, pages: int, prose: int, constants: set[int], children: list["Slot"]):
         self.label, self.pages, self.prose, self.constants, self.children = label, pages, prose, constants, children
+        self.summarize()
 
-    def walk(self) -> Iterator["Slot"]:
-        """This slot and all below it, level by level."""
-        level = [self]
-        while level:
-            yield from level
-            level = [child for slot in level for child in slot.children]
+    def summarize(self) -> None:
+        """Derive ``size``, ``shape`` and ``digest`` from those of the children."""
+        size, shape, digest = 1, hash(self.label), hash((self.label, self.prose > 0, frozenset(self.constants)))
+        for child in self.children:
+            size, shape, digest = size + child.size, hash((shape, child.shape)), hash((digest, child.digest))
+        self.size, self.shape, self.digest = size, shape, digest
 
     def to_json(self) -> str:
         """The wrapper as nested lists."""
@@ -62,7 +66,7 @@ class Slot:
 
 def page_wrapper(page: Element, sources: dict[Slot, list[Element]] | None = None) -> Slot:
     """The wrapper of a single page. The elements that each slot stands for are entered in ``sources``."""
-    return _trim(_slot_of([page], {} if sources is None else sources))
+    return _slot_of([page], {} if sources is None else sources)
 
 
 def _slot_of(elements: list[Element], sources: dict[Slot, list[Element]]) -> Slot:
@@ -74,9 +78,6 @@ def _slot_of(elements: list[Element], sources: dict[Slot, list[Element]]) -> Slo
             groups.append([child])
         previous = label
     texts = [part for element in elements for part in element.content if isinstance(part, str)]
-    # A template's lines stand before or after the running text, so its middle counts as one.
-    if middle := texts[_CONSTANTS_PER_END:-_CONSTANTS_PER_END]:
-        texts[_CONSTANTS_PER_END:-_CONSTANTS_PER_END] = [" ".join(middle)]
     prose, children = sum(element.prose for element in elements), [_slot_of(group, sources) for group in groups]
     slot = Slot(_label(elements[0]), 1, prose, set(map(_checksum, texts)), children)
     sources[slot] = elements
@@ -95,57 +96,138 @@ def match(left: Slot, right: Slot) -> tuple[int, list]:
     """Simple tree matching: the size of the largest top-down mapping that keeps labels and sibling order.
 
     The mapping is a list of (place among left's children, place among right's, the mapping below them).
+    Where siblings can be paired in equally good ways, the one with most identical subtrees is taken.
     """
     if left.label != right.label:
         return 0, []
-    if not (left.children and right.children):
-        return 1, []
-    # Each cell holds the best size for two prefixes of the children, and its pairs as a linked list.
-    row = [(0, None)] * (len(right.children) + 1)
-    for i, left_child in enumerate(left.children):
-        above, row = row, row[:1]
-        for j, right_child in enumerate(right.children):
-            best = above[j + 1] if above[j + 1][0] >= row[j][0] else row[j]
-            if left_child.label == right_child.label:
-                size, below = match(left_child, right_child)
-                if above[j][0] + size > best[0]:
-                    best = above[j][0] + size, ((i, j, below), above[j][1])
-            row.append(best)
-    (size, chain), pairs = row[-1], []
-    while chain:
-        pair, chain = chain
-        pairs.append(pair)
-    return size + 1, pairs[::-1]
+    return _Matcher().match(left, right)
+
+
+class _Matcher:
+    """Aligns whole trees. Identical subtrees are paired by hash, and each two shapes are compared only once."""
+
+    def __init__(self):
+        self._sizes: dict[tuple[int, int], int] = {}
+
+    def match(self, left: Slot, right: Slot) -> tuple[int, list]:
+        total, mapping = 1, []
+        for i, j in self._pairs(left, right):
+            size, below = self.match(left.children[i], right.children[j])
+            total += size
+            mapping.append((i, j, below))
+        return total, mapping
+
+    def _size(self, left: Slot, right: Slot) -> int:
+        if left.shape == right.shape:
+            return left.size
+        if left.label != right.label:
+            return 0
+        if (key := (left.shape, right.shape)) not in self._sizes:
+            pairs = self._pairs(left, right)
+            self._sizes[key] = 1 + sum(self._size(left.children[i], right.children[j]) for i, j in pairs)
+        return self._sizes[key]
+
+    def _pairs(self, left: Slot, right: Slot) -> list[tuple[int, int]]:
+        """The places of the children that a largest mapping pairs."""
+        ours, theirs = left.children, right.children
+        if not (ours and theirs):
+            return []
+        if left.shape == right.shape:
+            return [(i, i) for i in range(len(ours))]
+        # Identical subtrees at either end can find no better partner.
+        start, our_end, their_end = 0, len(ours), len(theirs)
+        while start < min(our_end, their_end) and ours[start].digest == theirs[start].digest:
+            start += 1
+        while start < min(our_end, their_end) and ours[our_end - 1].digest == theirs[their_end - 1].digest:
+            our_end, their_end = our_end - 1, their_end - 1
+        shared = {slot.label for slot in ours[start:our_end]} & {slot.label for slot in theirs[start:their_end]}
+        rows = [i for i in range(start, our_end) if ours[i].label in shared]
+        columns = [j for j in range(start, their_end) if theirs[j].label in shared]
+        pairs, pending = [(i, i) for i in range(start)], [(rows, columns)]
+        # One more slot in the mapping outweighs any number of identical pairs.
+        slot_gain = len(rows) + 1
+        while pending:
+            rows, columns = pending.pop()
+            table = [ours[i] for i in rows], [theirs[j] for j in columns], slot_gain
+            if (half := len(rows) // 2) and len(rows) * len(columns) > _PLAIN_CELLS:
+                cut = self._crossing(*table, half)
+                pending += [(rows[half:], columns[cut:]), (rows[:half], columns[:cut])]
+            else:
+                pairs += [(rows[i], columns[j]) for i, j in self._plain_pairs(*table)]
+        return [*pairs, *zip(range(our_end, len(ours)), range(their_end, len(theirs)))]
+
+    def _plain_pairs(self, ours: list[Slot], theirs: list[Slot], slot_gain: int) -> list[tuple[int, int]]:
+        # Each cell holds the best gain for two prefixes of the siblings, and its pairs as a linked list.
+        row = [(0, None)] * (len(theirs) + 1)
+        for i, own in enumerate(ours):
+            above, row = row, row[:1]
+            for j, other in enumerate(theirs):
+                best = above[j + 1] if above[j + 1][0] >= row[j][0] else row[j]
+                if own.label == other.label:
+                    gain = above[j][0] + self._size(own, other) * slot_gain + (own.digest == other.digest)
+                    if gain > best[0]:
+                        best = gain, ((i, j), above[j][1])
+                row.append(best)
+        chain, pairs = row[-1][1], []
+        while chain:
+            pair, chain = chain
+            pairs.append(pair)
+        return pairs[::-1]
+
+    def _crossing(self, ours: list[Slot], theirs: list[Slot], slot_gain: int, half: int) -> int:
+        """How many of ``theirs`` a best mapping sets against the first ``half`` of ``ours`` (Hirschberg, 1975)."""
+        before = self._gains(ours[:half], theirs, slot_gain)
+        totals = before + self._gains(ours[half:][::-1], theirs[::-1], slot_gain)[::-1]
+        return int(np.argmax(np.where(totals == totals.max(), before, -1)))
+
+    def _gains(self, ours: list[Slot], theirs: list[Slot], slot_gain: int) -> np.ndarray:
+        """The best gain of all of ``ours`` against each prefix of ``theirs``."""
+        _, examples, kinds = np.unique([slot.shape for slot in theirs], return_index=True, return_inverse=True)
+        digests, row = np.array([slot.digest for slot in theirs]), np.zeros(len(theirs) + 1, np.int64)
+        for own in ours:
+            by_kind = np.array([self._size(own, theirs[j]) * slot_gain for j in examples])
+            row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + by_kind[kinds] + (digests == own.digest)))
+        return row
 
 
 def merge(wrapper: Slot, other: Slot) -> Slot:
     """Add the pages of ``other`` to ``wrapper``, in place."""
-    return _trim(wrapper) if _absorb(wrapper, other, match(wrapper, other)[1]) else wrapper
-
-
-def _trim(wrapper: Slot) -> Slot:
-    """Keep the ``MAX_SLOTS`` most frequent slots, which bounds the size of a wrapper and the cost of matching.
-
-    A page's elements without a slot count as varying, so forgetting one never loses text.
-    """
-    slots = sorted(wrapper.walk(), key=lambda slot: -slot.pages)
-    rare = set(slots[MAX_SLOTS:])
-    for slot in slots[:MAX_SLOTS]:
-        slot.children = [child for child in slot.children if child not in rare]
+    _absorb(wrapper, other, match(wrapper, other)[1])
     return wrapper
 
 
-def _absorb(slot: Slot, other: Slot, mapping: list) -> bool:
-    """Returns whether the wrapper has gained slots."""
+def _absorb(slot: Slot, other: Slot, mapping: list) -> None:
     slot.pages, slot.prose = slot.pages + other.pages, slot.prose + other.prose
     slot.constants &= other.constants
-    children, next_own, next_other, grown = [], 0, 0, len(mapping) < len(other.children)
+    children, next_own, next_other = [], 0, 0
     for own, theirs, below in mapping:
-        grown |= _absorb(slot.children[own], other.children[theirs], below)
+        _absorb(slot.children[own], other.children[theirs], below)
         children += [*slot.children[next_own:own], *other.children[next_other:theirs], slot.children[own]]
         next_own, next_other = own + 1, theirs + 1
     slot.children = children + slot.children[next_own:] + other.children[next_other:]
-    return grown
+    slot.summarize()
+
+
+def without_strays(wrapper: Slot) -> Slot:
+    """The finished wrapper of a host, less the rare slots whose label no usual sibling has, such as one-off ids.
+
+    An element counts as varying whether it has a rare slot or none, and these can't be mistaken for usual ones.
+    """
+    least = _usual_pages(wrapper)
+
+    def tidied(slot: Slot) -> Slot:
+        if slot.pages < least:
+            return slot
+        usual = {child.label for child in slot.children if child.pages >= least}
+        children = [tidied(child) for child in slot.children if child.label in usual]
+        return Slot(slot.label, slot.pages, slot.prose, slot.constants, children)
+
+    return tidied(wrapper)
+
+
+def _usual_pages(wrapper: Slot) -> float:
+    """On how many pages a slot must occur to tell anything about the template."""
+    return max(MIN_PAGES, wrapper.pages / 2)
 
 
 def main_text(page: Element, wrapper: Slot | None) -> str:
@@ -160,7 +242,7 @@ def main_text(page: Element, wrapper: Slot | None) -> str:
         pending = [(wrapper, own, match(wrapper, own)[1])]
         while pending:
             slot, aligned, mapping = pending.pop()
-            if slot.pages >= max(MIN_PAGES, wrapper.pages / 2):
+            if slot.pages >= _usual_pages(wrapper):
                 elements, is_constant = sources[aligned], aligned.constants <= slot.constants
                 seen = _Seen(slot.constants, is_constant, slot.prose / slot.pages / len(elements))
                 slots |= dict.fromkeys(elements, seen)

@@ -1,4 +1,5 @@
 import html
+import random
 import re
 from functools import reduce
 from unittest import mock
@@ -117,6 +118,58 @@ def test_a_huge_article_loses_no_block_even_among_its_own_copies(tag, stories):
     assert wrappers.main_text(huge("a"), wrapper) == " ".join(f"a{n}" for n in range(1500))
 
 
+def texts_by_wrapper(markups):
+    wrapper = reduce(wrappers.merge, (wrappers.page_wrapper(dom.parse(markup)) for markup in markups))
+    return [wrappers.main_text(dom.parse(markup), wrapper) for markup in markups]
+
+
+@pytest.mark.parametrize("shifted", [False, True])
+def test_a_template_of_thousands_of_elements_is_removed_whole(pages, shifted):
+    lines = "".join(f"<div>Standing sentence {n}.</div>" for n in range(2500))
+
+    def page(number):
+        extra = f"<div>Offer {number}</div>" * (number % 3 * shifted)
+        return unmarked_page(number).replace(prose(300, seed=-1), extra + lines + extra)
+
+    extracted = extract_main_text(pages([(n, f"https://news.example/{n}", page(n)) for n in range(8)]))
+    assert_rows(extracted.select("page_id", "text"), [(n, " ".join([f"Story {n}", *article(n)])) for n in range(8)])
+
+
+def test_constant_lines_go_wherever_they_stand_in_running_text():
+    before, between, after = ("".join(f"<p>{word} {n}</p>" for n in range(20)) for word in ("top", "mid", "end"))
+    markups = [f"<article>{before}<p>first {n}</p>{between}<p>second {n}</p>{after}</article>" for n in range(4)]
+    assert texts_by_wrapper(markups) == [f"first {n} second {n}" for n in range(4)]
+
+
+def test_one_off_elements_keep_their_text_and_stay_out_of_the_finished_wrapper(pages):
+    layout = "<article><p>Welcome!</p><p>story {0}</p><div id={1}>box {0}</div></article>"
+    site = pages([(n, "https://news.example/", layout.format(n, "x" * (n + 1))) for n in range(30)])
+    induced = induce_wrappers(site, fan_in=2)
+    assert wrappers.Slot.from_json(induced.first().wrapper).size == 3
+    expected = [(n, f"story {n} box {n}") for n in range(30)]
+    assert_rows(extract_main_text(site, induced).select("page_id", "text"), expected)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_tree_matching_finds_a_largest_mapping(seed):
+    draw = random.Random(seed)
+
+    def markup(widths):
+        tags = draw.choices(["div", "section", "ul"], k=draw.randrange(widths[0])) if widths else []
+        return "".join(f"<{tag}>{draw.randrange(2)}{markup(widths[1:])}</{tag}>" for tag in tags)
+
+    def largest(left, right):
+        row = [0] * (len(right.children) + 1)
+        for own in left.children:
+            above, row = row, [0]
+            for j, other in enumerate(right.children):
+                row.append(max(row[j], above[j + 1], above[j] + largest(own, other)))
+        return (row[-1] + 1) * (left.label == right.label)
+
+    left, right = (wrappers.page_wrapper(dom.parse(markup([120, 4, 3]))) for _ in range(2))
+    assert wrappers.match(left, right)[0] == largest(left, right)
+
+
 def test_odd_rows(pages):
     long_text, same = prose(100_000, seed=1), "<nav>menu</nav><article><h1>same</h1><p>story</p></article>"
     rows = [
