@@ -1,6 +1,7 @@
 """Fetching requests from the feed service in parallel, into a table that logs every call."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ log = logging.getLogger(__name__)
 
 _REQUEST_COLUMNS = ["request_id", "feed_name", "dataset_id", "start_date", "end_date", "page_limit"]
 
+# Makes and logs the calls for the wanted pages: rows of a request's columns, ``stretch`` and ``page_offset``.
+PageSource = Callable[[DataFrame], DataFrame]
+
 
 def landed_calls(landing: Table, requests: DataFrame) -> DataFrame:
     """The landed calls in the range of the requests' ids, which lets the scan skip what earlier runs landed."""
@@ -28,6 +32,22 @@ def landed_calls(landing: Table, requests: DataFrame) -> DataFrame:
 def fetch_requests(
     requests: DataFrame, transport: Transport, landing: Table, policy: FetchPolicy = FetchPolicy()
 ) -> DataFrame:
+    """``fetch_in_waves`` through ``transport``, in as many tasks as share the policy's rate limit."""
+
+    def call_service(wanted: DataFrame) -> DataFrame:
+        return (
+            wanted.groupBy(*_REQUEST_COLUMNS, "stretch")
+            .agg(F.sort_array(F.collect_list("page_offset")).alias("offsets"))
+            .repartition(policy.tasks, "request_id", "stretch")
+            .sortWithinPartitions("request_id", "stretch")
+            .drop("stretch")
+            .mapInArrow(PageReader(transport, policy, to_arrow_schema(landing.schema)), landing.schema)
+        )
+
+    return fetch_in_waves(requests, call_service, landing, policy)
+
+
+def fetch_in_waves(requests: DataFrame, source: PageSource, landing: Table, policy: FetchPolicy) -> DataFrame:
     """Fetch the pages that ``landing`` lacks, and return the landed calls.
 
     Pages are fetched in waves, each of which is committed, so a stop loses at most one. The first gives a
@@ -45,7 +65,7 @@ def fetch_requests(
             if not unfinished.measures["requests"]:
                 unfinished.discard()
                 break
-            landed = _land_wave(unfinished.rows, wave_pages, known.rows, transport, landing, policy)
+            landed = _land_wave(unfinished.rows, wave_pages, known.rows, source, landing, policy)
             headers = _store_headers(known.rows.join(unfinished.rows, "request_id", "left_semi"), landed)
         progress = unfinished.measures["requests"], headers.measures["pages"], headers.measures["records"] or 0
         log.info("Wave %d: %d requests landed %d pages with %d records", wave_no, *progress)
@@ -66,7 +86,7 @@ def _store_headers(earlier: DataFrame, landed: DataFrame) -> ScratchTable:
 
 
 def _land_wave(
-    requests: DataFrame, wave_pages: int, known: DataFrame, transport: Transport, landing: Table, policy: FetchPolicy
+    requests: DataFrame, wave_pages: int, known: DataFrame, source: PageSource, landing: Table, policy: FetchPolicy
 ) -> DataFrame:
     """Fetch the next pages that aren't ``known``, and return the headers of the readable ones.
 
@@ -78,14 +98,8 @@ def _land_wave(
         .withColumn("page_offset", F.col("resume_offset") + step * F.col("page_limit"))
         .join(known, PAGE_KEY, "left_anti")
     )
-    calls = (
-        wanted.groupBy(*_REQUEST_COLUMNS, floor_div(step, policy.pages_per_stretch).alias("stretch"))
-        .agg(F.sort_array(F.collect_list("page_offset")).alias("offsets"))
-        .repartition(policy.tasks, "request_id", "stretch")
-        .sortWithinPartitions("request_id", "stretch")
-        .drop("stretch")
-        .mapInArrow(PageReader(transport, policy, to_arrow_schema(landing.schema)), landing.schema)
-    )
+    stretch = floor_div(step, policy.pages_per_stretch).alias("stretch")
+    calls = source(wanted.select(*_REQUEST_COLUMNS, stretch, "page_offset"))
     swap_rows(landing, calls, keys=wanted.select(*PAGE_KEY))
     written = landing.read_added(landing.current(), before.identity)
     return pages.call_headers(written, policy.max_attempts).join(wanted, PAGE_KEY, "left_semi")
