@@ -1,24 +1,35 @@
 """Merging a table's small files into large, sorted ones, partition by partition."""
 
 import logging
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from gaugelake.functions.hashing import row_hash
 from gaugelake.functions.numbers import ceil_div, floor_div
 from gaugelake.operators.retention import TARGET_FILE_BYTES, is_small_file
-from gaugelake.sources.files import Folder, source_file
+from gaugelake.session import session_settings
+from gaugelake.sources.files import Folder, plain_path, source_file
 from gaugelake.sources.listing import list_data_files, list_files
-from gaugelake.sources.table import Table, Version, partition_of_file
+from gaugelake.sources.table import WRITE_OPTIONS, Layout, Table, Version, partition_of_file
 
 log = logging.getLogger(__name__)
 
 # What one commit rewrites at most, so that a stop loses little and the paths in hand stay few.
 FILES_PER_COMMIT = 20_000
 OUTPUTS_PER_COMMIT = 2_000
+# What one task sorts, before compression. The rows of a whole file take many times its size in memory.
+RUN_BYTES = 128 * 1024 * 1024
+# How many runs one job joins into files. Each is a scan of its own, so this keeps the job's plan small.
+RUNS_PER_JOB = 1_000
+
+_FIELD_BYTES = 16
 
 
 class CompactionError(RuntimeError):
@@ -49,8 +60,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, order_by: str =
     for rewrites in _in_commits(_plan_rewrites(table, version, target_bytes)):
         old_files, new_paths = [path for rewrite in rewrites for path in rewrite.paths], []
         for rewrite in rewrites:
-            rows = _in_ranges(table.read_paths(rewrite.paths), [*version.layout.sort_by, order_by], rewrite.outputs)
-            new_paths += table.stage(rows, sort_by=[order_by]).paths
+            new_paths += _stage_sorted(table, version.layout, rewrite, order_by)
         if not same_rows(table.read_paths(old_files), table.read_paths(new_paths)):
             raise CompactionError(f"Compacting {table.folder.path} changed its rows; the old files stay in use")
         version = table.commit(version, "compact", table.paths_without(version, old_files) + new_paths)
@@ -95,6 +105,53 @@ def _in_commits(plan: DataFrame) -> Iterator[list[Row]]:
         yield rewrites
 
 
+def _stage_sorted(table: Table, layout: Layout, rewrite: Row, order_by: str) -> list[str]:
+    """Write the rows of a rewrite as sorted files, and return the folders that hold them.
+
+    Tasks sort *runs*, ranges of about ``RUN_BYTES`` that follow each other. A file that takes several
+    is made by copying them end to end, so a task's memory depends on neither the file nor the table.
+    """
+    scan = table.read_paths(rewrite.paths)
+    runs_per_file = max(math.ceil(_bytes_in_memory(scan) / (rewrite.outputs * RUN_BYTES)), 1)
+    rows = _in_ranges(scan, [*layout.sort_by, order_by], rewrite.outputs * runs_per_file)
+    if runs_per_file == 1:
+        return table.stage(rows, layout, sort_by=[order_by]).paths
+    runs, joined = table.new_folder(), table.new_folder()
+    try:
+        layout.write(rows.select(*table.schema.names), runs.path, [F.count("*")], sort_by=[order_by])
+        for leaf in layout.leaves(runs):
+            in_order = sorted(map(plain_path, table.read_paths([leaf]).inputFiles()), key=_task_number)
+            _join_runs(table, in_order, runs_per_file, joined.path + leaf.removeprefix(runs.path))
+    finally:
+        runs.discard()
+    return layout.leaves(joined)
+
+
+def _bytes_in_memory(rows: DataFrame) -> int:
+    """About how much room the rows take when they are not compressed."""
+    varying = [column.name for column in rows.schema if not isinstance(column.dataType, NumericType)]
+    lengths = (F.sum(F.octet_length(F.col(name).cast("string"))) for name in varying)
+    return sum(size or 0 for size in rows.agg(F.count("*") * len(rows.columns) * _FIELD_BYTES, *lengths).first())
+
+
+def _task_number(file: str) -> int:
+    """The number in a name like ``part-00012-...``, which is that of the partition written to the file."""
+    return int(file.rpartition("/")[2].split("-")[1])
+
+
+def _join_runs(table: Table, runs: Sequence[str], runs_per_file: int, folder: str) -> None:
+    """Stream every ``runs_per_file`` consecutive runs through one task into one file, without a shuffle or sort."""
+
+    def end_to_end(paths: Iterable[str]) -> DataFrame:
+        # A single scan of several files would take them in order of size.
+        return reduce(DataFrame.union, (table.read_paths([path]) for path in paths)).coalesce(1)
+
+    # By default a union of single partitions is a single partition too, which would make one file of all.
+    with session_settings(table.spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        for files in batched(batched(runs, runs_per_file), max(RUNS_PER_JOB // runs_per_file, 1)):
+            reduce(DataFrame.union, map(end_to_end, files)).write.options(**WRITE_OPTIONS).parquet(folder, "append")
+
+
 def _in_ranges(scan: DataFrame, order: list[str], count: int) -> DataFrame:
     """The rows in ``count`` partitions whose ranges share at most an end point."""
     # The row's place in its file lets a single huge load, even of equal rows, be cut into several files.
