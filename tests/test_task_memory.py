@@ -7,9 +7,10 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
-from gaugelake.plans import compaction
+from gaugelake import schemas
+from gaugelake.plans import compaction, end_to_end
 from gaugelake.sources.table import Layout
-from tests.building import raw_frame, stopped_at
+from tests.building import frame, raw_frame, stopped_at
 from tests.comparing import assert_rows
 from tests.test_maintenance import files_of, on_disk
 
@@ -68,3 +69,11 @@ def test_a_stop_before_the_runs_are_joined_leaves_only_the_old_files(scattered):
     with sorting_runs_of(100_000), stopped_at(compaction, "_join_runs"):
         compaction.compact(scattered)
     assert scattered.current() == version and set(on_disk(scattered.folder.path).rglob("part-*")) == files
+
+
+def test_a_whole_run_compacts_in_bounded_runs(spark, lake, scattered):
+    requests, calls = (frame(spark, [], schemas.BY_TABLE_NAME[name]) for name in ("feed_requests", "feed_pages"))
+    with sorting_runs_of(50_000) as sizes:
+        report = end_to_end.run_all(lake, requests, lambda _: calls).maintenance
+    assert (report.failures, report.compaction.files_after) == ({}, 1)
+    assert sum(sizes) == 3000 and max(sizes) < 700
