@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugelake import schemas
+from gaugelake.functions.times import DAY_MS
 from gaugelake.plans import compaction, end_to_end
+from gaugelake.plans.layout import BY_MONTH, by_station, lay_out
 from gaugelake.sources.table import Layout
 from tests.building import frame, raw_frame, stopped_at
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, watched_writes
 from tests.test_maintenance import files_of, on_disk
 
 
@@ -77,3 +79,35 @@ def test_a_whole_run_compacts_in_bounded_runs(spark, lake, scattered):
         report = end_to_end.run_all(lake, requests, lambda _: calls).maintenance
     assert (report.failures, report.compaction.files_after) == ({}, 1)
     assert sum(sizes) == 3000 and max(sizes) < 700
+
+
+def test_months_are_written_without_a_sort(spark, lake):
+    rows = raw_frame(spark, *[("A", n, 1, n % 40 * 31 * DAY_MS) for n in range(200)])
+    with watched_writes() as writes:
+        lay_out(rows, lake.raw, BY_MONTH)
+    ((plan,),) = writes.values()
+    assert "Sort" not in plan
+    assert len(files_of(lake.raw.read())) == 40
+    assert_rows(lake.raw.read(), rows)
+
+
+@pytest.mark.parametrize("layout", [BY_MONTH, by_station(3)])
+@pytest.mark.parametrize("adopted", [False, True])
+def test_joined_runs_keep_their_partitions_and_order(spark, lake, tmp_path, layout, adopted):
+    rows = raw_frame(spark, *[(f"S{n % 30}", n, -n % 97, (None, 0, 40 * DAY_MS)[n % 3]) for n in range(900)])
+    lay_out(raw_frame(spark), lake.raw, layout)
+    for number in range(2):
+        if adopted:
+            rows.write.parquet(str(tmp_path / f"given-{number}"))
+            lake.raw.adopt(str(tmp_path / f"given-{number}"))
+        else:
+            lake.raw.append(rows)
+    with sorting_runs_of(30_000) as sizes:
+        assert compaction.compact(lake.raw).files_after == 3
+    assert sum(sizes) == 1800 and max(sizes) < 350
+    assert_rows(lake.raw.read(), rows.union(rows))
+    for file in files_of(lake.raw.read()):
+        keys = list(zip(*(stored_in(file, column) for column in (*layout.sort_by, "ingestion_ts"))))
+        assert keys == sorted(keys)
+        (own,) = lake.raw.read_paths([str(file)]).select(*layout.columns.values()).distinct().collect()
+        assert file.parent.name.endswith("=__HIVE_DEFAULT_PARTITION__" if own[-1] is None else f"={own[-1]}")
