@@ -9,7 +9,7 @@ import pytest
 
 from gaugelake import schemas
 from gaugelake.functions.times import DAY_MS
-from gaugelake.plans import compaction, end_to_end
+from gaugelake.plans import compaction, end_to_end, maintenance
 from gaugelake.plans.layout import BY_MONTH, by_station, lay_out
 from gaugelake.sources.table import Layout
 from tests.building import frame, raw_frame, stopped_at
@@ -111,3 +111,12 @@ def test_joined_runs_keep_their_partitions_and_order(spark, lake, tmp_path, layo
         assert keys == sorted(keys)
         (own,) = lake.raw.read_paths([str(file)]).select(*layout.columns.values()).distinct().collect()
         assert file.parent.name.endswith("=__HIVE_DEFAULT_PARTITION__" if own[-1] is None else f"={own[-1]}")
+
+
+def test_maintenance_compacts_in_bounded_runs_into_one_new_version(scattered):
+    before = scattered.current()
+    with sorting_runs_of(50_000) as sizes:
+        assert maintenance.maintain(scattered).failures == {}
+    assert sum(sizes) == 3000 and max(sizes) < 700
+    assert scattered.current().version_no == before.version_no + 1
+    assert_rows(scattered.read(), scattered.read(before))
