@@ -11,6 +11,7 @@ from gaugelake import schemas
 from gaugelake.functions.times import DAY_MS
 from gaugelake.plans import compaction, end_to_end, maintenance
 from gaugelake.plans.layout import BY_MONTH, by_station, lay_out
+from gaugelake.queries.common import ScratchLake
 from gaugelake.sources.table import Layout
 from tests.building import frame, raw_frame, stopped_at
 from tests.comparing import assert_rows, watched_writes
@@ -120,3 +121,16 @@ def test_maintenance_compacts_in_bounded_runs_into_one_new_version(scattered):
     assert sum(sizes) == 3000 and max(sizes) < 700
     assert scattered.current().version_no == before.version_no + 1
     assert_rows(scattered.read(), scattered.read(before))
+
+
+def test_reclaiming_after_a_compaction_in_runs_leaves_only_the_joined_file(spark, scattered):
+    lake = ScratchLake(spark, now_ms=0)
+    lake.raw.append(scattered.read().repartition(4))
+    with sorting_runs_of(50_000) as sizes:
+        compaction.compact(lake.raw)
+    assert sum(sizes) == 3000 and max(sizes) < 700
+    lake.now_ms = 2 * DAY_MS
+    maintenance.reclaim(lake, dispose=lake.home.discard_files)
+    (joined,) = on_disk(lake.raw.folder.path).rglob("part-*")
+    assert files_of(lake.raw.read()) == {joined}
+    assert_rows(lake.raw.read(), scattered.read())
