@@ -12,6 +12,7 @@ from gaugelake.functions.times import DAY_MS
 from gaugelake.plans import compaction, end_to_end, maintenance
 from gaugelake.plans.layout import BY_MONTH, by_station, lay_out
 from gaugelake.queries.common import ScratchLake
+from gaugelake.session import session_settings
 from gaugelake.sources.table import Layout
 from tests.building import frame, raw_frame, stopped_at
 from tests.comparing import assert_rows, watched_writes
@@ -134,3 +135,15 @@ def test_reclaiming_after_a_compaction_in_runs_leaves_only_the_joined_file(spark
     (joined,) = on_disk(lake.raw.folder.path).rglob("part-*")
     assert files_of(lake.raw.read()) == {joined}
     assert_rows(lake.raw.read(), scattered.read())
+
+
+def test_files_follow_each_other_when_runs_are_split_and_joined_by_several_jobs(spark, scattered):
+    size = sum(file.stat().st_size for file in files_of(scattered.read()))
+    several_splits = {"spark.sql.files.maxPartitionBytes": "2k", "parquet.block.size": "1024"}
+    with session_settings(spark, several_splits), mock.patch.object(compaction, "RUNS_PER_JOB", 6):
+        with sorting_runs_of(50_000) as sizes:
+            assert compaction.compact(scattered, target_bytes=size // 3 + 1).files_after == 3
+    assert sum(sizes) == 3000 and max(sizes) < 700
+    files = sorted([stamp or 0 for stamp in stored_in(file, "ingestion_ts")] for file in files_of(scattered.read()))
+    stamps = [stamp for file in files for stamp in file]
+    assert len(stamps) == 3000 and stamps == sorted(stamps)
