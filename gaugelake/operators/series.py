@@ -6,6 +6,7 @@ summary row per slice is ordered across the gauge, so a busy gauge is shared amo
 All operators take current readings, as ``readings.current_readings`` returns them.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +19,7 @@ from gaugelake.operators.sequences import SLICE, nearest_values, slice_by_width
 from gaugelake.schemas import GAUGE_KEY, READING_KEY
 
 TIME = "event_time_ms"
+READINGS_PER_TASK = 400_000
 
 
 def outages(readings: DataFrame, slice_ms: int = DAY_MS) -> DataFrame:
@@ -89,14 +91,23 @@ def storms(readings: DataFrame, dry_spell_ms: int = 6 * HOUR_MS, slice_ms: int =
     )
 
 
-def wettest_windows(readings: DataFrame, window_hours: Sequence[int] = (1, 6, 24)) -> DataFrame:
+def wettest_windows(
+    readings: DataFrame, window_hours: Sequence[int] = (1, 6, 24), expected_readings: int | None = None
+) -> DataFrame:
     """Per gauge and window length, the moving window with the greatest measured sum, the earliest on ties.
 
     Each reading is also lent to the next slice, so that every window lies within one slice. A window's
     sum is the difference of two running sums; a sliding frame would add up its rows anew for each end.
+    With a rough number of ``expected_readings``, the slices are dealt to tasks of ``READINGS_PER_TASK``.
+    Without it Spark sizes the tasks by compressed bytes, and they need several times the memory.
     """
     own_slice = floor_div(TIME, max(window_hours) * HOUR_MS)
-    in_slice = Window.partitionBy(SLICE, *GAUGE_KEY).orderBy(TIME)
+    sliced = readings.where(is_measured()).withColumn(SLICE, F.explode(F.array(own_slice, own_slice + 1)))
+    if expected_readings is not None:
+        cores = readings.sparkSession.sparkContext.defaultParallelism
+        sliced = sliced.repartition(max(math.ceil(expected_readings / READINGS_PER_TASK), cores), *GAUGE_KEY, SLICE)
+    # The gauge leads, so that one sort serves both the windows and the search for each gauge's greatest.
+    in_slice = Window.partitionBy(*GAUGE_KEY, SLICE).orderBy(TIME)
 
     def within(aggregate, hours: int):
         until_now = aggregate.over(in_slice.rangeBetween(Window.unboundedPreceding, 0))
@@ -112,9 +123,7 @@ def wettest_windows(readings: DataFrame, window_hours: Sequence[int] = (1, 6, 24
         for hours in window_hours
     }
     return (
-        readings.where(is_measured())
-        .withColumn(SLICE, F.explode(F.array(own_slice, own_slice + 1)))
-        .withColumns(windows)
+        sliced.withColumns(windows)
         .where(F.col(SLICE) == own_slice)
         .groupBy(*GAUGE_KEY)
         .agg(F.array(*(F.max(name) for name in windows)).alias("peaks"))

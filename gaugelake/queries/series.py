@@ -60,7 +60,8 @@ STORM_EVENTS_SQL = f"""
 
 def peak_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gauge's wettest hour, six hours and day."""
-    return series.wettest_windows(current_readings(raw_rows(spark, data_dir)))
+    raw = raw_rows(spark, data_dir)
+    return series.wettest_windows(current_readings(raw), expected_readings=raw.count())
 
 
 PEAK_INTENSITY_SQL = f"WITH {CURRENT_READINGS} " + " UNION ALL ".join(

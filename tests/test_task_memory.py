@@ -1,5 +1,6 @@
 """What one task sorts stays bounded, however large the table and its files are."""
 
+import re
 from contextlib import contextmanager
 from itertools import pairwise
 from unittest import mock
@@ -8,14 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugelake import schemas
-from gaugelake.functions.times import DAY_MS
+from gaugelake.functions.times import DAY_MS, HOUR_MS
+from gaugelake.operators import series
 from gaugelake.plans import compaction, end_to_end, maintenance
 from gaugelake.plans.layout import BY_MONTH, by_station, lay_out
 from gaugelake.queries.common import ScratchLake
+from gaugelake.queries.series import peak_intensity
 from gaugelake.session import session_settings
 from gaugelake.sources.table import Layout
 from tests.building import frame, raw_frame, stopped_at
-from tests.comparing import assert_rows, watched_writes
+from tests.comparing import assert_rows, final_plan, watched_writes
 from tests.test_maintenance import files_of, on_disk
 
 
@@ -147,3 +150,16 @@ def test_files_follow_each_other_when_runs_are_split_and_joined_by_several_jobs(
     files = sorted([stamp or 0 for stamp in stored_in(file, "ingestion_ts")] for file in files_of(scattered.read()))
     stamps = [stamp for file in files for stamp in file]
     assert len(stamps) == 3000 and stamps == sorted(stamps)
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_moving_windows_are_sorted_once_in_tasks_that_follow_the_table_size(spark, tmp_path, tasks_per_core):
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    hourly = raw_frame(spark, *[("A", 2, 1, hour * HOUR_MS) for hour in range(50 * tasks)])
+    hourly.write.parquet(str(tmp_path / "precipitation_raw.parquet"))
+    with mock.patch.object(series, "READINGS_PER_TASK", 50):
+        peaks = peak_intensity(spark, str(tmp_path))
+    after_shuffle, count, _ = re.split(r"hashpartitioning\([^)]*_slice[^)]*, (\d+)\)", final_plan(peaks))
+    assert int(count) == tasks
+    assert after_shuffle[after_shuffle.index("partial_max") :].count("Sort [") == 1
+    assert_rows(peaks, [("A", "RAIN15", hours, 2 * hours, (hours - 1) * HOUR_MS, hours) for hours in (1, 6, 24)])
