@@ -7,12 +7,12 @@ from dataclasses import astuple, dataclass
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, NumericType, StructType
 
 from gaugelake.functions.hashing import row_hash
-from gaugelake.functions.numbers import ceil_div, floor_div
+from gaugelake.functions.numbers import ceil_div, floor_div, or_zero
 from gaugelake.operators.retention import TARGET_FILE_BYTES, is_small_file
 from gaugelake.session import session_settings
 from gaugelake.sources.files import Folder, plain_path, source_file
@@ -28,6 +28,9 @@ OUTPUTS_PER_COMMIT = 2_000
 RUN_BYTES = 128 * 1024 * 1024
 # How many runs one job joins into files. Each is a scan of its own, so this keeps the job's plan small.
 RUNS_PER_JOB = 1_000
+# How many keys are drawn to place the borders of runs. They decide how even the runs are, never which rows are kept.
+KEYS_PER_RUN = 1_000
+KEYS_PER_REWRITE = 1_000_000
 
 _FIELD_BYTES = 16
 
@@ -112,8 +115,9 @@ def _stage_sorted(table: Table, layout: Layout, rewrite: Row, order_by: str) ->
     is made by copying them end to end, so a task's memory depends on neither the file nor the table.
     """
     scan = table.read_paths(rewrite.paths)
-    runs_per_file = max(math.ceil(_bytes_in_memory(scan) / (rewrite.outputs * RUN_BYTES)), 1)
-    rows = _in_ranges(scan, [*layout.sort_by, order_by], rewrite.outputs * runs_per_file)
+    (size,) = scan.agg(or_zero(F.sum(_bytes_in_memory(table.schema)))).first()
+    runs_per_file = max(math.ceil(size / (rewrite.outputs * RUN_BYTES)), 1)
+    rows = _in_ranges(scan, [*layout.sort_by, order_by], rewrite.outputs * runs_per_file, size)
     if runs_per_file == 1:
         return table.stage(rows, layout, sort_by=[order_by]).paths
     runs, joined = table.new_folder(), table.new_folder()
@@ -127,11 +131,15 @@ def _stage_sorted(table: Table, layout: Layout, rewrite: Row, order_by: str) ->
     return layout.leaves(joined)
 
 
-def _bytes_in_memory(rows: DataFrame) -> int:
-    """About how much room the rows take when they are not compressed."""
-    varying = [column.name for column in rows.schema if not isinstance(column.dataType, NumericType)]
-    lengths = (F.sum(F.octet_length(F.col(name).cast("string"))) for name in varying)
-    return sum(size or 0 for size in rows.agg(F.count("*") * len(rows.columns) * _FIELD_BYTES, *lengths).first())
+def _bytes_in_memory(schema: StructType) -> Column:
+    """About how much room a row takes when it is not compressed. Each element of an array is a field of its own."""
+    size = F.lit(len(schema) * _FIELD_BYTES).cast("long")
+    for column in schema:
+        if not isinstance(column.dataType, NumericType):
+            size += or_zero(F.octet_length(F.col(column.name).cast("string")))
+        if isinstance(column.dataType, ArrayType):
+            size += or_zero(F.array_size(column.name)).cast("long") * _FIELD_BYTES
+    return size
 
 
 def _task_number(file: str) -> int:
@@ -152,11 +160,42 @@ def _join_runs(table: Table, runs: Sequence[str], runs_per_file: int, folder: st
             reduce(DataFrame.union, map(end_to_end, files)).write.options(**WRITE_OPTIONS).parquet(folder, "append")
 
 
-def _in_ranges(scan: DataFrame, order: list[str], count: int) -> DataFrame:
-    """The rows in ``count`` partitions whose ranges share at most an end point."""
+def _in_ranges(scan: DataFrame, order: list[str], count: int, size: int) -> DataFrame:
+    """The rows in ``count`` partitions that hold even shares of their ``size`` and share at most an end point.
+
+    ``repartitionByRange`` would even out the number of rows, and so give all long rows of a load to one task.
+    """
+    if count == 1:
+        return scan.repartition(1)
     # The row's place in its file lets a single huge load, even of equal rows, be cut into several files.
-    placed = scan.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    return placed.repartitionByRange(count, *order, "_place")
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place")
+    keyed = scan.withColumn("_key", F.struct(*order, place))
+    rows = keyed.crossJoin(F.broadcast(_borders(keyed, scan.schema, count, size))).withColumn("_run", F.lit(0))
+    # A row's run is the number of borders below its key, found by binary search.
+    for bit in reversed(range((count - 1).bit_length())):
+        further = F.col("_run") + 2**bit
+        is_beyond = F.col("_key") > F.get("_borders", further - 1)
+        rows = rows.withColumn("_run", F.when(is_beyond, further).otherwise(F.col("_run")))
+    return rows.select(*scan.columns, "_run").repartitionById(count, "_run")
+
+
+def _borders(keyed: DataFrame, schema: StructType, count: int, size: int) -> DataFrame:
+    """One row whose ``_borders`` are the greatest ``_key`` of every run but the last, in ascending order.
+
+    About one key is drawn for every ``step`` bytes, so a row's chance grows with its size.
+    """
+    step = max(size // min(count * KEYS_PER_RUN, KEYS_PER_REWRITE), 1)
+    sized = keyed.select("_key", _bytes_in_memory(schema).alias("bytes"))
+    weight = F.sum(F.greatest("bytes", F.lit(step)))
+    share = weight.over(Window.orderBy("_key")) / weight.over(Window.partitionBy())
+    return (
+        sized.where(F.pmod("_key._place", F.lit(step)) < F.col("bytes"))
+        .withColumn("run", F.ceil(share * count))
+        .where(F.col("run") < count)
+        .groupBy("run")
+        .agg(F.max("_key").alias("border"))
+        .agg(F.sort_array(F.collect_list("border")).alias("_borders"))
+    )
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:

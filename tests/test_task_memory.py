@@ -22,15 +22,19 @@ from tests.comparing import assert_rows, final_plan, watched_writes
 from tests.test_maintenance import files_of, on_disk
 
 
+def rows_in(file):
+    return pq.read_metadata(file).num_rows
+
+
 @contextmanager
-def sorting_runs_of(run_bytes):
-    """Scale the runs of a compaction down to ``run_bytes``, and list how many rows each sorting task writes."""
+def sorting_runs_of(run_bytes, measure=rows_in):
+    """Scale the runs of a compaction down to ``run_bytes``, and list how much each sorting task writes."""
     sizes, write = [], Layout.write
 
     def recording(layout, rows, path, *arguments, **options):
         measures = write(layout, rows, path, *arguments, **options)
         if options.get("sort_by"):
-            sizes.extend(pq.read_metadata(file).num_rows for file in on_disk(path).rglob("part-*"))
+            sizes.extend(map(measure, on_disk(path).rglob("part-*")))
         return measures
 
     with mock.patch.object(compaction, "RUN_BYTES", run_bytes), mock.patch.object(Layout, "write", recording):
@@ -41,6 +45,16 @@ def stored_in(file, column):
     return pq.ParquetFile(file).read([column])[column].to_pylist()
 
 
+def record_bytes_in(file):
+    return sum(map(len, stored_in(file, "source_record")))
+
+
+def uneven_rows(spark, long_rows, stamp=250):
+    """Rows of 500 loads. For every 50 with a record of 2 bytes, the load ``stamp`` has a made-up one of 5,000."""
+    short = [(f"S{n}", n, n % 500, n) for n in range(50 * long_rows)]
+    return raw_frame(spark, *short, *[("A", 1, stamp, 0, "RAIN15", [], "x" * 5000)] * long_rows).repartition(4)
+
+
 @pytest.fixture
 def scattered(spark, lake):
     """Twelve small files of 3,000 rows in all. A third of the rows are copies of one row."""
@@ -86,6 +100,18 @@ def test_a_whole_run_compacts_in_bounded_runs(spark, lake, scattered):
     assert sum(sizes) == 3000 and max(sizes) < 700
 
 
+@pytest.mark.parametrize("long_rows", [40, 120])
+def test_a_whole_run_shares_a_load_of_long_records_among_tasks(spark, lake, long_rows):
+    rows = uneven_rows(spark, long_rows)
+    lake.raw.append(rows)
+    requests, calls = (frame(spark, [], schemas.BY_TABLE_NAME[name]) for name in ("feed_requests", "feed_pages"))
+    with sorting_runs_of(50_000, record_bytes_in) as sizes:
+        report = end_to_end.run_all(lake, requests, lambda _: calls).maintenance
+    assert (report.failures, report.compaction.files_after) == ({}, 1)
+    assert sum(sizes) == 5100 * long_rows and max(sizes) < 60_000
+    assert_rows(lake.raw.read(), rows)
+
+
 def test_months_are_written_without_a_sort(spark, lake):
     rows = raw_frame(spark, *[("A", n, 1, n % 40 * 31 * DAY_MS) for n in range(200)])
     with watched_writes() as writes:
