@@ -189,3 +189,18 @@ def test_moving_windows_are_sorted_once_in_tasks_that_follow_the_table_size(spar
     assert int(count) == tasks
     assert after_shuffle[after_shuffle.index("partial_max") :].count("Sort [") == 1
     assert_rows(peaks, [("A", "RAIN15", hours, 2 * hours, (hours - 1) * HOUR_MS, hours) for hours in (1, 6, 24)])
+
+
+def test_maintenance_shares_a_load_with_many_flags_among_tasks(spark, lake):
+    def flags_in(file):
+        return sum(len(flags or ()) for flags in stored_in(file, "attributes"))
+
+    plain = [(f"S{n}", n, n % 500, n, "RAIN15", None) for n in range(2000)]
+    rows = raw_frame(spark, *plain, *[("A", 1, 250, 0, "RAIN15", ["a"] * 250)] * 80).repartition(4)
+    lake.raw.append(rows)
+    with sorting_runs_of(50_000, flags_in) as sizes:
+        assert maintenance.maintain(lake.raw).failures == {}
+    # In memory even a flag of one letter takes 16 bytes.
+    assert sum(sizes) == 20_000 and 16 * max(sizes) < 60_000
+    assert lake.raw.current().version_no == 2
+    assert_rows(lake.raw.read(), rows)
