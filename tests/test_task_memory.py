@@ -204,3 +204,16 @@ def test_maintenance_shares_a_load_with_many_flags_among_tasks(spark, lake):
     assert sum(sizes) == 20_000 and 16 * max(sizes) < 60_000
     assert lake.raw.current().version_no == 2
     assert_rows(lake.raw.read(), rows)
+
+
+def test_long_records_without_a_stamp_are_shared_among_tasks_and_their_old_files_reclaimed(spark):
+    lake, rows = ScratchLake(spark, now_ms=0), uneven_rows(spark, 40, stamp=None)
+    lake.raw.append(rows)
+    with sorting_runs_of(50_000, record_bytes_in) as sizes:
+        compaction.compact(lake.raw)
+    assert sum(sizes) == 5100 * 40 and max(sizes) < 60_000
+    lake.now_ms = 2 * DAY_MS
+    maintenance.reclaim(lake, dispose=lake.home.discard_files)
+    (joined,) = on_disk(lake.raw.folder.path).rglob("part-*")
+    assert stored_in(joined, "ingestion_ts") == [None] * 40 + sorted(n % 500 for n in range(2000))
+    assert_rows(lake.raw.read(), rows)
