@@ -217,3 +217,27 @@ def test_long_records_without_a_stamp_are_shared_among_tasks_and_their_old_files
     (joined,) = on_disk(lake.raw.folder.path).rglob("part-*")
     assert stored_in(joined, "ingestion_ts") == [None] * 40 + sorted(n % 500 for n in range(2000))
     assert_rows(lake.raw.read(), rows)
+
+
+def test_files_follow_each_other_when_long_records_are_cut_into_several(spark, lake):
+    rows = uneven_rows(spark, 60)
+    lake.raw.append(rows.repartition(12))
+    size = sum(file.stat().st_size for file in files_of(lake.raw.read()))
+    with sorting_runs_of(50_000, record_bytes_in) as sizes:
+        assert compaction.compact(lake.raw, target_bytes=size // 3 + 1).files_after == 3
+    assert sum(sizes) == 5100 * 60 and max(sizes) < 60_000
+    files = sorted(stored_in(file, "ingestion_ts") for file in files_of(lake.raw.read()))
+    assert all(one <= following for one, following in pairwise(stamp for file in files for stamp in file))
+    assert_rows(lake.raw.read(), rows)
+
+
+@pytest.mark.parametrize("stamp", [0, 50, 101])
+def test_a_row_larger_than_several_runs_keeps_its_place(spark, lake, stamp):
+    # The record is made up to be longer than a run.
+    rows = raw_frame(spark, *[("A", n, n) for n in range(1, 101)], ("B", 1, stamp, 0, "RAIN15", [], "x" * 200_000))
+    lake.raw.append(rows.repartition(4))
+    with sorting_runs_of(50_000):
+        compaction.compact(lake.raw)
+    (joined,) = files_of(lake.raw.read())
+    assert stored_in(joined, "ingestion_ts") == sorted([*range(1, 101), stamp])
+    assert_rows(lake.raw.read(), rows)
