@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 # What one commit rewrites at most, so that a stop loses little and the paths in hand stay few.
 FILES_PER_COMMIT = 20_000
 OUTPUTS_PER_COMMIT = 2_000
-# What one task sorts, before compression. The rows of a whole file take many times its size in memory.
+# What one task reads or sorts, before compression. The rows of a whole file take many times its size in memory.
 RUN_BYTES = 128 * 1024 * 1024
 # How many runs one job joins into files. Each is a scan of its own, so this keeps the job's plan small.
 RUNS_PER_JOB = 1_000
@@ -115,14 +115,18 @@ def _stage_sorted(table: Table, layout: Layout, rewrite: Row, order_by: str) ->
     is made by copying them end to end, so a task's memory depends on neither the file nor the table.
     """
     scan = table.read_paths(rewrite.paths)
-    (size,) = scan.agg(or_zero(F.sum(_bytes_in_memory(table.schema)))).first()
+    files = _file_sizes(scan)
+    size = sum(file.in_memory for file in files)
+    splits = _split_settings(rewrite, files, size, table.spark.sparkContext.defaultParallelism)
     runs_per_file = max(math.ceil(size / (rewrite.outputs * RUN_BYTES)), 1)
     rows = _in_ranges(scan, [*layout.sort_by, order_by], rewrite.outputs * runs_per_file, size)
     if runs_per_file == 1:
-        return table.stage(rows, layout, sort_by=[order_by]).paths
+        with session_settings(table.spark, splits):
+            return table.stage(rows, layout, sort_by=[order_by]).paths
     runs, joined = table.new_folder(), table.new_folder()
     try:
-        layout.write(rows.select(*table.schema.names), runs.path, [F.count("*")], sort_by=[order_by])
+        with session_settings(table.spark, splits):
+            layout.write(rows.select(*table.schema.names), runs.path, [F.count("*")], sort_by=[order_by])
         for leaf in layout.leaves(runs):
             in_order = sorted(map(plain_path, table.read_paths([leaf]).inputFiles()), key=_task_number)
             _join_runs(table, in_order, runs_per_file, joined.path + leaf.removeprefix(runs.path))
@@ -131,6 +135,27 @@ def _stage_sorted(table: Table, layout: Layout, rewrite: Row, order_by: str) ->
     return layout.leaves(joined)
 
 
+def _file_sizes(scan: DataFrame) -> list[Row]:
+    """The bytes that each file with rows takes ``on_disk``, and that those rows take ``in_memory``."""
+    sizes = F.max("_metadata.file_size").alias("on_disk"), F.sum(_bytes_in_memory(scan.schema)).alias("in_memory")
+    return scan.groupBy("_metadata.file_path").agg(*sizes).select("on_disk", "in_memory").collect()
+
+
+def _split_settings(rewrite: Row, files: Sequence[Row], size: int, cores: int) -> dict[str, str]:
+    """Settings under which a task reads about ``RUN_BYTES`` of rows, or else from a single file.
+
+    Spark shares files out by their compressed size, and a task that feeds many runs buffers all that it reads.
+    """
+    if size <= RUN_BYTES:
+        return {}
+    compression = rewrite.size / size
+    split = math.ceil(RUN_BYTES * compression)
+    # Files that compress better than the rest look too small. Adding the greatest shortfall to each keeps them apart.
+    open_cost = min(max(math.ceil(file.in_memory * compression) - file.on_disk for file in files), split)
+    tasks = max(math.ceil((rewrite.size + len(rewrite.paths) * open_cost) / split), cores)
+    return {"spark.sql.files.minPartitionNum": str(tasks), "spark.sql.files.openCostInBytes": str(open_cost)}
+
+
 def _bytes_in_memory(schema: StructType) -> Column:
     """About how much room a row takes when it is not compressed. Each element of an array is a field of its own."""
     size = F.lit(len(schema) * _FIELD_BYTES).cast("long")

@@ -7,6 +7,7 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gaugelake import schemas
 from gaugelake.functions.times import DAY_MS, HOUR_MS
@@ -41,6 +42,19 @@ def sorting_runs_of(run_bytes, measure=rows_in):
         yield sizes
 
 
+@contextmanager
+def reading_splits_of(run_bytes, table, measure="count(*)"):
+    """Scale the runs of a compaction down to ``run_bytes``, and list how much each task that feeds them reads."""
+    sizes, write = [], Layout.write
+
+    def recording(*arguments, **options):
+        sizes.extend(size for _, size in table.read().groupBy(F.spark_partition_id()).agg(F.expr(measure)).collect())
+        return write(*arguments, **options)
+
+    with mock.patch.object(compaction, "RUN_BYTES", run_bytes), mock.patch.object(Layout, "write", recording):
+        yield sizes
+
+
 def stored_in(file, column):
     return pq.ParquetFile(file).read([column])[column].to_pylist()
 
@@ -241,3 +255,13 @@ def test_a_row_larger_than_several_runs_keeps_its_place(spark, lake, stamp):
     (joined,) = files_of(lake.raw.read())
     assert stored_in(joined, "ingestion_ts") == sorted([*range(1, 101), stamp])
     assert_rows(lake.raw.read(), rows)
+
+
+@pytest.mark.parametrize("files", [12, 48])
+def test_maintenance_gives_a_task_no_more_rows_to_read_as_the_table_grows(spark, lake, files):
+    rows = raw_frame(spark, *[(f"S{n}", n, n % 500, n) for n in range(100 * files)])
+    lake.raw.append(rows.repartition(files))
+    with reading_splits_of(50_000, lake.raw) as sizes:
+        assert maintenance.maintain(lake.raw).failures == {}
+    assert sum(sizes) == 100 * files and max(sizes) < 450
+    assert_rows(lake.raw.read(), rows)
