@@ -265,3 +265,19 @@ def test_maintenance_gives_a_task_no_more_rows_to_read_as_the_table_grows(spark,
         assert maintenance.maintain(lake.raw).failures == {}
     assert sum(sizes) == 100 * files and max(sizes) < 450
     assert_rows(lake.raw.read(), rows)
+
+
+def test_files_that_compress_well_are_read_by_different_tasks_and_then_reclaimed(spark):
+    lake = ScratchLake(spark, now_ms=0)
+    plain = raw_frame(spark, *[(f"S{n}", n, n % 500, n) for n in range(6000)])
+    # The records are made up to take next to no room in a file.
+    repetitive = raw_frame(spark, *[("A", 1, 250, 0, "RAIN15", [], "x" * 1000)] * 1200)
+    lake.raw.append(plain.repartition(60))
+    lake.raw.append(repetitive.repartition(6))
+    with reading_splits_of(250_000, lake.raw, "sum(length(source_record))") as sizes:
+        compaction.compact(lake.raw)
+    assert sum(sizes) == 1_212_000 and max(sizes) < 250_000
+    lake.now_ms = 2 * DAY_MS
+    maintenance.reclaim(lake, dispose=lake.home.discard_files)
+    assert set(on_disk(lake.raw.folder.path).rglob("part-*")) == files_of(lake.raw.read())
+    assert_rows(lake.raw.read(), plain.union(repetitive))
