@@ -281,3 +281,22 @@ def test_files_that_compress_well_are_read_by_different_tasks_and_then_reclaimed
     maintenance.reclaim(lake, dispose=lake.home.discard_files)
     assert set(on_disk(lake.raw.folder.path).rglob("part-*")) == files_of(lake.raw.read())
     assert_rows(lake.raw.read(), plain.union(repetitive))
+
+
+def test_files_of_one_run_each_are_fed_by_bounded_tasks_too(scattered):
+    before = scattered.read()
+    size = sum(file.stat().st_size for file in files_of(before))
+    with reading_splits_of(100_000, scattered) as sizes, mock.patch.object(compaction, "_join_runs") as join:
+        assert compaction.compact(scattered, target_bytes=size // 4 + 1).files_after == 4
+    assert not join.called and sum(sizes) == 3000 and max(sizes) < 800
+    files = sorted([stamp or 0 for stamp in stored_in(file, "ingestion_ts")] for file in files_of(scattered.read()))
+    assert all(one <= following for one, following in pairwise(stamp for file in files for stamp in file))
+    assert_rows(scattered.read(), before)
+
+
+def test_a_stopped_compaction_leaves_the_splits_of_the_session_as_they_were(spark, scattered):
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1m"}):
+        before = spark.conf.getAll
+        with mock.patch.object(compaction, "RUN_BYTES", 50_000), stopped_at(Layout, "write"):
+            compaction.compact(scattered)
+        assert spark.conf.getAll == before
